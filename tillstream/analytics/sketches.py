@@ -76,8 +76,9 @@ def hot_keys(messages: DataFrame, one_in: int = 200) -> DataFrame:
         .selectExpr("hex(msg_key) AS spelled", f"spark_partition_id() % {mergers} AS merger")
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(spelled, {counters}) AS sketch"), F.expr("count(*) AS messages"))
+        # Grouping by a constant gives no row for no input, where Spark would fail to combine no sketches.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(messages) AS total_messages"))
-        .where("total_messages > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "total_messages")
         .where(f"count * {one_in} >= total_messages")
         .selectExpr("unhex(item) AS msg_key", "count AS estimated_messages", "total_messages")
