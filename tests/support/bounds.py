@@ -27,13 +27,13 @@ def approx_distinct_by_month(data, rows):
     assert_same_rows([row[:2] for row in rows], [(month, len(lines)) for month, lines in months.items()])
     for month, _, *estimates in rows:
         to_date = [line for earlier, lines in months.items() if earlier <= month for line in lines]
-        truths = [len({line[field] for line in lines} - {None}) for lines in (months[month], to_date) for field in (0, 6)]
+        truths = [len({x[field] for x in lines} - {None}) for lines in (months[month], to_date) for field in (0, 6)]
         for estimate, truth in zip(estimates, truths, strict=True):
             assert abs(estimate - truth) <= (max(0.05 * truth, 2) if truth else 0)
 
 
 def approx_delivery_delay_quantiles(data, rows):
-    months = grouped((f"{m.sent_at:%Y-%m}", m.sent_ms - line.invoice_date) for m, line in data.topic_lines if line.dated)
+    months = grouped((f"{m.sent_at:%Y-%m}", m.sent_ms - x.invoice_date) for m, x in data.topic_lines if x.dated)
     assert_same_rows([row[:4] for row in rows], [(month, len(d), min(d), max(d)) for month, d in months.items()])
     for month, count, _, _, *quantiles in rows:
         delays = sorted(months[month])
@@ -64,7 +64,8 @@ def approx_landed_invoice_filter(data, rows):
 
 
 def related_products_rank(data, rows):
-    links = {(x.customer_id, x.stock_code) for x in data.landed if x.is_sale and None not in (x.customer_id, x.stock_code)}
+    sales = {(line.customer_id, line.stock_code) for line in data.landed if line.is_sale}
+    links = {link for link in sales if None not in link}
     if not links:
         assert not rows
         return
@@ -118,7 +119,8 @@ def product_recommendations(data, rows):
         baseline_hits += sum((customer, code) in later for code in unbought)
         ranked = sorted(offers[customer])
         assert [rank for rank, _, _ in ranked] == list(range(1, len(unbought) + 1))
-        assert len({code for _, code, _ in ranked if code in buyers and (customer, code) not in before}) == len(unbought)
+        new = {code for _, code, _ in ranked if code in buyers and (customer, code) not in before}
+        assert len(new) == len(unbought)
         scores = [score for _, _, score in ranked]
         assert scores == sorted(filter(math.isfinite, scores), reverse=True)
     if len(owned) >= 100:
@@ -128,7 +130,7 @@ def product_recommendations(data, rows):
 def repeat_purchase_model(data, rows):
     dates = grouped((line.customer_id, line.invoice_date) for line in _customer_sales(data))
     known = {customer: times for customer, times in dates.items() if min(times) < OCTOBER}
-    outcomes = [(customer, any(OCTOBER <= at < OCTOBER + 90 * DAY for at in times)) for customer, times in known.items()]
+    outcomes = [(who, any(OCTOBER <= at < OCTOBER + 90 * DAY for at in times)) for who, times in known.items()]
     assert_same_rows([row[:2] for row in rows], outcomes)
     assert all(0 <= row[2] <= 1 for row in rows)
     came, stayed = (np.array([row[2] for row in rows if row[1] is outcome]) for outcome in (True, False))
@@ -144,7 +146,8 @@ def weekly_demand_forecast(data, rows):
             units[line.stock_code, (line.invoice_date - monday) // (7 * DAY)] += line.quantity
     codes = {code for code, week in units if week < 0}
     weeks = {week: instant(monday).date() + datetime.timedelta(7 * week) for week in range(4)}
-    assert_same_rows([row[:3] for row in rows], [(code, day, units[code, week]) for code in codes for week, day in weeks.items()])
+    sold = [(code, day, units[code, week]) for code in codes for week, day in weeks.items()]
+    assert_same_rows([row[:3] for row in rows], sold)
     assert all(0 <= row[3] < math.inf for row in rows)
     if len(codes) >= 300:
         assert sum(abs(row[2] - row[3]) for row in rows) <= sum(abs(row[2] - units[row[0], -1]) for row in rows)

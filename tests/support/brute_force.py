@@ -32,8 +32,8 @@ def csv_to_audited_table(data):
 
 
 def csv_scan_by_header(data):
-    scans = [(file_id, formats.scan(content)) for file_id, _, _, content in data.rows("export_files")]
-    return [(file_id, number, *record) for file_id, records in scans for number, record in enumerate(records, 1) if record]
+    for file_id, _, _, content in data.rows("export_files"):
+        yield from ((file_id, number, *record) for number, record in enumerate(formats.scan(content), 1) if record)
 
 
 def publish_run_report(data):
@@ -44,7 +44,7 @@ def publish_run_report(data):
 
 
 def csv_atomic_backfill(data):
-    arrivals = grouped((content, (arrived_at, file_id)) for file_id, _, arrived_at, content in data.rows("export_files"))
+    arrivals = grouped((content, (time, file_id)) for file_id, _, time, content in data.rows("export_files"))
     firsts = {min(same)[1] for same in arrivals.values()}
     loaded = {file_id for file_id in firsts if all(verdict[1] != "faulty" for verdict in data.file_runs[file_id])}
     return [(file_id, *clean(line)) for file_id, _, line in data.published if file_id in loaded]
@@ -238,7 +238,11 @@ def parquet_folder_totals(data):
     counts = grouped((root, rows) for root, _, _, rows in parquet_folder_audit(data))
     existing = {row[1] for row in data.rows("sink_files")}
     for root, label in data.rows("sink_roots"):
-        troubles = {"not_found": root not in existing, "no_data_files": not counts[root], "unreadable": None in counts[root]}
+        troubles = {
+            "not_found": root not in existing,
+            "no_data_files": not counts[root],
+            "unreadable": None in counts[root],
+        }
         status = next((name for name, applies in troubles.items() if applies), "ok")
         yield root, label, status, len(counts[root]), sum(counts[root]) if status == "ok" else None
 
@@ -278,7 +282,8 @@ def small_file_compaction(data):
     for root, tables in grouped(pair for pair in current if tuple(pair[1].column_names) == SINK_NAMES).items():
         lines = [Line(*row) for table in tables for row in tuples(table)]
         invoices = {line.invoice_no for line in lines} - {None}
-        yield root, len(tables), min(len(lines), 1), len(lines), sum(line.quantity or 0 for line in lines), len(invoices)
+        units = sum(line.quantity or 0 for line in lines)
+        yield root, len(tables), min(len(lines), 1), len(lines), units, len(invoices)
 
 
 def stream_hourly_revenue(data):
@@ -304,7 +309,8 @@ def stream_customer_sessions(data):
             sessions[-1].append(line)
         for session in sessions:
             invoices = {line.invoice_no for line in session} - {None}
-            yield customer, instant(session[0].invoice_date), instant(session[-1].invoice_date), len(session), len(invoices)
+            start, end = instant(session[0].invoice_date), instant(session[-1].invoice_date)
+            yield customer, start, end, len(session), len(invoices)
 
 
 def stream_customer_totals_upsert(data):
@@ -344,12 +350,12 @@ def stream_price_check(data):
 
 
 def stream_returns_join(data):
-    usable = [(m, line) for m, line in data.topic_lines if line.dated and None not in (line.customer_id, line.stock_code)]
+    usable = [(m, x) for m, x in data.topic_lines if x.dated and None not in (x.customer_id, x.stock_code)]
     sales = grouped(((line.customer_id, line.stock_code), line) for _, line in usable if line.is_sale)
     for message, line in usable:
         if line.is_return:
             pair = line.customer_id, line.stock_code
-            bought = sum(sale.quantity for sale in sales[pair] if 0 <= line.invoice_date - sale.invoice_date <= 720 * HOUR)
+            bought = sum(x.quantity for x in sales[pair] if 0 <= line.invoice_date - x.invoice_date <= 720 * HOUR)
             yield *message.position, *pair, -line.quantity, bought, bought >= -line.quantity
 
 
@@ -383,7 +389,7 @@ def frequent_product_sets(data):
 def product_alias_groups(data):
     sales = [line for line in data.landed if line.is_sale and line.stock_code is not None]
     groups = {line.stock_code: {line.stock_code} for line in sales}
-    for codes in grouped((line.description, line.stock_code) for line in sales if line.description is not None).values():
+    for codes in grouped((x.description, x.stock_code) for x in sales if x.description is not None).values():
         merged = set().union(*(groups[code] for code in set(codes)))
         groups.update(dict.fromkeys(merged, merged))
     return [(code, min(group), len(group)) for code, group in groups.items()]

@@ -21,7 +21,13 @@ MINUTE = 60_000
 
 _TIME = pa.timestamp("us", "UTC")
 _LINE_TYPES = (pa.string(), pa.string(), pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.string(), pa.string())
-_MESSAGE = {"partition_no": pa.int64(), "offset_no": pa.int64(), "sent_at": _TIME, "msg_key": pa.binary(), "msg_value": pa.binary()}
+_MESSAGE = {
+    "partition_no": pa.int64(),
+    "offset_no": pa.int64(),
+    "sent_at": _TIME,
+    "msg_key": pa.binary(),
+    "msg_value": pa.binary(),
+}
 SCHEMAS = {
     "topic_messages": _MESSAGE,
     "trusted_messages": _MESSAGE,
@@ -37,7 +43,13 @@ SCHEMAS = {
     "export_files": {"file_id": pa.int64(), "file_name": pa.string(), "arrived_at": _TIME, "file_bytes": pa.binary()},
     "export_rows": {"row_id": pa.int64(), **dict.fromkeys(Line._fields, pa.string())},
     "landed_lines": {**dict(zip(Line._fields, _LINE_TYPES)), "hour_folder": pa.string(), "file_name": pa.string()},
-    "sink_files": {"file_id": pa.int64(), "root_id": pa.int64(), "rel_path": pa.string(), "modified_at": _TIME, "file_bytes": pa.binary()},
+    "sink_files": {
+        "file_id": pa.int64(),
+        "root_id": pa.int64(),
+        "rel_path": pa.string(),
+        "modified_at": _TIME,
+        "file_bytes": pa.binary(),
+    },
     "sink_roots": {"root_id": pa.int64(), "root_path": pa.string()},
 }
 SINK_NAMES = ("invoiceNo", "stockCode", "description", "quantity", "invoiceDate", "unitPrice", "customerId", "country")
@@ -70,7 +82,8 @@ def instant(epoch_ms):
 
 
 def arrow_table(rows, columns):
-    return pa.table({name: pa.array([row[place] for row in rows], kind) for place, (name, kind) in enumerate(columns.items())})
+    arrays = [pa.array([row[place] for row in rows], kind) for place, kind in enumerate(columns.values())]
+    return pa.table(arrays, list(columns))
 
 
 def parquet_bytes(rows, columns=CURRENT_LAYOUT, **options):
@@ -158,9 +171,10 @@ CSV_HEADER = ",".join(HEADER).encode()
 class OddShop:
     """Draws rows in which one customer, one product and one partition dominate, and every field misbehaves."""
 
-    # The last two sort differently by code point than by UTF-16 unit.
-    CUSTOMERS = ("7", "007", "7.0", "null", "b", "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{GRINNING FACE}")
-    CODES = ("85a", "85A", "7", "\xe9x", "\xc9X", "P1", "P2", "P3", "P4", "\N{FULLWIDTH DIGIT ONE}", "\N{GRINNING FACE}")
+    # These two sort differently by code point than by UTF-16 unit.
+    WIDE = ("\N{FULLWIDTH DIGIT ONE}", "\N{GRINNING FACE}")
+    CUSTOMERS = ("7", "007", "7.0", "null", "b", *WIDE)
+    CODES = ("85a", "85A", "7", "\xe9x", "\xc9X", "P1", "P2", "P3", "P4", *WIDE)
 
     def __init__(self, seed):
         self.random = random.Random(seed)
@@ -173,12 +187,14 @@ class OddShop:
         code = self.mostly("P0", *self.CODES, share=0.7)
         when = START_OF_2022 + pick((0, 1, 30, 31, 60, 190, 250, 272, 273, 275, 280, 362, 363, 365)) * DAY
         when += pick((0, 1, 30 * MINUTE, 60 * MINUTE, 90 * MINUTE + 1, -1, -29 * MINUTE))
+        odd_titles = f"title {code}", f"{code}\nB", code + "x" * 255, f"{code}\N{REPLACEMENT CHARACTER}"
+        odd_dates = 0, -1, when // 1000, when * 1000, 4_102_444_800_000, 4_102_444_799_999, 2**63 - 1, -(2**63)
         return Line(
             self.mostly(str(self.random.randrange(40)), None, "C1", "c1"),
             self.mostly(code, None, share=0.05),
-            self.mostly(f"TITLE {code}", None, f"title {code}", f"{code}\nB", code + "x" * 255, f"{code}\N{REPLACEMENT CHARACTER}"),
+            self.mostly(f"TITLE {code}", None, *odd_titles),
             self.mostly(pick((1, 2, 3, 12, -1, -4)), None, 0, 2**31 - 1, -(2**31)),
-            self.mostly(when, None, 0, -1, when // 1000, when * 1000, 4_102_444_800_000, 4_102_444_799_999, 2**63 - 1, -(2**63)),
+            self.mostly(when, None, *odd_dates),
             self.mostly(pick((1.25, 2.5, 2.5, 10.0)), None, 0.0, -0.0, -1.0, 250.0, 0.5, 0.625, math.nan, math.inf),
             self.mostly("big", None, None, *self.CUSTOMERS, share=0.65),
             self.mostly("Veldmark", None, "NA", "veldmark", "\\N", share=0.3),
@@ -186,7 +202,8 @@ class OddShop:
 
     def unclean_line(self):
         def padded(text):
-            return self.mostly(text, f" {text}", f"\N{IDEOGRAPHIC SPACE}{text}\x1c", f"{text}\x85", "", "\xa0", share=0.06)
+            spellings = f" {text}", f"\N{IDEOGRAPHIC SPACE}{text}\x1c", f"{text}\x85", "", "\xa0"
+            return self.mostly(text, *spellings, share=0.06)
 
         return Line(*(padded(value) if isinstance(value, str) else value for value in self.line()))
 
@@ -223,16 +240,19 @@ class OddShop:
                 earlier = [message[3:] for message in messages if message.partition_no == partition]
                 sends += earlier[-self.random.randrange(2, 9) :]
             for key, value in sends:
-                sent = START_OF_2022 + self.random.choice((2, 200, 300, 300, 400)) * DAY + self.random.randrange(3) * 40 * MINUTE
+                sent = START_OF_2022 + self.random.choice((2, 200, 300, 300, 400)) * DAY
+                sent += self.random.randrange(3) * 40 * MINUTE
                 messages.append(Message(partition, next_offsets[partition], instant(sent), key, value))
                 next_offsets[partition] += self.mostly(1, 2, 70_000, share=0.03)
         closing = instant(START_OF_2022 + 500 * DAY)
-        tombstones = [Message(9, offset, closing, key, None) for offset, key in enumerate((b"007", b"1", b"\xff\xfe", b"b"))]
+        closed = b"007", b"1", b"\xff\xfe", b"b"
+        tombstones = [Message(9, offset, closing, key, None) for offset, key in enumerate(closed)]
         return [*messages, *tombstones, Message(9, 4, closing, b"b", b""), Message(11, 5, closing, None, bytes(8))]
 
     def saves(self, topic):
         saves = [(0, "never_completed", "savepoint", instant(0), False, 7, 70_000)]
-        saves += [(1, "overtaken", "checkpoint", instant(0), True, 3, 5), (2, "overtaken", "checkpoint", instant(0), True, 99, 5)]
+        saves += [(1, "overtaken", "checkpoint", instant(0), True, 3, 5)]
+        saves += [(2, "overtaken", "checkpoint", instant(0), True, 99, 5)]
         saves += [(3, "ahead", "checkpoint", instant(0), True, 0, 2**40)]
         for save_id in range(4, 60):
             message = self.random.choice(topic)
@@ -260,7 +280,8 @@ class OddShop:
         rows = [names]
         for _ in range(self.random.randrange(1, 25)):
             record = self.record(share=0.02)
-            record = record._replace(description=self.mostly(record.description, 'A "B", C', '7" PLATE', "X\r\nY\rZ", "\\", '"'))
+            title = self.mostly(record.description, 'A "B", C', '7" PLATE', "X\r\nY\rZ", "\\", '"')
+            record = record._replace(description=title)
             rows.append([dict(zip(HEADER, record)).get(name, "x") for name in names])
             rows[-1] = self.mostly(rows[-1], rows[-1][:4], [*rows[-1], "more"], [], share=0.04)
         ending = self.random.choice(("\r\n", "\n", "\r"))
@@ -286,10 +307,13 @@ class OddShop:
     def landed(self, lines):
         rows = []
         for line in lines:
-            place = f"2022-{self.random.choice(('01', '02', '11'))}-01--0{self.random.randrange(2)}", f"part-{self.random.randrange(3)}"
+            hour = f"2022-{self.random.choice(('01', '02', '11'))}-01--0{self.random.randrange(2)}"
+            place = hour, f"part-{self.random.randrange(3)}"
             rows += [(*line, *place)] * self.mostly(1, 2, 3)
-        chain = [Line("9", f"K{(link + step) * 7 % 23:02}", f"LINK {link}", 1, START_OF_2022, 1.0) for link in range(20) for step in (0, 1)]
-        apart = [Line("70", "ALONE", None, 1, START_OF_2022, 1.0, "hermit"), Line("71", "", "", 1, START_OF_2022, 1.0, "", "")]
+        sale = 1, START_OF_2022, 1.0
+        links = [(f"K{(link + step) * 7 % 23:02}", f"LINK {link}") for link in range(20) for step in (0, 1)]
+        chain = [Line("9", code, title, *sale) for code, title in links]
+        apart = [Line("70", "ALONE", None, *sale, "hermit"), Line("71", "", "", *sale, "", "")]
         return rows + [(*line, "2022-12-31--23", "part-0") for line in chain + apart]
 
     def sink_files(self):
@@ -327,13 +351,14 @@ def write_odd_shop(folder, seed=1):
     sent = [shop.unclean_line() for _ in range(700)]
     topic = shop.topic(sent)
     records = [shop.record(share=0.4) for _ in range(400)]
-    records += [shop.record(share=0)._replace(**{name: None}) for name in Line._fields] + [Line("", None), Line(None, "")]
+    records += [shop.record(share=0)._replace(**{name: None}) for name in Line._fields]
+    records += [Line("", None), Line(None, "")]
     records += records[:20]
     good = [line for status, _, line in map(judge, records) if status == "good"]
     values = [encode(line) for line in good[10:] + good[-5:] + sent[:40]] + [bytes(9), encode(Line(b"\xff"))]
     tables = {
         "topic_messages": topic,
-        "trusted_messages": [Message(place % 2, 10 + place, instant(0), b"k", value) for place, value in enumerate(values)],
+        "trusted_messages": [Message(at % 2, 10 + at, instant(0), b"k", value) for at, value in enumerate(values)],
         "saved_offsets": shop.saves(topic),
         "export_files": shop.export_files(),
         "export_rows": [(row_id, *record) for row_id, record in enumerate(records)],

@@ -3,19 +3,19 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.analytics.products import product_sales
 from tillstream.operators.cooccurrence import frequent_pairs
-from tillstream.plans.joins import join_lookup
-from tillstream.plans.scratch import pin, pin_and_measure
+from tillstream.operators.itemsets import frequent_sets
+from tillstream.plans.scratch import pin
 from tillstream.sources.dataset import load
 
 
 def basket_contents(lines: DataFrame) -> DataFrame:
-    return product_sales(lines).where("invoice_no IS NOT NULL").selectExpr("invoice_no AS basket", "stock_code AS item").distinct()
+    """One row for each `basket` and `item` in it."""
+    invoiced = product_sales(lines).where("invoice_no IS NOT NULL")
+    return invoiced.selectExpr("invoice_no AS basket", "stock_code AS item").distinct()
 
 
 def pair_rules(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
@@ -35,26 +35,9 @@ def product_sets(lines: DataFrame, min_support: Fraction = Fraction(1, 200), min
     """Every set of two or more products that is in a `min_support` share of the baskets and in `min_baskets`."""
     contents = pin(basket_contents(lines))
     all_baskets = contents.select("basket").distinct().count()
-    needed = max(math.ceil(min_support * all_baskets), min_baskets)
-    # Rare products go before baskets are gathered. Even a basket of the whole catalogue then holds no
-    # more than the mean basket size divided by `min_support`, which doesn't grow with the table.
-    frequent = contents.groupBy("item").count().where(f"count >= {needed}").drop("count")
-    baskets, kept = pin_and_measure(
-        join_lookup(contents, frequent, ["item"], "semi")
-        .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .where("size(items) > 1")
-        .select("items"),
-        baskets="count(*)",
-    )
-    if kept["baskets"] < needed:
-        found = baskets.limit(0).selectExpr("items", "0L AS freq")
-    else:
-        # FP-growth rounds its share up to a count, and half a basket less makes that exactly `needed`.
-        tasks = lines.sparkSession.sparkContext.defaultParallelism
-        found = FPGrowth(minSupport=(needed - 0.5) / kept["baskets"], numPartitions=tasks).fit(baskets).freqItemsets
-    return found.where("size(items) > 1").selectExpr(
-        "sort_array(items) AS products", "size(items) AS set_size", "freq AS baskets", f"freq / {all_baskets} AS support"
+    found = frequent_sets(contents, max(math.ceil(min_support * all_baskets), min_baskets))
+    return found.selectExpr(
+        "items AS products", "size(items) AS set_size", "baskets", f"baskets / {all_baskets} AS support"
     )
 
 

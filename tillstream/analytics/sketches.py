@@ -9,6 +9,7 @@ from tillstream.functions.dates import utc_month
 from tillstream.functions.lines import IS_DATED, LOAD_MONTH
 from tillstream.operators.codec import message_lines
 from tillstream.plans.scratch import run_folder
+from tillstream.session import core_count
 from tillstream.sinks.tables import save_table
 from tillstream.sources.dataset import load
 
@@ -36,12 +37,12 @@ def monthly_sketches(lines: DataFrame) -> DataFrame:
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct invoices and customers per month and to date, from the one row per month of `monthly_sketches`."""
-    counted = ("invoices", "customers")
+    counted, so_far = ("invoices", "customers"), "OVER (ORDER BY load_month)"
     return sketches.selectExpr(
         "load_month",
         "row_count",
         *(f"hll_sketch_estimate({name}) AS {name}" for name in counted),
-        *(f"hll_sketch_estimate(hll_union_agg({name}) OVER (ORDER BY load_month)) AS {name}_to_date" for name in counted),
+        *(f"hll_sketch_estimate(hll_union_agg({name}) {so_far}) AS {name}_to_date" for name in counted),
     )
 
 
@@ -56,9 +57,9 @@ def delivery_delays(messages: DataFrame) -> DataFrame:
             F.expr("count(*) AS messages"),
             F.expr("min(delay) AS min_ms"),
             F.expr("max(delay) AS max_ms"),
-            F.expr("approx_percentile(delay, array(0.5, 0.9, 0.99), 2000) AS quantiles"),
+            F.expr("approx_percentile(delay, array(0.5, 0.9, 0.99), 2000) AS found"),
         )
-        .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p50_ms", "quantiles[1] AS p90_ms", "quantiles[2] AS p99_ms")
+        .selectExpr("* EXCEPT (found)", "found[0] AS p50_ms", "found[1] AS p90_ms", "found[2] AS p99_ms")
     )
 
 
@@ -69,7 +70,7 @@ def hot_keys(messages: DataFrame, one_in: int = 200) -> DataFrame:
     """
     # With m counters the sketch errs by less than 3.5 / m of all messages.
     counters = 14 * one_in
-    mergers = messages.sparkSession.sparkContext.defaultParallelism
+    mergers = core_count(messages.sparkSession)
     return (
         messages.where("msg_key IS NOT NULL")
         # Merging in two levels keeps one task from receiving the sketch of every input split.
@@ -86,7 +87,9 @@ def hot_keys(messages: DataFrame, one_in: int = 200) -> DataFrame:
 
 
 def _filter_probe(words: int) -> tuple[str, str]:
-    bits = (f"shiftleft(1L, int(shiftright(xxhash64(1, invoice_no), {6 * probe}) & 63))" for probe in range(_FILTER_PROBES))
+    """SQL for the word that an invoice number belongs to, and for the bits it sets there."""
+    places = (f"int(shiftright(xxhash64(1, invoice_no), {6 * probe}) & 63)" for probe in range(_FILTER_PROBES))
+    bits = (f"shiftleft(1L, {place})" for place in places)
     return f"pmod(xxhash64(invoice_no), {words}) AS word_no", f"{' | '.join(bits)} AS probe"
 
 

@@ -1,7 +1,7 @@
 """Audits of output folders. They only read: no audited file is changed."""
 
-from typing import NamedTuple
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,11 @@ def audit_roots(roots: DataFrame, check_pages: bool = False) -> FolderAudit:
     found = (
         files.unionByName(listing.found, allowMissingColumns=True)
         .groupBy("root")
-        .agg(F.expr("count(rel_path) AS files"), F.expr("count(row_count) AS readable"), F.expr("sum(row_count) AS total"))
+        .agg(
+            F.expr("count(rel_path) AS files"),
+            F.expr("count(row_count) AS readable"),
+            F.expr("sum(row_count) AS total"),
+        )
     )
     totals = roots.join(found, "root", "left").selectExpr(
         *roots.columns,
@@ -73,13 +77,15 @@ def find_leftovers(roots: DataFrame) -> DataFrame:
         return files.selectExpr("root", "rel_path", f"{kind} AS kind", "size_bytes")
 
     files = list_files(roots).files
-    data_files = FileSet.of(with_footers(files.where(IS_DATA_FILE)).select("root", "rel_path", "path", "size_bytes", "row_count"))
+    opened = with_footers(files.where(IS_DATA_FILE))
+    data_files = FileSet.of(opened.select("root", "rel_path", "path", "size_bytes", "row_count"))
+    by_footer = "nvl2(row_count, 'zero_rows', 'unreadable')"
     by_name = """CASE WHEN contains(name, '.inprogress') THEN 'unfinished'
                       WHEN NOT startswith(name, 'part-') THEN 'foreign'
                       ELSE 'zero_bytes' END"""
     return (
         listed(files.frame.where(f"NOT {IS_DATA_FILE}"), by_name)
-        .union(listed(data_files.frame.where("coalesce(row_count, 0) = 0"), "nvl2(row_count, 'zero_rows', 'unreadable')"))
+        .union(listed(data_files.frame.where("coalesce(row_count, 0) = 0"), by_footer))
         .union(listed(_copies(data_files.where("row_count > 0")), "'copy'"))
     )
 

@@ -11,7 +11,8 @@ from tillstream.sources.dataset import load
 
 def reconcile(records: DataFrame, messages: DataFrame) -> DataFrame:
     """The cleaned lines that were exported and published unequally often: `lost`, `unexpected` or `duplicated`."""
-    exported = clean_lines(judge_records(records).where("status = 'good'").selectExpr(*LINE_COLUMNS, "true AS in_export"))
+    good = judge_records(records).where("status = 'good'")
+    exported = clean_lines(good.selectExpr(*LINE_COLUMNS, "true AS in_export"))
     published = message_lines(messages).selectExpr("*", "false AS in_export")
     verdict = "CASE WHEN published < exported THEN 'lost' WHEN exported = 0 THEN 'unexpected' ELSE 'duplicated' END"
     return (

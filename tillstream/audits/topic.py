@@ -23,8 +23,9 @@ def stop_points(messages: DataFrame) -> DataFrame:
     return (
         join_lookup(messages.select(*POSITION), partitions, ["partition_no"])
         .groupBy("partition_no", "stop_offset", "bad_messages")
-        .agg(F.expr("count_if(stop_offset IS NULL OR offset_no < stop_offset) AS readable"), F.expr("count(*) AS total"))
-        .selectExpr("partition_no", "stop_offset", "readable", "total - readable - bad_messages AS blocked", "bad_messages")
+        .agg(F.expr("count_if(offset_no >= stop_offset) AS unread"), F.expr("count(*) AS total"))
+        .withColumns({"readable": F.expr("total - unread"), "blocked": F.expr("unread - bad_messages")})
+        .select("partition_no", "stop_offset", "readable", "blocked", "bad_messages")
     )
 
 
@@ -75,9 +76,11 @@ def replayed_ranges(messages: DataFrame, min_messages: int = 3) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between a partition's messages."""
+    positions = messages.select(*POSITION)
     return (
-        with_preceding(messages.select(*POSITION), ["partition_no"], OFFSET_BLOCK, ["offset_no"], below=("max", "offset_no"))
-        .selectExpr("partition_no", "below + 1 AS first_missing", "offset_no - 1 AS last_missing", "offset_no - below - 1 AS missing")
+        with_preceding(positions, ["partition_no"], OFFSET_BLOCK, ["offset_no"], below=("max", "offset_no"))
+        .selectExpr("partition_no", "below + 1 AS first_missing", "offset_no - 1 AS last_missing")
+        .withColumn("missing", F.expr("last_missing - first_missing + 1"))
         .where("missing > 0")
     )
 

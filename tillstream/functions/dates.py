@@ -25,28 +25,28 @@ _DAYS_IN_400_YEARS = 146_097
 class _ExportDate:
     """The numbers in a date text, all null if it is invalid."""
 
-    def __init__(self, text: Column | str):
-        numbers = F.split(spelled_as(text, EXPORT_DATE), "[/ :]").try_cast("array<int>")
+    def __init__(self, column: str):
+        numbers = F.split(spelled_as(column, EXPORT_DATE), "[/ :]").try_cast("array<int>")
         month, self.day, self.year, self.hour, self.minute = (F.get(numbers, index) for index in range(5))
         # The calendar repeats every 400 years, which brings any year into the range of Spark's dates.
         self.first_of_month = F.make_date(self.year % 400 + 2000, month, F.lit(1))
         self.days_in_month = F.day(F.last_day(self.first_of_month))
 
 
-def parse_invoice_date(text: Column | str) -> Column:
+def parse_invoice_date(column: str) -> Column:
     """`M/d/yyyy H:mm` in UTC as epoch milliseconds, or null if the text is blank or invalid.
 
     A day past the end of its month means the last day, and 24:00 means the following midnight.
     """
-    date = _ExportDate(text)
+    date = _ExportDate(column)
     cycle_shift = (F.floor(date.year / 400) - 5) * _DAYS_IN_400_YEARS
     days = cycle_shift + F.unix_date(date.first_of_month) + F.least(date.day, date.days_in_month) - 1
     return F.try_multiply((days * 24 + date.hour) * 60 + date.minute, F.lit(MINUTE_MS))
 
 
-def is_adjusted_date(text: Column | str) -> Column:
+def is_adjusted_date(column: str) -> Column:
     """Whether parsing moves a valid date to its month's last day or to the following midnight."""
-    date = _ExportDate(text)
+    date = _ExportDate(column)
     return (date.day > date.days_in_month) | (date.hour == 24)
 
 

@@ -14,22 +14,21 @@ HEXADECIMAL = r"0[xX](?:[0-9a-fA-F]++\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-
 PRICE = rf"[+-]?(?:(?:{DECIMAL}|{HEXADECIMAL})[fFdD]?|NaN|Infinity)"
 
 
-def parse_int(text: Column | str) -> Column:
+def parse_int(column: str) -> Column:
     """A sign and ASCII digits as a 32-bit number; null for other text and beyond that range."""
-    return spelled_as(text, INTEGER).try_cast("int")
+    return spelled_as(column, INTEGER).try_cast("int")
 
 
-def parse_long(text: Column | str) -> Column:
+def parse_long(column: str) -> Column:
     """A sign and ASCII digits as a 64-bit number; null for other text and beyond that range."""
-    return spelled_as(text, INTEGER).try_cast("bigint")
+    return spelled_as(column, INTEGER).try_cast("bigint")
 
 
-def parse_price(text: Column | str) -> Column:
+def parse_price(column: str) -> Column:
     """The double nearest to a price, or null if it is misspelled. NaN and infinities are valid."""
-    return spelled_as(text, PRICE).try_cast("double")
+    return spelled_as(column, PRICE).try_cast("double")
 
 
-def finite(number: Column | str) -> Column:
+def finite(column: str) -> Column:
     """The number, or null if it is NaN or infinite."""
-    number = F.col(number) if isinstance(number, str) else number
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    return F.when(F.abs(column) <= sys.float_info.max, F.col(column))

@@ -11,22 +11,27 @@ WHITE_SPACE = (
 )
 
 
-def trimmed(text: Column | str) -> Column:
+def _has_plain_ends(column: str) -> Column:
+    """Whether text starts and ends in visible ASCII. Most does, and this costs a fifth of trimming it."""
+    return F.expr(f"{column} >= '!' AND {column} < '~' AND substring(binary({column}), -1) BETWEEN X'21' AND X'7E'")
+
+
+def trimmed(column: str) -> Column:
     """Text without white space at either end. Spark's own `trim` strips plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(_has_plain_ends(column), F.col(column)).otherwise(F.btrim(column, F.lit(WHITE_SPACE)))
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(column: str) -> Column:
     """Trimmed text, or null if nothing is left."""
-    return F.nullif(trimmed(text), F.lit(""))
+    stripped = F.nullif(F.btrim(column, F.lit(WHITE_SPACE)), F.lit(""))
+    return F.when(_has_plain_ends(column), F.col(column)).otherwise(stripped)
 
 
-def spelled_as(text: Column | str, pattern: str) -> Column:
-    """The trimmed text if all of it matches the pattern, else null."""
-    text = trimmed(text)
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
+def spelled_as(column: str, pattern: str) -> Column:
+    """The trimmed text if all of it matches the pattern, else empty text."""
+    return F.regexp_extract(column, rf"\A[{WHITE_SPACE}]*+({pattern})[{WHITE_SPACE}]*+\z", 1)
 
 
-def ascii_upper(text: Column | str) -> Column:
+def ascii_upper(column: str) -> Column:
     """Text with a to z in upper case and every other letter as it was."""
-    return F.translate(text, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    return F.translate(column, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")

@@ -39,4 +39,5 @@ def from_wire(
 
     columns = [f"{name} {'binary' if layout[name] == 'string' else layout[name]}" for name in fields]
     schema = ", ".join([*columns, "reason string", "field_name string", "minimal boolean"])
-    return F.arrow_udf(decode_line, schema)(value)
+    # Otherwise Catalyst would copy the decoder into each later filter, and run it twice.
+    return F.arrow_udf(decode_line, schema).asNondeterministic()(value)

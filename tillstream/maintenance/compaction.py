@@ -15,10 +15,11 @@ from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.plans.file_tasks import FileSet
+from tillstream.plans.file_tasks import FileSet, spread_files
 from tillstream.plans.joins import Sized, join_lookup, sized
 from tillstream.plans.scratch import pin_and_measure, run_folder
 from tillstream.schema import SINK_SCHEMA, TO_SINK_NAMES
+from tillstream.session import core_count
 from tillstream.sinks.tables import CommittedTable
 from tillstream.sources.dataset import ROOT_ID, unpack_sink_files
 from tillstream.sources.folders import list_files
@@ -28,6 +29,9 @@ from tillstream.tasks import locate
 
 TARGET_BYTES = 128 * 1024 * 1024
 
+# Below this mean size, one new file replaces too many old ones for a single task to open.
+TINY_FILE_BYTES = 256 * 1024
+
 
 def rename_files(moves: DataFrame) -> None:
     """Rename each `source` to its `target` in tasks, passing over those that were renamed before."""
@@ -43,7 +47,7 @@ def rename_files(moves: DataFrame) -> None:
                     raise FileExistsError(move["target"])
             yield batch
 
-    spread = moves.repartition(moves.sparkSession.sparkContext.defaultParallelism, "source")
+    spread = moves.repartition(core_count(moves.sparkSession), "source")
     spread.mapInArrow(rename_all, moves.schema).write.format("noop").mode("append").save()
 
 
@@ -89,12 +93,17 @@ class Compaction:
         return summary
 
     def _rewrite(self, old: FileSet, plan: Sized, folder: SharedPath) -> None:
-        """Each task reads one bin of a root's files and writes it as one file. Only file names are shuffled."""
-        tasks = max(math.ceil(old.total_bytes / self.target_bytes), self.spark.sparkContext.defaultParallelism)
+        """Deal each root's row groups into its bins, and let one task write each bin as one file."""
+        tasks = max(math.ceil(old.total_bytes / self.target_bytes), core_count(self.spark))
         task = f"CAST((pmod(xxhash64(root), {tasks}) + pmod(xxhash64(path, row_group), bins)) % {tasks} AS INT)"
-        pieces = join_lookup(row_groups(old.frame, "current"), plan, ["root"]).repartitionById(tasks, F.expr(task))
-        rows = read_row_groups(pieces, "current", keep=["root_key"]).withColumnsRenamed(TO_SINK_NAMES)
-        rows.write.partitionBy("root_key").parquet(str(folder))
+        pieces = join_lookup(row_groups(old.frame, "current"), plan, ["root"]).withColumn("task", F.expr(task))
+        if old.total_bytes > old.file_count * TINY_FILE_BYTES:
+            # The task that writes a bin also reads it, so only file names are shuffled.
+            rows = read_row_groups(pieces.repartitionById(tasks, "task"), "current", keep=["root_key"])
+        else:
+            spread = spread_files(pieces, old, by=("path", "row_group"))
+            rows = read_row_groups(spread, "current", keep=["root_key", "task"]).repartitionById(tasks, "task")
+        rows.drop("task").withColumnsRenamed(TO_SINK_NAMES).write.partitionBy("root_key").parquet(str(folder))
 
     def _new_rows(self, folder: SharedPath) -> DataFrame:
         rows = self.spark.read.schema(f"{SINK_SCHEMA}, root_key string").parquet(folder.pattern)

@@ -15,7 +15,8 @@ from tillstream.sources.dataset import load
 
 def consumed_messages(messages: DataFrame, saves: DataFrame, reader_name: str = SINK_READER) -> DataFrame:
     """The messages below a reader's newest completed position."""
-    return join_lookup(messages, reader_positions(saves, reader_name), ["partition_no"]).where("offset_no < next_offset")
+    positions = reader_positions(saves, reader_name)
+    return join_lookup(messages, positions, ["partition_no"]).where("offset_no < next_offset")
 
 
 def missing_lines(messages: DataFrame, landed: DataFrame) -> DataFrame:

@@ -5,9 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import parse_invoice_date
-from tillstream.functions.text import clean_text
-from tillstream.operators.codec import clean_lines
+from tillstream.operators.codec import clean_lines, parse_text_dates
 from tillstream.plans.file_tasks import FileSet, spread_files
 from tillstream.plans.joins import join_lookup
 from tillstream.plans.scratch import run_folder
@@ -38,11 +36,7 @@ def migrate_layouts(roots: DataFrame, output: PathLike) -> Migration:
         return read_row_groups(pieces, layout, keep=["path", "layout"])
 
     current = rows_of("current").withColumn("date_rejected", F.lit(False))
-    older = (
-        rows_of("older")
-        .withColumns({"has_text": clean_text("invoice_date").isNotNull(), "invoice_date": parse_invoice_date("invoice_date")})
-        .selectExpr("* EXCEPT (has_text)", "has_text AND invoice_date IS NULL AS date_rejected")
-    )
+    older = parse_text_dates(rows_of("older"))
     lines = clean_lines(current.unionByName(older)).withColumnsRenamed(TO_SINK_NAMES)
     left_out = files.frame.where("layout IS NULL")
     left_out = left_out.selectExpr("path", "nvl2(row_count, 'unknown_layout', 'unreadable') AS problem")

@@ -42,7 +42,8 @@ def remove_rewritten_rows(lines: DataFrame, output: PathLike) -> Cleanup:
 
 def partition_by_invoice_month(lines: DataFrame, output: PathLike) -> DataFrame:
     """Store all rows in one partition per `invoice_month`, undated ones in `unknown`. A rerun replaces them."""
-    by_month = lines.withColumn("invoice_month", F.when(F.expr(IS_DATED), utc_month("invoice_date")).otherwise("unknown"))
+    month = F.when(F.expr(IS_DATED), utc_month("invoice_date")).otherwise("unknown")
+    by_month = lines.withColumn("invoice_month", month)
     # Rebalancing gathers a small month into one file and splits a large one over many tasks.
     return save_table(by_month.hint("rebalance", "invoice_month"), output, partition_by=["invoice_month"])
 

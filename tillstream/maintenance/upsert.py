@@ -37,7 +37,8 @@ class CurrentLines:
             # Stored rows have no send time, so any message outranks them. One aggregation does the merge.
             both = lines.where(_HAS_KEY).unionByName(self.table.read().drop("merge_action"), allowMissingColumns=True)
             action = "CASE count(offset_no) WHEN 0 THEN 'kept' WHEN count(*) THEN 'inserted' ELSE 'updated' END"
-            merged = both.groupBy(*_KEY).agg(F.max(F.struct(*SEND_ORDER, *_VALUES)).alias("winner"), F.expr(action).alias("merge_action"))
+            winner = F.max(F.struct(*SEND_ORDER, *_VALUES))
+            merged = both.groupBy(*_KEY).agg(winner.alias("winner"), F.expr(action).alias("merge_action"))
             self.table.replace(merged.select(*_KEY, *(f"winner.{name}" for name in _VALUES), "merge_action"))
 
     def read(self) -> DataFrame:

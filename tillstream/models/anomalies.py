@@ -27,8 +27,7 @@ REVIEW_SCORE = 4.0
 MIN_HISTORY = 5
 
 # The least spreads, as logarithms. Without them one cent would stand out for a product with a fixed price.
-MIN_PRICE_SPREAD = 0.25
-MIN_QUANTITY_SPREAD = 0.7
+MIN_SPREADS = {"price": 0.25, "units": 0.7, "habit": 0.7}
 
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_DISTANCE = 1.349
@@ -39,15 +38,15 @@ def _with_logs(lines: DataFrame) -> DataFrame:
     return priced.selectExpr(*LINE_COLUMNS, "ln(unit_price) AS log_price", f"ln({UNITS}) AS log_units")
 
 
-def _profile(rows: DataFrame, key: str, **measures: tuple[str, float]) -> DataFrame:
-    """Per key with enough history, `<name>_centre` and `<name>_spread` of each expression and its least spread."""
-    quartiles = [F.expr(f"approx_percentile({sql}, array(0.25, 0.5, 0.75), 1000) AS {name}") for name, (sql, _) in measures.items()]
+def _profile(rows: DataFrame, key: str, **measures: str) -> DataFrame:
+    """Per key with enough history, the `<name>_centre` and `<name>_spread` of each SQL expression."""
+    quartiles, columns = [], []
+    for name, value in measures.items():
+        quartiles.append(F.expr(f"approx_percentile({value}, array(0.25, 0.5, 0.75), 1000) AS {name}"))
+        spread = f"greatest(({name}[2] - {name}[0]) / {_QUARTILE_DISTANCE}, {MIN_SPREADS[name]})"
+        columns += [f"{name}[1] AS {name}_centre", f"{spread} AS {name}_spread"]
     known = rows.groupBy(key).agg(F.expr("count(*) AS lines"), *quartiles).where(f"lines >= {MIN_HISTORY}")
-    return known.selectExpr(
-        key,
-        *(f"{name}[1] AS {name}_centre" for name in measures),
-        *(f"greatest(({name}[2] - {name}[0]) / {_QUARTILE_DISTANCE}, {least}) AS {name}_spread" for name, (_, least) in measures.items()),
-    )
+    return known.selectExpr(key, *columns)
 
 
 @dataclass(frozen=True)
@@ -60,9 +59,9 @@ class NormalLines:
     @classmethod
     def learn(cls, lines: DataFrame) -> NormalLines:
         sales = _with_logs(lines).where("quantity > 0")
-        products = sized(_profile(sales, "stock_code", price=("log_price", MIN_PRICE_SPREAD), units=("log_units", MIN_QUANTITY_SPREAD)))
+        products = sized(_profile(sales, "stock_code", price="log_price", units="log_units"))
         known = join_lookup(sales.where("customer_id IS NOT NULL"), products, ["stock_code"])
-        return cls(products, sized(_profile(known, "customer_id", habit=("log_units - units_centre", MIN_QUANTITY_SPREAD))))
+        return cls(products, sized(_profile(known, "customer_id", habit="log_units - units_centre")))
 
     def save(self, folder: PathLike) -> None:
         save_table(self.products.frame, f"{folder}/products")
@@ -89,7 +88,7 @@ class NormalLines:
             *LINE_COLUMNS,
             "round(exp(price_centre), 4) AS usual_price",
             "round(exp(expected), 1) AS usual_units",
-            "CASE WHEN by_price >= by_units THEN 'price' WHEN quantity > 0 THEN 'quantity' ELSE 'return' END AS anomaly",
+            "if(by_price >= by_units, 'price', if(quantity > 0, 'quantity', 'return')) AS anomaly",
             "round(greatest(by_price, by_units), 3) AS score",
         )
 

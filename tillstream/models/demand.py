@@ -39,7 +39,9 @@ def _units_in(week: int) -> str:
 
 
 def _error(actual_weeks: str, forecast: str) -> str:
-    return f"coalesce(sum({' + '.join(f'abs({actual_weeks}[{week}] - {forecast})' for week in range(HORIZON_WEEKS))}), 0)"
+    """SQL for the absolute errors of a forecast, summed over all products and weeks."""
+    misses = " + ".join(f"abs({actual_weeks}[{week}] - {forecast})" for week in range(HORIZON_WEEKS))
+    return f"coalesce(sum({misses}), 0)"
 
 
 def forecast_demand(lines: DataFrame, first_day: datetime.date) -> tuple[DataFrame, dict[str, float]]:
@@ -60,17 +62,17 @@ def forecast_demand(lines: DataFrame, first_day: datetime.date) -> tuple[DataFra
     columns = {"known": "min(week) < 0", "last_week": _units_in(-1)}
     for name, origin in {"trial": -HORIZON_WEEKS, "final": 0}.items():
         columns[name] = f"array({', '.join(_units_in(origin + week) for week in range(HORIZON_WEEKS))})"
-        columns |= {f"{name}_{half_life}": _level(origin, half_life, set(calendar["weeks"])) for half_life in HALF_LIVES}
+        columns |= {f"{name}_{life}": _level(origin, life, set(calendar["weeks"])) for life in HALF_LIVES}
     products, errors = pin_and_measure(
         weekly.groupBy("stock_code").agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items())).where("known"),
         baseline=_error("final", "last_week"),
         **{f"{name}_{life}": _error(name, f"{name}_{life}") for name in ("trial", "final") for life in HALF_LIVES},
     )
     best = min(HALF_LIVES, key=lambda half_life: round(errors[f"trial_{half_life}"], 3))
-    forecast = products.selectExpr("stock_code", "posexplode(final) AS (week, actual_units)", f"final_{best} AS forecast_units")
+    forecast = products.selectExpr("stock_code", "posexplode(final) AS (week, actual_units)", f"final_{best}")
     week_start = f"date_add(DATE '{first_day}', 7 * week) AS week_start"
     report = {"half_life": best, "error": errors[f"final_{best}"], "baseline_error": errors["baseline"]}
-    return forecast.selectExpr("stock_code", week_start, "actual_units", "forecast_units"), report
+    return forecast.selectExpr("stock_code", week_start, "actual_units", f"final_{best} AS forecast_units"), report
 
 
 def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

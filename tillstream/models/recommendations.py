@@ -48,15 +48,17 @@ class Recommender:
     products: DataFrame
 
     @classmethod
-    def learn(cls, lines: DataFrame, folder: PathLike) -> Recommender:
-        """Learn from the dated sales to known customers, and save the model."""
-        purchases = pin(purchases_of(lines))
+    def learn(cls, purchases: DataFrame, baskets: DataFrame, folder: PathLike) -> Recommender:
+        """Learn popularity from `purchases_of` and rules from `basket_contents`, and save the model."""
         customers = purchases.select("customer_id").distinct().count()
         buyers = purchases.groupBy("stock_code").count().withColumn("catalogue", F.lit(0))
-        ranked = with_index(buyers, ["catalogue"], "struct(-count, xxhash64(stock_code) & 255)", ["stock_code"], "place")
-        pairs, _ = frequent_pairs(basket_contents(customer_sales(lines)), RULE_BASKETS)
+        # Very many products have the same few buyers, so ties are spread over blocks by a hash.
+        block = "struct(-count, xxhash64(stock_code) & 255)"
+        ranked = with_index(buyers, ["catalogue"], block, ["stock_code"], "place")
+        pairs, _ = frequent_pairs(baskets, RULE_BASKETS)
+        both_ways = "stack(2, item_a, item_b, baskets_a, item_b, item_a, baskets_b) AS (stock_code, offer, support)"
         rules = (
-            pairs.selectExpr("baskets", "stack(2, item_a, item_b, baskets_a, item_b, item_a, baskets_b) AS (stock_code, offer, support)")
+            pairs.selectExpr("baskets", both_ways)
             .withColumn("confidence", F.expr(f"baskets / (support + {RULE_DOUBT})"))
             .where(f"confidence >= {RULE_CONFIDENCE}")
             # A product has at most its mean basket size divided by that confidence in rules.
@@ -88,7 +90,8 @@ class Recommender:
             .where("owned = 0")
         )
         scored = join_lookup(join_lookup(unbought, model, ["stock_code"]), voters, ["customer_id"])
-        return scored.selectExpr("customer_id", "stock_code", "place", "votes * popularity + coalesce(evidence, 0) AS score")
+        score = "votes * popularity + coalesce(evidence, 0) AS score"
+        return scored.selectExpr("customer_id", "stock_code", "place", score)
 
     def recommend(self, purchases: DataFrame, offers: int = 10) -> DataFrame:
         """The best products for each customer of `purchases_of` that has bought any product of the model."""
@@ -96,19 +99,24 @@ class Recommender:
 
 
 def best_offers(candidates: DataFrame, offers: int, order: str = "score DESC, place") -> DataFrame:
+    """Each customer's first candidates in an order. Spark applies the limit before it shuffles."""
     rank = f"row_number() OVER (PARTITION BY customer_id ORDER BY {order}) AS product_rank"
     return candidates.selectExpr("customer_id", rank, "stock_code", "score").where(f"product_rank <= {offers}")
 
 
-def backtest(lines: DataFrame, cutoff: datetime.date, folder: PathLike, offers: int = 10) -> tuple[DataFrame, dict[str, int]]:
+def backtest(
+    lines: DataFrame, cutoff: datetime.date, folder: PathLike, offers: int = 10
+) -> tuple[DataFrame, dict[str, int]]:
     """Offers learned before a day, and how many were bought later: `hits`, and `baseline_hits` by popularity alone."""
-    earlier = f"invoice_date < {midnight_ms(cutoff)}"
-    model = Recommender.learn(lines.where(earlier), folder)
-    candidates = pin(model.candidates(pin(purchases_of(lines.where(earlier))), offers))
-    recommended = best_offers(candidates, offers)
-    offered = recommended.withColumn("ours", F.lit(True)).union(best_offers(candidates, offers, "place").withColumn("ours", F.lit(False)))
-    taken = offered.join(purchases_of(lines.where(f"NOT ({earlier})")).hint("merge"), ["customer_id", "stock_code"], "semi")
-    return recommended, taken.selectExpr("count_if(ours) AS hits", "count_if(NOT ours) AS baseline_hits").first().asDict()
+    earlier, later = (lines.where(f"invoice_date {side} {midnight_ms(cutoff)}") for side in ("<", ">="))
+    purchases = pin(purchases_of(earlier))
+    model = Recommender.learn(purchases, basket_contents(customer_sales(earlier)), folder)
+    candidates = pin(model.candidates(purchases, offers))
+    recommended, most_popular = pin(best_offers(candidates, offers)), best_offers(candidates, offers, "place")
+    offered = recommended.selectExpr("*", "true AS learned").union(most_popular.selectExpr("*", "false"))
+    taken = offered.join(purchases_of(later).hint("merge"), ["customer_id", "stock_code"], "semi")
+    hits = taken.selectExpr("count_if(learned) AS hits", "count_if(NOT learned) AS baseline_hits")
+    return recommended, hits.first().asDict()
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

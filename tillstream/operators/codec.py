@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.dates import parse_invoice_date
 from tillstream.functions.lines import MESSAGE_KEY
 from tillstream.functions.numbers import finite
 from tillstream.functions.text import clean_text
@@ -23,8 +24,7 @@ def decode_messages(
     Bad messages stay, with null fields, a `reason` and the `field_name` at fault. `canonical` says
     that the value is the shortest encoding of its fields and that the chosen ones are valid UTF-8.
     """
-    # A generator keeps Catalyst from copying the decoder into later filters, which would run it twice.
-    decoded = messages.select("*", F.inline(F.array(from_wire("msg_value", fields, layout))))
+    decoded = messages.withColumn("_record", from_wire("msg_value", fields, layout)).selectExpr("*", "_record.*")
     text = [name for name in fields if layout[name] == "string"]
     return decoded.selectExpr(
         *(f"`{name}`" for name in messages.columns),
@@ -45,6 +45,13 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns(cleaned) if cleaned else lines
 
 
+def parse_text_dates(lines: DataFrame) -> DataFrame:
+    """Turn an `invoice_date` in export spelling into epoch milliseconds. Invalid text is `date_rejected`."""
+    dates = {"_has_text": clean_text("invoice_date").isNotNull(), "invoice_date": parse_invoice_date("invoice_date")}
+    rejected = "_has_text AND invoice_date IS NULL AS date_rejected"
+    return lines.withColumns(dates).selectExpr("* EXCEPT (_has_text)", rejected)
+
+
 def message_lines(messages: DataFrame, fields: Sequence[str] = LINE_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
     """The cleaned line of every message that decodes, after the message columns named in `keep`."""
     return clean_lines(decode_messages(messages, fields).where("reason IS NULL").select(*keep, *fields))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.plans.joins import join_lookup, sized
 from tillstream.plans.scratch import pin, pin_and_measure
+from tillstream.session import core_count
 from tillstream.tasks import ship_with_tasks
 
 # About how many partners a task tallies at once. This bounds its memory and drops nothing.
@@ -73,7 +74,7 @@ def frequent_pairs(
     )
 
     # A shard with a popular item is cut into slices of baskets, whose tallies Spark adds up.
-    shards = max(math.ceil(2 * work["tallies"] / tallies_per_task), contents.sparkSession.sparkContext.defaultParallelism)
+    shards = max(math.ceil(2 * work["tallies"] / tallies_per_task), core_count(contents.sparkSession))
     shard = f"shiftright(number, {_MARK_BITS}) % {shards}"
     slicing = (
         baskets.selectExpr("posexplode(numbers) AS (partners, number)")

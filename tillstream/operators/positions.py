@@ -20,7 +20,8 @@ def of_partition(numbers: Mapping[int | str, int]) -> str:
 def saved_positions(saves: DataFrame) -> DataFrame:
     """`next_offset` of the newest completed save per reader and partition. Restores make positions fall."""
     completed = saves.where("completed").select("reader_name", "partition_no", "next_offset", "saved_at", "save_id")
-    return latest_per_key(completed, ["reader_name", "partition_no"], ["saved_at", "save_id"]).drop("saved_at", "save_id")
+    order = ["saved_at", "save_id"]
+    return latest_per_key(completed, ["reader_name", "partition_no"], order).drop(*order)
 
 
 def reader_positions(saves: DataFrame, reader_name: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The producer's rules for export records."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstream.functions.dates import parse_invoice_date
 from tillstream.functions.numbers import parse_int, parse_price

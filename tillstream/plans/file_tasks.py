@@ -10,6 +10,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 
 from tillstream.plans.scratch import pin_and_measure
+from tillstream.session import core_count
 
 TASK_BYTES = 128 * 1024 * 1024
 
@@ -40,6 +41,7 @@ class FileSet:
 
     @classmethod
     def measured_in_parts(cls, files: DataFrame, parts: Sequence[Mapping[str, int]]) -> FileSet:
+        """The files of several passes, each of which has taken its own `MEASURES`."""
         counts, totals, largest = ([part[name] for part in parts] for name in cls.MEASURES)
         return cls(files, sum(counts), sum(totals), max(largest))
 
@@ -51,10 +53,12 @@ class FileSet:
         return self.narrowed(self.frame.where(condition))
 
 
-def spread_files(pieces: DataFrame, files: FileSet, by: Sequence[str] = ("path",), read_whole: bool = True) -> DataFrame:
+def spread_files(
+    pieces: DataFrame, files: FileSet, by: Sequence[str] = ("path",), read_whole: bool = True
+) -> DataFrame:
     """Partition rows that describe files, or pieces of them, by the work they stand for.
 
     The rows themselves are tiny, so Spark would otherwise hand all of them to a few tasks.
     """
     work = files.file_count * OPEN_COST_BYTES + (files.total_bytes if read_whole else 0)
-    return pieces.repartition(max(math.ceil(work / TASK_BYTES), pieces.sparkSession.sparkContext.defaultParallelism), *by)
+    return pieces.repartition(max(math.ceil(work / TASK_BYTES), core_count(pieces.sparkSession)), *by)

@@ -7,6 +7,7 @@ rows of frequent keys are spread over all tasks, each of which gets a copy of th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import cached_property
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tillstream.plans.scratch import pin_and_measure
+from tillstream.plans.scratch import cached, pin_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.tillstream.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -30,8 +31,12 @@ class Sized(NamedTuple):
     rows: int
     size_bytes: int
 
+    def bounding(self, frame: DataFrame) -> Sized:
+        """Another DataFrame that is known to be no larger, and so need not be measured."""
+        return Sized(frame, self.rows, self.size_bytes)
+
     def renamed(self, *columns: str) -> Sized:
-        return self._replace(frame=self.frame.toDF(*columns))
+        return self.bounding(self.frame.toDF(*columns))
 
 
 def _size_sql(value: str, data_type: DataType) -> str:
@@ -52,31 +57,54 @@ def sized(frame: DataFrame) -> Sized:
     return Sized(pinned, **measures)
 
 
-class KeyedRows:
-    """Rows to be joined with lookups on the same key. Their frequent keys are searched once at most."""
-
+class _KeyedRows:
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self.rows, self.on = rows, list(on)
+        self.rows, self.on, self.conf = rows, list(on), rows.sparkSession.conf
+
+    @cached_property
+    def salts(self) -> int:
+        return int(self.conf.get("spark.sql.shuffle.partitions"))
 
     @cached_property
-    def _is_hot(self) -> str:
+    def is_hot(self) -> str:
         key_hash = f"xxhash64({', '.join(self.on)})"
         hashes = self.rows.selectExpr(f"{key_hash} AS key_hash").freqItems(["key_hash"], HOT_KEY_SHARE).first()[0]
         return f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false"
 
+    def salted(self) -> DataFrame:
+        # Salting by task separates even identical rows, and a repeated task salts as it did before.
+        return self.rows.selectExpr("*", f"if({self.is_hot}, spark_partition_id() % {self.salts}, 0) AS _salt")
+
     def join(self, lookup: DataFrame | Sized, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join. To let null keys match, wrap the key in a struct."""
         lookup = lookup if isinstance(lookup, Sized) else sized(lookup)
-        conf = self.rows.sparkSession.conf
-        if lookup.size_bytes <= int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+        if lookup.size_bytes <= int(self.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
             return self.rows.join(F.broadcast(lookup.frame), self.on, how)
-        salts = int(conf.get("spark.sql.shuffle.partitions"))
-        # Salting by task separates even identical rows, and a repeated task salts as it did before.
-        spread = self.rows.selectExpr("*", f"if({self._is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
-        copied = lookup.frame.selectExpr("*", f"explode(sequence(0, if({self._is_hot}, {salts - 1}, 0))) AS _salt")
-        return spread.join(copied.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
+        copied = lookup.frame.selectExpr("*", f"explode(sequence(0, if({self.is_hot}, {self.salts - 1}, 0))) AS _salt")
+        return self.salted().join(copied.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame | Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows with a lookup of any size, however unevenly the rows are spread over its keys."""
-    return KeyedRows(rows, on).join(lookup, how)
+    """Join rows with a lookup of any size, however unevenly the rows are spread over its keys.
+
+    `how` is `inner`, `left`, `semi` or `anti`. To let null keys match, wrap the key in a struct.
+    """
+    return _KeyedRows(rows, on).join(lookup, how)
+
+
+class RepeatedJoin(_KeyedRows):
+    """`join_lookup` of the same rows with one lookup after another, as in an iteration.
+
+    If the rows have to be shuffled at all, they are shuffled once, and held until `scope` closes.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str], scope: ExitStack):
+        super().__init__(rows, on)
+        self.scope, self.held = scope, None
+
+    def salted(self) -> DataFrame:
+        if self.held is None:
+            placed = super().salted().repartition(self.salts, *self.on, "_salt").sortWithinPartitions(*self.on, "_salt")
+            self.held = self.scope.enter_context(cached(placed))
+            # Spark knows how held rows are partitioned only once they are computed.
+            self.held.count()
+        return self.held

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.session import fallback_settings
 from tillstream.storage import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -46,10 +47,12 @@ def pin(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows that are used more than once, for the length of the block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    # Compressing rows that are held so briefly takes longer than computing them.
+    with fallback_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
 
 
 def observed(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:

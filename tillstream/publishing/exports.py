@@ -31,8 +31,11 @@ class ExportRun:
     def __init__(self, files: FileSet):
         self.files = files
         self.records = pin(judge_records(read_exports(files).drop("broken")))
-        faulty = self.records.where("status = 'faulty'").groupBy("file_id")
-        self.aborts = sized(faulty.agg(F.expr("min(record_no) AS fault_record_no"), F.expr("min_by(fault, record_no) AS fault")))
+        self.aborts = sized(
+            self.records.where("status = 'faulty'")
+            .groupBy("file_id")
+            .agg(F.expr("min(record_no) AS fault_record_no"), F.expr("min_by(fault, record_no) AS fault"))
+        )
 
     def _before_abort(self) -> DataFrame:
         records = join_lookup(self.records.drop("fault"), self.aborts, ["file_id"], "left")
@@ -50,8 +53,11 @@ class ExportRun:
 
     def report(self) -> DataFrame:
         """One row per file: whether it finishes, what it sends and skips, and where and why it aborts."""
-        counts = self._before_abort().groupBy("file_id")
-        counts = counts.agg(F.expr("count_if(status = 'good') AS sent"), F.expr("count_if(status = 'skipped') AS skipped"))
+        counts = (
+            self._before_abort()
+            .groupBy("file_id")
+            .agg(F.expr("count_if(status = 'good') AS sent"), F.expr("count_if(status = 'skipped') AS skipped"))
+        )
         files = join_lookup(self.files.frame.select("file_id"), self.aborts, ["file_id"], "left")
         return (
             files.join(counts.hint("merge"), "file_id", "left")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillstream.plans.file_tasks import FileSet
 from tillstream.plans.scratch import run_folder
 from tillstream.publishing.exports import ExportRun
+from tillstream.session import core_count
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.dataset import load, unpack
 from tillstream.sources.topics import MessageLog, StreamBatch, WritableTopic
@@ -23,7 +24,9 @@ class FolderPublisher(StreamJob):
 
     name = "folder-publisher"
 
-    def __init__(self, landing: PathLike, topic: WritableTopic, aborted_files: PathLike, checkpoint: PathLike, **options):
+    def __init__(
+        self, landing: PathLike, topic: WritableTopic, aborted_files: PathLike, checkpoint: PathLike, **options
+    ):
         super().__init__(topic.spark, checkpoint, **options)
         self.landing, self.topic = SharedPath(self.spark, landing), topic
         self.aborted = AppendTable(self.spark, aborted_files, "file_id string, fault_record_no bigint, fault string")
@@ -43,7 +46,7 @@ class FolderPublisher(StreamJob):
         return writer.foreachBatch(self.publish_batch)
 
     def publish_batch(self, files: DataFrame, number: int) -> None:
-        run = ExportRun(FileSet.of(files.coalesce(self.spark.sparkContext.defaultParallelism)))
+        run = ExportRun(FileSet.of(files.coalesce(core_count(self.spark))))
         run.log_aborts()
         self.aborted.append(run.aborts.frame, number)
         run.send(self.topic, batch=StreamBatch(self.checkpoint.stream_id(), number))
@@ -52,7 +55,8 @@ class FolderPublisher(StreamJob):
 def stream_csv_folder_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, source files and bytes per key, after the exports arrive in waves around a restart."""
     work = run_folder(spark, "landing")
-    exports = load(spark, data_dir, "export_files").selectExpr("file_id", "unix_seconds(arrived_at) AS at", "file_bytes")
+    exports = load(spark, data_dir, "export_files")
+    exports = exports.selectExpr("file_id", "unix_seconds(arrived_at) AS at", "file_bytes")
     first, last = exports.selectExpr("coalesce(min(at), 0)", "coalesce(max(at), 0)").first()
     waves = Waves(work / "exports", 2)
     unpack(exports, waves.held, f"concat('wave=', {wave_of('at', first, last, 2)}, '/', file_id, '.csv')")

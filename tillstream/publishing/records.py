@@ -62,7 +62,7 @@ def date_outcomes(records: DataFrame) -> DataFrame:
 
 def coerce_numbers(records: DataFrame) -> DataFrame:
     """Quantity and price by the forgiving rules: whatever is invalid, out of range or not finite is null."""
-    parsed = records.select("row_id", parse_long("quantity").alias("quantity_long"), parse_price("unit_price").alias("price"))
+    parsed = records.withColumns({"quantity_long": parse_long("quantity"), "price": parse_price("unit_price")})
     narrow = F.expr("try_cast(quantity_long AS INT) AS quantity_int")
     return parsed.select("row_id", narrow, "quantity_long", finite("price").alias("unit_price"))
 

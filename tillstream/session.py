@@ -26,10 +26,16 @@ def local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.files.openCostInBytes": str(256 * 1024),
     }
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 @contextmanager
 def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings for which the user has chosen no value."""

@@ -64,8 +64,8 @@ class MergingTable(CommittedTable, ABC):
 class KeyedTable(MergingTable):
     """A key's newest row replaces its earlier ones."""
 
-    def __init__(self, spark: SparkSession, folder: PathLike, schema: str, keys: Sequence[str], sort_by: str | None = None):
-        super().__init__(spark, folder, f"{schema}, _removed boolean, _commit bigint", keys, sort_by)
+    def __init__(self, spark: SparkSession, folder: PathLike, schema: str, keys: Sequence[str]):
+        super().__init__(spark, folder, f"{schema}, _removed boolean, _commit bigint", keys, sort_by=None)
 
     def _merge(self, parts: DataFrame) -> DataFrame:
         return latest_per_key(parts, self.keys, ["_commit"])

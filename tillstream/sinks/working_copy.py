@@ -25,7 +25,7 @@ class WorkingCopy:
         # Hashing makes a safe folder name of any value.
         keyed = rows.withColumn(self.PARTITION, F.expr(f"xxhash64({partition})"))
         self._schema = keyed.schema
-        keyed.hint("rebalance", self.PARTITION).write.partitionBy(self.PARTITION).parquet(str(self.folder))
+        keyed.write.partitionBy(self.PARTITION).parquet(str(self.folder))
 
     @property
     def folder(self) -> SharedPath:

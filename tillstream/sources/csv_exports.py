@@ -25,8 +25,8 @@ def list_exports(spark: SparkSession, location: PathLike) -> FileSet:
         raise FileNotFoundError(str(location))
     if location.is_file():
         listed = spark.read.format("binaryFile").load(location.pattern)
-        path = F.lit(str(location)).alias("path")
-        files = FileSet.of(listed.select(path, F.expr("length AS size_bytes"), F.expr("modificationTime AS modified_at")))
+        described = listed.selectExpr("length AS size_bytes", "modificationTime AS modified_at")
+        files = FileSet.of(described.withColumn("path", F.lit(str(location))))
     else:
         files = list_files(root_folders(spark, [location])).files.where("rel_path NOT RLIKE '(^|/)[._]'")
     return files.narrowed(files.frame.selectExpr("path AS file_id", "path", "size_bytes", "modified_at AS arrived_at"))
@@ -41,7 +41,8 @@ def _record_ranges(files: FileSet, block_bytes: int) -> DataFrame:
 
     def scan_blocks(paths: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         outcome = pa.struct({"state": pa.int32(), "records": pa.int64(), "records_end": pa.int64()})
-        return pa.array(list(map(scan_block, paths.to_pylist(), starts.to_pylist(), ends.to_pylist())), pa.list_(outcome))
+        scans = map(scan_block, paths.to_pylist(), starts.to_pylist(), ends.to_pylist())
+        return pa.array(list(scans), pa.list_(outcome))
 
     blocks = files.frame.selectExpr(
         "file_id", "path", "size_bytes", f"explode(sequence(0, size_bytes - 1, {block_bytes})) AS block"

@@ -34,10 +34,12 @@ ROOT_ID = "CAST(substring_index(root, '/', -1) AS BIGINT) AS root_id"
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One table of a dataset folder, with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(SharedPath(spark, f"{data_dir}/{table}.parquet").pattern)
 
 
 def stored_topic(spark: SparkSession, data_dir: str, table: str = "topic_messages") -> ParquetTopic:
+    """A table of messages as a topic that jobs can stream."""
     return ParquetTopic(spark, f"{data_dir}/{table}.parquet")
 
 
@@ -67,9 +69,8 @@ def unpack(archive: DataFrame, folder: SharedPath, rel_path: str) -> FileSet:
                 file_system.move(draft, path)
             yield batch.drop_columns("file_bytes")
 
-    located = archive.withColumns(
-        {"path": F.concat(F.lit(f"{base}/"), F.expr(rel_path)), "size_bytes": F.expr("bigint(octet_length(file_bytes))")}
-    )
+    located = archive.withColumn("path", F.concat(F.lit(f"{base}/"), F.expr(rel_path)))
+    located = located.withColumn("size_bytes", F.expr("bigint(octet_length(file_bytes))"))
     return FileSet.of(located.mapInArrow(write_files, located.drop("file_bytes").schema))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstream.plans.file_tasks import FileSet, spread_files
 from tillstream.plans.scratch import pin_and_measure
+from tillstream.session import core_count
 from tillstream.storage import PathLike, SharedPath
 from tillstream.tasks import locate, open_file, ship_with_tasks
 
@@ -54,7 +55,7 @@ def _walk(root: str, start: str, budget: int) -> Iterator[list[tuple]]:
         folder, budget = waiting.popleft(), budget - 1
         entries = file_system.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True))
         waiting.extend(f"{folder}{entry.base_name}/" for entry in entries if entry.type == FileType.Directory)
-        yield [(root, folder + entry.base_name, "file", entry.size, entry.mtime_ns) for entry in entries if entry.is_file]
+        yield [(root, folder + file.base_name, "file", file.size, file.mtime_ns) for file in entries if file.is_file]
     yield [(root, folder, "unlisted", None, None) for folder in waiting]
 
 
@@ -71,10 +72,10 @@ def _walker(budget: int):
 
 def list_files(roots: DataFrame, folders_per_walk: int = FOLDERS_PER_WALK) -> Listing:
     """Every file at any depth under the qualified paths in column `root`, as of this call."""
-    parallelism = roots.sparkSession.sparkContext.defaultParallelism
+    tasks = core_count(roots.sparkSession)
     starts, passes, measures = roots.selectExpr("root", "'' AS rel_path"), [], []
     while not measures or measures[-1]["unlisted"]:
-        walked = starts.repartition(parallelism, "root", "rel_path").mapInArrow(_walker(folders_per_walk), _ENTRY_SCHEMA)
+        walked = starts.repartition(tasks, "root", "rel_path").mapInArrow(_walker(folders_per_walk), _ENTRY_SCHEMA)
         entries, measured = pin_and_measure(walked, unlisted="count_if(kind = 'unlisted')", **FileSet.MEASURES)
         passes.append(entries)
         measures.append(measured)
@@ -107,7 +108,8 @@ def with_fingerprint(files: FileSet) -> DataFrame:
         spread_files(blocks, files, by=("path", "_start"))
         .withColumn("_digest", F.arrow_udf(hash_blocks, "string")("path", "_start"))
         .groupBy(*files.frame.columns)
-        .agg(F.expr("sha2(array_join(sort_array(collect_list(struct(_start, _digest)))._digest, ''), 256) AS fingerprint"))
+        .agg(F.expr("sort_array(collect_list(struct(_start, _digest))) AS _blocks"))
+        .selectExpr(*files.frame.columns, "sha2(array_join(_blocks._digest, ''), 256) AS fingerprint")
     )
 
 

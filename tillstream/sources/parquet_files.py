@@ -89,6 +89,19 @@ def row_groups(files: DataFrame, layout: str) -> DataFrame:
     return holding_rows.selectExpr("*", "explode(sequence(0, row_groups - 1)) AS row_group")
 
 
+def _filled_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the batches of tiny files, since handing one to Spark costs the same whatever it holds."""
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= _BATCH_ROWS:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def read_row_groups(pieces: DataFrame, layout: str, keep: Sequence[str]) -> DataFrame:
     """The rows of `row_groups`, read where each piece lies: the columns in `keep`, then the eight fields."""
     stored = LAYOUTS[layout]
@@ -103,9 +116,8 @@ def read_row_groups(pieces: DataFrame, layout: str, keep: Sequence[str]) -> Data
                 yield pa.record_batch([*kept, *lines], [*keep, *line_schema.names])
 
     def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in range(len(batch)):
-                yield from read_piece(batch.slice(index, 1))
+        singles = (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
+        return _filled_up(rows for piece in singles for rows in read_piece(piece))
 
     kinds = dict(pieces.dtypes) | dict(zip(LINE_COLUMNS, stored.values()))
     schema = ", ".join(f"{name} {kinds[name]}" for name in (*keep, *LINE_COLUMNS))

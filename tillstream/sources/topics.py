@@ -15,11 +15,20 @@ from tillstream.operators.positions import of_partition
 from tillstream.plans.ordered import with_index
 from tillstream.plans.scratch import pin
 from tillstream.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from tillstream.session import core_count
 from tillstream.sinks.tables import CommittedTable, Draft
 from tillstream.storage import PathLike, SharedPath
 
 FILE_MESSAGES = 1_000_000
 
+# These columns hardly ever repeat, and nobody looks for a range of values.
+_MESSAGE_FILE_OPTIONS = {
+    "parquet.enable.dictionary#offset_no": "false",
+    "parquet.enable.dictionary#sent_at": "false",
+    "parquet.enable.dictionary#msg_value": "false",
+    "parquet.column.statistics.enabled#msg_value": "false",
+}
+
 
 class SendOrder(NamedTuple):
     """The columns that say where a message came from, and which place it had there."""
@@ -36,9 +45,8 @@ class StreamBatch(NamedTuple):
 
 
 def message_writer(messages: DataFrame, file_messages: int | None) -> DataFrameWriter:
-    """A writer for message files. Values hardly ever repeat, so a dictionary of them is wasted work."""
-    writer = messages.write.option("parquet.enable.dictionary#msg_value", False)
-    return writer.option("maxRecordsPerFile", file_messages or 0)
+    """A writer for files of at most `file_messages` each."""
+    return messages.write.options(**_MESSAGE_FILE_OPTIONS, maxRecordsPerFile=file_messages or 0)
 
 
 class ParquetTopic:
@@ -169,7 +177,7 @@ class KafkaTopic:
             "startingOffsets": "earliest",
             "groupIdPrefix": reader_name,
             # Lets Spark cut a busy partition into offset ranges for several tasks.
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(core_count(self.spark)),
         }
         if max_messages is not None:
             options["maxOffsetsPerTrigger"] = str(max_messages)

@@ -7,15 +7,19 @@ as large as their result, and a batch writes only the rows it changed.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.dates import utc_day
-from tillstream.functions.lines import AMOUNT, IS_DATED, IS_SALE, RETURNS_AMOUNT, SALES_AMOUNT
+from tillstream.functions.lines import AMOUNT, INVOICE_DAY, IS_DATED, IS_SALE, RETURNS_AMOUNT, SALES_AMOUNT
 from tillstream.operators.codec import decode_messages, message_lines
 from tillstream.schema import SEND_ORDER
-from tillstream.sinks.merging import KeyedTable
+from tillstream.sinks.merging import KeyedTable, TotalsTable
 from tillstream.sources.topics import Topic
 from tillstream.storage import PathLike
 from tillstream.streaming.jobs import TableJob
-from tillstream.streaming.replay import replay_with_restart
+from tillstream.streaming.replay import run_on_snapshot
+
+
+def _dated_sales(messages: DataFrame, field: str) -> DataFrame:
+    lines = message_lines(messages, [field, "quantity", "invoice_date", "unit_price"])
+    return lines.where(f"{IS_SALE} AND {IS_DATED}")
 
 
 class RunningAggregate(TableJob):
@@ -29,11 +33,8 @@ class RunningAggregate(TableJob):
         super().__init__(topic, checkpoint, **options)
         self.table = KeyedTable(self.spark, output, self.schema, self.keys)
 
-    def dated_sales(self, field: str) -> DataFrame:
-        lines = message_lines(self.messages(), [field, "quantity", "invoice_date", "unit_price"])
-        # Windowing adds a filter of its own, which may see the time before undated lines are dropped.
-        sold_at = F.expr(f"timestamp_millis(if({IS_DATED}, invoice_date, NULL))")
-        return lines.where(f"{IS_SALE} AND {IS_DATED}").withColumn("sold_at", sold_at)
+    def write_batch(self, rows: DataFrame, number: int) -> None:
+        self.table.upsert(rows, number)
 
 
 class HourlyRevenue(RunningAggregate):
@@ -44,29 +45,50 @@ class HourlyRevenue(RunningAggregate):
     keys = ("window_start", "country")
 
     def stream(self) -> DataFrame:
+        # Windowing adds a filter of its own, which may see the time before undated lines are dropped.
+        sold_at = F.expr(f"timestamp_millis(if({IS_DATED}, invoice_date, NULL))")
         return (
-            self.dated_sales("country")
+            _dated_sales(self.messages(), "country")
+            .withColumn("sold_at", sold_at)
             .groupBy(F.window("sold_at", "1 hour"), "country")
             .agg(F.expr("count(*) AS sale_lines"), F.expr("sum(quantity) AS units"), F.expr(f"sum({AMOUNT}) AS amount"))
             .selectExpr("window.start AS window_start", "country", "sale_lines", "units", "amount AS sales_amount")
         )
 
 
-class SlidingDemand(RunningAggregate):
-    """Each product's sales in every stretch of seven whole days."""
+class SlidingDemand(TableJob):
+    """Each product's sales in every stretch of seven whole days.
+
+    A sliding window would copy every line seven times and keep each window in the state store as well as
+    in the table. Here a batch is summed by day first, and only adds its share to the stored totals.
+    """
 
     name = "sliding-demand"
-    schema = "window_start date, stock_code string, units bigint, sale_lines bigint"
-    keys = ("window_start", "stock_code")
+    WINDOW_DAYS = 7
+
+    def __init__(self, topic: Topic, output: PathLike, checkpoint: PathLike, **options):
+        super().__init__(topic, checkpoint, **options)
+        self.table = TotalsTable(
+            self.spark,
+            output,
+            "window_start date, stock_code string, units bigint, sale_lines bigint",
+            keys=["window_start", "stock_code"],
+            totals={"units": "sum", "sale_lines": "sum"},
+        )
 
     def stream(self) -> DataFrame:
-        return (
-            self.dated_sales("stock_code")
-            .where("stock_code IS NOT NULL")
-            .groupBy(F.window("sold_at", "7 days", "1 day"), "stock_code")
-            .agg(F.expr("sum(quantity) AS units"), F.expr("count(*) AS sale_lines"))
-            .select(utc_day(F.unix_millis("window.start")).alias("window_start"), "stock_code", "units", "sale_lines")
+        return _dated_sales(self.messages(), "stock_code").where("stock_code IS NOT NULL")
+
+    def write_batch(self, rows: DataFrame, number: int) -> None:
+        daily = rows.groupBy("stock_code", F.expr(f"int({INVOICE_DAY}) AS day"))
+        windows = (
+            daily.agg(F.expr("sum(quantity) AS units"), F.expr("count(*) AS sale_lines"))
+            # A product has one row per day by now, and its windows are then summed without another shuffle.
+            .repartition("stock_code")
+            .selectExpr("*", f"explode(sequence(day - {self.WINDOW_DAYS - 1}, day)) AS first_day")
+            .selectExpr("date_from_unix_date(first_day) AS window_start", "stock_code", "units", "sale_lines")
         )
+        self.table.add(windows, number)
 
 
 class CustomerAccounts(RunningAggregate):
@@ -122,21 +144,21 @@ class BadRateAlerts(RunningAggregate):
         )
 
 
-def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of `HourlyRevenue` after the whole invoice topic and a restart."""
-    return replay_with_restart(spark, data_dir, HourlyRevenue).read()
+def stream_hourly_revenue(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
+    """The table of `HourlyRevenue` after the whole invoice topic."""
+    return run_on_snapshot(spark, data_dir, HourlyRevenue, waves).read()
 
 
-def stream_sliding_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of `SlidingDemand` after the whole invoice topic and a restart."""
-    return replay_with_restart(spark, data_dir, SlidingDemand).read()
+def stream_sliding_product_demand(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
+    """The table of `SlidingDemand` after the whole invoice topic."""
+    return run_on_snapshot(spark, data_dir, SlidingDemand, waves).read()
 
 
-def stream_customer_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of `CustomerAccounts` after the whole invoice topic and a restart."""
-    return replay_with_restart(spark, data_dir, CustomerAccounts).read()
+def stream_customer_totals_upsert(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
+    """The table of `CustomerAccounts` after the whole invoice topic."""
+    return run_on_snapshot(spark, data_dir, CustomerAccounts, waves).read()
 
 
-def stream_bad_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of `BadRateAlerts` after the whole invoice topic and a restart."""
-    return replay_with_restart(spark, data_dir, BadRateAlerts).read()
+def stream_bad_rate_alerts(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
+    """The table of `BadRateAlerts` after the whole invoice topic."""
+    return run_on_snapshot(spark, data_dir, BadRateAlerts, waves).read()

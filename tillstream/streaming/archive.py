@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.operators.codec import decode_or_fail
 from tillstream.plans.scratch import run_folder
 from tillstream.schema import FROM_WIRE_NAMES, LINE_COLUMNS, TO_WIRE_NAMES, WIRE_SCHEMA
+from tillstream.session import core_count
 from tillstream.sinks.tables import SingleBucketTable
 from tillstream.sources.dataset import load
 from tillstream.sources.topics import FILE_MESSAGES, Topic
@@ -42,7 +43,7 @@ def throttled_passthrough_archive(spark: SparkSession, data_dir: str, max_messag
     work = run_folder(spark, "archive")
     messages = load(spark, data_dir, "trusted_messages")
     max_messages = max_messages or max(math.ceil(messages.count() * 0.4), 1)
-    file_messages = min(max(max_messages // spark.sparkContext.defaultParallelism, 1), FILE_MESSAGES)
+    file_messages = min(max(max_messages // core_count(spark), 1), FILE_MESSAGES)
     replay = TopicReplay(messages, work / "topic", waves=1, file_messages=file_messages)
     replay.deliver()
     job = Archive(replay.topic, work / "archive", work / "checkpoint", max_messages)

@@ -3,12 +3,9 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstream.functions.dates import parse_invoice_date
-from tillstream.functions.text import clean_text
 from tillstream.functions.wire import TEXT_DATE_LAYOUT
-from tillstream.operators.codec import clean_lines, decode_messages, message_lines
+from tillstream.operators.codec import clean_lines, decode_messages, message_lines, parse_text_dates
 from tillstream.operators.groups import latest_per_key
 from tillstream.plans.scratch import cached, pin, run_folder
 from tillstream.schema import LINE_COLUMNS, LINE_SCHEMA, POSITION, POSITION_SCHEMA
@@ -17,10 +14,11 @@ from tillstream.sources.dataset import load
 from tillstream.sources.topics import Topic
 from tillstream.storage import PathLike
 from tillstream.streaming.ingest import Ingest
-from tillstream.streaming.replay import replay_with_restart
+from tillstream.streaming.replay import run_on_snapshot
 
 _LETTER_COLUMNS = (*POSITION, "msg_key", "msg_value", "reason", "field_name")
 _LETTER_SCHEMA = f"{POSITION_SCHEMA}, msg_key binary, msg_value binary, reason string, field_name string"
+_RECOVERED_SCHEMA = f"{POSITION_SCHEMA}, repair string, {LINE_SCHEMA}"
 
 # A schema registry puts a zero byte and a four-byte schema number before the record.
 _FRAME_BYTES = 5
@@ -31,7 +29,9 @@ class QuarantiningIngest(Ingest):
 
     name = "quarantining-ingest"
 
-    def __init__(self, topic: Topic, output: PathLike, checkpoint: PathLike, quarantine: PathLike | None = None, **options):
+    def __init__(
+        self, topic: Topic, output: PathLike, checkpoint: PathLike, quarantine: PathLike | None = None, **options
+    ):
         super().__init__(topic, output, checkpoint, **options)
         self.quarantine = HourlyTable(self.spark, quarantine or f"{self.table.folder}.quarantine", _LETTER_SCHEMA)
         self.side_tables = (self.quarantine,)
@@ -52,9 +52,8 @@ def repair_messages(bad: DataFrame) -> DataFrame:
     unframed = unframed.selectExpr(*POSITION, f"substring(msg_value, {_FRAME_BYTES + 1}) AS msg_value")
     framed = message_lines(unframed, keep=POSITION).selectExpr("*", "true AS framed")
     text_dated = (
-        decode_messages(bad.select(*POSITION, "msg_value"), layout=TEXT_DATE_LAYOUT)
-        .withColumns({"undated": clean_text("invoice_date").isNull(), "invoice_date": parse_invoice_date("invoice_date")})
-        .where("reason IS NULL AND (undated OR invoice_date IS NOT NULL)")
+        parse_text_dates(decode_messages(bad.select(*POSITION, "msg_value"), layout=TEXT_DATE_LAYOUT))
+        .where("reason IS NULL AND NOT date_rejected")
         .selectExpr(*POSITION, *LINE_COLUMNS, "false AS framed")
     )
     repaired = latest_per_key(framed.unionByName(clean_lines(text_dated)), POSITION, ["framed"])
@@ -72,7 +71,7 @@ def recover_dead_letters(messages: DataFrame, output: PathLike) -> Recovery:
     """Recover what can be of a topic's or a quarantine's bad messages. A rerun adds no message again."""
     judged = decode_messages(messages.select(*POSITION, "msg_key", "msg_value"), fields=())
     bad = pin(judged.where("reason IS NOT NULL").select(*_LETTER_COLUMNS))
-    table = AppendTable(messages.sparkSession, f"{output}/recovered", f"{POSITION_SCHEMA}, repair string, {LINE_SCHEMA}")
+    table = AppendTable(messages.sparkSession, f"{output}/recovered", _RECOVERED_SCHEMA)
 
     def not_recovered(rows: DataFrame) -> DataFrame:
         return rows.join(table.read().select(*POSITION), list(POSITION), "anti")
@@ -81,9 +80,9 @@ def recover_dead_letters(messages: DataFrame, output: PathLike) -> Recovery:
     return Recovery(table.read(), save_table(not_recovered(bad), f"{output}/quarantine"))
 
 
-def dead_letter_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine after the invoice topic has been ingested across a restart."""
-    return replay_with_restart(spark, data_dir, QuarantiningIngest).quarantine.read()
+def dead_letter_quarantine(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
+    """The quarantine after the invoice topic has been ingested."""
+    return run_on_snapshot(spark, data_dir, QuarantiningIngest, waves).quarantine.read()
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:

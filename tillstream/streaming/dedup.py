@@ -12,11 +12,11 @@ from tillstream.sinks.tables import HourlyTable
 from tillstream.sources.topics import Topic
 from tillstream.storage import PathLike
 from tillstream.streaming.jobs import TableJob
-from tillstream.streaming.replay import replay_with_restart
+from tillstream.streaming.replay import run_on_snapshot
 
 
 class DedupIngest(TableJob):
-    """Appends a cleaned line only if no equal one was ever seen. The state holds a SHA-256 per line."""
+    """Appends a cleaned line only if no equal one was ever seen. Spark's state store remembers them all."""
 
     name = "dedup-ingest"
 
@@ -32,10 +32,9 @@ class DedupIngest(TableJob):
 
         return (
             message_lines(self.messages().select("msg_value").mapInArrow(thin_copies, "msg_value binary"))
+            # The state compares bytes, in which 0.0 and -0.0 differ.
             .withColumn("unit_price", F.expr("if(unit_price = 0, 0, unit_price)"))
-            .withColumn("digest", F.expr("unhex(sha2(to_json(struct(*)), 256))"))
-            .dropDuplicates(["digest"])
-            .drop("digest")
+            .dropDuplicates()
             .withColumnsRenamed(TO_SINK_NAMES)
         )
 
@@ -43,6 +42,6 @@ class DedupIngest(TableJob):
         return self.table.read().withColumnsRenamed(FROM_SINK_NAMES)
 
 
-def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct lines of the invoice topic, ingested across a restart."""
-    return replay_with_restart(spark, data_dir, DedupIngest).read()
+def stream_dedup_ingest(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
+    """The distinct lines of the invoice topic, as `DedupIngest` lands them."""
+    return run_on_snapshot(spark, data_dir, DedupIngest, waves).read()

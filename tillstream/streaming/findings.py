@@ -19,7 +19,7 @@ from tillstream.sources.dataset import load
 from tillstream.sources.topics import Topic
 from tillstream.storage import PathLike
 from tillstream.streaming.jobs import TableJob
-from tillstream.streaming.replay import replay_with_restart
+from tillstream.streaming.replay import run_on_snapshot
 
 
 class LateArrivals(TableJob):
@@ -86,12 +86,12 @@ class PriceCheck(TableJob):
         self.table.append(checked.where("finding IS NOT NULL"), number)
 
 
-def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of `LateArrivals` after the whole invoice topic and a restart."""
-    return replay_with_restart(spark, data_dir, LateArrivals).read()
+def stream_late_arrivals(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
+    """The table of `LateArrivals` after the whole invoice topic."""
+    return run_on_snapshot(spark, data_dir, LateArrivals, waves).read()
 
 
-def stream_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_check(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
     """The findings of `PriceCheck` on the invoice topic, against the usual prices in the landed table."""
     prices = usual_prices(load(spark, data_dir, "landed_lines"))
-    return replay_with_restart(spark, data_dir, partial(PriceCheck, prices=prices)).read()
+    return run_on_snapshot(spark, data_dir, partial(PriceCheck, prices=prices), waves).read()

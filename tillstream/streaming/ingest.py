@@ -52,7 +52,8 @@ class Ingest(TableJob):
     ):
         super().__init__(topic, checkpoint, **options)
         self.positions = POSITION if keep_positions else ()
-        self.table = HourlyTable(self.spark, output, f"{POSITION_SCHEMA}, {SINK_SCHEMA}" if keep_positions else SINK_SCHEMA)
+        schema = f"{POSITION_SCHEMA}, {SINK_SCHEMA}" if keep_positions else SINK_SCHEMA
+        self.table = HourlyTable(self.spark, output, schema)
         self.start_offsets, self.before_commit = start_offsets, before_commit
 
     def messages(self) -> DataFrame:
@@ -124,4 +125,5 @@ def ingest_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         for _ in replay:
             query.processAllAvailable()
             log.info("%s (%s): %s", job.name, running_jobs(spark)[job.name], job.counters())
-    return spark.range(1, numPartitions=1).selectExpr(*(f"{total}L AS {name}" for name, total in job.counters().items()))
+    totals = (f"{total}L AS {name}" for name, total in job.counters().items())
+    return spark.range(1, numPartitions=1).selectExpr(*totals)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.operators.codec import BAD_MESSAGE
-from tillstream.session import fallback_settings
-from tillstream.sinks.merging import KeyedTable
+from tillstream.session import core_count, fallback_settings
+from tillstream.sinks.merging import MergingTable
 from tillstream.sinks.tables import AppendTable, CommittedTable
 from tillstream.sources.topics import Topic
 from tillstream.storage import PathLike
@@ -26,7 +26,11 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 log = logging.getLogger(__name__)
 
@@ -59,14 +63,14 @@ class StreamJob(ABC):
         else:
             writer = writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds")
         # A stream keeps its number of state partitions for good, so Spark's fixed default suits no cluster.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        sizing = {"spark.sql.shuffle.partitions": cores, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        with fallback_settings(self.spark, _STATE_SETTINGS | sizing):
+        with fallback_settings(self.spark, {**_STATE_SETTINGS, _SHUFFLE_TASKS: str(core_count(self.spark))}):
             return self.deliver(writer).start()
 
     def catch_up(self) -> None:
         """Process everything that is waiting, then return."""
-        self.start(interval=None).awaitTermination()
+        # Spark would otherwise start a task for each single file of a backlog, just to look up its size.
+        with fallback_settings(self.spark, {_LISTING_TASKS: str(core_count(self.spark))}):
+            self.start(interval=None).awaitTermination()
 
     @contextmanager
     def running(self, interval: float = CHECKPOINT_SECONDS) -> Iterator[StreamingQuery]:
@@ -87,7 +91,7 @@ class TableJob(StreamJob):
     `table`, so a batch is finished exactly when the table has it.
     """
 
-    table: AppendTable | KeyedTable
+    table: AppendTable | MergingTable
     side_tables: tuple[CommittedTable, ...] = ()
 
     def __init__(self, topic: Topic, checkpoint: PathLike, name: str | None = None, max_messages: int | None = None):
@@ -98,10 +102,8 @@ class TableJob(StreamJob):
         return self.topic.read_stream(self.name, self.max_messages)
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
-        if isinstance(self.table, KeyedTable):
-            self.table.upsert(rows, number)
-        else:
-            self.table.append(rows, number)
+        """Store a batch as commit `number` of the table."""
+        self.table.append(rows, number)
 
     def read(self) -> DataFrame:
         """The committed content of the job's table."""

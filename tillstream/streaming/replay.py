@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillstream.plans.joins import join_lookup
 from tillstream.plans.scratch import run_folder
 from tillstream.schema import MESSAGE_COLUMNS
-from tillstream.sources.dataset import load
+from tillstream.session import fallback_settings
+from tillstream.sources.dataset import stored_topic
 from tillstream.sources.topics import ParquetTopic, Topic, message_writer
 from tillstream.storage import SharedPath
 from tillstream.streaming.jobs import TableJob
@@ -39,7 +40,8 @@ class Waves:
 
 def wave_of(value: str, least: str, greatest: str, waves: int) -> str:
     """SQL that cuts the range of a number into equal waves."""
-    return f"CAST(least((double({value}) - {least}) / (double({greatest}) - {least} + 1) * {waves}, {waves - 1}) AS INT)"
+    progress = f"(double({value}) - {least}) / (double({greatest}) - {least} + 1)"
+    return f"CAST(least({progress} * {waves}, {waves - 1}) AS INT)"
 
 
 class TopicReplay(Waves):
@@ -50,22 +52,29 @@ class TopicReplay(Waves):
         self.topic = ParquetTopic(messages.sparkSession, self.watched, file_messages)
         wave = "0"
         if waves > 1:
-            ends = messages.groupBy("partition_no").agg(F.expr("min(offset_no) AS low"), F.expr("max(offset_no) AS high"))
+            partitions = messages.groupBy("partition_no")
+            ends = partitions.agg(F.expr("min(offset_no) AS low"), F.expr("max(offset_no) AS high"))
             messages, wave = join_lookup(messages, ends, ["partition_no"]), wave_of("offset_no", "low", "high", waves)
         in_waves = messages.selectExpr(*MESSAGE_COLUMNS, f"{wave} AS wave")
-        message_writer(in_waves, file_messages).partitionBy("wave").parquet(str(self.held))
+        # With a writer open for every wave, a task need not sort its messages first.
+        with fallback_settings(messages.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(waves + 1)}):
+            message_writer(in_waves, file_messages).partitionBy("wave").parquet(str(self.held))
 
 
-def replay_with_restart(
-    spark: SparkSession, data_dir: str, make_job: Callable[[Topic, SharedPath, SharedPath], Job]
+def run_on_snapshot(
+    spark: SparkSession, data_dir: str, make_job: Callable[[Topic, SharedPath, SharedPath], Job], waves: int = 1
 ) -> Job:
-    """Feed a snapshot's topic to a job in two waves, with a stop and a restart between them.
+    """Stream a snapshot's invoice topic through a job, and return the finished job.
 
-    `make_job` takes the topic, an output folder and a checkpoint folder. Returns the finished job.
+    `make_job` takes the topic, an output folder and a checkpoint folder. The topic is read where it lies,
+    unless there are several `waves`: then a copy of it arrives in parts, and the job restarts for each.
     """
-    work = run_folder(spark, "replay")
-    replay = TopicReplay(load(spark, data_dir, "topic_messages"), work / "topic", waves=2)
-    job = make_job(replay.topic, work / "output", work / "checkpoint")
-    for _ in replay:
+    work = run_folder(spark, "stream")
+    topic, arrivals = stored_topic(spark, data_dir), range(1)
+    if waves > 1:
+        arrivals = TopicReplay(topic.read(), work / "topic", waves)
+        topic = arrivals.topic
+    for _ in arrivals:
+        job = make_job(topic, work / "output", work / "checkpoint")
         job.catch_up()
     return job

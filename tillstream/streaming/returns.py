@@ -17,7 +17,7 @@ from tillstream.sinks.merging import KeyedTable, TotalsTable
 from tillstream.sources.topics import Topic
 from tillstream.storage import PathLike
 from tillstream.streaming.jobs import TableJob
-from tillstream.streaming.replay import replay_with_restart
+from tillstream.streaming.replay import run_on_snapshot
 
 # A purchase covers returns for this long, both ends included.
 COVER_DAYS = 30
@@ -64,11 +64,14 @@ class ReturnsCheck(TableJob):
             returns, touched = pin_and_measure(self._returns_to_check(rows, number), days=f"collect_set({INVOICE_DAY})")
         recent = self.purchases.parts().where(on_days("day", [(day - COVER_DAYS, day) for day in touched["days"]]))
         # A purchase raises the covered units when it is made, and lowers them again when it expires.
-        changes = recent.selectExpr(
-            *_PAIR, f"stack(2, invoice_date, units, invoice_date + {_COVER_MS + 1}, -units) AS (invoice_date, bought_units)"
+        events = f"stack(2, invoice_date, units, invoice_date + {_COVER_MS + 1}, -units)"
+        changes = recent.selectExpr(*_PAIR, f"{events} AS (invoice_date, bought_units)")
+        checked = (
+            with_total_as_of(returns, changes, _PAIR, "invoice_date", "sum", "bought_units")
+            .fillna(0, "bought_units")
+            .selectExpr("*", "bought_units >= returned_units AS covered")
         )
-        checked = with_total_as_of(returns, changes, _PAIR, "invoice_date", "sum", "bought_units").fillna(0, "bought_units")
-        self.table.upsert(checked.selectExpr("*", "bought_units >= returned_units AS covered"), number)
+        self.table.upsert(checked, number)
 
     def _returns_to_check(self, rows: DataFrame, number: int) -> DataFrame:
         """The batch's returns, and the earlier ones that its sales may cover."""
@@ -83,6 +86,6 @@ class ReturnsCheck(TableJob):
         return self.table.read().drop("invoice_date")
 
 
-def stream_returns_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of `ReturnsCheck` after the whole invoice topic and a restart."""
-    return replay_with_restart(spark, data_dir, ReturnsCheck).read()
+def stream_returns_join(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
+    """The table of `ReturnsCheck` after the whole invoice topic."""
+    return run_on_snapshot(spark, data_dir, ReturnsCheck, waves).read()

@@ -17,7 +17,7 @@ from tillstream.sinks.merging import KeyedTable, TotalsTable
 from tillstream.sources.topics import Topic
 from tillstream.storage import PathLike
 from tillstream.streaming.jobs import TableJob
-from tillstream.streaming.replay import replay_with_restart
+from tillstream.streaming.replay import run_on_snapshot
 
 # A longer pause than this between two of a customer's lines starts a new session.
 GAP_MS = 30 * MINUTE_MS
@@ -74,7 +74,9 @@ class CustomerSessions(TableJob):
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
         visits = rows.groupBy(*self.visits.keys).agg(
-            F.expr("count(*) AS line_count"), F.expr("min(invoice_date) AS first_ms"), F.expr("max(invoice_date) AS last_ms")
+            F.expr("count(*) AS line_count"),
+            F.expr("min(invoice_date) AS first_ms"),
+            F.expr("max(invoice_date) AS last_ms"),
         )
         with cached(visits):
             self.visits.add(visits, number)
@@ -93,8 +95,9 @@ class CustomerSessions(TableJob):
             .groupBy("customer_id", "session_start", "session_end")
             .agg(F.expr("sum(line_count) AS line_count"), F.expr("count(DISTINCT invoice_no) AS invoices"))
         )
-        superseded = changed.selectExpr("customer_id", "explode(array_remove(absorbed, start_ms)) AS old_ms")
-        self.table.upsert(sessions, number, superseded.selectExpr("customer_id", "timestamp_millis(old_ms) AS session_start"))
+        old_starts = changed.selectExpr("customer_id", "explode(array_remove(absorbed, start_ms)) AS old_ms")
+        superseded = old_starts.selectExpr("customer_id", "timestamp_millis(old_ms) AS session_start")
+        self.table.upsert(sessions, number, removed_keys=superseded)
 
     def _spans(self, visits: DataFrame, number: int) -> DataFrame:
         """The time spans of the batch's slots, and of the stored sessions of the same customers."""
@@ -106,9 +109,10 @@ class CustomerSessions(TableJob):
         if number == 0:
             return spans
         stored = join_lookup(self.table.read(), visits.select("customer_id").distinct(), ["customer_id"], "semi")
-        return spans.union(stored.selectExpr("customer_id", "unix_millis(session_start)", "unix_millis(session_end)", "true"))
+        bounds = "unix_millis(session_start) AS first_ms", "unix_millis(session_end) AS last_ms"
+        return spans.unionByName(stored.selectExpr("customer_id", *bounds, "true AS stored"))
 
 
-def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of `CustomerSessions` after the whole invoice topic and a restart."""
-    return replay_with_restart(spark, data_dir, CustomerSessions).read()
+def stream_customer_sessions(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
+    """The table of `CustomerSessions` after the whole invoice topic."""
+    return run_on_snapshot(spark, data_dir, CustomerSessions, waves).read()
