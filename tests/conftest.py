@@ -3,18 +3,26 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.shop import Dataset, write_odd_shop
+from tests.support.shop import Dataset, write_dataset, write_odd_shop
 from tillstream.plans.joins import BROADCAST_LIMIT_SETTING
 from tillstream.session import build_session, fallback_settings, local_settings
 
 pytest.register_assert_rewrite("tests.support.bounds", "tests.support.jobs")
 
+SETTINGS = {
+    # Each task may fail once, as it would when its executor is lost.
+    "spark.master": "local[3,2]",
+    # Far from UTC, so that nothing can lean on the two being the same.
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+    "spark.driver.memory": "4g",
+    # The inputs are too small to repay the optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a time zone far from UTC, so that nothing can lean on the two being the same."""
-    settings = {"spark.sql.session.timeZone": "Pacific/Chatham", "spark.driver.memory": "4g"}
-    session = build_session("tillstream-tests", local_settings(4) | settings)
+    session = build_session("tillstream-tests", local_settings(3) | SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -24,6 +32,11 @@ def odd_shop(tmp_path_factory):
     return write_odd_shop(tmp_path_factory.mktemp("odd-shop"))
 
 
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty-shop"))
+
+
 @pytest.fixture(scope="session")
 def sample_shop():
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -55,6 +55,22 @@ def stream_csv_folder_publish(data):
         yield key, len(sent), len({file_id for file_id, _ in sent}), sum(size for _, size in sent)
 
 
+def export_header_report(data):
+    files = data.rows("export_files")
+    headers = ((tuple((formats.split_csv(content) or [None])[0] or ()), time) for _, _, time, content in files)
+    for names, times in grouped(headers).items():
+        missing = [name for name in HEADER if name not in names]
+        extra = [name for name in dict.fromkeys(names) if name not in HEADER]
+        yield list(names), len(times), min(times), max(times), missing, extra
+
+
+def republish_dry_run(data):
+    lines = ((row[8][:7], clean(Line(*row[:8]))) for row in data.rows("landed_lines"))
+    for month, sent in grouped(pair for pair in lines if None not in pair[1][:2]).items():
+        sizes = [len(encode(line)) for line in sent]
+        yield month, len(sent), sum(len(line.key.encode()) for line in sent), sum(sizes), max(sizes), 0
+
+
 def export_rows_validate(data):
     for row_id, *record in data.rows("export_rows"):
         status, fault, line = judge(record)

@@ -1,19 +1,53 @@
 """Every job's result, against an independent statement of what it should be."""
 
+import inspect
+
 import pytest
 
 from tests.support import bounds
-from tests.support.jobs import check_job, has_sql
+from tests.support.jobs import check_job, check_result, has_sql
 from tillstream.catalogue import dataset_jobs
 
 JOBS = dataset_jobs()
 
+# The jobs whose lookups grow with the data, and so outgrow a broadcast.
+LARGE_LOOKUPS = (
+    "basket_pair_rules",
+    "csv_atomic_backfill",
+    "csv_publish_messages",
+    "customer_erasure",
+    "product_alias_groups",
+    "product_dimension",
+    "related_products_rank",
+    "replayed_offset_ranges",
+    "restore_duplicates_cleanup",
+    "return_to_sale_matching",
+    "stream_customer_sessions",
+    "stream_price_check",
+    "topic_table_gap_fill",
+)
+
 
 @pytest.mark.parametrize("name", JOBS)
 def test_result_on_odd_rows(spark, odd_shop, name):
     check_job(spark, JOBS[name], odd_shop)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_result_on_empty_tables(spark, empty_shop, name):
+    check_job(spark, JOBS[name], empty_shop)
+
+
+@pytest.mark.parametrize("name", LARGE_LOOKUPS)
+def test_result_without_broadcasts(spark, odd_shop, no_broadcasts, name):
+    check_job(spark, JOBS[name], odd_shop)
+
+
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "waves" in inspect.signature(job).parameters])
+def test_result_across_batches_and_restarts(spark, odd_shop, name):
+    check_result(JOBS[name], odd_shop, JOBS[name](spark, odd_shop.folder, waves=3).toArrow())
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if has_sql(job)])
 def test_result_equals_sql_definition_on_sample_data(spark, sample_shop, name):
     check_job(spark, JOBS[name], sample_shop)

@@ -42,10 +42,10 @@ def product_sets(lines: DataFrame, min_support: Fraction = Fraction(1, 200), min
 
 
 def basket_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`pair_rules` of the landed table."""
+    """The pairs of products that are bought together, with confidence and lift."""
     return pair_rules(load(spark, data_dir, "landed_lines"))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`product_sets` of the landed table, as candidates for bundles."""
+    """The sets of products, of any size, that are often bought together, as candidates for bundles."""
     return product_sets(load(spark, data_dir, "landed_lines"))

@@ -84,10 +84,10 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`rfm_scores` of the landed table's customers at the start of 2023."""
+    """Every customer's scores from 1 to 5 for recency, frequency and spend, at the start of 2023."""
     return rfm_scores(load(spark, data_dir, "landed_lines"), REPORT_DAY)
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`cohort_retention` of the landed table's customers."""
+    """How many of each month's new customers buy again in each later month."""
     return cohort_retention(load(spark, data_dir, "landed_lines"))

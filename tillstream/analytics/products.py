@@ -94,15 +94,15 @@ def best_sellers(lines: DataFrame, places: int = 10) -> DataFrame:
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored `product_table` of the landed lines."""
+    """A stored product table, with one agreed title and usual price for each stock code."""
     return save_table(product_table(load(spark, data_dir, "landed_lines")), run_folder(spark, "products") / "products")
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored `price_periods` of the landed lines."""
+    """A stored history of the periods in which each product had a price."""
     return save_table(price_periods(load(spark, data_dir, "landed_lines")), run_folder(spark, "prices") / "history")
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten `best_sellers` of each month and country in the landed table."""
+    """The ten best-selling products of each month and country, with their share of its units."""
     return best_sellers(load(spark, data_dir, "landed_lines"))

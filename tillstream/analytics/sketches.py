@@ -111,13 +111,13 @@ def with_maybe_landed(invoices: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def approx_distinct_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`distinct_estimates` for the landed table, from stored sketches."""
+    """Estimated distinct invoices and customers per month and to date, from stored mergeable sketches."""
     sketches = monthly_sketches(load(spark, data_dir, "landed_lines"))
     return distinct_estimates(save_table(sketches, run_folder(spark, "sketches") / "months"))
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`delivery_delays` on the invoice topic, to choose how long reports should wait for late lines."""
+    """Estimated delays from invoice to topic by month, to choose how long reports wait for late lines."""
     return delivery_delays(load(spark, data_dir, "topic_messages"))
 
 

@@ -18,7 +18,7 @@ def reader_lag(messages: DataFrame, saves: DataFrame) -> DataFrame:
     positions = sized(saved_positions(saves))
     cuts = positions.frame.groupBy("partition_no").agg(F.expr("collect_set(next_offset) AS cuts"))
     stretches = pin(
-        join_lookup(messages, positions._replace(frame=cuts), ["partition_no"], "left")
+        join_lookup(messages, positions.bounding(cuts), ["partition_no"], "left")
         .withColumn("next_offset", F.expr("array_max(filter(cuts, cut -> cut <= offset_no))"))
         .groupBy("partition_no", "next_offset")
         .agg(

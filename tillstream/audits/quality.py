@@ -1,4 +1,4 @@
-"""A monthly profile of the landed table's fields, to notice when a feed starts to lose or garble values."""
+"""Profiles of the landed table, to notice when a feed stalls, or starts to lose or garble values."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,31 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def profile_hours(lines: DataFrame) -> DataFrame:
+    """Files and rows per processing hour, and for how many hours before it nothing landed."""
+    started = "unix_seconds(try_to_timestamp(concat(hour_folder, 'Z'), 'yyyy-MM-dd--HHX')) DIV 3600"
+    return (
+        lines.groupBy("hour_folder", "file_name")
+        .agg(F.expr("count(*) AS lines"))
+        .groupBy("hour_folder")
+        .agg(
+            F.expr("count(*) AS files"),
+            F.expr("sum(lines) AS row_count"),
+            F.expr("min(lines) AS smallest_file_rows"),
+            F.expr("max(lines) AS largest_file_rows"),
+        )
+        .withColumn("hour_no", F.expr(started))
+        # This window sees one row per calendar hour.
+        .withColumn("idle_hours_before", F.expr("hour_no - lag(hour_no) OVER (ORDER BY hour_no) - 1"))
+        .drop("hour_no")
+    )
+
+
+def hour_folder_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ingest job wrote to the landed table hour by hour, and when it stood still."""
+    return profile_hours(load(spark, data_dir, "landed_lines"))
+
+
 def column_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`profile_fields` of the landed table."""
+    """Null, distinct and suspect values of each landed field by month, to notice a feed going wrong."""
     return profile_fields(load(spark, data_dir, "landed_lines"))

@@ -109,6 +109,23 @@ def partition_loads(messages: DataFrame) -> DataFrame:
     )
 
 
+def split_keys(messages: DataFrame) -> DataFrame:
+    """The keys that lie in several partitions, with the one that has most of their messages."""
+    return (
+        messages.where("msg_key IS NOT NULL")
+        .groupBy("msg_key", "partition_no")
+        .agg(F.expr("count(*) AS sent"))
+        .groupBy("msg_key")
+        .agg(
+            F.expr("count(*) AS partitions"),
+            F.expr("sum(sent) AS messages"),
+            F.expr("min(struct(-sent, partition_no)).partition_no AS home_partition"),
+            F.expr("sum(sent) - max(sent) AS stray_messages"),
+        )
+        .where("partitions > 1")
+    )
+
+
 def strict_reader_stop_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a reader that fails on bad messages would get stuck on the invoice topic."""
     return stop_points(load(spark, data_dir, "topic_messages"))
@@ -132,3 +149,8 @@ def offset_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unevenly keying by customer loads the invoice topic's partitions."""
     return partition_loads(load(spark, data_dir, "topic_messages"))
+
+
+def split_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys of the invoice topic whose messages have no defined order, because they share no partition."""
+    return split_keys(load(spark, data_dir, "topic_messages"))

@@ -11,6 +11,17 @@ from tillstream.schema import FIELDS, LINE_COLUMNS
 
 WIRE_LAYOUT = {field.name: field.type for field in FIELDS}
 
+# The same layout as an Avro schema, for other programs that read or write the topic.
+_AVRO_TYPES = {"bigint": {"type": "long", "logicalType": "timestamp-millis"}}
+AVRO_SCHEMA = {
+    "type": "record",
+    "name": "InvoiceLine",
+    "fields": [
+        {"name": field.wire_name, "type": ["null", _AVRO_TYPES.get(field.type, field.type)], "default": None}
+        for field in FIELDS
+    ],
+}
+
 # Older writers sent the invoice date as export text.
 TEXT_DATE_LAYOUT = {**WIRE_LAYOUT, "invoice_date": "string"}
 

@@ -12,7 +12,7 @@ from tillstream.functions.text import clean_text
 from tillstream.functions.wire import WIRE_LAYOUT, from_wire, to_wire
 from tillstream.schema import LINE_COLUMNS, TEXT_COLUMNS
 
-BAD_MESSAGE = "Undecodable message"
+_BAD_MESSAGE = "Undecodable message"
 _VERDICTS = ("reason", "field_name", "canonical")
 
 
@@ -60,12 +60,17 @@ def message_lines(messages: DataFrame, fields: Sequence[str] = LINE_COLUMNS, kee
 def decode_or_fail(messages: DataFrame, fields: Sequence[str] = LINE_COLUMNS) -> DataFrame:
     """Add the chosen fields exactly as sent. A bad message fails the job with its position and reason."""
     complaint = f"""
-        format_string('{BAD_MESSAGE} in partition %s at offset %s: %s',
+        format_string('{_BAD_MESSAGE} in partition %s at offset %s: %s',
                       partition_no, offset_no, concat_ws(' in ', reason, field_name))"""
     checked = decode_messages(messages, fields).where(f"if(reason IS NULL, true, raise_error({complaint}))")
     return checked.drop(*_VERDICTS)
 
 
+def is_bad_message(failure: Exception) -> bool:
+    """Whether `decode_or_fail` raised a failure, rather than merely appearing in the plan that it quotes."""
+    return f"[USER_RAISED_EXCEPTION] {_BAD_MESSAGE}" in str(failure)
+
+
 def encode_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A `msg_key` and `msg_value` for every line, after the columns named in `keep`."""
     return lines.select(*keep, F.expr(f"{MESSAGE_KEY} AS msg_key"), to_wire().alias("msg_value"))

@@ -71,7 +71,7 @@ def _grown(baskets: DataFrame, families: DataFrame, min_baskets: int) -> DataFra
         frequent.join(F.broadcast(families), "family")
         .groupBy(F.expr("array_append(prefix, endings[one]) AS prefix"))
         .agg(F.expr("sort_array(collect_list(struct(baskets, endings[other] AS item)), false) AS found"))
-        .selectExpr("monotonically_increasing_id() AS family", "prefix", "found.item AS endings", "found.baskets")
+        .selectExpr("prefix", "found.item AS endings", "found.baskets")
     )
 
 
@@ -93,9 +93,10 @@ def frequent_sets(contents: DataFrame, min_baskets: int, candidates_per_pass: in
         passes = math.ceil(candidates / candidates_per_pass)
         shares = (f"size(endings) > 1 AND pmod(xxhash64(prefix), {passes}) = {share}" for share in range(passes))
         grown = reduce(DataFrame.union, (_grown(baskets, families.where(share), min_baskets) for share in shares))
+        grown = grown.withColumn("family", F.monotonically_increasing_id())
         families, measured = pin_and_measure(grown, pairs="sum(bigint(size(endings)) * (size(endings) - 1) DIV 2)")
         levels, candidates = [*levels, families], measured["pairs"]
-    sets = reduce(DataFrame.union, levels).selectExpr("prefix", "inline(arrays_zip(endings, baskets))")
+    sets = reduce(DataFrame.unionByName, levels).selectExpr("prefix", "inline(arrays_zip(endings, baskets))")
     return sets.selectExpr("sort_array(array_append(prefix, endings)) AS items", "baskets")
 
 

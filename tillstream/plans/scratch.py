@@ -17,7 +17,7 @@ from tillstream.storage import SharedPath
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session gets a temporary one."""
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None)
@@ -35,12 +35,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, label: str) -> SharedPath:
     """A path on shared storage that no other run uses."""
-    return SharedPath(spark, f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    return SharedPath(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
 
 
 def pin(frame: DataFrame) -> DataFrame:
     """Compute a result once into the shared folder, cutting its lineage."""
-    _shared_folder(frame.sparkSession)
+    shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 

@@ -73,10 +73,10 @@ def export_rows_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`date_outcomes` of the export records."""
+    """Every export record's date as an instant, and whether the rules silently moved or rejected it."""
     return date_outcomes(load(spark, data_dir, "export_rows"))
 
 
 def lenient_number_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`coerce_numbers` of the export records."""
+    """Every export record's quantity and price as numbers, null where invalid, out of range or not finite."""
     return coerce_numbers(load(spark, data_dir, "export_rows"))

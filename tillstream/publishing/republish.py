@@ -3,8 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstream.operators.codec import clean_lines, encode_lines
+from tillstream.functions.lines import LOAD_MONTH
+from tillstream.operators.codec import clean_lines, decode_messages, encode_lines
 from tillstream.plans.scratch import run_folder
 from tillstream.schema import LINE_COLUMNS, POSITION
 from tillstream.sources.dataset import load
@@ -13,14 +15,39 @@ from tillstream.sources.topics import MessageLog, WritableTopic
 log = logging.getLogger(__name__)
 
 
+def _sendable(lines: DataFrame) -> DataFrame:
+    return clean_lines(lines).dropna(subset=["invoice_no", "stock_code"])
+
+
 def republish_lines(lines: DataFrame, topic: WritableTopic) -> int:
     """Send each line that has an invoice number and a stock code as the producer would. Returns how many."""
-    complete = clean_lines(lines.select(*LINE_COLUMNS)).dropna(subset=["invoice_no", "stock_code"])
-    sent = topic.append(encode_lines(complete))
+    sent = topic.append(encode_lines(_sendable(lines)))
     log.info("sent %d messages", sent)
     return sent
 
 
+def rehearse_republishing(lines: DataFrame) -> DataFrame:
+    """Per processing month, the messages and bytes that republishing would send, without sending any.
+
+    Each message is also decoded again. `altered` counts those that an ingest job would not turn back
+    into the very line they were made of.
+    """
+    sendable = _sendable(lines).withColumns({"load_month": F.expr(LOAD_MONTH), "line": F.struct(*LINE_COLUMNS)})
+    returned = clean_lines(decode_messages(encode_lines(sendable, keep=["load_month", "line"])))
+    return returned.groupBy("load_month").agg(
+        F.expr("count(*) AS messages"),
+        F.expr("sum(octet_length(msg_key)) AS key_bytes"),
+        F.expr("sum(octet_length(msg_value)) AS value_bytes"),
+        F.expr("max(octet_length(msg_value)) AS largest_value"),
+        F.count_if(F.col("line") != F.struct(*LINE_COLUMNS)).alias("altered"),
+    )
+
+
+def republish_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large a topic the landed table would fill, and whether every line survives the wire format."""
+    return rehearse_republishing(load(spark, data_dir, "landed_lines"))
+
+
 def table_republish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of a new log that was filled from the landed table."""
     topic = MessageLog(spark, run_folder(spark, "republish") / "log")

@@ -8,7 +8,7 @@ batch harmless. A table has one writer at a time, and nothing here ever deletes
 
 import datetime
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -33,12 +33,16 @@ class Draft(NamedTuple):
 
 
 class CommittedTable:
-    """The bookkeeping that all kinds of table share."""
+    """The bookkeeping that all kinds of table share.
+
+    A writer may set `origin_of_commit`, to have each commit number's input named in its receipt.
+    """
 
     def __init__(self, spark: SparkSession, folder: PathLike):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
-        self.staging = SharedPath(spark, f"{self.folder}.staging")
+        self.staging = self.folder.sibling(".staging")
+        self.origin_of_commit: Callable[[int], str | None] | None = None
 
     def bucket(self, number: int) -> str:
         """The folder for a commit. Later commits never get an earlier name."""
@@ -61,11 +65,18 @@ class CommittedTable:
         """The facts stored with the newest commit."""
         return next(((commit.folder / _RECEIPT).read_json() for commit in self.newest_first()), {})
 
+    def origin(self, number: int) -> str | None:
+        """What a commit was made from, or None if there is no such commit or its writer didn't say."""
+        found = next((commit for commit in self.newest_first() if commit.number == number), None)
+        return found and (found.folder / _RECEIPT).read_json().get("origin")
+
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Draft]:
         """Publish what the block writes, unless it fails. The receipt starts as that of the commit before."""
         number = self.last_number() + 1 if number is None else number
         draft = Draft(self.staging / f"pending/{number}-{uuid.uuid4().hex}", self.receipt())
+        if self.origin_of_commit:
+            draft.receipt["origin"] = self.origin_of_commit(number)
         yield draft
         (draft.folder / _RECEIPT).write_json(draft.receipt)
         if self.last_number() != number - 1:

@@ -21,20 +21,30 @@ _RECORD = re.compile(RECORD.encode())
 _WHOLE_RECORDS = re.compile(rf"(?:[\r\n]++|{RECORD}(?:[\r\n]|\Z))*+".encode())
 _UNFINISHED_RECORD = re.compile(rf"(?:{FIELD},)*+{OPENED_FIELD}".encode())
 _FIRST_RECORD = re.compile(rf"[\r\n]*+({RECORD})[\r\n]".encode())
-_LINE = re.compile(rb"[^\r\n]+")
+_TEXT = re.compile(rb"[^\r\n]")
 _LINE_BREAK = re.compile(rb"[\r\n]")
 _PEEK_BYTES = 16 * 1024
 _BATCH_BYTES = 1024 * 1024
 
 
+def _find(file: pa.NativeFile, byte: re.Pattern, at: int, limit: int) -> int:
+    """The position of the first such byte from `at` on, or `limit` if there is none before it."""
+    for peek in range(at, limit, _PEEK_BYTES):
+        if found := byte.search(file.read_at(_PEEK_BYTES, peek)):
+            return min(peek + found.start(), limit)
+    return limit
+
+
 def _line_start(file: pa.NativeFile, at: int, limit: int) -> int:
     """The first position from `at` on where a line begins, or `limit` if none does before it."""
-    if at == 0:
-        return 0
-    for peek in range(at - 1, limit, _PEEK_BYTES):
-        if found := _LINE_BREAK.search(file.read_at(_PEEK_BYTES, peek)):
-            return min(peek + found.end(), limit)
-    return limit
+    return min(_find(file, _LINE_BREAK, at - 1, limit) + 1, limit) if at else 0
+
+
+def _has_second_line(file: pa.NativeFile) -> bool:
+    at = 0
+    for byte in (_TEXT, _LINE_BREAK, _TEXT):
+        at = _find(file, byte, at, file.size())
+    return at < file.size()
 
 
 def _whole_records_end(data: bytes) -> int:
@@ -55,26 +65,33 @@ def scan_block(path: str, start: int, end: int) -> list[dict]:
     return [_scan(data, first), _scan(b'"' + data, first - 1)]
 
 
-def _header(file: pa.NativeFile) -> bytes:
+def _header(file: pa.NativeFile) -> bytes | None:
     length = _PEEK_BYTES
-    while not (found := _FIRST_RECORD.match(file.read_at(length, 0))):
-        if length > file.size():
-            raise OSError("a CSV file changed while it was being read")
+    while length < file.size():
+        if found := _FIRST_RECORD.match(file.read_at(length, 0)):
+            return found[1]
         length *= 4
-    return found[1]
+    found = _FIRST_RECORD.match(file.read_at(file.size(), 0) + b"\n")
+    return found and found[1]
+
+
+def first_record(path: str) -> bytes | None:
+    """A file's header, or None if it has no record or the first one has broken quoting."""
+    with open_file(path) as file:
+        return _header(file)
 
 
 def _read_block(path: str, start: int, end: int, records_before: int, ends_broken: bool) -> tuple[bytes, bytes, bool]:
     with open_file(path) as file:
         data = file.read_at(end - start, start)
         whole = data[: _whole_records_end(data)]
+        broken = ends_broken or len(whole) < len(data)
         if records_before:
-            return _header(file), whole, ends_broken
-    if header := _RECORD.search(whole):
-        return header[0], whole, ends_broken or len(whole) < len(data)
-    # A broken header spoils the first record, if the file goes on to have one.
-    line = _LINE.search(data)
-    return b"", b"", ends_broken or bool(line and _LINE.search(data, line.end()))
+            return _header(file), whole, broken
+        if header := _RECORD.search(whole):
+            return header[0], whole, broken
+        # A broken header spoils the first record, if the file goes on to have one.
+        return b"", b"", broken and _has_second_line(file)
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

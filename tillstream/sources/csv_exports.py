@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillstream.plans.file_tasks import FileSet, spread_files
 from tillstream.schema import FIELDS
-from tillstream.sources.csv_blocks import BROKEN, FIELD, INSIDE, OUTSIDE, RECORD, SCAN_SCHEMA, read_blocks, scan_block
+from tillstream.sources import csv_blocks
+from tillstream.sources.csv_blocks import BROKEN, FIELD, INSIDE, OUTSIDE, RECORD, SCAN_SCHEMA
 from tillstream.sources.folders import list_files, root_folders
 from tillstream.storage import PathLike, SharedPath
 
@@ -41,7 +42,7 @@ def _record_ranges(files: FileSet, block_bytes: int) -> DataFrame:
 
     def scan_blocks(paths: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         outcome = pa.struct({"state": pa.int32(), "records": pa.int64(), "records_end": pa.int64()})
-        scans = map(scan_block, paths.to_pylist(), starts.to_pylist(), ends.to_pylist())
+        scans = map(csv_blocks.scan_block, paths.to_pylist(), starts.to_pylist(), ends.to_pylist())
         return pa.array(list(scans), pa.list_(outcome))
 
     blocks = files.frame.selectExpr(
@@ -83,6 +84,17 @@ def _fields(record: str) -> str:
            split({record}, ','))"""
 
 
+def read_headers(files: FileSet) -> DataFrame:
+    """Add each file's `column_names`. There are none if it is empty or its header has broken quoting."""
+
+    def first_records(paths: pa.Array) -> pa.Array:
+        return pa.array([csv_blocks.first_record(path) for path in paths.to_pylist()], pa.binary())
+
+    header = F.decode(F.arrow_udf(first_records, "binary")("path"), "ISO-8859-1")
+    with_header = spread_files(files.frame, files, read_whole=False).withColumn("header", header)
+    return with_header.selectExpr("* EXCEPT (header)", f"coalesce({_fields('header')}, array()) AS column_names")
+
+
 def read_exports(files: FileSet, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per record of ISO-8859-1 CSV files: `file_id`, `record_no`, `broken` and the eight fields.
 
@@ -97,7 +109,8 @@ def read_exports(files: FileSet, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         ranges = ranges.union(_record_ranges(files.where(f"size_bytes > {block_bytes}"), block_bytes))
     id_type = dict(files.frame.dtypes)["file_id"]
     blocks = spread_files(ranges, files, by=("path", "start")).mapInArrow(
-        read_blocks, f"file_id {id_type}, records_before bigint, header binary, body binary, ends_broken boolean"
+        csv_blocks.read_blocks,
+        f"file_id {id_type}, records_before bigint, header binary, body binary, ends_broken boolean",
     )
     # Searching the names from the right finds the last column of a repeated name.
     places = [f"CAST(size(names) - nullif(array_position(names, '{field.wire_name}'), 0) AS INT)" for field in FIELDS]

@@ -4,6 +4,7 @@ All of them yield the columns of `schema.MESSAGE_SCHEMA`, so every job runs on a
 """
 
 import json
+import re
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -21,6 +22,8 @@ from tillstream.storage import PathLike, SharedPath
 
 FILE_MESSAGES = 1_000_000
 
+_KAFKA_LOCATION = re.compile(r"kafka://(?P<servers>[^/]+)/(?P<topic>[^/]+)")
+
 # These columns hardly ever repeat, and nobody looks for a range of values.
 _MESSAGE_FILE_OPTIONS = {
     "parquet.enable.dictionary#offset_no": "false",
@@ -44,7 +47,7 @@ class StreamBatch(NamedTuple):
     number: int
 
 
-def message_writer(messages: DataFrame, file_messages: int | None) -> DataFrameWriter:
+def message_writer(messages: DataFrame, file_messages: int | None = None) -> DataFrameWriter:
     """A writer for files of at most `file_messages` each."""
     return messages.write.options(**_MESSAGE_FILE_OPTIONS, maxRecordsPerFile=file_messages or 0)
 
@@ -63,13 +66,16 @@ class ParquetTopic:
     def read(self, schema: str = MESSAGE_SCHEMA) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path.pattern, recursiveFileLookup=True)
 
+    def fits_batches_of(self, max_messages: int) -> bool:
+        return self.file_messages is not None and self.file_messages <= max_messages
+
     def read_stream(
         self, reader_name: str, max_messages: int | None = None, start_offsets: Mapping[int, int] | None = None
     ) -> DataFrame:
         """Stream from the earliest messages, or from `start_offsets` in the partitions that have one."""
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         if max_messages is not None:
-            if self.file_messages is None or max_messages < self.file_messages:
+            if not self.fits_batches_of(max_messages):
                 raise ValueError(
                     f"{reader_name} cannot keep to {max_messages} messages per batch: "
                     f"a file of {self.path} may hold {self.file_messages or 'any number'}"
@@ -156,6 +162,7 @@ class KafkaTopic:
     `partitions` is needed only to start at saved offsets. `options` go to the connector as they are.
     """
 
+    CONNECTOR = "kafka"
     _EARLIEST = -2
 
     def __init__(
@@ -210,19 +217,33 @@ class KafkaTopic:
         return messages.selectExpr("CAST(msg_key AS BINARY) AS key", "msg_value AS value")
 
     def read(self) -> DataFrame:
-        return self.from_records(self.spark.read.format("kafka").options(**self.read_options("batch-read")).load())
+        return self.from_records(self.spark.read.load(format=self.CONNECTOR, **self.read_options("batch-read")))
 
     def read_stream(
         self, reader_name: str, max_messages: int | None = None, start_offsets: Mapping[int, int] | None = None
     ) -> DataFrame:
         options = self.read_options(reader_name, max_messages, start_offsets)
-        return self.from_records(self.spark.readStream.format("kafka").options(**options).load())
+        return self.from_records(self.spark.readStream.load(format=self.CONNECTOR, **options))
 
     def append(self, messages: DataFrame, order: SendOrder | None = None, batch: StreamBatch | None = None) -> int:
         """Send the messages at least once: unlike a log, a broker cannot recognise a repeated `batch`."""
-        self.to_records(messages, order).write.format("kafka").options(**self.write_options()).save()
+        self.to_records(messages, order).write.save(format=self.CONNECTOR, mode="append", **self.write_options())
         return messages.count()
 
 
 Topic = ParquetTopic | KafkaTopic
 WritableTopic = MessageLog | KafkaTopic
+
+
+def topic_to_write(spark: SparkSession, location: str) -> WritableTopic:
+    """The topic at `kafka://servers/name`, or else the message log in a folder, which is made if it is missing."""
+    if kafka := _KAFKA_LOCATION.fullmatch(location):
+        return KafkaTopic(spark, kafka["servers"], kafka["topic"])
+    return MessageLog(spark, location)
+
+
+def topic_to_read(spark: SparkSession, location: str) -> Topic:
+    """The topic at `kafka://servers/name`, or else the message log or other Parquet messages at a path."""
+    if _KAFKA_LOCATION.fullmatch(location):
+        return topic_to_write(spark, location)
+    return ParquetTopic(spark, location, CommittedTable(spark, location).receipt().get("file_messages"))

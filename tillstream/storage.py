@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from contextlib import closing
+from pathlib import PurePath
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,10 @@ class SharedPath:
     def parent(self) -> SharedPath:
         return SharedPath(self.spark, self._path.getParent().toString())
 
+    def sibling(self, suffix: str) -> SharedPath:
+        """The path beside this one whose name has a suffix added."""
+        return SharedPath(self.spark, self._uri + suffix)
+
     @property
     def pattern(self) -> str:
         """The path for Spark's readers, which would otherwise expand glob characters in it."""
@@ -63,21 +69,18 @@ class SharedPath:
         names = (path.rpartition("/")[2] for path in listing.split("\n") if path)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def read_bytes(self) -> bytes:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def read_json(self):
-        stream = self._fs.open(self._path)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self.read_bytes())
 
     def write_json(self, content) -> None:
         """Create the file in one step, so that a crash never leaves half of it."""
         draft = self.parent / f".{self.name}.{uuid.uuid4().hex}"
-        stream = self._fs.create(draft._path, False)
-        try:
+        with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
         draft.rename(self)
 
     def rename(self, target: SharedPath) -> None:
@@ -101,4 +104,4 @@ class SharedPath:
         )
 
 
-PathLike = str | SharedPath
+PathLike = str | PurePath | SharedPath

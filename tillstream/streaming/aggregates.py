@@ -145,20 +145,20 @@ class BadRateAlerts(RunningAggregate):
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
-    """The table of `HourlyRevenue` after the whole invoice topic."""
+    """Sales per invoice hour and country, kept current from the topic however late a line comes."""
     return run_on_snapshot(spark, data_dir, HourlyRevenue, waves).read()
 
 
 def stream_sliding_product_demand(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
-    """The table of `SlidingDemand` after the whole invoice topic."""
+    """Each product's demand over a sliding seven days, kept current from the topic for restocking."""
     return run_on_snapshot(spark, data_dir, SlidingDemand, waves).read()
 
 
 def stream_customer_totals_upsert(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
-    """The table of `CustomerAccounts` after the whole invoice topic."""
+    """One running account row per customer, upserted from the topic."""
     return run_on_snapshot(spark, data_dir, CustomerAccounts, waves).read()
 
 
 def stream_bad_rate_alerts(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
-    """The table of `BadRateAlerts` after the whole invoice topic."""
+    """The topic's share of undecodable messages per hour, with an alert when a writer breaks."""
     return run_on_snapshot(spark, data_dir, BadRateAlerts, waves).read()

@@ -6,22 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.codec import decode_or_fail
 from tillstream.plans.scratch import run_folder
-from tillstream.schema import FROM_WIRE_NAMES, LINE_COLUMNS, TO_WIRE_NAMES, WIRE_SCHEMA
+from tillstream.schema import FROM_WIRE_NAMES, LINE_COLUMNS, MESSAGE_SCHEMA, TO_WIRE_NAMES, WIRE_SCHEMA
 from tillstream.session import core_count
-from tillstream.sinks.tables import SingleBucketTable
-from tillstream.sources.dataset import load
-from tillstream.sources.topics import FILE_MESSAGES, Topic
-from tillstream.storage import PathLike
-from tillstream.streaming.jobs import TableJob, supervise
-from tillstream.streaming.replay import TopicReplay
+from tillstream.sinks.tables import AppendTable, SingleBucketTable
+from tillstream.sources.dataset import stored_topic
+from tillstream.sources.topics import FILE_MESSAGES, ParquetTopic, Topic, message_writer
+from tillstream.storage import PathLike, SharedPath
+from tillstream.streaming.jobs import CHECKPOINT_SECONDS, TableJob, supervise
 
 
 class Archive(TableJob):
-    """Stores every message exactly as sent, under the wire names, and fails on a bad one.
-
-    A commit takes `max_messages` at most, so the rate is that number per checkpoint interval. Run the
-    job with `supervise` to let it survive failed checkpoints.
-    """
+    """Stores every message exactly as sent, under the wire names, and fails on a bad one."""
 
     name = "topic-archive"
 
@@ -38,14 +33,53 @@ class Archive(TableJob):
         return rows.withColumnsRenamed(FROM_WIRE_NAMES)
 
 
+class Portioner(TableJob):
+    """Copies a Parquet topic into `portions` of at most `file_messages`, since a stream takes files only whole."""
+
+    name = "topic-portioner"
+
+    def __init__(self, topic: ParquetTopic, folder: PathLike, file_messages: int):
+        super().__init__(topic, f"{folder}/checkpoint")
+        self.table = AppendTable(self.spark, f"{folder}/messages", MESSAGE_SCHEMA)
+        self.table.folder.make_folder()
+        file_messages = self.table.receipt().get("file_messages", file_messages)
+        self.portions = ParquetTopic(self.spark, self.table.folder, file_messages)
+
+    def stream(self) -> DataFrame:
+        return self.messages()
+
+    def write_batch(self, rows: DataFrame, number: int) -> None:
+        with self.table.commit(number) as draft:
+            message_writer(rows, self.portions.file_messages).parquet(str(draft.folder))
+            draft.receipt["file_messages"] = self.portions.file_messages
+
+
+def archive_topic(
+    topic: Topic,
+    output: PathLike,
+    checkpoint: PathLike,
+    max_messages: int,
+    interval: float | None = CHECKPOINT_SECONDS,
+    **policy,
+) -> Archive:
+    """Archive a topic at `max_messages` per commit and checkpoint interval, under the `policy` of `supervise`.
+
+    A Parquet topic whose files may exceed the cap is portioned on the way, in `<checkpoint>.portions`.
+    """
+    checkpoint = SharedPath(topic.spark, checkpoint)
+    portions, portioner = checkpoint.sibling(".portions"), None
+    too_coarse = isinstance(topic, ParquetTopic) and not topic.fits_batches_of(max_messages)
+    # A checkpoint lists the files it has read, so a restart has to keep the source of the first start.
+    if portions.exists() or (too_coarse and not checkpoint.exists()):
+        file_messages = min(max(max_messages // core_count(topic.spark), 1), FILE_MESSAGES)
+        portioner = Portioner(topic, portions, file_messages)
+    job = Archive(portioner.portions if portioner else topic, output, checkpoint, max_messages)
+    supervise(job, interval, feeder=portioner, **policy)
+    return job
+
+
 def throttled_passthrough_archive(spark: SparkSession, data_dir: str, max_messages: int | None = None) -> DataFrame:
     """Archive the whole trusted topic under a cap, by default one that needs about three commits."""
-    work = run_folder(spark, "archive")
-    messages = load(spark, data_dir, "trusted_messages")
-    max_messages = max_messages or max(math.ceil(messages.count() * 0.4), 1)
-    file_messages = min(max(max_messages // core_count(spark), 1), FILE_MESSAGES)
-    replay = TopicReplay(messages, work / "topic", waves=1, file_messages=file_messages)
-    replay.deliver()
-    job = Archive(replay.topic, work / "archive", work / "checkpoint", max_messages)
-    supervise(job, interval=None)
-    return job.read()
+    work, topic = run_folder(spark, "archive"), stored_topic(spark, data_dir, "trusted_messages")
+    max_messages = max_messages or max(math.ceil(topic.read().count() * 0.4), 1)
+    return archive_topic(topic, work / "archive", work / "checkpoint", max_messages, interval=None).read()

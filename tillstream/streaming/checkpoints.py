@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 
 from pyspark.sql import SparkSession
 
 from tillstream.storage import PathLike, SharedPath
 
-_BATCH_LOGS = ("offsets", "commits", "sources/0")
-
 
 class Checkpoint:
     """The checkpoint folder of a stream with one source. Batch numbers are -1 before the first batch."""
@@ -30,6 +30,21 @@ class Checkpoint:
     def stream_id(self) -> str:
         return (self.folder / "metadata").read_json()["id"]
 
+    def batch_digest(self, number: int) -> str | None:
+        """What tells a batch from any other with its number, such as one planned after a rewind."""
+        plan = self.folder / f"offsets/{number}"
+        return hashlib.sha256(plan.read_bytes()).hexdigest() if plan.exists() else None
+
+    def _source_entries(self, batch: int) -> list[str]:
+        """The entries in which the source says what it had read by a batch, from its last summary on."""
+        if batch < 0:
+            return []
+        # A file source numbers its entries itself, and after a crash is ahead of the batch numbers.
+        last = json.loads((self.folder / f"offsets/{batch}").read_bytes().splitlines()[-1]).get("logOffset", batch)
+        entries = {number: name for number, name in self._entries("sources/0").items() if number <= last}
+        summary = max((number for number, name in entries.items() if name.endswith(".compact")), default=0)
+        return [name for number, name in entries.items() if number >= summary]
+
     def copy(self, target: SharedPath) -> Checkpoint:
         """Copy the checkpoint as of its last completed batch to a new folder, even while its stream runs.
 
@@ -37,12 +52,16 @@ class Checkpoint:
         """
         if (self.folder / "state").exists():
             raise ValueError(f"{self.folder} belongs to a stream with state; only reading positions can be copied")
+        if target.exists():
+            raise FileExistsError(str(target))
         completed = self.last_completed()
+        names = [name for name in self.folder.names() if (self.folder / name).is_file()]
+        # A restart reads only the newest entries, and a running stream may purge older ones at any time.
+        for log in ("offsets", "commits"):
+            names += [f"{log}/{name}" for number, name in self._entries(log).items() if 0 <= completed - number <= 1]
+        names += [f"sources/0/{name}" for name in self._source_entries(completed)]
         draft = target.parent / f".{target.name}.{uuid.uuid4().hex}"
         draft.make_folder()
-        names = [name for name in self.folder.names() if (self.folder / name).is_file()]
-        for log in _BATCH_LOGS:
-            names += [f"{log}/{name}" for number, name in sorted(self._entries(log).items()) if number <= completed]
         for name in names:
             (self.folder / name).copy(draft / name)
         draft.rename(target)

@@ -33,7 +33,8 @@ class QuarantiningIngest(Ingest):
         self, topic: Topic, output: PathLike, checkpoint: PathLike, quarantine: PathLike | None = None, **options
     ):
         super().__init__(topic, output, checkpoint, **options)
-        self.quarantine = HourlyTable(self.spark, quarantine or f"{self.table.folder}.quarantine", _LETTER_SCHEMA)
+        folder = quarantine or self.table.folder.sibling(".quarantine")
+        self.quarantine = HourlyTable(self.spark, folder, _LETTER_SCHEMA)
         self.side_tables = (self.quarantine,)
 
     def carried_columns(self) -> tuple[str, ...]:

@@ -43,5 +43,5 @@ class DedupIngest(TableJob):
 
 
 def stream_dedup_ingest(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
-    """The distinct lines of the invoice topic, as `DedupIngest` lands them."""
+    """The table in which each distinct line of the topic landed once, however often it was sent."""
     return run_on_snapshot(spark, data_dir, DedupIngest, waves).read()

@@ -17,6 +17,7 @@ from tillstream.sources.dataset import load, unpack_exports
 from tillstream.sources.topics import MessageLog
 from tillstream.storage import PathLike, SharedPath
 from tillstream.streaming.ingest import Ingest
+from tillstream.streaming.jobs import StreamJob
 from tillstream.streaming.readers import LengthProbe
 from tillstream.streaming.replay import TopicReplay
 from tillstream.streaming.savepoints import Savepoints
@@ -32,7 +33,7 @@ def crash_before_commit(number: int) -> None:
     raise DrillCrash(f"before commit {number}")
 
 
-def run_until_crash(job: Ingest) -> None:
+def run_until_crash(job: StreamJob) -> None:
     """Let a job catch up or die of a `DrillCrash`. Any other failure is real, and is raised."""
     try:
         job.catch_up()
@@ -109,7 +110,7 @@ class RunBookResult(NamedTuple):
     lines: DataFrame
 
 
-def run_book(exports: FileSet, folder: PathLike) -> RunBookResult:
+def follow_run_book(exports: FileSet, folder: PathLike) -> RunBookResult:
     """Publish exports, ingest them across a savepoint, a cancel and a restore, and audit the table.
 
     The message log, the table, checkpoints and savepoints go under `folder`, which has to be new. Half
@@ -145,4 +146,4 @@ def run_book(exports: FileSet, folder: PathLike) -> RunBookResult:
 def csv_to_audited_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the whole run book makes of the CSV exports."""
     work = run_folder(spark, "run-book")
-    return run_book(unpack_exports(spark, data_dir, work / "exports"), work / "run").lines
+    return follow_run_book(unpack_exports(spark, data_dir, work / "exports"), work / "run").lines

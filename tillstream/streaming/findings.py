@@ -87,11 +87,11 @@ class PriceCheck(TableJob):
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
-    """The table of `LateArrivals` after the whole invoice topic."""
+    """The lines that came over a day behind their partition, to show which closed days need recomputing."""
     return run_on_snapshot(spark, data_dir, LateArrivals, waves).read()
 
 
 def stream_price_check(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
-    """The findings of `PriceCheck` on the invoice topic, against the usual prices in the landed table."""
+    """The sales on the topic whose product is unknown to the landed table or far from its usual price."""
     prices = usual_prices(load(spark, data_dir, "landed_lines"))
     return run_on_snapshot(spark, data_dir, partial(PriceCheck, prices=prices), waves).read()

@@ -4,13 +4,13 @@ import logging
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstream.operators.codec import BAD_MESSAGE
+from tillstream.operators.codec import is_bad_message
 from tillstream.session import core_count, fallback_settings
 from tillstream.sinks.merging import MergingTable
 from tillstream.sinks.tables import AppendTable, CommittedTable
@@ -18,7 +18,9 @@ from tillstream.sources.topics import Topic
 from tillstream.storage import PathLike
 from tillstream.streaming.checkpoints import Checkpoint
 
+# The delivery policy: how often a stream checkpoints, and how many failures in a row it survives.
 CHECKPOINT_SECONDS = 5
+TOLERATED_FAILURES = 3
 
 # State has no time limit in these jobs, so it belongs on disk rather than in executor memory.
 _STATE_SETTINGS = {
@@ -73,7 +75,7 @@ class StreamJob(ABC):
             self.start(interval=None).awaitTermination()
 
     @contextmanager
-    def running(self, interval: float = CHECKPOINT_SECONDS) -> Iterator[StreamingQuery]:
+    def running(self, interval: float | None = CHECKPOINT_SECONDS) -> Iterator[StreamingQuery]:
         """Keep the job running within the block. Afterwards it is confirmed to have stopped."""
         query = self.start(interval)
         try:
@@ -111,11 +113,13 @@ class TableJob(StreamJob):
 
     def deliver(self, writer: DataStreamWriter) -> DataStreamWriter:
         committed, completed = self.table.last_number(), self.checkpoint.last_completed()
-        if not completed <= committed <= self.checkpoint.last_planned():
+        in_step = completed <= committed <= self.checkpoint.last_planned()
+        if not in_step or self.table.origin(committed) != self.checkpoint.batch_digest(committed):
             raise ValueError(
-                f"{self.table.folder} holds {committed + 1} batches but {self.checkpoint.folder} has completed "
-                f"{completed + 1}; running them together would lose or repeat rows"
+                f"the {committed + 1} batches in {self.table.folder} are not those of {self.checkpoint.folder}; "
+                "running them together would lose or repeat rows"
             )
+        self.table.origin_of_commit = self.checkpoint.batch_digest
         return writer.foreachBatch(self._write_once)
 
     def _write_once(self, rows: DataFrame, number: int) -> None:
@@ -131,39 +135,42 @@ def running_jobs(spark: SparkSession) -> dict[str, str]:
     return {query.name: query.status["message"] for query in spark.streams.active}
 
 
-def _await(job: StreamJob, query: StreamingQuery, timeout: float | None) -> None:
-    if timeout is None:
-        query.awaitTermination()
-        return
-    open_batch = None
-    while not query.awaitTermination(timeout):
-        planned = job.checkpoint.last_planned()
-        if planned == open_batch and planned > job.checkpoint.last_completed():
-            query.stop()
-            raise TimeoutError(f"batch {planned} of {job.name} took more than {timeout} seconds")
-        open_batch = planned
+def _run_to_end(job: StreamJob, interval: float | None, timeout: float | None, feeder: StreamJob | None) -> None:
+    with ExitStack() as scope:
+        feeding = scope.enter_context(feeder.running(interval)) if feeder else None
+        if feeding and interval is None:
+            feeding.awaitTermination()
+        query, open_batch = scope.enter_context(job.running(interval)), None
+        while not query.awaitTermination(timeout or CHECKPOINT_SECONDS):
+            if feeding and feeding.exception():
+                raise feeding.exception()
+            planned = job.checkpoint.last_planned()
+            if timeout and planned == open_batch and planned > job.checkpoint.last_completed():
+                raise TimeoutError(f"batch {planned} of {job.name} took more than {timeout} seconds")
+            open_batch = planned
 
 
 def supervise(
     job: StreamJob,
     interval: float | None = CHECKPOINT_SECONDS,
-    tolerated_failures: int = 3,
+    tolerated_failures: int = TOLERATED_FAILURES,
     pause: float = 2,
     timeout: float | None = None,
+    feeder: StreamJob | None = None,
 ) -> None:
     """Run a job until it ends, restarting it after up to `tolerated_failures` failed checkpoints in a row.
 
     A batch that is seen to last longer than `timeout` seconds counts as failed. A bad message is never
-    retried, since it would only fail again.
+    retried, since it would only fail again. A `feeder` writes the job's input, and starts and stops with it.
     """
     failures, reached = 0, job.checkpoint.last_completed()
     while True:
         try:
-            return _await(job, job.start(interval), timeout)
+            return _run_to_end(job, interval, timeout, feeder)
         except (StreamingQueryException, TimeoutError) as failure:
             completed = job.checkpoint.last_completed()
             failures, reached = (1 if completed > reached else failures + 1), completed
-            if failures > tolerated_failures or BAD_MESSAGE in str(failure):
+            if failures > tolerated_failures or is_bad_message(failure):
                 raise
             log.warning("%s: checkpoint %d failed (%d in a row), restarting", job.name, completed + 1, failures)
             time.sleep(pause)

@@ -47,18 +47,15 @@ def wave_of(value: str, least: str, greatest: str, waves: int) -> str:
 class TopicReplay(Waves):
     """A `topic` on which all of the messages arrive in waves, each partition in offset order."""
 
-    def __init__(self, messages: DataFrame, folder: SharedPath, waves: int, file_messages: int | None = None):
+    def __init__(self, messages: DataFrame, folder: SharedPath, waves: int):
         super().__init__(folder, waves)
-        self.topic = ParquetTopic(messages.sparkSession, self.watched, file_messages)
-        wave = "0"
-        if waves > 1:
-            partitions = messages.groupBy("partition_no")
-            ends = partitions.agg(F.expr("min(offset_no) AS low"), F.expr("max(offset_no) AS high"))
-            messages, wave = join_lookup(messages, ends, ["partition_no"]), wave_of("offset_no", "low", "high", waves)
-        in_waves = messages.selectExpr(*MESSAGE_COLUMNS, f"{wave} AS wave")
+        self.topic = ParquetTopic(messages.sparkSession, self.watched)
+        ends = messages.groupBy("partition_no").agg(F.expr("min(offset_no) AS low"), F.expr("max(offset_no) AS high"))
+        wave = wave_of("offset_no", "low", "high", waves)
+        in_waves = join_lookup(messages, ends, ["partition_no"]).selectExpr(*MESSAGE_COLUMNS, f"{wave} AS wave")
         # With a writer open for every wave, a task need not sort its messages first.
         with fallback_settings(messages.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(waves + 1)}):
-            message_writer(in_waves, file_messages).partitionBy("wave").parquet(str(self.held))
+            message_writer(in_waves).partitionBy("wave").parquet(str(self.held))
 
 
 def run_on_snapshot(

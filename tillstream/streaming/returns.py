@@ -43,7 +43,7 @@ class ReturnsCheck(TableJob):
         )
         self.purchases = TotalsTable(
             self.spark,
-            f"{self.table.folder}.purchases",
+            self.table.folder.sibling(".purchases"),
             f"day bigint, {line}, units bigint",
             keys=["day", *_PAIR, "invoice_date"],
             totals={"units": "sum"},
@@ -87,5 +87,5 @@ class ReturnsCheck(TableJob):
 
 
 def stream_returns_join(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
-    """The table of `ReturnsCheck` after the whole invoice topic."""
+    """Every return on the topic, checked against that customer's purchases of the last 30 days."""
     return run_on_snapshot(spark, data_dir, ReturnsCheck, waves).read()

@@ -39,8 +39,9 @@ class Savepoints:
             raise RuntimeError(f"cancel {job.name} before restoring it")
         if job.checkpoint.folder.exists():
             raise FileExistsError(f"a restored job needs a new checkpoint folder, but {job.checkpoint.folder} exists")
-        if job.table.last_number() < saved[name]:
+        savepoint = Checkpoint(self.spark, self.folder / name)
+        if job.table.origin(saved[name]) != savepoint.batch_digest(saved[name]):
             raise ValueError(f"{job.table.folder} lacks batches that savepoint {name!r} includes")
         for table in (job.table, *job.side_tables):
             table.rewind(saved[name])
-        Checkpoint(self.spark, self.folder / name).copy(job.checkpoint.folder)
+        savepoint.copy(job.checkpoint.folder)

@@ -59,7 +59,7 @@ class CustomerSessions(TableJob):
         )
         self.visits = TotalsTable(
             self.spark,
-            f"{self.table.folder}.visits",
+            self.table.folder.sibling(".visits"),
             "day bigint, slot bigint, customer_id string, invoice_no string, line_count bigint",
             keys=["day", "slot", "customer_id", "invoice_no"],
             totals={"line_count": "sum"},
@@ -114,5 +114,5 @@ class CustomerSessions(TableJob):
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
-    """The table of `CustomerSessions` after the whole invoice topic."""
+    """Each customer's ordering sessions on the topic, split by pauses of over 30 minutes."""
     return run_on_snapshot(spark, data_dir, CustomerSessions, waves).read()
