@@ -15,8 +15,7 @@ SETTINGS = {
     # Far from UTC, so that nothing can lean on the two being the same.
     "spark.sql.session.timeZone": "Pacific/Chatham",
     "spark.driver.memory": "4g",
-    # The inputs are too small to repay the optimising compiler.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
 }
 
 

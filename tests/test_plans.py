@@ -60,7 +60,7 @@ def test_repeated_join_shuffles_only_the_lookups(spark, no_broadcasts):
     with ExitStack() as scope:
         links = RepeatedJoin(spark.range(90).selectExpr("id % 9 AS id"), ["id"], scope)
         for size in (3, 6):
-            joined = links.join(spark.range(size))
+            joined = links.join(sized(spark.range(size)))
             assert len(joined.collect()) == 10 * size
             final_plan = plan_of(joined).rpartition("\n+- == Initial Plan ==")[0]
             assert final_plan.count("ENSURE_REQUIREMENTS") == 1

@@ -9,7 +9,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.formats import encode
 from tests.support.samples import export, files_under, frame, sale, sales, write_files
 from tillstream.operators.codec import encode_lines, message_lines
-from tillstream.publishing.exports import ExportRun, publish_exports, scan_exports
+from tillstream.publishing.exports import publish_exports, report_exports, scan_exports
 from tillstream.publishing.landing_folder import FolderPublisher
 from tillstream.publishing.records import validate_records
 from tillstream.schema import LINE_SCHEMA
@@ -50,7 +50,7 @@ def test_offsets_stay_gapless_when_tasks_fail_halfway(spark, tmp_path):
 
 def test_progress_is_counted_in_full_steps(spark, tmp_path):
     exports = list_exports(spark, write_files(tmp_path, {"a.csv": export(*[1] * 100_001)}))
-    assert rows_of(ExportRun(exports).report().select("sent", "progress_reports")) == [(100_001, 2)]
+    assert rows_of(report_exports(exports).select("sent", "progress_reports")) == [(100_001, 2)]
 
 
 def test_the_scan_reports_where_quoting_breaks(spark, tmp_path):
@@ -86,13 +86,15 @@ def test_the_landing_folder_publishes_each_file_once_across_a_crash(spark, tmp_p
     assert rows_of(job.aborted.read().drop("file_id")) == [(2, "quantity")]
 
 
-def test_kafka_readers_start_early_and_writers_wait_for_all_replicas(spark):
+def test_kafka_readers_start_early_and_writers_wait_for_all_replicas(spark, monkeypatch):
     topic = topic_to_read(spark, "kafka://one.invalid:9092,two.invalid:9092/invoices")
     reading = topic.read_options("reader", max_messages=10)
     assert reading["kafka.bootstrap.servers"] == "one.invalid:9092,two.invalid:9092"
     wanted = {"subscribe": "invoices", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10"}
     assert wanted.items() <= reading.items()
-    writing = topic_to_write(spark, "kafka://one.invalid:9092/invoices").write_options()
+    monkeypatch.setenv("KAFKA_BOOTSTRAP_SERVERS", "three.invalid:9092")
+    writing = topic_to_write(spark, "kafka:///invoices").write_options()
+    assert writing["kafka.bootstrap.servers"] == "three.invalid:9092"
     assert {"topic": "invoices", "kafka.acks": "all", "kafka.linger.ms": "50"}.items() <= writing.items()
 
 

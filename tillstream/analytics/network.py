@@ -31,7 +31,8 @@ def alias_groups(lines: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_code").agg(F.expr("count(*) + 1 AS group_size"))
     codes = members.union(listings.select("stock_code", "stock_code"))
     groups = codes.groupBy("stock_code").agg(F.expr("min(group_code) AS group_code"))
-    return join_lookup(groups, sizes, ["group_code"], "left").fillna(1).select("stock_code", "group_code", "group_size")
+    with_sizes = join_lookup(groups, sizes, ["group_code"], "left", costly=True)
+    return with_sizes.selectExpr("stock_code", "group_code", "coalesce(group_size, 1) AS group_size")
 
 
 class _Walk:

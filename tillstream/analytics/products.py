@@ -7,6 +7,7 @@ from tillstream.functions.dates import utc_day, utc_month
 from tillstream.functions.lines import IS_DATED, IS_SALE
 from tillstream.functions.text import ascii_upper
 from tillstream.operators.groups import lower_median
+from tillstream.plans.joins import join_large
 from tillstream.plans.scratch import pin, run_folder
 from tillstream.sinks.tables import save_table
 from tillstream.sources.dataset import load
@@ -42,7 +43,7 @@ def product_table(lines: DataFrame) -> DataFrame:
         )
     )
     prices = lower_median(variants, ["product_code"], "unit_price", "usual_price", weight="lines")
-    products = titles.join(prices, "product_code")
+    products = join_large(titles, prices, ["product_code"])
     return products.select("product_code", "title", "title_variants", "usual_price", "sale_lines", "units")
 
 
@@ -89,7 +90,7 @@ def best_sellers(lines: DataFrame, places: int = 10) -> DataFrame:
     rank = "row_number() OVER (PARTITION BY market ORDER BY units DESC, stock_code)"
     leaders = units.withColumn("product_rank", F.expr(rank)).where(f"product_rank <= {places}")
     totals = units.groupBy("market").agg(F.expr("sum(units) AS all_units"))
-    ranked = leaders.join(totals, "market")
+    ranked = join_large(leaders, totals, ["market"])
     return ranked.selectExpr("market.*", "product_rank", "stock_code", "units", "units / all_units AS unit_share")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.dates import utc_month
 from tillstream.functions.lines import IS_DATED, LOAD_MONTH
 from tillstream.operators.codec import message_lines
+from tillstream.plans.joins import join_large
 from tillstream.plans.scratch import run_folder
 from tillstream.session import core_count
 from tillstream.sinks.tables import save_table
@@ -106,7 +107,7 @@ def with_maybe_landed(invoices: DataFrame, summary: DataFrame) -> DataFrame:
     """Add to distinct rows of `invoice_no` whether an `invoice_filter` may hold them. False is certain."""
     sample = summary.select("words").first()
     probes = invoices.selectExpr("*", *_filter_probe(sample.words if sample else 1))
-    answered = probes.join(summary, "word_no", "left")
+    answered = join_large(probes, summary, ["word_no"], "left")
     return answered.selectExpr(*invoices.columns, "(coalesce(bits, 0) & probe) = probe AS maybe_landed")
 
 

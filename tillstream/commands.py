@@ -11,7 +11,7 @@ from tillstream.catalogue import dataset_jobs
 from tillstream.maintenance.backfill import backfill_exports
 from tillstream.maintenance.compaction import Compaction
 from tillstream.maintenance.migration import migrate_layouts
-from tillstream.publishing.exports import ExportRun, publish_exports
+from tillstream.publishing.exports import publish_exports, report_exports
 from tillstream.publishing.landing_folder import FolderPublisher
 from tillstream.sinks.tables import CommittedTable, save_table
 from tillstream.sources.csv_exports import list_exports
@@ -71,7 +71,7 @@ def publish(spark: SparkSession, options: Namespace) -> int | None:
 
 def dry_run(spark: SparkSession, options: Namespace) -> None:
     """Show what publishing each CSV export would send and skip, and where it would abort."""
-    _print_rows(ExportRun(list_exports(spark, options.exports)).report())
+    _print_rows(report_exports(list_exports(spark, options.exports)))
 
 
 def watch(spark: SparkSession, options: Namespace) -> None:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.codec import clean_lines
 from tillstream.plans.file_tasks import FileSet
-from tillstream.plans.joins import join_lookup
+from tillstream.plans.joins import join_large, join_lookup
 from tillstream.plans.scratch import pin, run_folder
-from tillstream.publishing.exports import ExportRun
+from tillstream.publishing.exports import export_run
 from tillstream.schema import FROM_SINK_NAMES, LINE_COLUMNS, SINK_SCHEMA, TO_SINK_NAMES
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.dataset import unpack_exports
@@ -38,20 +38,18 @@ def backfill_exports(files: FileSet, output: PathLike) -> Backfill:
         table.rewind(ledger.last_number())
 
     seen = ledger.read()
-    new = pin(with_fingerprint(files).join(seen, ["file_id", "fingerprint"], "anti"))
-    firsts = FileSet.of(
-        new.groupBy("fingerprint")
-        .agg(F.min(F.struct("arrived_at", "file_id", "path", "size_bytes")).alias("first"))
-        .join(seen.where("outcome != 'duplicate'"), "fingerprint", "anti")
-        .select("first.*")
-    )
-    run = ExportRun(firsts)
-    accepted = join_lookup(run.records.where("status = 'good'"), run.aborts, ["file_id"], "anti")
-    table.append(clean_lines(accepted.select("file_id", *LINE_COLUMNS)).withColumnsRenamed(TO_SINK_NAMES))
+    new = pin(join_large(with_fingerprint(files), seen, ["file_id", "fingerprint"], "anti"))
+    first = F.min(F.struct("arrived_at", "file_id", "path", "size_bytes"))
+    contents = new.groupBy("fingerprint").agg(first.alias("first"))
+    unseen = join_large(contents, seen.where("outcome != 'duplicate'"), ["fingerprint"], "anti")
+    firsts = FileSet.of(unseen.select("first.*"))
+    with export_run(firsts) as run:
+        accepted = join_lookup(run.records.where("status = 'good'"), run.aborts, ["file_id"], "anti")
+        table.append(clean_lines(accepted.select("file_id", *LINE_COLUMNS)).withColumnsRenamed(TO_SINK_NAMES))
 
     judged = join_lookup(firsts.frame, run.aborts, ["file_id"], "left")
     judged = judged.selectExpr("file_id", "nvl2(fault, 'rejected', 'loaded') AS outcome")
-    outcomes = new.join(judged.hint("merge"), "file_id", "left").fillna("duplicate", "outcome")
+    outcomes = join_large(new, judged, ["file_id"], "left").fillna("duplicate", "outcome")
     ledger.append(outcomes.select("file_id", "fingerprint", "outcome"))
     return Backfill(table.read().withColumnsRenamed(FROM_SINK_NAMES), ledger.read())
 

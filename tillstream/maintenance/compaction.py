@@ -3,7 +3,7 @@
 New files are written and checked in a journal folder outside the roots, and committed there with the
 list of files they replace. Only then are the old files hidden and, after all of them, the new ones moved
 in. A reader may miss rows during that swap but never sees one twice. Old files stay where they are,
-renamed to `.<name>.retired`.
+renamed to `.<name>.retired-<run>`.
 """
 
 import math
@@ -89,7 +89,7 @@ class Compaction:
             self._rewrite(old, plan, draft.folder / "new")
             summary = self._checked_summary(plan, draft.folder / "new")
             old.frame.select("root", "path", "name").write.parquet(str(draft.folder / "old"))
-            draft.receipt.update(swap_pending=True, destination=f"compacted-{uuid.uuid4().hex}")
+            draft.receipt.update(swap_pending=True, run=uuid.uuid4().hex)
         return summary
 
     def _rewrite(self, old: FileSet, plan: Sized, folder: SharedPath) -> None:
@@ -134,13 +134,13 @@ class Compaction:
             return
         prepared = self.journal.commit_folder(self.journal.last_number())
         old = self.spark.read.schema("root string, path string, name string").parquet((prepared / "old").pattern)
-        retired = "concat(left(path, length(path) - length(name)), '.', name, '.retired')"
+        retired = f"concat(left(path, length(path) - length(name)), '.', name, '.retired-{receipt['run']}')"
         rename_files(old.selectExpr("path AS source", f"{retired} AS target"))
 
         roots = old.selectExpr("root", "sha2(root, 256) AS root_key").distinct()
         waiting = sized(self._new_rows(prepared / "new").select("root_key", "name").distinct())
         source = F.concat(F.lit(f"{prepared}/new/root_key="), "root_key", F.lit("/"), "name").alias("source")
-        target = F.concat_ws("/", "root", F.lit(receipt["destination"]), "name").alias("target")
+        target = F.concat_ws("/", "root", F.lit(f"compacted-{receipt['run']}"), "name").alias("target")
         rename_files(join_lookup(waiting.frame, roots, ["root_key"]).select(source, target))
         with self.journal.commit() as draft:
             draft.receipt["swap_pending"] = False

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.codec import message_lines
 from tillstream.operators.groups import latest_per_key
-from tillstream.plans.scratch import cached, run_folder
+from tillstream.plans.joins import join_large
+from tillstream.plans.scratch import run_folder, staged
 from tillstream.schema import LINE_COLUMNS, LINE_SCHEMA, POSITION, POSITION_SCHEMA, SEND_ORDER
 from tillstream.sinks.tables import AppendTable, SnapshotTable
 from tillstream.sources.dataset import load
@@ -31,9 +32,9 @@ class CurrentLines:
 
     def merge(self, messages: DataFrame) -> None:
         """Let each key's latest message replace or add its row. Readers see the whole merge or none of it."""
-        with cached(message_lines(messages, keep=SEND_ORDER)) as lines:
+        with staged(message_lines(messages, keep=SEND_ORDER)) as lines:
             keyless = lines.where(f"NOT ({_HAS_KEY})").drop("sent_at")
-            self.keyless.append(keyless.join(self.keyless.read().select(*POSITION).dropna(), list(POSITION), "anti"))
+            self.keyless.append(join_large(keyless, self.keyless.read().select(*POSITION).dropna(), POSITION, "anti"))
             # Stored rows have no send time, so any message outranks them. One aggregation does the merge.
             both = lines.where(_HAS_KEY).unionByName(self.table.read().drop("merge_action"), allowMissingColumns=True)
             action = "CASE count(offset_no) WHEN 0 THEN 'kept' WHEN count(*) THEN 'inserted' ELSE 'updated' END"

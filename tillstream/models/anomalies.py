@@ -75,7 +75,7 @@ class NormalLines:
         """Each sale and return of a known product, with what was expected and its most unusual aspect."""
         known = join_lookup(_with_logs(lines), self.products, ["stock_code"])
         compared = (
-            join_lookup(known, self.customers, ["customer_id"], "left")
+            join_lookup(known, self.customers, ["customer_id"], "left", costly=True)
             .withColumn("expected", F.expr("units_centre + coalesce(habit_centre, 0)"))
             .selectExpr(
                 "*",

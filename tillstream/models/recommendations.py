@@ -19,7 +19,7 @@ from tillstream.analytics.baskets import basket_contents
 from tillstream.analytics.customers import customer_sales
 from tillstream.functions.dates import midnight_ms
 from tillstream.operators.cooccurrence import frequent_pairs
-from tillstream.plans.joins import join_lookup, sized
+from tillstream.plans.joins import join_large, join_lookup, sized
 from tillstream.plans.ordered import with_index
 from tillstream.plans.scratch import pin, run_folder
 from tillstream.sinks.tables import SnapshotTable, save_table
@@ -66,7 +66,7 @@ class Recommender:
             .agg(F.expr("collect_list(struct(offer, confidence)) AS rules"))
         )
         products = ranked.selectExpr("stock_code", "place", f"count / {customers} AS popularity")
-        return cls(save_table(products.join(rules.hint("merge"), "stock_code", "left"), folder))
+        return cls(save_table(join_large(products, rules, ["stock_code"], "left"), folder))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: PathLike) -> Recommender:
@@ -75,12 +75,13 @@ class Recommender:
     def candidates(self, purchases: DataFrame, offers: int) -> DataFrame:
         """Unbought products with their `score` and `place`, among them each customer's best by either."""
         model = sized(self.products)
-        bought = join_lookup(purchases, model, ["stock_code"])
+        ranking = model.bounding(model.frame.drop("rules"))
+        bought = pin(join_lookup(purchases, model, ["stock_code"]).select("customer_id", "rules"))
         voters = sized(bought.groupBy("customer_id").agg(F.expr("count(*) AS votes")))
         by_rule = bought.selectExpr("customer_id", "inline(rules)").withColumnRenamed("offer", "stock_code")
         # However many of the most popular products a customer has, this head holds enough that they don't.
         head = voters.frame.selectExpr("customer_id", f"explode(sequence(0, votes + {offers - 1})) AS place")
-        by_popularity = join_lookup(head, model, ["place"]).select("customer_id", "stock_code")
+        by_popularity = join_lookup(head, ranking, ["place"]).select("customer_id", "stock_code")
         unbought = (
             by_rule.unionByName(by_popularity, allowMissingColumns=True)
             .unionByName(purchases.withColumn("owned", F.lit(True)), allowMissingColumns=True)
@@ -89,7 +90,8 @@ class Recommender:
             .agg(F.expr("sum(CAST(confidence AS DECIMAL(8, 7))) AS evidence"), F.expr("count(owned) AS owned"))
             .where("owned = 0")
         )
-        scored = join_lookup(join_lookup(unbought, model, ["stock_code"]), voters, ["customer_id"])
+        placed = join_lookup(unbought, ranking, ["stock_code"], costly=True)
+        scored = join_lookup(placed, voters, ["customer_id"], costly=True)
         score = "votes * popularity + coalesce(evidence, 0) AS score"
         return scored.selectExpr("customer_id", "stock_code", "place", score)
 
@@ -114,7 +116,7 @@ def backtest(
     candidates = pin(model.candidates(purchases, offers))
     recommended, most_popular = pin(best_offers(candidates, offers)), best_offers(candidates, offers, "place")
     offered = recommended.selectExpr("*", "true AS learned").union(most_popular.selectExpr("*", "false"))
-    taken = offered.join(purchases_of(later).hint("merge"), ["customer_id", "stock_code"], "semi")
+    taken = join_large(offered, purchases_of(later), ["customer_id", "stock_code"], "semi")
     hits = taken.selectExpr("count_if(learned) AS hits", "count_if(NOT learned) AS baseline_hits")
     return recommended, hits.first().asDict()
 

@@ -17,12 +17,9 @@ def least_connected(edges: DataFrame) -> DataFrame:
     edges, state = pin_and_measure(edges.distinct(), moved="count(*)")
     while state["moved"]:
         parents = sized(edges.groupBy("node").agg(F.min("smaller").alias("parent")))
-        with_parents = join_lookup(
-            join_lookup(edges.select("node", "smaller"), parents, ["node"]),
-            parents.renamed("smaller", "parent_of_smaller"),
-            ["smaller"],
-            "left",
-        )
+        with_parent = join_lookup(edges.select("node", "smaller"), parents, ["node"])
+        other_parents = parents.renamed("smaller", "parent_of_smaller")
+        with_parents = join_lookup(with_parent, other_parents, ["smaller"], "left", costly=True)
         ends = "if(smaller = parent, node, parent), coalesce(parent_of_smaller, smaller)"
         moved = with_parents.selectExpr(
             f"greatest({ends}) AS node",

@@ -93,7 +93,7 @@ def frequent_pairs(
         .where(f"baskets >= {min_baskets}")
     )
     for side in ("one", "other"):
-        counted = join_lookup(counted, items.renamed(side, f"{side}_item", f"{side}_support"), [side])
+        counted = join_lookup(counted, items.renamed(side, f"{side}_item", f"{side}_support"), [side], costly=True)
     pairs = counted.selectExpr(
         "least(one_item, other_item) AS item_a",
         "greatest(one_item, other_item) AS item_b",

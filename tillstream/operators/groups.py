@@ -23,7 +23,7 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, we
     ranked = with_preceding(counts, keys, magnitude_block(value), [value], _below=("sum", "_count"))
     totals = counts.groupBy(*keys).agg(F.expr("sum(_count) AS _total"))
     return (
-        join_lookup(ranked, totals, keys)
+        join_lookup(ranked, totals, keys, costly=True)
         .where("2 * (coalesce(_below, 0) + _count) >= _total")
         .groupBy(*keys)
         .agg(F.min(value).alias(name))

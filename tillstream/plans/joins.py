@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from tillstream.plans.scratch import cached, pin_and_measure
+from tillstream.plans.scratch import cached, pin, pin_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.tillstream.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -31,6 +31,10 @@ class Sized(NamedTuple):
     rows: int
     size_bytes: int
 
+    def fits_broadcast(self) -> bool:
+        limit = self.frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.size_bytes <= int(limit)
+
     def bounding(self, frame: DataFrame) -> Sized:
         """Another DataFrame that is known to be no larger, and so need not be measured."""
         return Sized(frame, self.rows, self.size_bytes)
@@ -58,12 +62,14 @@ def sized(frame: DataFrame) -> Sized:
 
 
 class _KeyedRows:
+    """The many rows of a lookup join. Their frequent keys are searched once, and only if a shuffle needs them."""
+
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self.rows, self.on, self.conf = rows, list(on), rows.sparkSession.conf
+        self.rows, self.on = rows, list(on)
 
     @cached_property
     def salts(self) -> int:
-        return int(self.conf.get("spark.sql.shuffle.partitions"))
+        return int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     @cached_property
     def is_hot(self) -> str:
@@ -75,20 +81,31 @@ class _KeyedRows:
         # Salting by task separates even identical rows, and a repeated task salts as it did before.
         return self.rows.selectExpr("*", f"if({self.is_hot}, spark_partition_id() % {self.salts}, 0) AS _salt")
 
-    def join(self, lookup: DataFrame | Sized, how: str = "inner") -> DataFrame:
-        lookup = lookup if isinstance(lookup, Sized) else sized(lookup)
-        if lookup.size_bytes <= int(self.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))):
+    def join(self, lookup: Sized, how: str = "inner") -> DataFrame:
+        if lookup.fits_broadcast():
             return self.rows.join(F.broadcast(lookup.frame), self.on, how)
         copied = lookup.frame.selectExpr("*", f"explode(sequence(0, if({self.is_hot}, {self.salts - 1}, 0))) AS _salt")
         return self.salted().join(copied.hint("merge"), [*self.on, "_salt"], how).drop("_salt")
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame | Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame | Sized, on: Sequence[str], how: str = "inner", *, costly: bool = False
+) -> DataFrame:
     """Join rows with a lookup of any size, however unevenly the rows are spread over its keys.
 
-    `how` is `inner`, `left`, `semi` or `anti`. To let null keys match, wrap the key in a struct.
+    `how` is `inner`, `left`, `semi` or `anti`. To let null keys match, wrap the key in a struct. Without a
+    broadcast the rows are read twice, so `costly` ones are then pinned first.
+    """
+    lookup = lookup if isinstance(lookup, Sized) else sized(lookup)
+    return _KeyedRows(pin(rows) if costly and not lookup.fits_broadcast() else rows, on).join(lookup, how)
+
+
+def join_large(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two results that grow with the data and have no frequent key.
+
+    Spark can only guess the size of a pinned or filtered result, and must not broadcast one on that guess.
     """
-    return _KeyedRows(rows, on).join(lookup, how)
+    return left.join(right.hint("merge"), list(on), how)
 
 
 class RepeatedJoin(_KeyedRows):

@@ -7,11 +7,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.session import fallback_settings
+from tillstream.session import fallback_settings, is_local
 from tillstream.storage import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,17 +21,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session gets a temporary one."""
     context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if named is not None:
+    named, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if named is not None:
+        if in_use is None or urlsplit(named).path not in in_use:
             context.setCheckpointDir(named)
-        elif context.master.startswith("local"):
-            temporary = tempfile.mkdtemp(prefix="tillstream-")
-            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-            context.setCheckpointDir(f"file:{temporary}")
-        else:
+        return named
+    if in_use is None:
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return named or context.getCheckpointDir()
+        temporary = tempfile.mkdtemp(prefix="tillstream-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(f"file:{temporary}")
+    return context.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, label: str) -> SharedPath:
@@ -44,6 +46,20 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`pin` for a result as large as the input, for the length of the block.
+
+    It is kept as Parquet in a new folder, so that each later pass reads only the columns it needs.
+    """
+    own_folder = run_folder(rows.sparkSession, "staged")
+    rows.write.parquet(str(own_folder))
+    try:
+        yield rows.sparkSession.read.schema(rows.schema).parquet(own_folder.pattern)
+    finally:
+        own_folder.delete()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows that are used more than once, for the length of the block."""

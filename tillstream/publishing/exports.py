@@ -1,6 +1,8 @@
 """The producer: CSV exports in, keyed wire-format messages out."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 from tillstream.operators.codec import encode_lines
 from tillstream.operators.validation import judge_records
 from tillstream.plans.file_tasks import FileSet
-from tillstream.plans.joins import join_lookup, sized
-from tillstream.plans.scratch import pin, run_folder
+from tillstream.plans.joins import join_large, join_lookup, sized
+from tillstream.plans.scratch import pin, run_folder, staged
+from tillstream.schema import LINE_COLUMNS
 from tillstream.sinks.tables import save_table
 from tillstream.sources.csv_exports import read_exports
 from tillstream.sources.dataset import unpack_exports
@@ -25,12 +28,15 @@ _RECORD_ORDER = SendOrder("file_id", "record_no")
 log = logging.getLogger(__name__)
 
 
+def _judged(files: FileSet) -> DataFrame:
+    return judge_records(read_exports(files).drop("broken"))
+
+
 class ExportRun:
-    """CSV files, read and judged once. A file's first faulty record ends that file, and only that file."""
+    """The judged records of CSV files. A file's first faulty record ends that file, and only that file."""
 
-    def __init__(self, files: FileSet):
-        self.files = files
-        self.records = pin(judge_records(read_exports(files).drop("broken")))
+    def __init__(self, files: FileSet, records: DataFrame):
+        self.files, self.records = files, records
         self.aborts = sized(
             self.records.where("status = 'faulty'")
             .groupBy("file_id")
@@ -60,7 +66,7 @@ class ExportRun:
         )
         files = join_lookup(self.files.frame.select("file_id"), self.aborts, ["file_id"], "left")
         return (
-            files.join(counts.hint("merge"), "file_id", "left")
+            join_large(files, counts, ["file_id"], "left")
             .fillna(0, ["sent", "skipped"])
             .selectExpr(
                 "file_id",
@@ -73,9 +79,20 @@ class ExportRun:
             )
         )
 
-    def log_aborts(self) -> None:
-        if self.aborts.rows:
-            log.warning("%d of %d exports end at a faulty record", self.aborts.rows, self.files.file_count)
+
+@contextmanager
+def export_run(files: FileSet) -> Iterator[ExportRun]:
+    """Read and judge CSV files once, for use within the block."""
+    with staged(_judged(files)) as records:
+        run = ExportRun(files, records)
+        if run.aborts.rows:
+            log.warning("%d of %d exports have a faulty record", run.aborts.rows, files.file_count)
+        yield run
+
+
+def report_exports(files: FileSet) -> DataFrame:
+    """The `ExportRun.report` of CSV files, without publishing or keeping any of their fields."""
+    return ExportRun(files, pin(_judged(files).drop(*LINE_COLUMNS))).report()
 
 
 class Published(NamedTuple):
@@ -87,9 +104,8 @@ class Published(NamedTuple):
 
 def publish_exports(files: FileSet, topic: WritableTopic) -> Published:
     """Publish CSV files, such as those of `list_exports`. Running it again publishes them again."""
-    run = ExportRun(files)
-    run.log_aborts()
-    return Published(run.send(topic), run.aborts.frame)
+    with export_run(files) as run:
+        return Published(run.send(topic), run.aborts.frame)
 
 
 class Scan(NamedTuple):
@@ -118,7 +134,7 @@ def csv_publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the producer over the exports. Nothing is published."""
-    return ExportRun(unpack_exports(spark, data_dir, run_folder(spark, "dry-run") / "exports")).report()
+    return report_exports(unpack_exports(spark, data_dir, run_folder(spark, "dry-run") / "exports"))
 
 
 def csv_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillstream.plans.file_tasks import FileSet
 from tillstream.plans.scratch import run_folder
-from tillstream.publishing.exports import ExportRun
+from tillstream.publishing.exports import export_run
 from tillstream.session import core_count
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.dataset import load, unpack
 from tillstream.sources.topics import MessageLog, StreamBatch, WritableTopic
 from tillstream.storage import PathLike, SharedPath
 from tillstream.streaming.jobs import StreamJob
-from tillstream.streaming.replay import Waves, wave_of
+from tillstream.streaming.replay import Waves
 
 
 class FolderPublisher(StreamJob):
@@ -46,23 +46,23 @@ class FolderPublisher(StreamJob):
         return writer.foreachBatch(self.publish_batch)
 
     def publish_batch(self, files: DataFrame, number: int) -> None:
-        run = ExportRun(FileSet.of(files.coalesce(core_count(self.spark))))
-        run.log_aborts()
-        self.aborted.append(run.aborts.frame, number)
-        run.send(self.topic, batch=StreamBatch(self.checkpoint.stream_id(), number))
+        with export_run(FileSet.of(files.coalesce(core_count(self.spark)))) as run:
+            self.aborted.append(run.aborts.frame, number)
+            run.send(self.topic, batch=StreamBatch(self.checkpoint.stream_id(), number))
 
 
 def stream_csv_folder_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, source files and bytes per key, after the exports arrive in waves around a restart."""
+    """Messages, source files and bytes per key, after the exports arrive in waves with restarts between them."""
     work = run_folder(spark, "landing")
     exports = load(spark, data_dir, "export_files")
     exports = exports.selectExpr("file_id", "unix_seconds(arrived_at) AS at", "file_bytes")
     first, last = exports.selectExpr("coalesce(min(at), 0)", "coalesce(max(at), 0)").first()
-    waves = Waves(work / "exports", 2)
-    unpack(exports, waves.held, f"concat('wave=', {wave_of('at', first, last, 2)}, '/', file_id, '.csv')")
+    waves = Waves(work / "exports", 3)
+    unpack(exports, waves.held, f"concat('wave=', {waves.of('at', first, last)}, '/', file_id, '.csv')")
     topic = MessageLog(spark, work / "log")
+    publisher = FolderPublisher(waves.watched, topic, work / "aborted-files", work / "checkpoint")
     for _ in waves:
-        FolderPublisher(waves.watched, topic, work / "aborted-files", work / "checkpoint").catch_up()
+        publisher.catch_up()
     return (
         topic.read("msg_key binary, msg_value binary, file_id string")
         .groupBy(F.expr("CAST(msg_key AS STRING) AS msg_key"))

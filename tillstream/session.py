@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LEAST_CLUSTER_CORES = 200
+
 
 def build_session(name: str = "tillstream", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results don't depend on any of them."""
@@ -31,9 +33,14 @@ def local_settings(cores: int) -> dict[str, str]:
     }
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def core_count(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks keep the session busy. A cluster may not have been given its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, _LEAST_CLUSTER_CORES)
 
 
 @contextmanager

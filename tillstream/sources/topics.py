@@ -4,8 +4,10 @@ All of them yield the columns of `schema.MESSAGE_SCHEMA`, so every job runs on a
 """
 
 import json
+import os
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from tillstream.operators.positions import of_partition
 from tillstream.plans.ordered import with_index
-from tillstream.plans.scratch import pin
+from tillstream.plans.scratch import staged
 from tillstream.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from tillstream.session import core_count
 from tillstream.sinks.tables import CommittedTable, Draft
@@ -22,7 +24,7 @@ from tillstream.storage import PathLike, SharedPath
 
 FILE_MESSAGES = 1_000_000
 
-_KAFKA_LOCATION = re.compile(r"kafka://(?P<servers>[^/]+)/(?P<topic>[^/]+)")
+_KAFKA_LOCATION = re.compile(r"kafka://(?P<servers>[^/]*)/(?P<topic>[^/]+)")
 
 # These columns hardly ever repeat, and nobody looks for a range of values.
 _MESSAGE_FILE_OPTIONS = {
@@ -109,10 +111,13 @@ class MessageLog(ParquetTopic):
         """
         if batch and self._commits.receipt().get("streams", {}).get(batch.stream_id, -1) >= batch.number:
             return 0
-        with self._commits.commit() as draft:
+        with self._commits.commit() as draft, self._numbered(messages, order) as numbered:
             if batch:
                 draft.receipt.setdefault("streams", {})[batch.stream_id] = batch.number
-            return self._write(self._positioned(messages, order, draft.receipt.get("next_offsets", {})), draft)
+            next_offsets = draft.receipt.get("next_offsets", {})
+            starts = ", ".join(f"{next_offsets.get(str(partition), 0)}L" for partition in range(self.partitions))
+            offset = f"array({starts})[int(partition_no)] + _index AS offset_no"
+            return self._write(numbered.selectExpr(offset, "now() AS sent_at", "* EXCEPT (_index)"), draft)
 
     def seed(self, messages: DataFrame) -> int:
         """Start a new log with messages that keep the positions they have."""
@@ -121,31 +126,25 @@ class MessageLog(ParquetTopic):
         with self._commits.commit() as draft:
             return self._write(messages.select(*MESSAGE_COLUMNS), draft)
 
-    def _positioned(self, messages: DataFrame, order: SendOrder | None, next_offsets: Mapping[str, int]) -> DataFrame:
-        headers = [name for name in messages.columns if name not in MESSAGE_COLUMNS]
+    @contextmanager
+    def _numbered(self, messages: DataFrame, order: SendOrder | None) -> Iterator[DataFrame]:
+        """The messages with their `partition_no`, and an `_index` from 0 within it.
+
+        A busy key makes a large partition, so it is counted in blocks that many tasks share.
+        """
         routed = messages.selectExpr(
-            *headers,
+            f"pmod(xxhash64(CAST(msg_key AS BINARY)), {self.partitions}) AS partition_no",
             "CAST(msg_key AS BINARY) AS msg_key",
             "msg_value",
-            f"pmod(xxhash64(CAST(msg_key AS BINARY)), {self.partitions}) AS partition_no",
+            *(name for name in messages.columns if name not in MESSAGE_COLUMNS),
         )
-        # A busy key makes a large partition, so offsets are counted in blocks that many tasks share.
         if order is None:
-            routed = pin(routed.withColumn("_row", F.monotonically_increasing_id()))
-            block, within_block = "shiftright(_row, 18)", ["_row"]
+            with staged(routed.withColumn("_row", F.monotonically_increasing_id())) as fixed:
+                yield with_index(fixed, ["partition_no"], "shiftright(_row, 18)", ["_row"], "_index").drop("_row")
         else:
             lanes = self.spark.conf.get("spark.sql.shuffle.partitions")
             block = f"struct(pmod(xxhash64({order.source}), {lanes}), shiftright({order.number}, 16))"
-            within_block = list(order)
-        starts = ", ".join(f"{next_offsets.get(str(partition), 0)}L" for partition in range(self.partitions))
-        return with_index(routed, ["partition_no"], block, within_block, "_index").selectExpr(
-            "partition_no",
-            f"array({starts})[CAST(partition_no AS INT)] + _index AS offset_no",
-            "current_timestamp() AS sent_at",
-            "msg_key",
-            "msg_value",
-            *headers,
-        )
+            yield with_index(routed, ["partition_no"], block, order, "_index")
 
     def _write(self, messages: DataFrame, draft: Draft) -> int:
         message_writer(messages, self.file_messages).parquet(str(draft.folder))
@@ -238,7 +237,7 @@ WritableTopic = MessageLog | KafkaTopic
 def topic_to_write(spark: SparkSession, location: str) -> WritableTopic:
     """The topic at `kafka://servers/name`, or else the message log in a folder, which is made if it is missing."""
     if kafka := _KAFKA_LOCATION.fullmatch(location):
-        return KafkaTopic(spark, kafka["servers"], kafka["topic"])
+        return KafkaTopic(spark, kafka["servers"] or os.environ["KAFKA_BOOTSTRAP_SERVERS"], kafka["topic"])
     return MessageLog(spark, location)
 
 

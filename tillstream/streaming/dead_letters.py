@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.functions.wire import TEXT_DATE_LAYOUT
 from tillstream.operators.codec import clean_lines, decode_messages, message_lines, parse_text_dates
 from tillstream.operators.groups import latest_per_key
+from tillstream.plans.joins import join_large
 from tillstream.plans.scratch import cached, pin, run_folder
 from tillstream.schema import LINE_COLUMNS, LINE_SCHEMA, POSITION, POSITION_SCHEMA
 from tillstream.sinks.tables import AppendTable, HourlyTable, save_table
@@ -75,7 +76,7 @@ def recover_dead_letters(messages: DataFrame, output: PathLike) -> Recovery:
     table = AppendTable(messages.sparkSession, f"{output}/recovered", _RECOVERED_SCHEMA)
 
     def not_recovered(rows: DataFrame) -> DataFrame:
-        return rows.join(table.read().select(*POSITION), list(POSITION), "anti")
+        return join_large(rows, table.read().select(*POSITION), POSITION, "anti")
 
     table.append(repair_messages(not_recovered(bad)))
     return Recovery(table.read(), save_table(not_recovered(bad), f"{output}/quarantine"))

@@ -11,7 +11,7 @@ from tillstream.audits.folders import audit_folders
 from tillstream.operators.positions import SINK_READER
 from tillstream.plans.file_tasks import FileSet
 from tillstream.plans.scratch import run_folder
-from tillstream.publishing.exports import ExportRun
+from tillstream.publishing.exports import export_run
 from tillstream.schema import LINE_COLUMNS
 from tillstream.sources.dataset import load, unpack_exports
 from tillstream.sources.topics import MessageLog
@@ -47,11 +47,11 @@ def ingest_restart_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_folder(spark, "crash-drill")
     replay = TopicReplay(load(spark, data_dir, "topic_messages"), work / "topic", waves=3)
     places = replay.topic, work / "lines", work / "checkpoint"
-    job = Ingest(*places, keep_positions=True)
+    job = Ingest(*places, keep_positions=True, name=work.name)
     replay.deliver()
     job.catch_up()
     replay.deliver()
-    run_until_crash(Ingest(*places, keep_positions=True, before_commit=crash_before_commit))
+    run_until_crash(Ingest(*places, keep_positions=True, name=work.name, before_commit=crash_before_commit))
     replay.deliver()
     job.catch_up()
     return job.read()
@@ -62,7 +62,7 @@ def ingest_savepoint_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     work = run_folder(spark, "rewind-drill")
     replay = TopicReplay(load(spark, data_dir, "topic_messages"), work / "topic", waves=3)
     savepoints = Savepoints(spark, work / "savepoints")
-    job = Ingest(replay.topic, work / "lines", work / "checkpoint")
+    job = Ingest(replay.topic, work / "lines", work / "checkpoint", name=work.name)
     with job.running(interval=0) as query:
         replay.deliver()
         query.processAllAvailable()
@@ -71,7 +71,7 @@ def ingest_savepoint_restore(spark: SparkSession, data_dir: str) -> DataFrame:
         query.processAllAvailable()
     log.info("savepoints and their last batches: %s", savepoints.list())
     replay.deliver()
-    restored = Ingest(replay.topic, work / "lines", work / "restored-checkpoint")
+    restored = Ingest(replay.topic, work / "lines", work / "restored-checkpoint", name=work.name)
     savepoints.restore("first-wave", restored)
     restored.catch_up()
     return restored.read().groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
@@ -121,16 +121,16 @@ def follow_run_book(exports: FileSet, folder: PathLike) -> RunBookResult:
     work = SharedPath(spark, folder)
     if work.exists():
         raise FileExistsError(str(work))
-    run, topic, savepoints = ExportRun(exports), MessageLog(spark, work / "log"), Savepoints(spark, work / "savepoints")
-    run.log_aborts()
+    topic, savepoints = MessageLog(spark, work / "log"), Savepoints(spark, work / "savepoints")
     early = "xxhash64(file_id) < 0"
 
-    sent = run.send(topic, files=early)
-    job = Ingest(topic, work / "lines", work / "checkpoint")
-    with job.running(interval=0) as query:
-        query.processAllAvailable()
-        savepoints.take(job.checkpoint, "midway")
-    sent += run.send(topic, files=f"NOT ({early})")
+    with export_run(exports) as run:
+        sent = run.send(topic, files=early)
+        job = Ingest(topic, work / "lines", work / "checkpoint")
+        with job.running(interval=0) as query:
+            query.processAllAvailable()
+            savepoints.take(job.checkpoint, "midway")
+        sent += run.send(topic, files=f"NOT ({early})")
 
     restored = Ingest(topic, work / "lines", work / "restored-checkpoint")
     savepoints.restore("midway", restored)

@@ -82,7 +82,7 @@ class PriceCheck(TableJob):
         finding = f"""CASE WHEN usual_price IS NULL THEN 'unknown_product'
                            WHEN unit_price > usual_price * {self.FACTOR} THEN 'too_high'
                            WHEN unit_price * {self.FACTOR} < usual_price THEN 'too_low' END AS finding"""
-        checked = join_lookup(rows, self.prices, ["stock_code"], "left").selectExpr("*", finding)
+        checked = join_lookup(rows, self.prices, ["stock_code"], "left", costly=True).selectExpr("*", finding)
         self.table.append(checked.where("finding IS NOT NULL"), number)
 
 

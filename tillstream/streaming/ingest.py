@@ -64,7 +64,7 @@ class Ingest(TableJob):
         return self.topic.read_stream(self.name, self.max_messages, start_offsets)
 
     def stream(self) -> DataFrame:
-        """Every message with its cleaned line and what the counters need. Only bad ones keep their bytes."""
+        """Every message, bad ones too, with its cleaned line and what the counters need."""
         decoded = decode_messages(self.messages()).withColumn("sent", F.struct(*TEXT_COLUMNS, "unit_price"))
         return clean_lines(decoded).selectExpr(
             *self.carried_columns(),
@@ -101,7 +101,7 @@ class Ingest(TableJob):
 def topic_to_parquet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the ingest job writes from the whole invoice topic."""
     work = run_folder(spark, "ingest")
-    job = Ingest(stored_topic(spark, data_dir), work / "lines", work / "checkpoint")
+    job = Ingest(stored_topic(spark, data_dir), work / "lines", work / "checkpoint", name=work.name)
     job.catch_up()
     return job.read()
 
@@ -110,8 +110,8 @@ def resume_from_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over from a stopped ingest job at its newest completed savepoint, and land only the backlog."""
     work = run_folder(spark, "resume")
     starts = start_offsets_from(load(spark, data_dir, "saved_offsets"), SINK_READER)
-    topic = stored_topic(spark, data_dir)
-    job = Ingest(topic, work / "backlog", work / "checkpoint", keep_positions=True, start_offsets=starts)
+    places = stored_topic(spark, data_dir), work / "backlog", work / "checkpoint"
+    job = Ingest(*places, keep_positions=True, start_offsets=starts, name=work.name)
     job.catch_up()
     return job.read()
 
@@ -120,7 +120,7 @@ def ingest_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the ingest job while the topic arrives in waves, and return its final counters as one row."""
     work = run_folder(spark, "progress")
     replay = TopicReplay(load(spark, data_dir, "topic_messages"), work / "topic", waves=3)
-    job = Ingest(replay.topic, work / "lines", work / "checkpoint")
+    job = Ingest(replay.topic, work / "lines", work / "checkpoint", name=work.name)
     with job.running(interval=0) as query:
         for _ in replay:
             query.processAllAvailable()

@@ -11,29 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.operators.codec import is_bad_message
-from tillstream.session import core_count, fallback_settings
+from tillstream.session import fallback_settings
 from tillstream.sinks.merging import MergingTable
 from tillstream.sinks.tables import AppendTable, CommittedTable
 from tillstream.sources.topics import Topic
 from tillstream.storage import PathLike
 from tillstream.streaming.checkpoints import Checkpoint
+from tillstream.streaming.tuning import stream_settings
 
 # The delivery policy: how often a stream checkpoints, and how many failures in a row it survives.
 CHECKPOINT_SECONDS = 5
 TOLERATED_FAILURES = 3
 
-# State has no time limit in these jobs, so it belongs on disk rather than in executor memory.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows of the state costs a lookup for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 log = logging.getLogger(__name__)
 
 
@@ -64,24 +53,24 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds")
-        # A stream keeps its number of state partitions for good, so Spark's fixed default suits no cluster.
-        with fallback_settings(self.spark, {**_STATE_SETTINGS, _SHUFFLE_TASKS: str(core_count(self.spark))}):
+        with fallback_settings(self.spark, stream_settings(self.checkpoint.folder)):
             return self.deliver(writer).start()
 
     def catch_up(self) -> None:
         """Process everything that is waiting, then return."""
-        # Spark would otherwise start a task for each single file of a backlog, just to look up its size.
-        with fallback_settings(self.spark, {_LISTING_TASKS: str(core_count(self.spark))}):
-            self.start(interval=None).awaitTermination()
+        with self.running(interval=None) as query:
+            query.awaitTermination()
 
     @contextmanager
     def running(self, interval: float | None = CHECKPOINT_SECONDS) -> Iterator[StreamingQuery]:
         """Keep the job running within the block. Afterwards it is confirmed to have stopped."""
-        query = self.start(interval)
-        try:
-            yield query
-        finally:
-            query.stop()
+        # A file source goes on reading its settings from the session that started it.
+        with fallback_settings(self.spark, stream_settings(self.checkpoint.folder)):
+            query = self.start(interval)
+            try:
+                yield query
+            finally:
+                query.stop()
         if self.name in running_jobs(self.spark):
             raise RuntimeError(f"{self.name} is still running after it was cancelled")
 

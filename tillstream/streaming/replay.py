@@ -23,10 +23,16 @@ class Waves:
 
     def __init__(self, folder: SharedPath, count: int):
         self.held, self.watched = folder / "held", folder / "arrived"
-        self._waiting = list(range(count))
+        self.count, self._waiting = count, list(range(count))
         self.watched.make_folder()
 
+    def of(self, value: str, least: str | int, greatest: str | int) -> str:
+        """SQL for the wave of a number, when its range is cut into equal parts."""
+        progress = f"(double({value}) - {least}) / (double({greatest}) - {least} + 1)"
+        return f"CAST(least({progress} * {self.count}, {self.count - 1}) AS INT)"
+
     def deliver(self) -> None:
+        """Let the next wave appear."""
         name = f"wave={self._waiting.pop(0)}"
         if (self.held / name).exists():
             (self.held / name).rename(self.watched / name)
@@ -38,12 +44,6 @@ class Waves:
             yield
 
 
-def wave_of(value: str, least: str, greatest: str, waves: int) -> str:
-    """SQL that cuts the range of a number into equal waves."""
-    progress = f"(double({value}) - {least}) / (double({greatest}) - {least} + 1)"
-    return f"CAST(least({progress} * {waves}, {waves - 1}) AS INT)"
-
-
 class TopicReplay(Waves):
     """A `topic` on which all of the messages arrive in waves, each partition in offset order."""
 
@@ -51,7 +51,7 @@ class TopicReplay(Waves):
         super().__init__(folder, waves)
         self.topic = ParquetTopic(messages.sparkSession, self.watched)
         ends = messages.groupBy("partition_no").agg(F.expr("min(offset_no) AS low"), F.expr("max(offset_no) AS high"))
-        wave = wave_of("offset_no", "low", "high", waves)
+        wave = self.of("offset_no", "low", "high")
         in_waves = join_lookup(messages, ends, ["partition_no"]).selectExpr(*MESSAGE_COLUMNS, f"{wave} AS wave")
         # With a writer open for every wave, a task need not sort its messages first.
         with fallback_settings(messages.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(waves + 1)}):
