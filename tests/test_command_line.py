@@ -41,6 +41,9 @@ def test_publish_ingest_savepoint_restore_and_audit(run, tmp_path):
 def test_the_run_book_and_a_backfill_in_one_command_each(run, tmp_path):
     write_files(tmp_path / "exports", {"a.csv": export(1, 2), "b.csv": export(3)})
     assert run("run-book @exports @run")[-1] == "messages sent and rows audited: 3"
+    revenue = {row["grain"]: row["sales_amount"] for row in map(json.loads, run("report revenue @run/lines"))}
+    assert revenue == {"country": 4.5, "month": 4.5, "total": 4.5}
+    assert run("check-topic gaps @run/log") == []
     assert run("backfill @exports @table") == ['{"outcome":"loaded","count":2}']
 
 
@@ -71,6 +74,7 @@ def test_quarantined_messages_can_be_recovered(spark, run, tmp_path):
 
 def test_tidying_output_folders(run, tmp_path):
     write_files(tmp_path / "root", {"part-0": parquet_bytes(sales(1)), "part-1": parquet_bytes(sales(2)), "x": b"x"})
+    write_files(tmp_path / "root", {"batch-0/_receipt.json": b"{}"})
     assert json.loads(*run("leftovers @root @manifest"))["kind"] == "foreign"
     assert run("migrate @root @table") == []
     assert json.loads(*run("compact @root --journal @journal"))["files_after"] == 1

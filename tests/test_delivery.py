@@ -205,6 +205,13 @@ def test_the_archive_keeps_to_its_cap_under_wire_names_in_one_bucket(feed, place
     assert tuple(commits[0].column_names) == HEADER
 
 
+def test_the_archive_rests_between_commits(feed, places, tmp_path):
+    feed.send(sale(1)).send(sale(2))
+    Archive(*places, max_messages=3, min_pause=2).catch_up()
+    first, second = sorted(file.stat().st_mtime for file in tmp_path.glob("table/bucket-0/*/part-*"))
+    assert second - first >= 2
+
+
 def failing_archive(places, outcomes):
     """An archive whose next checkpoints fail or complete as listed."""
     job, outcomes = Archive(*places, max_messages=3), iter(outcomes)

@@ -14,6 +14,7 @@ from tillstream.sources import folders
 from tillstream.sources.csv_exports import list_exports, read_exports
 from tillstream.sources.dataset import unpack
 from tillstream.sources.folders import list_files, root_folders, with_fingerprint
+from tillstream.sources.landed import read_landed
 from tillstream.storage import SharedPath
 
 
@@ -82,6 +83,14 @@ def test_damaged_pages_are_found_on_request_and_audits_change_nothing(spark, tmp
     assert files_under(tmp_path) == contents
 
 
+def test_finished_files_of_an_output_folder_make_the_landed_table(spark, tmp_path):
+    names = ["2022-01-01--09/part-0", "2022-01-01--10/batch-7/part-1", "compacted/part-2"]
+    write_files(tmp_path, {name: parquet_bytes(sales(number)) for number, name in enumerate(names)})
+    write_files(tmp_path / "2022-01-01--09", {"part-3.inprogress": b"PAR1", "part-4": b"", "notes": b"text"})
+    places = [("2022-01-01--09", "part-0"), ("2022-01-01--10", "batch-7/part-1"), ("unknown", "part-2")]
+    assert_same_rows(read_landed(spark, tmp_path), [(*line, *place) for line, place in zip(sales(0, 1, 2), places)])
+
+
 def test_unpacking_never_writes_outside_its_folder(spark, tmp_path):
     archive = spark.sql("SELECT '../escaped' AS name, X'00' AS file_bytes")
     with pytest.raises(Exception, match="not a plain path"):

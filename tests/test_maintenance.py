@@ -16,8 +16,8 @@ from tillstream.maintenance.migration import migrate_layouts
 from tillstream.maintenance.rewrites import partition_by_invoice_month, remove_rewritten_rows
 from tillstream.maintenance.tombstones import erase_customers
 from tillstream.maintenance.upsert import CurrentLines
-from tillstream.schema import LANDED_SCHEMA, LINE_COLUMNS
-from tillstream.sinks.tables import AppendTable, CommittedTable
+from tillstream.schema import LANDED_SCHEMA, LINE_COLUMNS, SINK_SCHEMA
+from tillstream.sinks.tables import AppendTable, CommittedTable, HourlyTable
 from tillstream.sinks.working_copy import WorkingCopy
 from tillstream.sources.csv_exports import list_exports
 from tillstream.sources.folders import root_folders
@@ -89,6 +89,19 @@ def test_compaction_retires_nothing_if_rows_went_missing(spark, small_files, mon
     assert files_under(small_files) == before
 
 
+def test_a_compacted_table_takes_further_commits_but_cannot_be_rewound_past_it(spark, tmp_path):
+    table = HourlyTable(spark, tmp_path / "table", SINK_SCHEMA)
+    for number in (1, 2):
+        table.append(frame(spark, sales(number), SINK_SCHEMA))
+    Compaction(spark, tmp_path / "journal").run(root_folders(spark, [table.folder]))
+    table.append(frame(spark, sales(3), SINK_SCHEMA), number=2)
+    with pytest.raises(ValueError, match="compacted"):
+        table.rewind(0)
+    assert_same_rows(table.read(), sales(1, 2, 3))
+    table.rewind(1)
+    assert_same_rows(table.read(), sales(1, 2))
+
+
 def test_migration_reports_the_files_that_it_leaves_out(spark, small_files, tmp_path):
     write_files(small_files, {"part-other": parquet_bytes([("x",)], {"other": "string"})})
     left_out = migrate_layouts(root_folders(spark, [small_files]), tmp_path / "table").left_out

@@ -23,6 +23,9 @@ _ARGUMENTS = {
     "savepoints": {"help": "the folder of savepoints"},
     "name": {"help": "a name that no savepoint in the folder has"},
     "roots": {"nargs": "+", "help": "folders of Parquet files"},
+    "report": {"choices": list(commands.TABLE_REPORTS)},
+    "lines": {"help": "the output folder of an ingest job"},
+    "check": {"choices": list(commands.TOPIC_CHECKS)},
     "job": {"choices": list(dataset_jobs()), "metavar": "job", "help": "a name that the jobs command lists"},
     "dataset": {"help": "a dataset folder"},
     "--once": {"action": "store_true", "help": "stop after the input that is there now"},
@@ -36,7 +39,7 @@ _ARGUMENTS = {
     "--check-pages": {"action": "store_true", "help": "decode all data instead of reading footers only"},
     "--journal": {"required": True, "help": "a folder on the roots' file system, outside all of them"},
     "--target-bytes": {"type": int, "default": TARGET_BYTES, "help": "the size of the new files"},
-    "--save": {"help": "a new folder for the result"},
+    "--save": {"help": "a new folder for the result as Parquet, instead of printing it"},
 }
 _STREAM = ("--once", "--interval", "--timeout", "--tolerated-failures")
 _COMMANDS = {
@@ -59,6 +62,8 @@ _COMMANDS = {
     commands.migrate: ("roots", "output"),
     commands.backfill: ("exports", "output"),
     commands.recover: ("topic", "output"),
+    commands.report: ("report", "lines", "--save"),
+    commands.check_topic: ("check", "topic", "--save"),
     commands.jobs: (),
     commands.run: ("job", "dataset", "--save"),
 }

@@ -6,6 +6,9 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.analytics import baskets, customers, invoices, network, products, sketches
+from tillstream.audits import quality
+from tillstream.audits import topic as topic_audits
 from tillstream.audits.folders import audit_folders, find_leftovers
 from tillstream.catalogue import dataset_jobs
 from tillstream.maintenance.backfill import backfill_exports
@@ -13,9 +16,10 @@ from tillstream.maintenance.compaction import Compaction
 from tillstream.maintenance.migration import migrate_layouts
 from tillstream.publishing.exports import publish_exports, report_exports
 from tillstream.publishing.landing_folder import FolderPublisher
-from tillstream.sinks.tables import CommittedTable, save_table
+from tillstream.sinks.tables import RECEIPT_FILE, CommittedTable, save_table
 from tillstream.sources.csv_exports import list_exports
 from tillstream.sources.folders import root_folders
+from tillstream.sources.landed import read_landed
 from tillstream.sources.topics import topic_to_read, topic_to_write
 from tillstream.streaming.aggregates import BadRateAlerts, CustomerAccounts, HourlyRevenue, SlidingDemand
 from tillstream.streaming.archive import archive_topic
@@ -45,6 +49,33 @@ TRACKED = {
     )
 }
 
+TABLE_REPORTS = {
+    "alias-groups": network.alias_groups,
+    "best-sellers": products.best_sellers,
+    "cohorts": customers.cohort_retention,
+    "field-quality": quality.profile_fields,
+    "hours": quality.profile_hours,
+    "invoices": invoices.headers,
+    "pair-rules": baskets.pair_rules,
+    "price-history": products.price_periods,
+    "product-sets": baskets.product_sets,
+    "products": products.product_table,
+    "related-products": network.closeness_to_best_seller,
+    "returns": invoices.match_returns,
+    "revenue": invoices.revenue,
+}
+
+TOPIC_CHECKS = {
+    "conformance": topic_audits.conformance_findings,
+    "delays": sketches.delivery_delays,
+    "gaps": topic_audits.offset_gaps,
+    "hot-keys": sketches.hot_keys,
+    "loads": topic_audits.partition_loads,
+    "replays": topic_audits.replayed_ranges,
+    "split-keys": topic_audits.split_keys,
+    "stop-points": topic_audits.stop_points,
+}
+
 PROBLEM_FOUND = 1
 
 
@@ -52,6 +83,13 @@ def _print_rows(rows: DataFrame) -> None:
     print_lines(rows, "to_json(struct(*), map('ignoreNullFields', 'false'))")
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        _print_rows(result)
+
+
 def _policy(options: Namespace) -> dict:
     interval = None if options.once else options.interval
     return {"interval": interval, "tolerated_failures": options.tolerated_failures, "timeout": options.timeout}
@@ -158,7 +196,8 @@ def run_book(spark: SparkSession, options: Namespace) -> None:
 
 def leftovers(spark: SparkSession, options: Namespace) -> None:
     """Store and print a manifest of unfinished, foreign, damaged and copied files. Nothing is deleted."""
-    _print_rows(save_table(find_leftovers(root_folders(spark, options.roots)), options.output))
+    found = find_leftovers(root_folders(spark, options.roots))
+    _print_rows(save_table(found.where(f"NOT endswith(rel_path, '/{RECEIPT_FILE}')"), options.output))
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
@@ -184,6 +223,16 @@ def recover(spark: SparkSession, options: Namespace) -> None:
     _print_rows(recovery.recovered.groupBy("repair").count())
 
 
+def report(spark: SparkSession, options: Namespace) -> None:
+    """Make a report from the table that an ingest job writes."""
+    _deliver(TABLE_REPORTS[options.report](read_landed(spark, options.lines)), options)
+
+
+def check_topic(spark: SparkSession, options: Namespace) -> None:
+    """Check the messages that a topic holds now."""
+    _deliver(TOPIC_CHECKS[options.check](topic_to_read(spark, options.topic).read()), options)
+
+
 def jobs(spark: SparkSession, options: Namespace) -> None:
     """List the jobs that `run` takes."""
     for name, job in sorted(dataset_jobs().items()):
@@ -192,8 +241,4 @@ def jobs(spark: SparkSession, options: Namespace) -> None:
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Run a job on a dataset folder, and print its result or save it as Parquet."""
-    result = dataset_jobs()[options.job](spark, options.dataset)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        _print_rows(result)
+    _deliver(dataset_jobs()[options.job](spark, options.dataset), options)

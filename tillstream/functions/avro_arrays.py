@@ -30,15 +30,18 @@ class _Cursors:
         self.padded = np.zeros(self.size, bool)
 
     def sound(self, among: np.ndarray | bool = True) -> np.ndarray:
+        """The rows in which no fault has been found yet."""
         return np.flatnonzero((self.reason == _SOUND) & among)
 
     def reject(self, rows: np.ndarray, bad: np.ndarray, reason: int) -> np.ndarray:
+        """Record a fault for the `bad` ones of the rows, and return the others."""
         if not bad.any():
             return rows
         self.reason[rows[bad]] = reason
         return rows[~bad]
 
     def varint(self, rows: np.ndarray, bits: int) -> np.ndarray:
+        """Read a zigzag number of at most `bits` bits. Rows drop out of the loop as their number ends."""
         zigzag = np.zeros(self.size, np.uint64)
         for shift in range(0, bits, 7):
             rows = self.reject(rows, (self.at >= self.end)[rows], _ENDS_EARLY)
@@ -63,6 +66,7 @@ class _Cursors:
         return values
 
     def text_bounds(self, rows: np.ndarray) -> np.ndarray:
+        """Step over a length and that many bytes. Returns each row's start and end, one after the other."""
         length = self.varint(rows, 64)
         self.reason[self.sound(length < 0)] = _NEGATIVE_LENGTH
         self.reason[self.sound(length > self.end - self.at)] = _ENDS_EARLY

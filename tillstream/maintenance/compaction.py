@@ -20,7 +20,7 @@ from tillstream.plans.joins import Sized, join_lookup, sized
 from tillstream.plans.scratch import pin_and_measure, run_folder
 from tillstream.schema import SINK_SCHEMA, TO_SINK_NAMES
 from tillstream.session import core_count
-from tillstream.sinks.tables import CommittedTable
+from tillstream.sinks.tables import RETIRED_MARK, CommittedTable
 from tillstream.sources.dataset import ROOT_ID, unpack_sink_files
 from tillstream.sources.folders import list_files
 from tillstream.sources.parquet_files import IS_DATA_FILE, read_row_groups, row_groups, with_footers
@@ -134,7 +134,7 @@ class Compaction:
             return
         prepared = self.journal.commit_folder(self.journal.last_number())
         old = self.spark.read.schema("root string, path string, name string").parquet((prepared / "old").pattern)
-        retired = f"concat(left(path, length(path) - length(name)), '.', name, '.retired-{receipt['run']}')"
+        retired = f"concat(left(path, length(path) - length(name)), '.', name, '{RETIRED_MARK}{receipt['run']}')"
         rename_files(old.selectExpr("path AS source", f"{retired} AS target"))
 
         roots = old.selectExpr("root", "sha2(root, 256) AS root_key").distinct()

@@ -16,6 +16,8 @@ from tillstream.storage import PathLike
 
 
 class Cleanup(NamedTuple):
+    """The cleaned table and the side table of removed rows, as read back from their files."""
+
     kept: DataFrame
     removed: DataFrame
 

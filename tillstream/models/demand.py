@@ -2,9 +2,9 @@
 
 import datetime
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.analytics.products import product_sales
@@ -26,53 +26,71 @@ HALF_LIVES = (16, 8, 4, 2, 1)
 log = logging.getLogger(__name__)
 
 
-def _level(origin: int, half_life: int, trading_weeks: Collection[int]) -> str:
-    """SQL for a product's weighted mean over the weeks before `origin` in which the shop sold anything."""
+def _weekly_units(lines: DataFrame, first_day: datetime.date) -> DataFrame:
+    """Each product's units per week up to the horizon. The week from `first_day` is number 0."""
+    return (
+        product_sales(lines)
+        .where(f"{IS_DATED} AND quantity <= {MAX_QUANTITY}")
+        .withColumn("week", F.expr(f"floor(({INVOICE_DAY} - {day_number(first_day)}) / 7)"))
+        .where(f"week < {HORIZON_WEEKS}")
+        .groupBy("stock_code", "week")
+        .agg(F.sum("quantity").alias("units"))
+    )
+
+
+def _units_in(week: int) -> Column:
+    return F.expr(f"sum(if(week = {week}, units, 0))")
+
+
+def _level(origin: int, half_life: int, trading_weeks: Collection[int]) -> Column:
+    """A product's weighted mean over the weeks before `origin` in which the shop sold anything."""
     weeks = range(origin - HISTORY_WEEKS, origin)
     all_weight = sum(0.5 ** ((origin - week) / half_life) for week in weeks if week in trading_weeks) or 1.0
-    weighted = f"if(week BETWEEN {weeks[0]} AND {weeks[-1]}, units * pow(0.5, ({origin} - week) / {half_life}), 0)"
-    return f"sum({weighted}) / {all_weight}D"
+    weight = f"if(week BETWEEN {weeks[0]} AND {weeks[-1]}, pow(0.5, ({origin} - week) / {half_life}), 0)"
+    return F.expr(f"sum(units * {weight})") / all_weight
+
+
+def _weeks_ahead(weekly: DataFrame, origin: int, forecasts: Mapping[str, Column]) -> DataFrame:
+    """For each product sold before week `origin` and each week of the horizon: `actual_units` and the forecasts."""
+    actuals = F.array(*(_units_in(origin + ahead) for ahead in range(HORIZON_WEEKS)))
+    named = [forecast.alias(name) for name, forecast in forecasts.items()]
+    return (
+        weekly.groupBy("stock_code")
+        .agg(F.min("week").alias("first_week"), actuals.alias("actuals"), *named)
+        .where(f"first_week < {origin}")
+        .selectExpr("stock_code", "posexplode(actuals) AS (ahead, actual_units)", *forecasts)
+    )
 
 
-def _units_in(week: int) -> str:
-    return f"sum(if(week = {week}, units, 0))"
+def _error(forecast: str) -> str:
+    return f"coalesce(sum(abs(actual_units - {forecast})), 0)"
 
 
-def _error(actual_weeks: str, forecast: str) -> str:
-    """SQL for the absolute errors of a forecast, summed over all products and weeks."""
-    misses = " + ".join(f"abs({actual_weeks}[{week}] - {forecast})" for week in range(HORIZON_WEEKS))
-    return f"coalesce(sum({misses}), 0)"
+def _best_half_life(weekly: DataFrame, trading_weeks: Collection[int]) -> int:
+    """The half-life that would have forecast the last weeks before week 0 best."""
+    origin = -HORIZON_WEEKS
+    rivals = {f"level_{half_life}": _level(origin, half_life, trading_weeks) for half_life in HALF_LIVES}
+    errors = dict(zip(HALF_LIVES, _weeks_ahead(weekly, origin, rivals).selectExpr(*map(_error, rivals)).first()))
+    return min(HALF_LIVES, key=lambda half_life: round(errors[half_life], 3))
 
 
 def forecast_demand(lines: DataFrame, first_day: datetime.date) -> tuple[DataFrame, dict[str, float]]:
     """Forecast and actual units for the four weeks from a day, for each product that was sold before it.
 
-    The half-life is the one that would have forecast the four weeks before that day best. The report
-    has it, the summed absolute `error`, and the `baseline_error` of repeating the last week.
+    The report has the `half_life` that won the backtest, the summed absolute `error`, and the
+    `baseline_error` of repeating the last week.
     """
-    weekly, calendar = pin_and_measure(
-        product_sales(lines)
-        .where(f"{IS_DATED} AND quantity <= {MAX_QUANTITY}")
-        .withColumn("week", F.expr(f"floor(({INVOICE_DAY} - {day_number(first_day)}) / 7)"))
-        .where(f"week < {HORIZON_WEEKS}")
-        .groupBy("stock_code", "week")
-        .agg(F.expr("sum(quantity) AS units")),
-        weeks="collect_set(week)",
-    )
-    columns = {"known": "min(week) < 0", "last_week": _units_in(-1)}
-    for name, origin in {"trial": -HORIZON_WEEKS, "final": 0}.items():
-        columns[name] = f"array({', '.join(_units_in(origin + week) for week in range(HORIZON_WEEKS))})"
-        columns |= {f"{name}_{life}": _level(origin, life, set(calendar["weeks"])) for life in HALF_LIVES}
-    products, errors = pin_and_measure(
-        weekly.groupBy("stock_code").agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items())).where("known"),
-        baseline=_error("final", "last_week"),
-        **{f"{name}_{life}": _error(name, f"{name}_{life}") for name in ("trial", "final") for life in HALF_LIVES},
+    weekly, calendar = pin_and_measure(_weekly_units(lines, first_day), weeks="collect_set(week)")
+    trading_weeks = set(calendar["weeks"])
+    half_life = _best_half_life(weekly, trading_weeks)
+    forecast, errors = pin_and_measure(
+        _weeks_ahead(weekly, 0, {"forecast_units": _level(0, half_life, trading_weeks), "last_week": _units_in(-1)}),
+        error=_error("forecast_units"),
+        baseline_error=_error("last_week"),
     )
-    best = min(HALF_LIVES, key=lambda half_life: round(errors[f"trial_{half_life}"], 3))
-    forecast = products.selectExpr("stock_code", "posexplode(final) AS (week, actual_units)", f"final_{best}")
-    week_start = f"date_add(DATE '{first_day}', 7 * week) AS week_start"
-    report = {"half_life": best, "error": errors[f"final_{best}"], "baseline_error": errors["baseline"]}
-    return forecast.selectExpr("stock_code", week_start, "actual_units", f"final_{best} AS forecast_units"), report
+    week_start = f"date_add(DATE '{first_day}', 7 * ahead) AS week_start"
+    report = {"half_life": half_life, **errors}
+    return forecast.selectExpr("stock_code", week_start, "actual_units", "forecast_units"), report
 
 
 def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

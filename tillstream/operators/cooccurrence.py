@@ -44,6 +44,41 @@ def _tallier(shards: int, min_baskets: int):
     return tally
 
 
+def _tallies(contents: DataFrame, min_baskets: int, tallies_per_task: int) -> DataFrame:
+    """From rows of `basket` and item `number`: counts that add up to a pair's, for all pairs that can qualify."""
+    gathered = contents.groupBy("basket").agg(F.expr("sort_array(collect_list(number)) AS numbers"))
+    baskets, work = pin_and_measure(
+        gathered.where("size(numbers) > 1"), tallies="coalesce(sum(pow(size(numbers), 2) / 2), 0)"
+    )
+    shards = max(math.ceil(2 * work["tallies"] / tallies_per_task), core_count(contents.sparkSession))
+    shard = f"shiftright(number, {_MARK_BITS}) % {shards}"
+    # A shard with a popular item is cut into slices of baskets, each with a task of its own.
+    slicing = (
+        baskets.selectExpr("posexplode(numbers) AS (partners, number)")
+        .groupBy(F.expr(f"{shard} AS shard"))
+        .agg(F.expr(f"sum(partners) DIV {tallies_per_task} + 1 AS slices"))
+    )
+    routed = baskets.selectExpr("*", f"explode(array_distinct(transform(numbers, number -> {shard}))) AS shard")
+    return (
+        join_lookup(routed, slicing, ["shard"])
+        .selectExpr("shard", "pmod(xxhash64(basket), slices) AS slice", "slices", "numbers")
+        .repartition(shards, "shard", "slice")
+        .groupBy("shard", "slice")
+        .applyInArrow(_tallier(shards, min_baskets), "one bigint, other bigint, tally bigint")
+    )
+
+
+def _with_marks(contents: DataFrame, sizes: DataFrame, min_baskets: int) -> DataFrame:
+    """Give the rows of each of the largest baskets a `mark` of one bit, and all other rows 0.
+
+    A pair that needs n baskets is in at least one besides the n - 1 largest. So those need not be
+    tallied at all: the marks on their items are enough to add them to the pairs found elsewhere.
+    """
+    largest = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(min(min_baskets - 1, _MARK_BITS))]
+    marks = (F.when(F.col("basket") == basket, 1 << bit) for bit, basket in enumerate(largest))
+    return contents.withColumn("mark", F.coalesce(*marks, F.lit(0)))
+
+
 def frequent_pairs(
     contents: DataFrame, min_baskets: int, tallies_per_task: int = TALLIES_PER_TASK
 ) -> tuple[DataFrame, int]:
@@ -53,41 +88,15 @@ def frequent_pairs(
     """
     contents = pin(contents)
     sizes, totals = pin_and_measure(contents.groupBy("basket").count(), baskets="count(*)")
-
-    # A pair that needs n baskets is in at least one besides the n - 1 largest. So those need not be
-    # tallied at all: a mark on their items is enough to add them to the pairs found elsewhere.
-    largest = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(min(min_baskets - 1, _MARK_BITS))]
-    mark = F.coalesce(*(F.when(F.col("basket") == basket, 1 << bit) for bit, basket in enumerate(largest)), F.lit(0))
-    marked = contents.withColumn("mark", mark)
+    marked = _with_marks(contents, sizes, min_baskets)
     items = sized(
         marked.groupBy("item")
         .agg(F.expr("count(*) AS support"), F.expr("bit_or(mark) AS marks"))
         .where(f"support >= {min_baskets}")
         .selectExpr(f"shiftleft(monotonically_increasing_id(), {_MARK_BITS}) | marks AS number", "item", "support")
     )
-    baskets, work = pin_and_measure(
-        join_lookup(marked.where("mark = 0"), items, ["item"])
-        .groupBy("basket")
-        .agg(F.expr("sort_array(collect_list(number)) AS numbers"))
-        .where("size(numbers) > 1"),
-        tallies="coalesce(sum(pow(size(numbers), 2) / 2), 0)",
-    )
-
-    # A shard with a popular item is cut into slices of baskets, whose tallies Spark adds up.
-    shards = max(math.ceil(2 * work["tallies"] / tallies_per_task), core_count(contents.sparkSession))
-    shard = f"shiftright(number, {_MARK_BITS}) % {shards}"
-    slicing = (
-        baskets.selectExpr("posexplode(numbers) AS (partners, number)")
-        .groupBy(F.expr(f"{shard} AS shard"))
-        .agg(F.expr(f"sum(partners) DIV {tallies_per_task} + 1 AS slices"))
-    )
-    routed = baskets.selectExpr("*", f"explode(array_distinct(transform(numbers, number -> {shard}))) AS shard")
     counted = (
-        join_lookup(routed, slicing, ["shard"])
-        .selectExpr("shard", "pmod(xxhash64(basket), slices) AS slice", "slices", "numbers")
-        .repartition(shards, "shard", "slice")
-        .groupBy("shard", "slice")
-        .applyInArrow(_tallier(shards, min_baskets), "one bigint, other bigint, tally bigint")
+        _tallies(join_lookup(marked.where("mark = 0"), items, ["item"]), min_baskets, tallies_per_task)
         .groupBy("one", "other")
         .agg(F.expr(f"sum(tally) + bit_count(one & other & {_MARKS}) AS baskets"))
         .where(f"baskets >= {min_baskets}")

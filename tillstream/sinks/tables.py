@@ -10,13 +10,18 @@ import datetime
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.storage import PathLike, SharedPath
 
-_RECEIPT = "_receipt.json"
+RECEIPT_FILE = "_receipt.json"
+
+# In the name of a file whose rows have been rewritten to another one.
+RETIRED_MARK = ".retired-"
+
 _COMMIT_PREFIX = "batch-"
 
 
@@ -63,12 +68,12 @@ class CommittedTable:
 
     def receipt(self) -> dict[str, Any]:
         """The facts stored with the newest commit."""
-        return next(((commit.folder / _RECEIPT).read_json() for commit in self.newest_first()), {})
+        return next(((commit.folder / RECEIPT_FILE).read_json() for commit in self.newest_first()), {})
 
     def origin(self, number: int) -> str | None:
         """What a commit was made from, or None if there is no such commit or its writer didn't say."""
         found = next((commit for commit in self.newest_first() if commit.number == number), None)
-        return found and (found.folder / _RECEIPT).read_json().get("origin")
+        return found and (found.folder / RECEIPT_FILE).read_json().get("origin")
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Draft]:
@@ -78,16 +83,18 @@ class CommittedTable:
         if self.origin_of_commit:
             draft.receipt["origin"] = self.origin_of_commit(number)
         yield draft
-        (draft.folder / _RECEIPT).write_json(draft.receipt)
+        (draft.folder / RECEIPT_FILE).write_json(draft.receipt)
         if self.last_number() != number - 1:
             raise RuntimeError(f"commit {number} does not follow the newest one in {self.folder}")
         draft.folder.rename(self.commit_folder(number))
 
     def rewind(self, number: int) -> None:
         """Take back the commits after `number`. Their files are kept under `<table>.staging/rewound`."""
-        for commit in self.newest_first():
-            if commit.number <= number:
-                return
+        later = list(takewhile(lambda commit: commit.number > number, self.newest_first()))
+        for commit in later:
+            if any(RETIRED_MARK in name for name in commit.folder.names(hidden=True)):
+                raise ValueError(f"{commit.folder} cannot be taken back, since its rows were compacted with others")
+        for commit in later:
             commit.folder.rename(self.staging / f"rewound/{commit.number}-{uuid.uuid4().hex}")
 
 
@@ -146,7 +153,7 @@ class SnapshotTable(CommittedTable):
 
     def read(self) -> DataFrame:
         for commit in self.newest_first():
-            schema = (commit.folder / _RECEIPT).read_json()["schema"]
+            schema = (commit.folder / RECEIPT_FILE).read_json()["schema"]
             return self.spark.read.schema(schema).parquet(commit.folder.pattern)
         raise FileNotFoundError(f"no table has been written to {self.folder}")
 

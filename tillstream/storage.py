@@ -59,15 +59,15 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The folder's entries in order, without hidden ones. A missing folder has none."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The folder's visible entries in order, or else its hidden ones. A missing folder has none."""
         if not self.exists():
             return []
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
         # One call to the JVM for the whole listing, instead of several for each entry.
         listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.split("\n") if path)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if name.startswith((".", "_")) == hidden)
 
     def read_bytes(self) -> bytes:
         with closing(self._fs.open(self._path)) as stream:

@@ -1,6 +1,7 @@
 """An uncleaned copy of a trusted topic, taken at a capped rate."""
 
 import math
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,19 +15,33 @@ from tillstream.sources.topics import FILE_MESSAGES, ParquetTopic, Topic, messag
 from tillstream.storage import PathLike, SharedPath
 from tillstream.streaming.jobs import CHECKPOINT_SECONDS, TableJob, supervise
 
+# A running archive rests this long between checkpoints, even when they take longer than their interval.
+MIN_PAUSE_SECONDS = 2
+
 
 class Archive(TableJob):
-    """Stores every message exactly as sent, under the wire names, and fails on a bad one."""
+    """Stores every message exactly as sent, under the wire names, and fails on a bad one.
+
+    A batch takes `max_messages` at most, and starts no sooner than `min_pause` seconds after the last one.
+    """
 
     name = "topic-archive"
 
-    def __init__(self, topic: Topic, output: PathLike, checkpoint: PathLike, max_messages: int, **options):
+    def __init__(
+        self, topic: Topic, output: PathLike, checkpoint: PathLike, max_messages: int, min_pause: float = 0, **options
+    ):
         super().__init__(topic, checkpoint, max_messages=max_messages, **options)
         self.table = SingleBucketTable(self.spark, output, WIRE_SCHEMA)
+        self.min_pause, self._resume_at = min_pause, 0.0
 
     def stream(self) -> DataFrame:
         return decode_or_fail(self.messages()).select(*LINE_COLUMNS).withColumnsRenamed(TO_WIRE_NAMES)
 
+    def write_batch(self, rows: DataFrame, number: int) -> None:
+        time.sleep(max(self._resume_at - time.monotonic(), 0))
+        super().write_batch(rows, number)
+        self._resume_at = time.monotonic() + self.min_pause
+
     def read(self) -> DataFrame:
         """The archived rows, each with the `bucket` folder it lies in."""
         rows = self.table.read().selectExpr("*", "split_part(_metadata.file_path, '/', -3) AS bucket")
@@ -73,7 +88,8 @@ def archive_topic(
     if portions.exists() or (too_coarse and not checkpoint.exists()):
         file_messages = min(max(max_messages // core_count(topic.spark), 1), FILE_MESSAGES)
         portioner = Portioner(topic, portions, file_messages)
-    job = Archive(portioner.portions if portioner else topic, output, checkpoint, max_messages)
+    min_pause = min(MIN_PAUSE_SECONDS, interval or 0)
+    job = Archive(portioner.portions if portioner else topic, output, checkpoint, max_messages, min_pause)
     supervise(job, interval, feeder=portioner, **policy)
     return job
 

@@ -89,22 +89,25 @@ def independent_readers(spark: SparkSession, data_dir: str) -> DataFrame:
         replay.deliver()
         sink.catch_up()
         probing.processAllAvailable()
-    delivered = sink.read().selectExpr("partition_no", f"offset_no AS {sink.name}")
-    delivered = delivered.unionByName(probe.read().selectExpr("partition_no", f"offset_no AS {probe.name}"), True)
-    summaries = [
-        f"struct('{name}' AS reader_name, count({name}) AS rows_delivered, "
-        f"min({name}) AS first_offset, max({name}) AS last_offset)"
-        for name in (sink.name, probe.name)
-    ]
-    return (
-        delivered.groupBy("partition_no")
-        .agg(F.expr(f"array({', '.join(summaries)}) AS readers"))
-        .selectExpr("partition_no", "inline(readers)")
-        .select("reader_name", "partition_no", "rows_delivered", "first_offset", "last_offset")
+    # Each reader gets a row for each partition, even for one of which it delivered nothing.
+    partitions = replay.topic.read().select("partition_no").distinct()
+    landed, probed = (
+        reader.read()
+        .unionByName(partitions, allowMissingColumns=True)
+        .groupBy(F.lit(reader.name).alias("reader_name"), "partition_no")
+        .agg(
+            F.count("offset_no").alias("rows_delivered"),
+            F.min("offset_no").alias("first_offset"),
+            F.max("offset_no").alias("last_offset"),
+        )
+        for reader in (sink, probe)
     )
+    return landed.union(probed)
 
 
 class RunBookResult(NamedTuple):
+    """The number of messages sent, the audited `row_count` of each file, and the table's lines."""
+
     sent: int
     file_counts: DataFrame
     lines: DataFrame
