@@ -1,10 +1,19 @@
 """Checking any job of the catalogue against its SQL, its brute-force version or its bounds."""
 
+import tomllib
+from pathlib import Path
+
 from tests.support import bounds, brute_force
 from tests.support.compare import assert_same_rows
 from tests.support.shop import tuples
 from tillstream.definitions import sql_definition
 
+COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+LINE = (
+    "invoice_no string, stock_code string, description string, quantity int, invoice_date bigint, "
+    "unit_price double, customer_id string, country string"
+)
+
 
 def has_sql(job):
     return not hasattr(brute_force, job.__name__) and not hasattr(bounds, job.__name__)
@@ -22,4 +31,6 @@ def check_result(job, data, result):
 
 
 def check_job(spark, job, data):
-    check_result(job, data, job(spark, data.folder).toArrow())
+    result = job(spark, data.folder)
+    assert ", ".join(f"{name} {kind}" for name, kind in result.dtypes) == COLUMNS[job.__name__].format(line=LINE)
+    check_result(job, data, result.toArrow())

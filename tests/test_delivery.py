@@ -2,6 +2,7 @@
 
 import re
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,17 +13,18 @@ from tests.support.formats import DAY
 from tests.support.samples import BAD_VALUE, Feed, files_under, sale, sales
 from tests.support.shop import CURRENT_LAYOUT, HEADER, MINUTE, START_OF_2022, instant
 from tillstream.streaming.aggregates import CustomerAccounts, SlidingDemand
-from tillstream.streaming.archive import Archive
+from tillstream.streaming.archive import Archive, archive_topic
 from tillstream.streaming.dead_letters import QuarantiningIngest
 from tillstream.streaming.dedup import DedupIngest
 from tillstream.streaming.drills import DrillCrash, crash_before_commit, run_until_crash
 from tillstream.streaming.findings import LateArrivals
 from tillstream.streaming.ingest import Ingest
-from tillstream.streaming.jobs import running_jobs, supervise
+from tillstream.streaming.jobs import running_jobs
 from tillstream.streaming.readers import LengthProbe, SummaryReader, TypedRowReader
 from tillstream.streaming.returns import ReturnsCheck
 from tillstream.streaming.savepoints import Savepoints
 from tillstream.streaming.sessions import CustomerSessions
+from tillstream.streaming.supervision import Supervisor
 
 
 @pytest.fixture
@@ -212,6 +214,19 @@ def test_the_archive_rests_between_commits(feed, places, tmp_path):
     assert second - first >= 2
 
 
+def test_a_running_archive_portions_new_files_until_it_is_cancelled(spark, feed, places, tmp_path):
+    supervisor = Supervisor(interval=0.1)
+    with ThreadPoolExecutor(1) as pool:
+        archiving = pool.submit(archive_topic, *places, 2, supervisor)
+        feed.send(*sales(1, 2, 3))
+        deadline = time.monotonic() + 120
+        while len(list(tmp_path.glob("table/bucket-0/*"))) < 2 and not archiving.done() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        supervisor.cancelled.set()
+    assert_same_rows(archiving.result().read().drop("bucket"), sales(1, 2, 3))
+    assert not running_jobs(spark)
+
+
 def failing_archive(places, outcomes):
     """An archive whose next checkpoints fail or complete as listed."""
     job, outcomes = Archive(*places, max_messages=3), iter(outcomes)
@@ -229,10 +244,10 @@ def failing_archive(places, outcomes):
 def test_three_failed_checkpoints_in_a_row_are_survived_and_the_fourth_is_not(feed, places):
     feed.send(sale(1)).send(sale(2))
     job = failing_archive(places, "xxx.xx.")
-    supervise(job, interval=None, pause=0)
+    Supervisor(interval=None, pause=0).run(job)
     feed.send(sale(3))
     with pytest.raises(StreamingQueryException, match="unavailable"):
-        supervise(failing_archive(places, "xxxx."), interval=None, pause=0)
+        Supervisor(interval=None, pause=0).run(failing_archive(places, "xxxx."))
     assert_same_rows(job.read().drop("bucket"), sales(1, 2))
 
 
@@ -240,7 +255,7 @@ def test_a_checkpoint_that_hangs_counts_as_failed(feed, places):
     feed.send(sale(1))
     job = Ingest(*places, before_commit=lambda _: time.sleep(2))
     with pytest.raises(TimeoutError):
-        supervise(job, interval=None, tolerated_failures=0, timeout=0.4)
+        Supervisor(interval=None, tolerated_failures=0, timeout=0.4).run(job)
 
 
 @pytest.mark.parametrize(
@@ -251,10 +266,11 @@ def test_a_checkpoint_that_hangs_counts_as_failed(feed, places):
         TypedRowReader,
     ],
 )
-def test_strict_jobs_fail_at_once_on_a_bad_message_and_say_where(feed, places, make_job):
+def test_strict_jobs_fail_at_once_on_a_bad_message_and_say_where(feed, places, make_job, caplog):
     feed.send(sale(1), BAD_VALUE)
     with pytest.raises(StreamingQueryException, match="partition 0 at offset 1: ends_early in invoice_no"):
-        supervise(make_job(*places), interval=None, pause=600)
+        Supervisor(interval=None, pause=0).run(make_job(*places))
+    assert "restarting" not in caplog.text
 
 
 def test_the_summary_reader_continues_where_the_probe_starts_over(feed, tmp_path, capsys):

@@ -151,7 +151,7 @@ def test_erased_rows_are_counted_and_left_in_no_file(spark, tmp_path):
     table, customers = WorkingCopy(lines, LOAD_MONTH), spark.sql("SELECT '7' AS customer_id")
     assert rows_of(erase_customers(table, customers, tmp_path / "first").erased) == [("7", 2)]
     assert erase_customers(table, customers, tmp_path / "second").erased.isEmpty()
-    everything = spark.read.parquet(table.folder.parent.pattern, recursiveFileLookup=True)
+    everything = spark.read.parquet(table.folder.pattern, recursiveFileLookup=True)
     assert_same_rows(everything.select(*LINE_COLUMNS), [guest, other])
     table.hand_over(tmp_path / "erased")
     assert_same_rows([line[:8] for line in visible_lines(tmp_path / "erased")], [guest, other])

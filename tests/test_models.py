@@ -72,6 +72,14 @@ def test_saved_segments_label_customers_as_before(spark, sample_shop, tmp_path):
     assert_same_rows(assign_segments(loaded, customers), rows_of(assign_segments(model, customers)))
 
 
+@pytest.mark.parametrize("quantities", [(1,), (1, 1, 50)])
+def test_fewer_distinct_customers_than_segments_get_one_segment_each(spark, quantities):
+    lines = [sale(1)._replace(customer_id=str(number), quantity=units) for number, units in enumerate(quantities)]
+    customers = customer_measures(frame(spark, lines, LINE_SCHEMA), REPORT_DAY)
+    labelled = set(rows_of(assign_segments(learn_segments(customers), customers).select("monetary", "segment")))
+    assert len(labelled) == len({segment for _, segment in labelled}) == len(set(quantities))
+
+
 def test_planted_slips_are_ranked_and_a_wholesalers_habit_is_not(spark, tmp_path):
     usual = [sale(number)._replace(customer_id=str(number % 9), quantity=1 + number % 3) for number in range(90)]
     wholesale = [sale("bulk")._replace(customer_id="wholesaler", quantity=400)] * 6

@@ -8,7 +8,7 @@ from tillstream.operators.positions import saved_positions
 from tillstream.plans.joins import join_lookup
 from tillstream.plans.ordered import with_preceding
 from tillstream.sources.dataset import load
-from tillstream.streaming.jobs import TOLERATED_FAILURES
+from tillstream.streaming.supervision import TOLERATED_FAILURES
 
 _READER_PARTITION = ("reader_name", "partition_no")
 

@@ -10,7 +10,8 @@ from tillstream import commands
 from tillstream.catalogue import dataset_jobs
 from tillstream.maintenance.compaction import TARGET_BYTES
 from tillstream.session import build_session, local_settings
-from tillstream.streaming.jobs import CHECKPOINT_SECONDS, TOLERATED_FAILURES
+from tillstream.streaming.jobs import CHECKPOINT_SECONDS
+from tillstream.streaming.supervision import TOLERATED_FAILURES
 
 _ARGUMENTS = {
     "exports": {"help": "a CSV file, or a folder of them"},

@@ -2,7 +2,10 @@
 
 import inspect
 import json
+import signal
 from argparse import Namespace
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,11 +32,12 @@ from tillstream.streaming.dedup import DedupIngest
 from tillstream.streaming.drills import follow_run_book
 from tillstream.streaming.findings import LateArrivals
 from tillstream.streaming.ingest import Ingest
-from tillstream.streaming.jobs import StreamJob, supervise
+from tillstream.streaming.jobs import StreamJob
 from tillstream.streaming.readers import LengthProbe, SummaryReader, TypedRowReader, print_lines
 from tillstream.streaming.returns import ReturnsCheck
 from tillstream.streaming.savepoints import Savepoints
 from tillstream.streaming.sessions import CustomerSessions
+from tillstream.streaming.supervision import Supervisor
 
 TRACKED = {
     job.name: job
@@ -90,13 +94,21 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         _print_rows(result)
 
 
-def _policy(options: Namespace) -> dict:
+@contextmanager
+def _supervisor(options: Namespace) -> Iterator[Supervisor]:
+    """A supervisor that Ctrl-C or a termination signal cancels."""
     interval = None if options.once else options.interval
-    return {"interval": interval, "tolerated_failures": options.tolerated_failures, "timeout": options.timeout}
+    supervisor = Supervisor(interval, options.tolerated_failures, timeout=options.timeout)
+    with ExitStack() as scope:
+        for number in (signal.SIGINT, signal.SIGTERM):
+            earlier_handler = signal.signal(number, lambda *_: supervisor.cancelled.set())
+            scope.callback(signal.signal, number, earlier_handler)
+        yield supervisor
 
 
 def _keep_running(job: StreamJob, options: Namespace) -> None:
-    supervise(job, **_policy(options))
+    with _supervisor(options) as supervisor:
+        supervisor.run(job)
 
 
 def publish(spark: SparkSession, options: Namespace) -> int | None:
@@ -134,7 +146,8 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Copy a topic uncleaned into one Parquet bucket, at a capped rate."""
     topic = topic_to_read(spark, options.topic)
-    archive_topic(topic, options.output, options.checkpoint, options.cap, **_policy(options))
+    with _supervisor(options) as supervisor:
+        archive_topic(topic, options.output, options.checkpoint, options.cap, supervisor)
 
 
 def track(spark: SparkSession, options: Namespace) -> None:

@@ -9,6 +9,7 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_PADDING = r"[\t-\r\x1c-\x1f\p{Z}]*+"
 
 
 def _has_plain_ends(column: str) -> Column:
@@ -29,7 +30,7 @@ def clean_text(column: str) -> Column:
 
 def spelled_as(column: str, pattern: str) -> Column:
     """The trimmed text if all of it matches the pattern, else empty text."""
-    return F.regexp_extract(column, rf"\A[{WHITE_SPACE}]*+({pattern})[{WHITE_SPACE}]*+\z", 1)
+    return F.regexp_extract(column, rf"\A{_PADDING}({pattern}){_PADDING}\z", 1)
 
 
 def ascii_upper(column: str) -> Column:

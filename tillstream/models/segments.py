@@ -21,7 +21,8 @@ def _with_features(customers: DataFrame) -> DataFrame:
 def learn_segments(customers: DataFrame, segments: int = 5, seed: int = 1) -> PipelineModel:
     """Fit segments to the standardised logarithms of `customer_measures`."""
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
-    clustering = KMeans(k=segments, seed=seed, predictionCol="segment")
+    # Spark's block solver fails if there are fewer distinct customers than segments.
+    clustering = KMeans(k=segments, seed=seed, solver="row", predictionCol="segment")
     return Pipeline(stages=[scaler, clustering]).fit(_with_features(customers))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
@@ -61,4 +60,5 @@ def spread_files(
     The rows themselves are tiny, so Spark would otherwise hand all of them to a few tasks.
     """
     work = files.file_count * OPEN_COST_BYTES + (files.total_bytes if read_whole else 0)
-    return pieces.repartition(max(math.ceil(work / TASK_BYTES), core_count(pieces.sparkSession)), *by)
+    cores = core_count(pieces.sparkSession)
+    return pieces.repartition(cores * (work // (cores * TASK_BYTES) + 1), *by)

@@ -3,7 +3,6 @@
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.session import fallback_settings, is_local
-from tillstream.storage import SharedPath
+from tillstream.storage import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,9 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def run_folder(spark: SparkSession, label: str) -> SharedPath:
+def run_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A path on shared storage that no other run uses."""
-    return SharedPath(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    return OwnFolder(spark, shared_folder(spark), label)
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -52,12 +51,12 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
     It is kept as Parquet in a new folder, so that each later pass reads only the columns it needs.
     """
-    own_folder = run_folder(rows.sparkSession, "staged")
-    rows.write.parquet(str(own_folder))
+    folder = run_folder(rows.sparkSession, "staged")
     try:
-        yield rows.sparkSession.read.schema(rows.schema).parquet(own_folder.pattern)
+        rows.write.parquet(str(folder))
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
     finally:
-        own_folder.delete()
+        folder.discard()
 
 
 @contextmanager

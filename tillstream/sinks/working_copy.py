@@ -1,6 +1,5 @@
 """A private copy of a table, for changes that have to destroy data."""
 
-import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
@@ -21,17 +20,14 @@ class WorkingCopy:
 
     def __init__(self, rows: DataFrame, partition: str):
         self._spark, self._columns = rows.sparkSession, rows.columns
-        self._home = run_folder(self._spark, "working-copy")
+        self.folder = run_folder(self._spark, "working-copy")
         # Hashing makes a safe folder name of any value.
         keyed = rows.withColumn(self.PARTITION, F.expr(f"xxhash64({partition})"))
         self._schema = keyed.schema
         keyed.write.partitionBy(self.PARTITION).parquet(str(self.folder))
 
-    @property
-    def folder(self) -> SharedPath:
-        return self._home / "table"
-
     def partitioned(self) -> DataFrame:
+        """The rows, each with the number of its partition."""
         return self._spark.read.schema(self._schema).parquet(self.folder.pattern)
 
     def read(self) -> DataFrame:
@@ -41,13 +37,15 @@ class WorkingCopy:
         """Replace the files of some partitions by what `change` makes of their rows, which may be nothing."""
         if not partitions:
             return
-        replacement = self._home / uuid.uuid4().hex
+        replacement = run_folder(self._spark, "replacement")
         changed = change(self.partitioned().where(F.col(self.PARTITION).isin(*partitions)))
         changed.select(*self._columns, self.PARTITION).write.partitionBy(self.PARTITION).parquet(str(replacement))
-        for name in (f"{self.PARTITION}={int(partition)}" for partition in partitions):
-            (self.folder / name).delete()
-            if (replacement / name).exists():
-                (replacement / name).rename(self.folder / name)
+        for partition in partitions:
+            self.folder.discard_partition(self.PARTITION, partition)
+            rewritten = replacement / f"{self.PARTITION}={partition}"
+            if rewritten.exists():
+                rewritten.rename(self.folder / rewritten.name)
+        replacement.discard()
 
     def hand_over(self, destination: PathLike) -> None:
         """Move the table to a new path on the same file system. The object has no rows afterwards."""

@@ -91,11 +91,6 @@ class SharedPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def delete(self) -> None:
-        """Remove this file or folder. Only for paths that the caller created in the same run."""
-        if not self._fs.delete(self._path, True):
-            raise OSError(f"could not delete {self}")
-
     def copy(self, target: SharedPath) -> None:
         """Copy this small file to a path that doesn't exist yet."""
         delete_source = overwrite = False
@@ -104,4 +99,23 @@ class SharedPath:
         )
 
 
+class OwnFolder(SharedPath):
+    """A new folder under a name that nothing else has. Only what lies in such a folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: PathLike, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._remove(self)
+
+    def discard_partition(self, column: str, number: int) -> None:
+        """Remove one numbered partition of a table that was written to the folder."""
+        self._remove(self / f"{column}={number:d}")
+
+    def _remove(self, own: SharedPath) -> None:
+        if own.exists() and not self._fs.delete(own._path, True):
+            raise OSError(f"could not remove {own}")
+
+
 PathLike = str | PurePath | SharedPath

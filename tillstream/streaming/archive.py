@@ -13,7 +13,8 @@ from tillstream.sinks.tables import AppendTable, SingleBucketTable
 from tillstream.sources.dataset import stored_topic
 from tillstream.sources.topics import FILE_MESSAGES, ParquetTopic, Topic, message_writer
 from tillstream.storage import PathLike, SharedPath
-from tillstream.streaming.jobs import CHECKPOINT_SECONDS, TableJob, supervise
+from tillstream.streaming.jobs import TableJob
+from tillstream.streaming.supervision import Supervisor
 
 # A running archive rests this long between checkpoints, even when they take longer than their interval.
 MIN_PAUSE_SECONDS = 2
@@ -70,27 +71,22 @@ class Portioner(TableJob):
 
 
 def archive_topic(
-    topic: Topic,
-    output: PathLike,
-    checkpoint: PathLike,
-    max_messages: int,
-    interval: float | None = CHECKPOINT_SECONDS,
-    **policy,
+    topic: Topic, output: PathLike, checkpoint: PathLike, max_messages: int, supervisor: Supervisor | None = None
 ) -> Archive:
-    """Archive a topic at `max_messages` per commit and checkpoint interval, under the `policy` of `supervise`.
+    """Archive a topic at `max_messages` per checkpoint, by default every 5 seconds and through 3 failures.
 
     A Parquet topic whose files may exceed the cap is portioned on the way, in `<checkpoint>.portions`.
     """
-    checkpoint = SharedPath(topic.spark, checkpoint)
+    supervisor, checkpoint = supervisor or Supervisor(), SharedPath(topic.spark, checkpoint)
     portions, portioner = checkpoint.sibling(".portions"), None
     too_coarse = isinstance(topic, ParquetTopic) and not topic.fits_batches_of(max_messages)
     # A checkpoint lists the files it has read, so a restart has to keep the source of the first start.
     if portions.exists() or (too_coarse and not checkpoint.exists()):
         file_messages = min(max(max_messages // core_count(topic.spark), 1), FILE_MESSAGES)
         portioner = Portioner(topic, portions, file_messages)
-    min_pause = min(MIN_PAUSE_SECONDS, interval or 0)
+    min_pause = min(MIN_PAUSE_SECONDS, supervisor.interval or 0)
     job = Archive(portioner.portions if portioner else topic, output, checkpoint, max_messages, min_pause)
-    supervise(job, interval, feeder=portioner, **policy)
+    supervisor.run(job, feeder=portioner)
     return job
 
 
@@ -98,4 +94,4 @@ def throttled_passthrough_archive(spark: SparkSession, data_dir: str, max_messag
     """Archive the whole trusted topic under a cap, by default one that needs about three commits."""
     work, topic = run_folder(spark, "archive"), stored_topic(spark, data_dir, "trusted_messages")
     max_messages = max_messages or max(math.ceil(topic.read().count() * 0.4), 1)
-    return archive_topic(topic, work / "archive", work / "checkpoint", max_messages, interval=None).read()
+    return archive_topic(topic, work / "archive", work / "checkpoint", max_messages, Supervisor(interval=None)).read()
