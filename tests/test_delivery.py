@@ -299,6 +299,19 @@ def test_a_late_line_replaces_the_two_sessions_that_it_bridges(feed, places):
     assert rows_of(job.read()) == [("7", *ends, 3, 2)]
 
 
+def test_sessions_of_a_day_and_longer_are_found_from_either_end(feed, places):
+    def half_hourly(*steps):
+        return [dated(1, step * 30 * MINUTE - 1) for step in steps]
+
+    job = CustomerSessions(*places)
+    # A session of exactly one day, and one of four. They grow at their ends, and at last meet.
+    for steps in ([*range(49), *range(52, 245)], [49], [245], [50, 51], [246]):
+        feed.send(*half_hourly(*steps))
+        job.catch_up()
+    ends = (instant(line.invoice_date) for line in half_hourly(0, 246))
+    assert rows_of(job.read()) == [("7", *ends, 247, 1)]
+
+
 def test_a_sale_that_arrives_after_its_return_covers_it(feed, places):
     job = ReturnsCheck(*places)
     feed.send(dated(1, 30 * DAY, quantity=-2))

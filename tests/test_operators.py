@@ -7,7 +7,10 @@ from itertools import combinations, pairwise
 import pytest
 
 from tests.support.compare import assert_same_rows
-from tests.support.samples import frame
+from tests.support.jobs import check_job
+from tests.support.samples import frame, sale
+from tests.support.shop import write_dataset
+from tillstream.analytics.network import related_products_rank
 from tillstream.operators.components import least_connected
 from tillstream.operators.cooccurrence import frequent_pairs
 from tillstream.operators.groups import lower_median
@@ -59,6 +62,12 @@ def test_long_chains_and_stars_become_one_component_each(spark):
     assert_same_rows(least_connected(frame(spark, edges, "node int, smaller int")), expected)
 
 
+def test_scores_at_the_far_end_of_a_chain_are_as_precise_as_any(spark, tmp_path):
+    chain = [(f"P{link + end:02}", f"C{link}") for link in range(7) for end in (0, 1)] + [("APART", "hermit")]
+    lines = [(*sale(1)._replace(stock_code=code, customer_id=customer), "hour", "file") for code, customer in chain]
+    check_job(spark, related_products_rank, write_dataset(tmp_path, landed_lines=lines))
+
+
 def test_lower_median_counts_rows_by_their_weight(spark):
     rows = [("even", 1.0, 1), ("even", 9.0, 1), ("heavy", 1e-9, 2), ("heavy", 1e300, 3), ("alone", 0.0, 1)]
     table = frame(spark, rows, "key string, value double, weight int")

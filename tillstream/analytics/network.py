@@ -1,20 +1,15 @@
 """Products as a network: linked by the titles they share, and by the customers who buy them."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.analytics.products import product_sales
 from tillstream.operators.components import least_connected
-from tillstream.plans.joins import RepeatedJoin, Sized, join_lookup, sized
-from tillstream.plans.scratch import cached, pin, pin_and_measure
+from tillstream.operators.walks import closeness_to_most_held
+from tillstream.plans.joins import join_lookup
+from tillstream.plans.scratch import pin
 from tillstream.sources.dataset import load
 
-_STEPS_PER_CHECK = 4
-_SCORES = ("score", "previous")
-_NO_SCORES = tuple(f"0D AS {name}" for name in _SCORES)
-
 
 def alias_groups(lines: DataFrame) -> DataFrame:
     """Each stock code with the least code, and the number of codes, that chains of shared titles lead to."""
@@ -35,62 +30,16 @@ def alias_groups(lines: DataFrame) -> DataFrame:
     return with_sizes.selectExpr("stock_code", "group_code", "coalesce(group_size, 1) AS group_size")
 
 
-class _Walk:
-    """Steps from products over their customers to products again, or with probability `jump` to the anchor."""
-
-    def __init__(self, links: DataFrame, products: Sized, jump: float, scope: ExitStack):
-        self.products, self.jump = products, jump
-        # Every step has the same products and customers, so these sizes hold for all of them.
-        self.customers = sized(links.select("customer_id").distinct().selectExpr("*", *_NO_SCORES))
-        self.by_product = RepeatedJoin(links, ["stock_code"], scope)
-        self.by_customer = RepeatedJoin(links, ["customer_id"], scope)
-        anchor = products.frame.orderBy(F.desc("customers"), "stock_code").first().stock_code
-        self.at_anchor = (F.col("stock_code") == anchor).cast("double")
-
-    def first_step(self) -> DataFrame:
-        start = self.products.frame.withColumn("score", self.at_anchor)
-        return self.step(start).withColumn("previous", self.at_anchor)
-
-    def step(self, scores: DataFrame) -> DataFrame:
-        """Advance the scores and those of the step before, whose difference shows the progress."""
-        leaving = scores.selectExpr("stock_code", "score / customers AS score", "previous / customers AS previous")
-        visiting = (
-            self.by_product.join(self.products.bounding(leaving))
-            .groupBy("customer_id")
-            .agg(F.expr("avg(score) AS score"), F.expr("avg(previous) AS previous"))
-        )
-        arrivals = [(F.sum(name) * (1 - self.jump) + self.at_anchor * self.jump).alias(name) for name in _SCORES]
-        returning = self.by_customer.join(self.customers.bounding(visiting))
-        return returning.groupBy("stock_code").agg(F.expr("count(*) AS customers"), *arrivals)
-
-
 def closeness_to_best_seller(lines: DataFrame, jump: float = 0.15, tolerance: float = 0.001) -> DataFrame:
     """Personalised PageRank of the products, from the one with the most customers.
 
     A walker on a product jumps back to that anchor with probability `jump`, and otherwise goes to one of
     the product's customers and on to one of that customer's products. A product's `score` is its long-run
-    share of the steps, to within a relative `tolerance` however small it is.
+    share of the steps, to within a relative `tolerance`.
     """
-    links = pin(product_sales(lines).where("customer_id IS NOT NULL").select("customer_id", "stock_code").distinct())
-    with ExitStack() as scope:
-        links = scope.enter_context(cached(links))
-        products = sized(links.groupBy("stock_code").agg(F.expr("count(*) AS customers")).selectExpr("*", *_NO_SCORES))
-        if not products.rows:
-            return products.frame.drop("previous")
-        walk = _Walk(links, products, jump, scope)
-        scores = walk.first_step()
-        while True:
-            for _ in range(_STEPS_PER_CHECK):
-                scores = walk.step(scores)
-            # The relative error left is at most the largest relative change times the mean length of the
-            # walks that end at a product, and that length is bounded by how small its score is.
-            scores, state = pin_and_measure(
-                scores,
-                change="max(try_divide(abs(score - previous), score))",
-                walk_length=f"log({1 - jump}, min(nullif(score, 0))) + {1 / jump}",
-            )
-            if state["change"] * state["walk_length"] <= tolerance:
-                return scores.drop("previous")
+    sales = product_sales(lines).where("customer_id IS NOT NULL")
+    links = sales.selectExpr("stock_code AS item", "customer_id AS holder").distinct()
+    return closeness_to_most_held(links, jump, tolerance).toDF("stock_code", "customers", "score")
 
 
 def product_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,9 +47,10 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 def parse_text_dates(lines: DataFrame) -> DataFrame:
     """Turn an `invoice_date` in export spelling into epoch milliseconds. Invalid text is `date_rejected`."""
-    dates = {"_has_text": clean_text("invoice_date").isNotNull(), "invoice_date": parse_invoice_date("invoice_date")}
-    rejected = "_has_text AND invoice_date IS NULL AS date_rejected"
-    return lines.withColumns(dates).selectExpr("* EXCEPT (_has_text)", rejected)
+    # A generator keeps Catalyst from copying the parser into later filters.
+    parsed = lines.withColumn("_date", F.explode(F.array(parse_invoice_date("invoice_date"))))
+    rejected = clean_text("invoice_date").isNotNull() & F.isnull("_date")
+    return parsed.withColumns({"invoice_date": F.col("_date"), "date_rejected": rejected}).drop("_date")
 
 
 def message_lines(messages: DataFrame, fields: Sequence[str] = LINE_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:

@@ -56,16 +56,20 @@ class MergingTable(CommittedTable, ABC):
         """The stored rows before merging, which takes no shuffle."""
         return self._stored(covering_commits(0, self.last_number()))
 
-    def read(self) -> DataFrame:
+    def read(self, where: str = "true") -> DataFrame:
+        """One row per key. `where` filters before merging, so a key's newer rows must pass if an older one does."""
         numbers = covering_commits(0, self.last_number())
-        return self._merge(self._stored(numbers)) if len(numbers) > 1 else self._stored(numbers)
+        stored = self._stored(numbers).where(where)
+        return self._merge(stored) if len(numbers) > 1 else stored
 
 
 class KeyedTable(MergingTable):
     """A key's newest row replaces its earlier ones."""
 
-    def __init__(self, spark: SparkSession, folder: PathLike, schema: str, keys: Sequence[str]):
-        super().__init__(spark, folder, f"{schema}, _removed boolean, _commit bigint", keys, sort_by=None)
+    def __init__(
+        self, spark: SparkSession, folder: PathLike, schema: str, keys: Sequence[str], sort_by: str | None = None
+    ):
+        super().__init__(spark, folder, f"{schema}, _removed boolean, _commit bigint", keys, sort_by)
 
     def _merge(self, parts: DataFrame) -> DataFrame:
         return latest_per_key(parts, self.keys, ["_commit"])
@@ -77,8 +81,8 @@ class KeyedTable(MergingTable):
             changes = changes.unionByName(removed_keys.selectExpr("*", "true AS _removed"), allowMissingColumns=True)
         self._write(changes.selectExpr("*", f"{number}L AS _commit"), number)
 
-    def read(self) -> DataFrame:
-        return super().read().where("NOT _removed").drop("_removed", "_commit")
+    def read(self, where: str = "true") -> DataFrame:
+        return super().read(where).where("NOT _removed").drop("_removed", "_commit")
 
 
 class TotalsTable(MergingTable):

@@ -2,9 +2,11 @@
 
 A stream-to-stream join would pair every return with every sale of the same customer and product, and
 could bound its state only by dropping late lines. This job keeps summed purchases in a table instead.
+Both its tables are sorted by day, so a batch reads only the days within reach of its own lines.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.functions.dates import DAY_MS, on_days
 from tillstream.functions.lines import INVOICE_DAY, IS_DATED, IS_RETURN, IS_SALE, UNITS
@@ -24,6 +26,7 @@ COVER_DAYS = 30
 _COVER_MS = COVER_DAYS * DAY_MS
 
 _PAIR = ["customer_id", "stock_code"]
+_LINE = ["day", *_PAIR, "invoice_date"]
 
 
 class ReturnsCheck(TableJob):
@@ -33,19 +36,19 @@ class ReturnsCheck(TableJob):
 
     def __init__(self, topic: Topic, output: PathLike, checkpoint: PathLike, **options):
         super().__init__(topic, checkpoint, **options)
-        line = "customer_id string, stock_code string, invoice_date bigint"
+        line = "day bigint, customer_id string, stock_code string, invoice_date bigint"
         self.table = KeyedTable(
             self.spark,
             output,
             f"{POSITION_SCHEMA}, {line}, returned_units bigint, bought_units bigint, covered boolean",
-            # The position alone is unique. With the pair in the key, a filter on it runs before the merge.
-            keys=[*POSITION, *_PAIR],
+            keys=POSITION,
+            sort_by="day",
         )
         self.purchases = TotalsTable(
             self.spark,
             self.table.folder.sibling(".purchases"),
-            f"day bigint, {line}, units bigint",
-            keys=["day", *_PAIR, "invoice_date"],
+            f"{line}, units bigint",
+            keys=_LINE,
             totals={"units": "sum"},
             sort_by="day",
         )
@@ -61,7 +64,7 @@ class ReturnsCheck(TableJob):
     def write_batch(self, rows: DataFrame, number: int) -> None:
         with cached(rows):
             self.purchases.add(rows.where("sold"), number)
-            returns, touched = pin_and_measure(self._returns_to_check(rows, number), days=f"collect_set({INVOICE_DAY})")
+            returns, touched = pin_and_measure(self._returns_to_check(rows, number), days="collect_set(day)")
         recent = self.purchases.parts().where(on_days("day", [(day - COVER_DAYS, day) for day in touched["days"]]))
         # A purchase raises the covered units when it is made, and lowers them again when it expires.
         events = f"stack(2, invoice_date, units, invoice_date + {_COVER_MS + 1}, -units)"
@@ -75,15 +78,18 @@ class ReturnsCheck(TableJob):
 
     def _returns_to_check(self, rows: DataFrame, number: int) -> DataFrame:
         """The batch's returns, and the earlier ones that its sales may cover."""
-        returns = rows.where("NOT sold").selectExpr(*POSITION, *_PAIR, "invoice_date", "units AS returned_units")
+        returns = rows.where("NOT sold").selectExpr(*POSITION, *_LINE, "units AS returned_units")
         if number == 0:
             return returns
-        first_sales = rows.where("sold").groupBy(*_PAIR).min("invoice_date").toDF(*_PAIR, "first_sale")
-        reopened = join_lookup(self.table.read(), first_sales, _PAIR).where("first_sale <= invoice_date")
+        sales = rows.where("sold")
+        sale_days = sales.agg(F.collect_set("day")).first()[0]
+        in_reach = self.table.read(on_days("day", [(day, day + COVER_DAYS) for day in sale_days]))
+        first_sales = sales.groupBy(*_PAIR).agg(F.min("invoice_date").alias("first_sale"))
+        reopened = join_lookup(in_reach, first_sales, _PAIR, costly=True).where("first_sale <= invoice_date")
         return returns.union(reopened.select(*returns.columns))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("invoice_date")
+        return self.table.read().drop("day", "invoice_date")
 
 
 def stream_returns_join(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:

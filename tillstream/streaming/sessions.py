@@ -5,6 +5,8 @@ they merge all of a customer's lines in one task. This job works on half-hour sl
 in a slot always share a session, and the calendar bounds how many slots a customer can have.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tillstream.functions.dates import DAY_MS, MINUTE_MS, on_days
 from tillstream.functions.lines import INVOICE_DAY, IS_DATED
 from tillstream.operators.codec import message_lines
 from tillstream.plans.joins import join_lookup
-from tillstream.plans.scratch import cached, pin_and_measure
+from tillstream.plans.scratch import pin_and_measure
 from tillstream.sinks.merging import KeyedTable, TotalsTable
 from tillstream.sources.topics import Topic
 from tillstream.storage import PathLike
@@ -22,6 +24,18 @@ from tillstream.streaming.replay import run_on_snapshot
 # A longer pause than this between two of a customer's lines starts a new session.
 GAP_MS = 30 * MINUTE_MS
 
+# In place of a day number, for sessions whose start says nothing about which days they reach.
+_LONG = -1
+
+
+def _slot_spans(visits: DataFrame) -> DataFrame:
+    """The time from the first to the last line in each slot of a customer."""
+    return (
+        visits.groupBy("customer_id", "slot")
+        .agg(F.expr("min(first_ms) AS first_ms"), F.expr("max(last_ms) AS last_ms"))
+        .selectExpr("customer_id", "first_ms", "last_ms", "false AS stored")
+    )
+
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """The sessions that hold a new span, each with the starts of the stored sessions that it absorbs."""
@@ -41,10 +55,16 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+def _filed_under(start_ms: str) -> str:
+    """SQL for the day on which a stored session starts, or `_LONG` if the changed session lasts over a day."""
+    return f"if(end_ms - start_ms > {DAY_MS}, {_LONG}, {start_ms} DIV {DAY_MS}) AS filed_under"
+
+
 class CustomerSessions(TableJob):
     """One row per session. A line that bridges two sessions replaces both with one.
 
-    Which invoices occur in which slot is kept beside the table, to count them exactly after a merge.
+    Which invoices occur in which slot is kept beside the table, to count them exactly after a merge. Both
+    are sorted by day, so a batch reads only the days around its own lines, and the few very long sessions.
     """
 
     name = "customer-sessions"
@@ -54,8 +74,10 @@ class CustomerSessions(TableJob):
         self.table = KeyedTable(
             self.spark,
             output,
-            "customer_id string, session_start timestamp, session_end timestamp, line_count bigint, invoices bigint",
+            "customer_id string, session_start timestamp, session_end timestamp, line_count bigint, invoices bigint, "
+            "filed_under bigint",
             keys=["customer_id", "session_start"],
+            sort_by="filed_under",
         )
         self.visits = TotalsTable(
             self.spark,
@@ -73,44 +95,50 @@ class CustomerSessions(TableJob):
         return dated.selectExpr("*", f"{INVOICE_DAY} AS day", f"invoice_date DIV {GAP_MS} AS slot")
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
-        visits = rows.groupBy(*self.visits.keys).agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("min(invoice_date) AS first_ms"),
-            F.expr("max(invoice_date) AS last_ms"),
+        visits, batch = pin_and_measure(
+            rows.groupBy(*self.visits.keys).agg(
+                F.expr("count(*) AS line_count"),
+                F.expr("min(invoice_date) AS first_ms"),
+                F.expr("max(invoice_date) AS last_ms"),
+            ),
+            days="collect_set(day)",
         )
-        with cached(visits):
-            self.visits.add(visits, number)
-            changed, touched = pin_and_measure(
-                _merge_spans(self._spans(visits, number)),
-                days=f"collect_set(array(start_ms DIV {DAY_MS}, end_ms DIV {DAY_MS}))",
-            )
+        self.visits.add(visits, number)
+        spans = _slot_spans(visits)
+        if number > 0:
+            spans = spans.unionByName(self._stored_spans(visits, batch["days"]))
+        changed, touched = pin_and_measure(
+            _merge_spans(spans), days=f"collect_set(array(start_ms DIV {DAY_MS}, end_ms DIV {DAY_MS}))"
+        )
+        superseded = changed.selectExpr("*", "explode(array_remove(absorbed, start_ms)) AS old_ms").selectExpr(
+            "customer_id", "timestamp_millis(old_ms) AS session_start", _filed_under("old_ms")
+        )
+        self.table.upsert(self._counted(changed, touched["days"]), number, removed_keys=superseded)
+
+    def _stored_spans(self, visits: DataFrame, days: Sequence[int]) -> DataFrame:
+        """The time spans of the stored sessions that the batch's customers may extend on these days."""
+        nearby = self.table.read(on_days("filed_under", [(_LONG, _LONG), *((day - 2, day + 1) for day in days)]))
+        stored = join_lookup(nearby, visits.select("customer_id").distinct(), ["customer_id"], "semi", costly=True)
+        bounds = "unix_millis(session_start) AS first_ms", "unix_millis(session_end) AS last_ms"
+        return stored.selectExpr("customer_id", *bounds, "true AS stored")
+
+    def _counted(self, changed: DataFrame, day_ranges: Sequence[Sequence[int]]) -> DataFrame:
+        """The changed sessions as rows of the table, with the lines and invoices of all their slots."""
         slots = changed.selectExpr(
             "customer_id",
             f"explode(sequence(start_ms DIV {GAP_MS}, end_ms DIV {GAP_MS})) AS slot",
             "timestamp_millis(start_ms) AS session_start",
             "timestamp_millis(end_ms) AS session_end",
+            _filed_under("start_ms"),
         )
-        sessions = (
-            join_lookup(self.visits.parts().where(on_days("day", touched["days"])), slots, ["customer_id", "slot"])
-            .groupBy("customer_id", "session_start", "session_end")
+        return (
+            join_lookup(self.visits.parts().where(on_days("day", day_ranges)), slots, ["customer_id", "slot"])
+            .groupBy("customer_id", "session_start", "session_end", "filed_under")
             .agg(F.expr("sum(line_count) AS line_count"), F.expr("count(DISTINCT invoice_no) AS invoices"))
         )
-        old_starts = changed.selectExpr("customer_id", "explode(array_remove(absorbed, start_ms)) AS old_ms")
-        superseded = old_starts.selectExpr("customer_id", "timestamp_millis(old_ms) AS session_start")
-        self.table.upsert(sessions, number, removed_keys=superseded)
-
-    def _spans(self, visits: DataFrame, number: int) -> DataFrame:
-        """The time spans of the batch's slots, and of the stored sessions of the same customers."""
-        spans = (
-            visits.groupBy("customer_id", "slot")
-            .agg(F.expr("min(first_ms) AS first_ms"), F.expr("max(last_ms) AS last_ms"))
-            .selectExpr("customer_id", "first_ms", "last_ms", "false AS stored")
-        )
-        if number == 0:
-            return spans
-        stored = join_lookup(self.table.read(), visits.select("customer_id").distinct(), ["customer_id"], "semi")
-        bounds = "unix_millis(session_start) AS first_ms", "unix_millis(session_end) AS last_ms"
-        return spans.unionByName(stored.selectExpr("customer_id", *bounds, "true AS stored"))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("filed_under")
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str, waves: int = 1) -> DataFrame:
