@@ -174,6 +174,36 @@ def test_a_savepoint_of_a_long_history_knows_every_file_that_was_read(spark, fee
     assert_same_rows(restored.read(), sales(*range(13)))
 
 
+def test_a_savepoint_is_complete_after_a_crash_while_planning_a_batch(spark, feed, places, tmp_path):
+    job, savepoints = Ingest(*places), Savepoints(spark, tmp_path / "savepoints")
+    feed.send(sale(1))
+    run_until_crash(Ingest(*places, before_commit=crash_before_commit))
+    # As if the job had died after noting the new file, and before giving it to a batch.
+    (tmp_path / "checkpoint/offsets/0").unlink()
+    feed.send(sale(2))
+    job.catch_up()
+    assert savepoints.take(job.checkpoint, "after the crash") == 0
+    feed.send(sale(3))
+    restored = Ingest(feed, tmp_path / "table", tmp_path / "restored")
+    savepoints.restore("after the crash", restored)
+    restored.catch_up()
+    assert_same_rows(restored.read(), sales(1, 2, 3))
+
+
+def test_a_restore_rewinds_the_quarantine_with_its_table(spark, feed, places, tmp_path):
+    job, savepoints = QuarantiningIngest(*places), Savepoints(spark, tmp_path / "savepoints")
+    feed.send(BAD_VALUE)
+    job.catch_up()
+    savepoints.take(job.checkpoint, "early")
+    feed.send(BAD_VALUE)
+    job.catch_up()
+    feed.send(BAD_VALUE)
+    restored = QuarantiningIngest(feed, tmp_path / "table", tmp_path / "restored")
+    savepoints.restore("early", restored)
+    restored.catch_up()
+    assert_same_rows(restored.quarantine.read().select("offset_no"), [(0,), (1,), (2,)])
+
+
 def test_savepoints_are_never_overwritten_or_guessed(spark, feed, places, tmp_path):
     job, savepoints = Ingest(*places), Savepoints(spark, tmp_path / "savepoints")
     feed.send(sale(1))

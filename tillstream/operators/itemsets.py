@@ -75,6 +75,21 @@ def _grown(baskets: DataFrame, families: DataFrame, min_baskets: int) -> DataFra
     )
 
 
+def _next_level(baskets: DataFrame, families: DataFrame, min_baskets: int, passes: int) -> tuple[DataFrame, int]:
+    """The next families and their number of candidates. Only one pass's share is collected at a time."""
+    parts, candidates = [], 0
+    for share in range(passes):
+        mine = families.where(f"size(endings) > 1 AND pmod(xxhash64(prefix), {passes}) = {share}")
+        family = f"monotonically_increasing_id() * {passes} + {share} AS family"
+        part, measured = pin_and_measure(
+            _grown(baskets, mine, min_baskets).selectExpr(family, "*"),
+            pairs="coalesce(sum(bigint(size(endings)) * (size(endings) - 1) DIV 2), 0)",
+        )
+        parts.append(part)
+        candidates += measured["pairs"]
+    return reduce(DataFrame.union, parts), candidates
+
+
 def frequent_sets(contents: DataFrame, min_baskets: int, candidates_per_pass: int = CANDIDATES_PER_PASS) -> DataFrame:
     """From distinct rows of `basket` and `item`: the sets of two or more `items` in enough `baskets`.
 
@@ -91,12 +106,9 @@ def frequent_sets(contents: DataFrame, min_baskets: int, candidates_per_pass: in
     levels, candidates = [families.where("false")], math.comb(items.rows, 2)
     while candidates:
         passes = math.ceil(candidates / candidates_per_pass)
-        shares = (f"size(endings) > 1 AND pmod(xxhash64(prefix), {passes}) = {share}" for share in range(passes))
-        grown = reduce(DataFrame.union, (_grown(baskets, families.where(share), min_baskets) for share in shares))
-        grown = grown.withColumn("family", F.monotonically_increasing_id())
-        families, measured = pin_and_measure(grown, pairs="sum(bigint(size(endings)) * (size(endings) - 1) DIV 2)")
-        levels, candidates = [*levels, families], measured["pairs"]
-    sets = reduce(DataFrame.unionByName, levels).selectExpr("prefix", "inline(arrays_zip(endings, baskets))")
+        families, candidates = _next_level(baskets, families, min_baskets, passes)
+        levels.append(families)
+    sets = reduce(DataFrame.union, levels).selectExpr("prefix", "inline(arrays_zip(endings, baskets))")
     return sets.selectExpr("sort_array(array_append(prefix, endings)) AS items", "baskets")
 
 
