@@ -1,9 +1,10 @@
 """Token ids for batches of texts, from a file of the `tokenizers` library."""
 
 import json
+import os
 from array import array
 from functools import cached_property
-from itertools import chain, repeat
+from itertools import batched, chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -11,21 +12,22 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tillstream.llm.arrays import group_sums, ranges
-from tillstream.llm.words import distinct_words
+from tillstream.llm.words import TextBytes
 from tillstream.tasks import ship_with_tasks
 
 # A worker forgets the words it has encoded when it holds more words or ids than this.
 MOST_CACHED_WORDS = 1_000_000
 MOST_CACHED_IDS = 8_000_000
-WORDS_PER_CALL = 2_000
+WORDS_PER_CALL = 500
 
-# Splitting by this pattern drops white space, and no match reaches across it.
+# Splitting by this pattern drops white space, and no match reaches across white space or from a letter into STOPS.
 WORD_SPLIT = {
     "type": "Split",
     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
     "behavior": "Removed",
     "invert": True,
 }
+STOPS = ".,:;!?"
 # These normalizers treat a word the same wherever it stands.
 WORD_NORMALIZERS = (
     {"type": "NFC"},
@@ -37,14 +39,15 @@ WORD_NORMALIZERS = (
 def _encodes_words_alone(definition: dict) -> bool:
     """Whether the ids of any text are certain to be those of its words, one after another."""
 
-    def steps(part: dict | None, name: str) -> list[dict]:
-        return part.get(name, [part]) if part else []
+    def steps(part: str, name: str) -> list[dict]:
+        return definition[part].get(name, [definition[part]]) if definition[part] else []
 
+    added = "".join(token["content"] for token in definition["added_tokens"])
     return (
-        steps(definition["pre_tokenizer"], "pretokenizers")[:1] == [WORD_SPLIT]
-        and all(step["type"] == "ByteLevel" for step in steps(definition["pre_tokenizer"], "pretokenizers")[1:])
-        and all(step in WORD_NORMALIZERS for step in steps(definition["normalizer"], "normalizers"))
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        steps("pre_tokenizer", "pretokenizers")[:1] == [WORD_SPLIT]
+        and all(step["type"] == "ByteLevel" for step in steps("pre_tokenizer", "pretokenizers")[1:])
+        and all(step in WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        and not any(character.isspace() or character in STOPS for character in added)
     )
 
 
@@ -56,8 +59,12 @@ class TextEncoder:
 
     def __init__(self, tokenizer_path: str):
         self.definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        self.by_words = _encodes_words_alone(json.loads(self.definition))
-        self.vocabulary_size = max(Tokenizer.from_str(self.definition).get_vocab().values()) + 1
+        parsed, vocabulary = json.loads(self.definition), Tokenizer.from_str(self.definition).get_vocab()
+        self.by_words = _encodes_words_alone(parsed)
+        self.vocabulary_size = max(vocabulary.values()) + 1
+        self._ends_word = np.zeros(self.vocabulary_size, bool)
+        if suffix := parsed["model"].get("end_of_word_suffix"):
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -65,38 +72,54 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark gives each task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def _learn(self, words: list[str]) -> None:
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_words(self, words: tuple[str, ...]) -> tuple[list[int], np.ndarray]:
+        """The ids of some words, and where each word's ids end."""
+        if all(map(str.isalpha, words)):
+            # As one text they encode twice as fast, and the vocabulary's word ends tell them apart.
+            ids = self._encode_whole(" ".join(words))
+            if len(lasts := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return ids, lasts + 1
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        self._word_numbers.update(zip(words, range(len(self._bounds) - 1, len(self._bounds) + len(words))))
-        self._bounds.extend((len(self._ids) + np.cumsum(lengths)).tolist())
-        self._ids.extend(encoded.ids)
+        return encoded.ids, np.cumsum(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
+
+    def _learn(self, words: list[str]) -> None:
+        for some in batched(sorted(words, key=str.isalpha), WORDS_PER_CALL):
+            ids, ends = self._encode_words(some)
+            self._word_numbers.update(zip(some, range(len(self._word_numbers), len(self._word_numbers) + len(some))))
+            self._bounds.extend((len(self._ids) + ends).tolist())
+            self._ids.extend(ids)
 
     def _numbers(self, words: list[str]) -> np.ndarray:
         if len(self._word_numbers) > MOST_CACHED_WORDS or len(self._ids) > MOST_CACHED_IDS:
             self._forget()
         numbers = np.fromiter(map(self._word_numbers.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(numbers < 0)
-        numbers[unknown] = len(self._word_numbers) + np.arange(len(unknown))
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            self._learn([words[at] for at in unknown[first : first + WORDS_PER_CALL].tolist()])
+        new_words = [words[at] for at in np.flatnonzero(numbers < 0).tolist()]
+        self._learn(new_words)
+        numbers[numbers < 0] = [self._word_numbers[word] for word in new_words]
         return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if not self.by_words:
-            encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+            encoded = [self._encode_whole(text) for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
-        words, running, text_bounds = distinct_words(texts)
+        text = TextBytes(texts)
+        spans = text.words(breaks=np.flatnonzero(text.between("a", "z")[:-1] & text.among(STOPS)[1:]) + 1)
+        words, running = text.distinct(spans)
         numbers = self._numbers(words)
         bounds = np.frombuffer(self._bounds, np.int64)
         starts, lengths = bounds[numbers][running], (bounds[numbers + 1] - bounds[numbers])[running]
-        return np.frombuffer(self._ids, np.uint32)[ranges(starts, lengths)], group_sums(lengths, text_bounds)
+        return np.frombuffer(self._ids, np.uint32)[ranges(starts, lengths)], group_sums(lengths, spans.bounds)
 
 
 ship_with_tasks(__name__)

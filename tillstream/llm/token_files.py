@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import slices
+from tillstream.llm.arrays import binaries, slices
 from tillstream.llm.corpus import load, tokenizer_file
 from tillstream.llm.encoding import TextEncoder
 from tillstream.llm.packed_ids import PackedReader, PackedWriter, bits_for
@@ -111,14 +111,12 @@ class TokenFiles:
                     reader = PackedReader(file)
                     for part in slices(np.diff(reader.bounds), READ_IDS):
                         bounds = reader.bounds[part.start : part.stop + 1]
-                        offsets, ids = (4 * (bounds - bounds[0])).astype(np.int32), reader.read(bounds[0], bounds[-1])
-                        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
                         yield pa.record_batch(
                             {
                                 "doc_id": reader.doc_ids[part],
                                 "start": listed["start"] + bounds[:-1],
                                 "n_tokens": np.diff(bounds),
-                                "ids": pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers),
+                                "ids": binaries(reader.read(bounds[0], bounds[-1]), bounds - bounds[0]),
                             }
                         )
 

@@ -35,16 +35,24 @@ class TextBytes:
 
     def runs(self, inside: np.ndarray, breaks: np.ndarray | None = None) -> Spans:
         """The longest runs of flagged bytes, cut before each byte that `breaks` numbers."""
-        edges = np.flatnonzero(np.diff(inside, prepend=False))
-        if breaks is not None and len(breaks):
-            within = np.unique(breaks[inside[breaks] & inside[breaks - 1]])
-            edges = np.sort(np.concatenate([edges, within, within]))
-        starts = edges[::2].copy()
-        return Spans(starts, edges[1::2], np.searchsorted(starts, self.offsets))
-
-    def words(self) -> Spans:
+        continues = np.zeros(len(inside) + 1, bool)
+        continues[1:-1] = inside[1:] & inside[:-1]
+        if breaks is not None:
+            continues[breaks] = False
+        starts, lasts = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:])
+        return Spans(starts, lasts + 1, np.searchsorted(starts, self.offsets))
+
+    def words(self, breaks: np.ndarray | None = None) -> Spans:
         """The runs between ASCII white space."""
-        return self.runs((self.data != 0x20) & ~self.between("\t", "\r"))
+        return self.runs((self.data != 0x20) & ~self.between("\t", "\r"), breaks)
+
+    def distinct(self, spans: Spans) -> tuple[list[str], np.ndarray]:
+        """The different strings among the spans, and each span's number among them."""
+        edges = np.zeros(2 * len(spans.starts) + 1, np.int32)
+        edges[1::2], edges[2::2] = spans.starts, spans.ends
+        with_gaps = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.data))
+        encoded = with_gaps.take(np.arange(1, len(with_gaps), 2, np.int32)).dictionary_encode()
+        return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
 
     def between(self, first: str, last: str) -> np.ndarray:
         """Which bytes lie in a range of ASCII characters."""
@@ -90,14 +98,4 @@ def window_starts(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
     return ranges(bounds[:-1], counts), counts
 
 
-def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The different words of some texts, each running word's number among them, and the bounds of the texts."""
-    split = pc.ascii_split_whitespace(texts)
-    parts = split.flatten()
-    is_word = pc.binary_length(parts).to_numpy() > 0
-    encoded = (parts if is_word.all() else parts.filter(is_word)).dictionary_encode()
-    words = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return words, encoded.indices.to_numpy(), bounds_of(is_word)[split.offsets.to_numpy()]
-
-
 ship_with_tasks(__name__)
