@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import takewhile
 
 import numpy as np
 
@@ -22,15 +23,21 @@ FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe subscription tags teaser toolbar topbar trending widget".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post prose story".split())
+WRAPPER_TAGS = frozenset("article div form section".split())
 # Class names that begin like this describe a state or a topic, as in `has-sidebar`.
 MODIFIERS = frozenset("category has is no tag with without".split())
 
-# How much likelier the main text is to lie in an element of each role, and beside the headline.
+# How much likelier the main text is to lie in an element of each role, beside the headline, or in an insert.
 ROLE_ODDS = {PLAIN: 1, CONTENT: 2, MAIN: 3, ARTICLE: 5}
 HEADLINE_ODDS = 4
+INSERT_ODDS = 0.25
 # So that a very short article can still win by its place.
 HEAD_START_CHARS = 200
 
+# A reader's remark has this many blocks at most, and the line with their name fewer characters than this.
+REMARK_BLOCKS = 4
+SIGNATURE_CHARS = 60
+
 FEATURES = (
     "bias",
     "length",
@@ -49,116 +56,165 @@ _NOTICE = re.compile("©|all rights reserved|advertisement|cookies|privacy polic
 _NOTICE_CHARS = 250
 
 
-def _own_role(element: Element, inherited: int) -> int:
-    words = set()
-    for name in element.names.split():
-        parts = [part.lower() for part in _NAME_WORD.findall(name)]
-        if parts and parts[0] not in MODIFIERS:
-            words.update(parts)
-    marks = words & FURNITURE_WORDS | {element.tag} & FURNITURE_TAGS
-    heads_article = marks == {"header"} and (inherited == ARTICLE or words & CONTENT_WORDS - {"main"})
-    if marks and not heads_article and element.tag not in ("html", "body", "main"):
-        return FURNITURE
-    if element.tag == "article":
-        return ARTICLE
-    if element.tag == "main":
-        return MAIN
-    return CONTENT if words & CONTENT_WORDS and element.tag != "body" else PLAIN
+def _name_words(element: Element) -> set[str]:
+    names = ([word.lower() for word in _NAME_WORD.findall(name)] for name in element.names.split())
+    return {word for words in names if words and words[0] not in MODIFIERS for word in words}
+
+
+def _unlinked(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)
 
 
 class Layout:
-    """Finds the body of a page: the element in which most of its running text stands together.
+    """Finds the body of a page: the container in which most of its running text stands together.
 
-    With `use_names` off, the page is judged as if its author had used only neutral tags and names.
+    A block's container is the least layout element around it that holds further blocks. With `use_names`
+    off, the page is judged as if its author had used only neutral tags and names.
     """
 
     def __init__(self, page: Page, use_names: bool = True):
         self.page, root = page, page.elements[0]
-        self._blocks_in, self._chars_in, self._leads = self._totals()
-        self.own_roles, self.roles, self._containers = {root: PLAIN}, {root: PLAIN}, {root: root}
+        self._add_up()
+        self._own_roles, self.roles, self._containers = {root: PLAIN}, {root: PLAIN}, {root: root}
         for element in page.elements[1:]:
             inherited = self.roles[element.parent]
             own = self._role(element, inherited) if use_names and inherited != FURNITURE else PLAIN
-            self.own_roles[element] = own
+            self._own_roles[element] = own
             self.roles[element] = FURNITURE if FURNITURE in (own, inherited) else max(own, inherited)
             groups_blocks = element.box is element and element.tag not in TEXT_TAGS and self._blocks_in[element] > 1
             self._containers[element] = element if groups_blocks or own >= MAIN else self._containers[element.parent]
         self._open_blocks = [block for block in page.blocks if self.roles[block.element] != FURNITURE]
+        self._members: dict[Element, list[Block]] = {one: [] for one, role in self._own_roles.items() if role >= MAIN}
+        for block in self._open_blocks:
+            self._members.setdefault(self._containers[block.element], []).append(block)
         self.headline = self._find_headline()
+        self._inserts = self._find_inserts()
         self.body = self._find_body()
 
-    def _totals(self) -> tuple[Counter, Counter, set[Element]]:
-        """The blocks and the unlinked characters within each element, and the elements around an h1 or main."""
-        blocks, chars, leads = Counter(), Counter(), set()
+    def _add_up(self) -> None:
+        """Count the blocks and characters within each element, and note those around an h1 or a main."""
+        self._blocks_in, self._chars_in, self._unlinked_in = (dict.fromkeys(self.page.elements, 0) for _ in range(3))
+        self._leading = set()
         for block in self.page.blocks:
-            blocks[block.element] += 1
-            chars[block.element] += len(block.text) * (1 - block.link_share)
-        for element in reversed(self.page.elements):
-            blocks[element.parent] += blocks[element]
-            chars[element.parent] += chars[element]
-            if element in leads or element.tag in ("h1", "main"):
-                leads.add(element.parent)
-        return blocks, chars, leads
+            self._blocks_in[block.element] += 1
+            self._chars_in[block.element] += len(block.text)
+            self._unlinked_in[block.element] += _unlinked(block)
+        for element in self.page.elements[:0:-1]:
+            for totals in (self._blocks_in, self._chars_in, self._unlinked_in):
+                totals[element.parent] += totals[element]
+            if element in self._leading or element.tag in ("h1", "main"):
+                self._leading.add(element.parent)
 
     def _role(self, element: Element, inherited: int) -> int:
-        if not element.names and element.tag in TEXT_TAGS:
-            return PLAIN
-        role = _own_role(element, inherited)
-        holds_page = element in self._leads and 2 * self._chars_in[element] > self._chars_in[None]
-        if role == FURNITURE and element.tag in ("article", "div", "form", "section") and holds_page:
+        if element.tag in ("html", "body") or not element.names and element.tag in TEXT_TAGS:
             return PLAIN
-        # By the HTML standard, an article within an article is a comment on it.
-        return FURNITURE if role == inherited == ARTICLE and element not in self._leads else role
+        words = _name_words(element)
+        marks = words & FURNITURE_WORDS | {element.tag} & FURNITURE_TAGS
+        heads_article = marks == {"header"} and (inherited == ARTICLE or words & CONTENT_WORDS - {"main"})
+        # A wrapper of the whole page is often named after a part of it, as in `content-sidebar-wrap`.
+        holds_most = 2 * self._unlinked_in[element] > self._unlinked_in[self.page.elements[0]]
+        holds_all = self._blocks_in[element] == len(self.page.blocks) > REMARK_BLOCKS
+        wraps_page = holds_all or element in self._leading and (holds_most or "content" in words)
+        if element.tag == "main":
+            return MAIN
+        if marks and not heads_article and not (wraps_page and element.tag in WRAPPER_TAGS):
+            return FURNITURE
+        if element.tag == "article":
+            # By the HTML standard, an article within an article is a comment on it.
+            return FURNITURE if inherited == ARTICLE and element not in self._leading else ARTICLE
+        return CONTENT if words & CONTENT_WORDS else PLAIN
 
     def _find_headline(self) -> Block | None:
         def merit(block: Block) -> tuple:
             in_title = block.text in self.page.title and 3 * len(block.text) > len(self.page.title)
-            return in_title + (block.element.box.tag == "h1"), block.link_share < 0.5, self.roles[block.element]
+            return in_title + (block.element.box.tag == "h1") - (block.link_share > 0.5), self.roles[block.element]
 
         best = max((block for block in self._open_blocks if block.element.box.tag in HEADINGS), key=merit, default=None)
-        return best if best and merit(best)[0] else None
+        return best if best and merit(best)[0] > 0 else None
+
+    def _is_signed_remark(self, container: Element, blocks: list[Block]) -> bool:
+        """Whether a few blocks begin with a short line that is set apart, as a reader's name is, but no heading."""
+        if len(blocks) < 2 or len(blocks) > REMARK_BLOCKS or container in self._leading or not container.parent:
+            return False
+        first, longest = blocks[0].element, max(blocks, key=_unlinked).element.box
+        set_apart = first.tag not in TEXT_TAGS or first.tag == longest.tag and first.names != longest.names
+        return len(blocks[0].text) < SIGNATURE_CHARS and first.box.tag not in HEADINGS and set_apart
+
+    def _find_inserts(self) -> set[Element]:
+        """The containers that look like remarks or lists of links, or that hold just such and a caption."""
+        inserts, covered = set(), Counter()
+        for element in self.page.elements[:0:-1]:
+            if self._containers[element] is element and self._own_roles[element] < MAIN:
+                blocks = self._members.get(element, [])
+                captioned = covered[element] and self._blocks_in[element] - covered[element] <= 1
+                links = 3 * self._unlinked_in[element] < self._chars_in[element]
+                has_text = element in self._leading or any(_unlinked(block) > SIGNATURE_CHARS for block in blocks)
+                if (captioned or links) and not has_text or self._is_signed_remark(element, blocks):
+                    inserts.add(element)
+                    covered[element] = self._blocks_in[element]
+            covered[element.parent] += covered[element]
+        return inserts
+
+    def _beside_headline(self) -> set[Element]:
+        """The headline's container, and the next one too if that holds little else."""
+        if not self.headline:
+            return set()
+        own = self._containers[self.headline.element]
+        following = self._open_blocks[self._open_blocks.index(self.headline) + 1 :]
+        with_it = list(takewhile(lambda block: self._containers[block.element] is own, following))
+        if sum(map(_unlinked, with_it)) > HEAD_START_CHARS or len(with_it) == len(following):
+            return {own}
+        return {own, self._containers[following[len(with_it)].element]}
 
     def _find_body(self) -> list[Element]:
-        chars = Counter(element for element, role in self.own_roles.items() if role >= MAIN)
-        for block in self._open_blocks:
-            chars[self._containers[block.element]] += len(block.text) * (1 - block.link_share)
-        beside_headline = set()
-        if self.headline:
-            at = self._open_blocks.index(self.headline)
-            beside_headline = {self._containers[block.element] for block in self._open_blocks[at : at + 2]}
+        beside_headline = self._beside_headline()
 
         def odds(container: Element) -> float:
             place = ROLE_ODDS[self.roles[container]] * (HEADLINE_ODDS if container in beside_headline else 1)
-            return (chars[container] + HEAD_START_CHARS) * place
+            text = sum(map(_unlinked, self._members[container])) + HEAD_START_CHARS
+            return text * place * (INSERT_ODDS if container in self._inserts else 1)
 
-        if not chars:
+        if not (body := max(self._members, key=odds, default=None)):
             return []
-        body = max(chars, key=odds)
-        while self.own_roles[body] != self.roles[body]:
+        self._inserts.discard(body)
+        while self.roles[body] == ARTICLE != self._own_roles[body]:
             body = body.parent
-        # An article may be cut into sections that are named alike.
-        least = max(self._chars_in[body] / 5, HEAD_START_CHARS)
-        kind = body.parent, body.tag, body.names
-        alike = [part for part in chars if (part.parent, part.tag, part.names) == kind and chars[part] >= least]
-        return [body, *alike] if body.names or body.tag == "section" else [body]
+        # An article may be cut into parts that are named alike.
+        is_part = body.tag == "section" or self.roles[body] == MAIN
+        least = 0 if is_part else max(self._unlinked_in[body] / 5, HEAD_START_CHARS)
+        siblings = [one for one in self.page.elements if one.parent is body.parent and (body.names or is_part)]
+        alike = (one for one in siblings if (one.tag, one.names) == (body.tag, body.names))
+        return [body, *(one for one in alike if self._unlinked_in[one] >= least)]
+
+    def _body_blocks(self) -> list[Block]:
+        """The blocks in the body but not in its inserts, after any few that lead there from the headline."""
+        inside = set(self.body) - self._inserts
+        for element in self.page.elements:
+            if element.parent in inside and element not in self._inserts:
+                inside.add(element)
+        blocks = [block for block in self._open_blocks if block.element in inside]
+        # A heading at the very end belongs to whatever follows the body.
+        while blocks and blocks[-1].element.box.tag in HEADINGS and self.roles[blocks[-1].element] < ARTICLE:
+            if blocks[-1] is self.headline:
+                break
+            blocks.pop()
+        if not blocks or not self.headline:
+            return blocks
+        lead = self._open_blocks[self._open_blocks.index(self.headline) : self._open_blocks.index(blocks[0])]
+        return lead + blocks if len(lead) <= REMARK_BLOCKS else blocks
 
     def features(self) -> np.ndarray:
         """A row of the `FEATURES` for each block."""
-        inside = set(self.body)
-        for element in self.page.elements:
-            if element.parent in inside:
-                inside.add(element)
-        styles = Counter()
-        for block in self._open_blocks:
-            if block.element in inside:
-                styles[block.element.box.tag, block.element.box.names] += len(block.text) * (1 - block.link_share)
+        body_blocks, styles = dict.fromkeys(self._body_blocks()), Counter()
+        for block in body_blocks:
+            styles[block.element.box.tag, block.element.box.names] += _unlinked(block)
         usual_tag, _ = usual_style = max(styles, key=styles.get, default=("", ""))
         is_landmark = bool(self.body) and self.roles[self.body[0]] >= MAIN
         # Blocks that stand directly in the page need more than their tag in common.
         is_enclosed = bool(self.body) and self._blocks_in[self.body[0]] < len(self.page.blocks)
 
         def row(block: Block) -> tuple:
-            text, box, in_body = block.text, block.element.box, block.element in inside
+            text, box, in_body = block.text, block.element.box, block in body_blocks
             like_rest = box.tag == usual_tag if is_enclosed else (box.tag, box.names) == usual_style
             return (
                 1.0,
@@ -166,7 +222,7 @@ class Layout:
                 block.link_share,
                 text[-1] in ".!?…。",
                 len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text.lower())),
-                block is self.headline,
+                in_body and block is self.headline,
                 in_body,
                 in_body and (like_rest or box.tag in TEXT_TAGS or box.tag in ("td", "th")),
                 in_body and is_landmark,
