@@ -2,7 +2,7 @@
 
 1. Equal sets become one. Sets that agree on a min-hash are likely near copies, and form a family, which is
    cut into blocks of bounded size.
-2. Linked sets must share a token among their rarest few, their prefix. The index lists hold one entry per
+2. Linked sets must share several tokens among their rarest, their prefix. The index lists hold one entry per
    block, however many of its sets have the token, and are probed by skipping on positions.
 3. Each block is compared with itself and with its candidates. Only leaders are intersected; the answers of
    the other sets are derived from theirs. A comparison returns a row per set, never a row per pair.
@@ -33,6 +33,10 @@ BLOCK_SETS = 512
 BLOCK_SHINGLES = 1_000_000
 LIST_ENTRIES = 256
 
+# A prefix gets one more token, and has to share one more, for every so many shingles that a link takes. Two
+# long texts then don't become candidates for one rare passage that they have in common.
+SHINGLES_PER_EXTRA_MATCH = 50
+
 # How many pairs of list entries a task looks at in one go.
 PROBE_PAIRS = 2_000_000
 
@@ -40,13 +44,21 @@ PROBE_PAIRS = 2_000_000
 SET_KEY = ["fingerprint", "family"]
 
 
+def _extra_matches(sizes: np.ndarray, percent: int) -> np.ndarray:
+    return sizes * percent // (100 * SHINGLES_PER_EXTRA_MATCH)
+
+
+def _extra_matches_sql(percent: int) -> str:
+    return f"(size * {percent} DIV {100 * SHINGLES_PER_EXTRA_MATCH})"
+
+
 def _profile(order: ShingleOrder, texts: pa.Array, percent: int) -> pa.StructArray:
     tokens, bounds = order.sets(texts)
     starts, sizes = bounds[:-1], np.diff(bounds)
     hashes = scramble(tokens).view(np.int64)
     # The rarest quarter holds what one copy has of its own, and the commonest half any boilerplate.
     typical = np.stack([starts + sizes // 4, starts + (sizes + 1) // 2], axis=1).ravel()
-    prefix_sizes = np.minimum(sizes, sizes * (100 - percent) // 100 + 1)
+    prefix_sizes = np.minimum(sizes, sizes * (100 - percent) // 100 + 1 + _extra_matches(sizes, percent))
     return structs(
         size=sizes,
         fingerprint=group_sums(hashes, bounds),
@@ -69,7 +81,8 @@ def _index_entries(members: DataFrame, percent: int) -> DataFrame:
     """For each prefix `token` that several blocks have: each `block`, its least `size` and its greatest `reach`."""
     postings = members.select("block", "size", F.posexplode("prefix").alias("position", "token"))
     shared = postings.groupBy("token").agg(F.expr("min(block) < max(block) AS shared")).where("shared").select("token")
-    reach = f"max((size - position) * {100 + percent} DIV {percent} - size) AS reach"
+    unmatched = f"greatest(position - {_extra_matches_sql(percent)}, 0)"
+    reach = f"max((size - {unmatched}) * {100 + percent} DIV {percent} - size) AS reach"
     entries = join_lookup(postings, shared, ["token"], "semi").groupBy("token", "block")
     return pin(entries.agg(F.expr(reach), F.expr("min(size) AS size")))
 
@@ -79,19 +92,22 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = batch["entries"].value_lengths().to_numpy().astype(np.int64)
         for part in slices(lengths**2, PROBE_PAIRS):
             blocks, sizes, reaches = (field.to_numpy() for field in batch["entries"][part].flatten().flatten())
-            one, other = (blocks[entries] for entries in probe_lists(bounds_of(lengths[part]), sizes, reaches))
-            pairs = pa.table({"one": np.minimum(one, other), "other": np.maximum(one, other)})
-            yield from pairs.group_by(["one", "other"], use_threads=False).aggregate([]).to_batches()
+            found = np.stack(probe_lists(bounds_of(lengths[part]), sizes, reaches))
+            pairs = pa.table({"one": blocks[found].min(0), "other": blocks[found].max(0), "size": sizes[found].min(0)})
+            grouped = pairs.group_by(["one", "other"], use_threads=False)
+            yield from grouped.aggregate([("size", "min"), ("size", "count")]).to_batches()
 
 
-def _candidate_pairs(entries: DataFrame) -> DataFrame:
+def _candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """The blocks `one` and `other` that may hold a link. A long list is probed two pieces at a time."""
     long_lists = entries.groupBy("token").agg(F.expr(f"ceil(count(*) / {LIST_ENTRIES}) AS pieces")).where("pieces > 1")
     cut = join_lookup(entries, long_lists, ["token"], "left").fillna(1, "pieces")
     dealt = cut.selectExpr("*", "pmod(block, pieces) AS piece", "explode(sequence(0, pieces - 1)) AS partner")
     gathered = dealt.groupBy("token", F.least("piece", "partner"), F.greatest("piece", "partner"))
     probed = gathered.agg(F.collect_list(F.struct("block", "size", "reach")).alias("entries")).select("entries")
-    return pin(probed.mapInArrow(_probe, "one bigint, other bigint").distinct())
+    matches = probed.mapInArrow(_probe, "one bigint, other bigint, size_min bigint, size_count bigint")
+    totals = matches.groupBy("one", "other").agg(F.expr("min(size_min) AS size"), F.expr("sum(size_count) AS matches"))
+    return pin(totals.where(f"matches > {_extra_matches_sql(percent)}").select("one", "other"))
 
 
 def _block_bodies(rows: DataFrame, sets: DataFrame, order: Callable[[], ShingleOrder]) -> DataFrame:
@@ -147,7 +163,7 @@ def _linked_sets(rows: DataFrame, members: DataFrame, order: Callable[[], Shingl
         block = F.expr("xxhash64(family, pmod(fingerprint, coalesce(n_blocks, 1)))")
         return join_lookup(frame, large_families, ["family"], "left").withColumn("block", block)
 
-    pairs = _candidate_pairs(_index_entries(with_block(members), percent))
+    pairs = _candidate_pairs(_index_entries(with_block(members), percent), percent)
     placed = with_block(sets).select("block", "doc_id", "digest", "fingerprint", "copies")
     mentions = placed.select("block").union(pairs.selectExpr("explode(array(one, other))"))
     needed = join_large(placed, mentions.groupBy("block").count().where("count > 1"), ["block"], "semi")

@@ -20,8 +20,8 @@ PANEL_TOKENS = 2048
 def probe_lists(bounds: np.ndarray, sizes: np.ndarray, reaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of entries of the same list that are each within the other's reach.
 
-    An entry's reach is the largest partner that its set can have if this token is the first they share. The
-    later the token's position, the less it is. A list is cut into runs of equal size, each sorted by
+    An entry's reach is the largest partner that its set can have if this token is among the first they share.
+    The later the token's position, the less it is. A list is cut into runs of equal size, each sorted by
     position, so a probe takes the front of each run it can reach and skips the rest unseen.
     """
     lists = owners(bounds) << 32
