@@ -24,12 +24,12 @@ from tillstream.tasks import ship_with_tasks
 PRIOR_WEIGHTS = {
     "bias": -3.5,
     "length": 0.5,
-    "link_share": -4.0,
+    "link_share": -5.0,
     "ends_sentence": 0.4,
     "notice": -1.2,
     "headline": 5.0,
     "in_body": 2.2,
-    "like_body": 2.6,
+    "like_body": 3.5,
     "in_landmark": 1.5,
     "furniture": -12.0,
 }
