@@ -12,7 +12,7 @@ from tillstream.plans.scratch import pin, run_folder
 from tillstream.sinks.tables import save_table
 from tillstream.sources.dataset import ROOT_ID, load, unpack_sink_files, with_root
 from tillstream.sources.folders import list_files, root_folders, with_fingerprint
-from tillstream.sources.parquet_files import IS_DATA_FILE, with_footers
+from tillstream.sources.parquet_files import IS_DATA_FILE, inspect_files
 from tillstream.storage import PathLike
 
 
@@ -26,11 +26,11 @@ class FolderAudit(NamedTuple):
     totals: DataFrame
 
 
-def audit_roots(roots: DataFrame, check_pages: bool = False) -> FolderAudit:
-    """Count the rows of every finished Parquet file under the folders in column `root`."""
+def audit_roots(roots: DataFrame) -> FolderAudit:
+    """Decode and count the rows of every finished Parquet file under the folders in column `root`."""
     listing = list_files(roots)
-    counted = with_footers(listing.files.where(IS_DATA_FILE), check_pages)
-    files = pin(counted.selectExpr("root", "rel_path", "name AS file_name", "row_count"))
+    counted = inspect_files(listing.files.where(IS_DATA_FILE))
+    files = counted.frame.selectExpr("root", "rel_path", "name AS file_name", "row_count")
     found = (
         files.unionByName(listing.found, allowMissingColumns=True)
         .groupBy("root")
@@ -52,9 +52,9 @@ def audit_roots(roots: DataFrame, check_pages: bool = False) -> FolderAudit:
     return FolderAudit(files, totals)
 
 
-def audit_folders(spark: SparkSession, folders: Iterable[PathLike], check_pages: bool = False) -> FolderAudit:
+def audit_folders(spark: SparkSession, folders: Iterable[PathLike]) -> FolderAudit:
     """`audit_roots` for one or more paths."""
-    return audit_roots(root_folders(spark, folders), check_pages)
+    return audit_roots(root_folders(spark, folders))
 
 
 def _copies(healthy: FileSet) -> DataFrame:
@@ -77,15 +77,15 @@ def find_leftovers(roots: DataFrame) -> DataFrame:
         return files.selectExpr("root", "rel_path", f"{kind} AS kind", "size_bytes")
 
     files = list_files(roots).files
-    opened = with_footers(files.where(IS_DATA_FILE))
-    data_files = FileSet.of(opened.select("root", "rel_path", "path", "size_bytes", "row_count"))
-    by_footer = "nvl2(row_count, 'zero_rows', 'unreadable')"
+    opened = inspect_files(files.where(IS_DATA_FILE))
+    data_files = opened.narrowed(opened.frame.select("root", "rel_path", "path", "size_bytes", "row_count"))
+    by_content = "nvl2(row_count, 'zero_rows', 'unreadable')"
     by_name = """CASE WHEN contains(name, '.inprogress') THEN 'unfinished'
                       WHEN NOT startswith(name, 'part-') THEN 'foreign'
                       ELSE 'zero_bytes' END"""
     return (
         listed(files.frame.where(f"NOT {IS_DATA_FILE}"), by_name)
-        .union(listed(data_files.frame.where("coalesce(row_count, 0) = 0"), by_footer))
+        .union(listed(data_files.frame.where("coalesce(row_count, 0) = 0"), by_content))
         .union(listed(_copies(data_files.where("row_count > 0")), "'copy'"))
     )
 

@@ -26,13 +26,13 @@ AVRO_SCHEMA = {
 TEXT_DATE_LAYOUT = {**WIRE_LAYOUT, "invoice_date": "string"}
 
 
-def to_wire() -> Column:
+def to_wire(layout: Mapping[str, str] = WIRE_LAYOUT) -> Column:
     """The message value for the invoice line in the current row."""
 
     def encode_line(*columns: pa.Array) -> pa.Array:
         return encode(columns)
 
-    return F.arrow_udf(encode_line, "binary")(*(F.expr(f"CAST({field.name} AS {field.type})") for field in FIELDS))
+    return F.arrow_udf(encode_line, "binary")(*(F.expr(f"CAST({name} AS {kind})") for name, kind in layout.items()))
 
 
 def from_wire(

@@ -4,6 +4,9 @@ New files are written and checked in a journal folder outside the roots, and com
 list of files they replace. Only then are the old files hidden and, after all of them, the new ones moved
 in. A reader may miss rows during that swap but never sees one twice. Old files stay where they are,
 renamed to `.<name>.retired-<run>`.
+
+The new files have just the columns of the old ones. A hidden index beside them says which of their rows
+came from which hour folder and file, so that `read_landed` gives the same table before and after.
 """
 
 import math
@@ -17,13 +20,14 @@ from pyspark.sql import functions as F
 
 from tillstream.plans.file_tasks import FileSet, spread_files
 from tillstream.plans.joins import Sized, join_lookup, sized
-from tillstream.plans.scratch import pin_and_measure, run_folder
+from tillstream.plans.scratch import pin, pin_and_measure, run_folder
 from tillstream.schema import SINK_SCHEMA, TO_SINK_NAMES
 from tillstream.session import core_count
 from tillstream.sinks.tables import RETIRED_MARK, CommittedTable
 from tillstream.sources.dataset import ROOT_ID, unpack_sink_files
 from tillstream.sources.folders import list_files
-from tillstream.sources.parquet_files import IS_DATA_FILE, read_row_groups, row_groups, with_footers
+from tillstream.sources.landed import COMPACTED_PREFIX, IS_COMPACTED, ORIGINS_FOLDER, place_of
+from tillstream.sources.parquet_files import IS_DATA_FILE, inspect_files, read_row_groups, row_groups
 from tillstream.storage import PathLike, SharedPath
 from tillstream.tasks import locate
 
@@ -61,8 +65,9 @@ class Compaction:
     def run(self, roots: DataFrame, smaller_than: int | None = None) -> DataFrame:
         """Rewrite the readable files in the current layout under each `root`, or only the small ones.
 
-        A run that was interrupted is finished first. Returns each root's files before and after, and
-        its rows, summed quantity and distinct invoices as counted in the new files.
+        A run that was interrupted is finished first, and the files of earlier runs stay as they are. Returns
+        each root's files before and after, and its rows, summed quantity and distinct invoices as counted
+        in the new files.
         """
         self.swap()
         summary = self.prepare(roots, smaller_than)
@@ -73,10 +78,10 @@ class Compaction:
         """Write and check the new files, without changing anything that a reader can see."""
         if self.journal.receipt().get("swap_pending"):
             raise RuntimeError(f"the compaction in {self.journal.folder} has to be swapped in first")
-        files = list_files(roots).files.where(IS_DATA_FILE)
+        files = list_files(roots).files.where(f"{IS_DATA_FILE} AND NOT {IS_COMPACTED}")
         if smaller_than is not None:
             files = files.where(f"size_bytes < {smaller_than}")
-        old = FileSet.of(with_footers(files).where("layout = 'current'"))
+        old = FileSet.of(inspect_files(files).frame.where("layout = 'current'"))
         plan = sized(
             old.frame.groupBy("root").agg(
                 F.expr("sha2(root, 256) AS root_key"),
@@ -86,24 +91,31 @@ class Compaction:
             )
         )
         with self.journal.commit() as draft:
-            self._rewrite(old, plan, draft.folder / "new")
+            self._rewrite(old, plan, draft.folder)
             summary = self._checked_summary(plan, draft.folder / "new")
             old.frame.select("root", "path", "name").write.parquet(str(draft.folder / "old"))
             draft.receipt.update(swap_pending=True, run=uuid.uuid4().hex)
         return summary
 
     def _rewrite(self, old: FileSet, plan: Sized, folder: SharedPath) -> None:
-        """Deal each root's row groups into its bins, and let one task write each bin as one file."""
+        """Deal each root's row groups into its bins, let one task write each bin as a file, and index them."""
         tasks = max(math.ceil(old.total_bytes / self.target_bytes), core_count(self.spark))
         task = f"CAST((pmod(xxhash64(root), {tasks}) + pmod(xxhash64(path, row_group), bins)) % {tasks} AS INT)"
         pieces = join_lookup(row_groups(old.frame, "current"), plan, ["root"]).withColumn("task", F.expr(task))
         if old.total_bytes > old.file_count * TINY_FILE_BYTES:
             # The task that writes a bin also reads it, so only file names are shuffled.
-            rows = read_row_groups(pieces.repartitionById(tasks, "task"), "current", keep=["root_key"])
+            rows = read_row_groups(pieces.repartitionById(tasks, "task"), "current", keep=["root_key", "rel_path"])
         else:
             spread = spread_files(pieces, old, by=("path", "row_group"))
-            rows = read_row_groups(spread, "current", keep=["root_key", "task"]).repartitionById(tasks, "task")
-        rows.drop("task").withColumnsRenamed(TO_SINK_NAMES).write.partitionBy("root_key").parquet(str(folder))
+            rows = read_row_groups(spread, "current", keep=["root_key", "rel_path", "task"])
+            rows = rows.repartitionById(tasks, "task")
+        in_order = rows.sortWithinPartitions("root_key", "rel_path").drop("task", "rel_path")
+        in_order.withColumnsRenamed(TO_SINK_NAMES).write.partitionBy("root_key").parquet(str(folder / "new"))
+
+        ends = "sum(piece_rows) OVER (PARTITION BY root_key, task ORDER BY rel_path, row_group)"
+        runs = "task AS file_no", f"{ends} - piece_rows AS first_row", "piece_rows AS row_count", *place_of("path")
+        origins = pieces.selectExpr("root_key", *runs).hint("rebalance", "root_key")
+        origins.write.partitionBy("root_key").parquet(str(folder / "origins"))
 
     def _new_rows(self, folder: SharedPath) -> DataFrame:
         rows = self.spark.read.schema(f"{SINK_SCHEMA}, root_key string").parquet(folder.pattern)
@@ -137,11 +149,16 @@ class Compaction:
         retired = f"concat(left(path, length(path) - length(name)), '.', name, '{RETIRED_MARK}{receipt['run']}')"
         rename_files(old.selectExpr("path AS source", f"{retired} AS target"))
 
-        roots = old.selectExpr("root", "sha2(root, 256) AS root_key").distinct()
-        waiting = sized(self._new_rows(prepared / "new").select("root_key", "name").distinct())
-        source = F.concat(F.lit(f"{prepared}/new/root_key="), "root_key", F.lit("/"), "name").alias("source")
-        target = F.concat_ws("/", "root", F.lit(f"compacted-{receipt['run']}"), "name").alias("target")
-        rename_files(join_lookup(waiting.frame, roots, ["root_key"]).select(source, target))
+        home = f"concat(root, '/{COMPACTED_PREFIX}{receipt['run']}/') AS home"
+        homes = sized(old.selectExpr(home, "sha2(root, 256) AS root_key").distinct())
+        # The index goes first, and under names that no audit takes for those of data files.
+        for kind, prefix in (("origins", f"{ORIGINS_FOLDER}/of-"), ("new", "")):
+            written = self.spark.read.format("binaryFile").load((prepared / kind).pattern, recursiveFileLookup=True)
+            root_key = "substring_index(split_part(path, '/', -2), '=', -1) AS root_key"
+            waiting = pin(written.selectExpr(root_key, "split_part(path, '/', -1) AS name"))
+            source = F.concat(F.lit(f"{prepared}/{kind}/root_key="), "root_key", F.lit("/"), "name").alias("source")
+            target = F.concat("home", F.lit(prefix), "name").alias("target")
+            rename_files(join_lookup(waiting, homes, ["root_key"]).select(source, target))
         with self.journal.commit() as draft:
             draft.receipt["swap_pending"] = False
 

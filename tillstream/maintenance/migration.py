@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.codec import clean_lines, parse_text_dates
-from tillstream.plans.file_tasks import FileSet, spread_files
+from tillstream.plans.file_tasks import spread_files
 from tillstream.plans.joins import join_lookup
 from tillstream.plans.scratch import run_folder
 from tillstream.schema import FROM_SINK_NAMES, LINE_COLUMNS, TO_SINK_NAMES
 from tillstream.sinks.tables import save_table
 from tillstream.sources.dataset import unpack_sink_files
 from tillstream.sources.folders import list_files
-from tillstream.sources.parquet_files import IS_DATA_FILE, read_row_groups, row_groups, with_footers
+from tillstream.sources.parquet_files import IS_DATA_FILE, inspect_files, read_row_groups, row_groups
 from tillstream.storage import PathLike
 
 
@@ -29,7 +29,7 @@ def migrate_layouts(roots: DataFrame, output: PathLike) -> Migration:
 
     An older text date becomes epoch milliseconds. If it is invalid it becomes null, with `date_rejected`.
     """
-    files = FileSet.of(with_footers(list_files(roots).files.where(IS_DATA_FILE)))
+    files = inspect_files(list_files(roots).files.where(IS_DATA_FILE))
 
     def rows_of(layout: str) -> DataFrame:
         pieces = spread_files(row_groups(files.frame, layout), files, by=("path", "row_group"))

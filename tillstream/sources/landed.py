@@ -1,23 +1,68 @@
 """An ingest job's output folder as the landed table that reports, audits and models take."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstream.schema import FROM_SINK_NAMES, SINK_SCHEMA
+from tillstream.plans.joins import join_lookup
+from tillstream.schema import FROM_SINK_NAMES, LINE_COLUMNS, SINK_SCHEMA
 from tillstream.storage import PathLike, SharedPath
 
+# Each compaction leaves its files in a folder of its own, with an index of where their rows were before.
+COMPACTED_PREFIX = "compacted-"
+ORIGINS_FOLDER = "_origins"
+_ORIGINS_SCHEMA = "file_no int, first_row bigint, row_count bigint, hour_folder string, file_name string"
+
+_COMPACTION = rf"(.*/{COMPACTED_PREFIX}[0-9a-f]{{32}})/"
+IS_COMPACTED = f"(path RLIKE '{_COMPACTION}')"
+
 _PLACE = r".*/(\d{4}-\d\d-\d\d--\d\d)/(.+)"
+_BLOCK_ROWS = 256
+
+
+def place_of(path: str) -> tuple[str, str]:
+    """SQL for the `hour_folder` of a file, `unknown` if it lies in none, and for its `file_name` in there."""
+    hour, name = (f"nullif(regexp_extract({path}, r'{_PLACE}', {group}), '')" for group in (1, 2))
+    return f"nvl({hour}, 'unknown') AS hour_folder", f"nvl({name}, substring_index({path}, '/', -1)) AS file_name"
+
+
+def _with_former_places(rows: DataFrame, origins: DataFrame) -> DataFrame:
+    """Look up each compacted row among the few runs of rows that touch its block of its file."""
+    compaction = f"regexp_extract(path, '{_COMPACTION}') AS compaction"
+    blocks = f"explode(sequence(first_row DIV {_BLOCK_ROWS}, (first_row + row_count - 1) DIV {_BLOCK_ROWS})) AS block"
+    key = ["compaction", "file_no", "block"]
+    runs = origins.selectExpr("*", compaction, blocks).groupBy(*key)
+    runs = runs.agg(F.expr("collect_list(struct(first_row, hour_folder, file_name)) AS runs"))
+    file_no = r"try_cast(regexp_extract(path, r'/part-(\d+)[^/]*$') AS INT) AS file_no"
+    keyed = rows.selectExpr("*", compaction, file_no, f"row DIV {_BLOCK_ROWS} AS block")
+    placed = join_lookup(keyed, runs, key, "left")
+    own_run = "array_max(filter(runs, run -> run.first_row <= row)) AS run"
+    return placed.selectExpr(*LINE_COLUMNS, own_run).selectExpr(
+        *LINE_COLUMNS, "nvl(run.hour_folder, 'unknown') AS hour_folder", "nvl(run.file_name, 'unknown') AS file_name"
+    )
 
 
 def read_landed(spark: SparkSession, folder: PathLike) -> DataFrame:
-    """The lines in the finished files under a folder, each with its `hour_folder` and its `file_name` in it.
+    """The lines in the finished files under a folder, each with the `hour_folder` and `file_name` it landed in.
 
-    A file in no hour folder, such as a compacted one, has the hour `unknown`.
+    Compaction doesn't change those. A file that was never in an hour folder has the hour `unknown`.
     """
-    files = spark.read.schema(SINK_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter="part-*")
-    hour, name = (f"nullif(regexp_extract(_metadata.file_path, r'{_PLACE}', {group}), '')" for group in (1, 2))
-    return (
-        files.parquet(SharedPath(spark, folder).pattern)
+    folder = SharedPath(spark, folder)
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"
+    rows = (
+        spark.read.schema(SINK_SCHEMA)
+        .parquet(folder.pattern, recursiveFileLookup=True, pathGlobFilter="part-*")
         .where("NOT contains(_metadata.file_name, '.inprogress')")
-        .selectExpr("*", f"nvl({hour}, 'unknown') AS hour_folder", f"nvl({name}, _metadata.file_name) AS file_name")
-        .withColumnsRenamed(FROM_SINK_NAMES)
     )
+
+    def rows_where(condition: str) -> DataFrame:
+        located = rows.where(condition).selectExpr("*", path, "_metadata.row_index AS row")
+        return located.withColumnsRenamed(FROM_SINK_NAMES)
+
+    indexes = [folder / f"{name}/{ORIGINS_FOLDER}" for name in folder.names() if name.startswith(COMPACTED_PREFIX)]
+    patterns = [f"{index.pattern}/*" for index in indexes if index.exists()]
+    is_indexed = f"_metadata.file_path RLIKE '{_COMPACTION}'" if patterns else "false"
+    landed = rows_where(f"NOT {is_indexed}").selectExpr(*LINE_COLUMNS, *place_of("path"))
+    if not patterns:
+        return landed
+    origins = spark.read.schema(_ORIGINS_SCHEMA).parquet(*patterns).selectExpr("*", path)
+    return landed.union(_with_former_places(rows_where(is_indexed), origins))

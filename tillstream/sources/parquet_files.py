@@ -24,9 +24,18 @@ LAYOUTS = {
     "older": {field.wire_name: field.type for field in FIELDS} | {"InvoiceDate": "string"},
 }
 
+# A file is inspected by one more task for each time that it holds this many bytes.
+INSPECTION_BYTES = 32 * 1024 * 1024
+
 _ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
-_STORED_TYPES = {"BYTE_ARRAY": "string", "INT32": "int", "INT64": "bigint", "DOUBLE": "double"}
-_PLAIN_ANNOTATIONS = ("NONE", "STRING", "INT")
+_STORED_TYPES = {
+    ("BYTE_ARRAY", "String"): "string",
+    ("INT32", "None"): "int",
+    ("INT32", "Int(bitWidth=32, isSigned=true)"): "int",
+    ("INT64", "None"): "bigint",
+    ("INT64", "Int(bitWidth=64, isSigned=true)"): "bigint",
+    ("DOUBLE", "None"): "double",
+}
 _MAGIC = b"PAR1"
 _TAIL_BYTES = 64 * 1024
 _BATCH_ROWS = 10_000
@@ -46,47 +55,79 @@ def _footer(file: pa.NativeFile) -> pq.FileMetaData | None:
         return None
 
 
+def _stored_type(column: pq.ColumnSchema) -> str | None:
+    return _STORED_TYPES.get((column.physical_type, str(column.logical_type)))
+
+
 def _layout(footer: pq.FileMetaData) -> str | None:
-    stored = {
-        column.path: _STORED_TYPES.get(column.physical_type) if column.logical_type.type in _PLAIN_ANNOTATIONS else None
-        for column in footer.schema
-    }
-    return next((name for name, columns in LAYOUTS.items() if stored == columns), None)
+    stored = sorted((column.path, _stored_type(column) or "") for column in footer.schema)
+    return next((name for name, columns in LAYOUTS.items() if stored == sorted(columns.items())), None)
+
+
+class _WatchedFile:
+    """A file that remembers a failure of its storage, which Arrow would report just like damage."""
 
+    def __init__(self, file: pa.NativeFile):
+        self._file, self.outage = file, None
+        self.closed, self.seek, self.tell = False, file.seek, file.tell
 
-def _pages_decode(file: pa.NativeFile, footer: pq.FileMetaData) -> bool:
+    def read(self, size: int) -> bytes:
+        try:
+            return self._file.read(size)
+        except OSError as outage:
+            self.outage = outage
+            raise
+
+
+def _pages_decode(file: pa.NativeFile, footer: pq.FileMetaData, groups: Sequence[int]) -> bool:
+    watched = _WatchedFile(file)
     try:
-        batches = pq.ParquetFile(file, metadata=footer, page_checksum_verification=True).iter_batches(use_threads=False)
-        return sum(len(batch) for batch in batches) == footer.num_rows
-    except (pa.ArrowException, OSError):
+        reader = pq.ParquetFile(watched, metadata=footer, page_checksum_verification=True)
+        rows = sum(len(batch) for batch in reader.iter_batches(_BATCH_ROWS, groups, use_threads=False))
+    except (pa.ArrowException, OSError) as failure:
+        if watched.outage or isinstance(failure, MemoryError):
+            raise
         return False
+    return rows == sum(footer.row_group(group).num_rows for group in groups)
 
 
-def with_footers(files: FileSet, check_pages: bool = False) -> DataFrame:
-    """Add each file's `row_count`, `row_groups` and `layout`, all null if it isn't readable Parquet.
+def inspect_part(file: pa.NativeFile, part: int, parts: int) -> tuple[list[int] | None, str | None]:
+    """The rows of each row group and the layout, if the footer and this part's share of the groups decode."""
+    footer = _footer(file)
+    if footer is None or not _pages_decode(file, footer, list(range(part, footer.num_row_groups, parts))):
+        return None, None
+    return [footer.row_group(group).num_rows for group in range(footer.num_row_groups)], _layout(footer)
 
-    Only footers are read, which finds files that were cut off. `check_pages` decodes all data as well.
-    """
 
-    def inspect(path: str) -> tuple:
-        with open_file(path) as file:
-            footer = _footer(file)
-            if footer is None or (check_pages and not _pages_decode(file, footer)):
-                return None, None, None
-        return footer.num_rows, footer.num_row_groups, _layout(footer)
+def inspect_files(files: FileSet) -> FileSet:
+    """Add each file's `row_count`, `group_rows` and `layout`, all null unless every page of it decodes.
 
-    def read_footers(paths: pa.Array) -> pa.Array:
-        facts = pa.struct({"row_count": pa.int64(), "row_groups": pa.int32(), "layout": pa.string()})
-        return pa.array([inspect(path) for path in paths.to_pylist()], facts)
+    Several tasks share the row groups of a large file. A storage outage fails the task instead.
+    """
 
-    footers = F.arrow_udf(read_footers, "row_count bigint, row_groups int, layout string")("path")
-    return spread_files(files.frame, files, read_whole=check_pages).select("*", F.inline(F.array(footers)))
+    def inspect_parts(paths: pa.Array, numbers: pa.Array, counts: pa.Array) -> pa.Array:
+        facts = []
+        for path, part, parts in zip(paths.to_pylist(), numbers.to_pylist(), counts.to_pylist()):
+            with open_file(path) as file:
+                facts.append(inspect_part(file, part, parts))
+        return pa.array(facts, pa.struct({"group_rows": pa.list_(pa.int64()), "layout": pa.string()}))
+
+    parts = f"size_bytes DIV {INSPECTION_BYTES} + 1"
+    pieces = files.frame.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS part")
+    facts = F.arrow_udf(inspect_parts, "group_rows array<bigint>, layout string")("path", "part", F.expr(parts))
+    inspected = spread_files(pieces, files, by=("path", "part")).select(*files.frame.columns, F.inline(F.array(facts)))
+    if files.largest_bytes >= INSPECTION_BYTES:
+        all_sound = "count(group_rows) = count(*)"
+        agreed = (f"if({all_sound}, first({fact}), NULL) AS {fact}" for fact in ("group_rows", "layout"))
+        inspected = inspected.groupBy(*files.frame.columns).agg(*map(F.expr, agreed))
+    row_count = "aggregate(group_rows, 0L, (total, rows) -> total + rows) AS row_count"
+    return FileSet.of(inspected.selectExpr("*", row_count))
 
 
 def row_groups(files: DataFrame, layout: str) -> DataFrame:
-    """The pieces in which the files of a layout can be read: their `with_footers` rows, once per `row_group`."""
-    holding_rows = files.where(f"layout = '{layout}' AND row_count > 0")
-    return holding_rows.selectExpr("*", "explode(sequence(0, row_groups - 1)) AS row_group")
+    """The pieces in which inspected files of a layout can be read: one for each `row_group`, with its `piece_rows`."""
+    groups = "posexplode(group_rows) AS (row_group, piece_rows)"
+    return files.where(f"layout = '{layout}'").selectExpr("*", groups).where("piece_rows > 0").drop("group_rows")
 
 
 def _filled_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
