@@ -6,12 +6,13 @@ hardly move. A score is a distance from the normal in such spreads, comparable t
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.lines import IS_RETURN, IS_SALE, UNITS
+from tillstream.functions.lines import IS_PRICED, IS_SALE, UNITS
 from tillstream.plans.joins import Sized, join_lookup, sized
 from tillstream.plans.ordered import magnitude_block, with_preceding
 from tillstream.plans.scratch import pin, run_folder
@@ -23,8 +24,8 @@ from tillstream.storage import PathLike
 # Lines from this score on are worth a look.
 REVIEW_SCORE = 4.0
 
-# Fewer lines than this say nothing about a product or a customer.
-MIN_HISTORY = 5
+# Quartiles say little about this few lines. Beyond them, a spread moves from the least towards the measured one.
+PRIOR_LINES = 4
 
 # The least spreads, as logarithms. Without them one cent would stand out for a product with a fixed price.
 MIN_SPREADS = {"price": 0.25, "units": 0.7, "habit": 0.7}
@@ -32,57 +33,85 @@ MIN_SPREADS = {"price": 0.25, "units": 0.7, "habit": 0.7}
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_DISTANCE = 1.349
 
+_MEASURES = {"price": "log_price", "units": "log_units"}
+_PAIR = ["customer_id", "stock_code"]
+
 
 def _with_logs(lines: DataFrame) -> DataFrame:
-    priced = lines.where(f"stock_code IS NOT NULL AND ({IS_SALE} OR {IS_RETURN})")
-    return priced.selectExpr(*LINE_COLUMNS, "ln(unit_price) AS log_price", f"ln({UNITS}) AS log_units")
+    """Logarithms of sizes, null for zero and for what is no number."""
+    price = "if(abs(unit_price) < double('Infinity'), abs(unit_price), NULL)"
+    return lines.selectExpr(*LINE_COLUMNS, f"ln({price}) AS log_price", f"ln({UNITS}) AS log_units")
 
 
-def _profile(rows: DataFrame, key: str, **measures: str) -> DataFrame:
-    """Per key with enough history, the `<name>_centre` and `<name>_spread` of each SQL expression."""
+def _profile(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    """Per key, its `lines` and the `<name>_centre` and `<name>_spread` of each SQL expression."""
     quartiles, columns = [], []
+    trust = f"greatest(1 - {PRIOR_LINES} / greatest(lines, 1), 0)"
     for name, value in measures.items():
         quartiles.append(F.expr(f"approx_percentile({value}, array(0.25, 0.5, 0.75), 1000) AS {name}"))
-        spread = f"greatest(({name}[2] - {name}[0]) / {_QUARTILE_DISTANCE}, {MIN_SPREADS[name]})"
-        columns += [f"{name}[1] AS {name}_centre", f"{spread} AS {name}_spread"]
-    known = rows.groupBy(key).agg(F.expr("count(*) AS lines"), *quartiles).where(f"lines >= {MIN_HISTORY}")
-    return known.selectExpr(key, *columns)
+        excess = f"greatest(({name}[2] - {name}[0]) / {_QUARTILE_DISTANCE} - {MIN_SPREADS[name]}, 0)"
+        columns += [f"{name}[1] AS {name}_centre", f"{MIN_SPREADS[name]} + {trust} * {excess} AS {name}_spread"]
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS lines"), *quartiles).selectExpr(*keys, "lines", *columns)
 
 
 @dataclass(frozen=True)
 class NormalLines:
-    """Each product's usual price and quantity, and how much more or less than usual each customer takes."""
+    """The usual price and quantity in the shop and of each product, each customer's habit, and what they bought.
+
+    A product with a single sale or none has nothing of its own to be held against, and gets the shop's profile.
+    """
 
+    shop: Sized
     products: Sized
     customers: Sized
+    purchases: Sized
 
     @classmethod
     def learn(cls, lines: DataFrame) -> NormalLines:
-        sales = _with_logs(lines).where("quantity > 0")
-        products = sized(_profile(sales, "stock_code", price="log_price", units="log_units"))
-        known = join_lookup(sales.where("customer_id IS NOT NULL"), products, ["stock_code"])
-        return cls(products, sized(_profile(known, "customer_id", habit="log_units - units_centre")))
+        sales = _with_logs(lines).where(IS_SALE)
+        products = sized(_profile(sales.dropna(subset="stock_code"), ["stock_code"], _MEASURES))
+        known = join_lookup(sales.dropna(subset="customer_id"), products, ["stock_code"])
+        # A single line is no habit, and a few are part of one.
+        habits = _profile(known.drop("lines"), ["customer_id"], {"habit": "log_units - units_centre"}).selectExpr(
+            "customer_id", f"habit_centre * least((lines - 1) / {PRIOR_LINES}, 1) AS habit_centre", "habit_spread"
+        )
+        purchases = sales.dropna(subset=_PAIR).groupBy(*_PAIR).agg(F.expr("sum(quantity) AS bought"))
+        return cls(sized(_profile(sales, [], _MEASURES)), products, sized(habits), sized(purchases))
 
     def save(self, folder: PathLike) -> None:
-        save_table(self.products.frame, f"{folder}/products")
-        save_table(self.customers.frame, f"{folder}/customers")
+        for part in fields(self):
+            save_table(getattr(self, part.name).frame, f"{folder}/{part.name}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: PathLike) -> NormalLines:
-        return cls(*(sized(SnapshotTable(spark, f"{folder}/{name}").read()) for name in ("products", "customers")))
+        return cls(*(sized(SnapshotTable(spark, f"{folder}/{part.name}").read()) for part in fields(cls)))
+
+    def _with_expectations(self, lines: DataFrame) -> DataFrame:
+        is_return = "quantity < 0 AND customer_id IS NOT NULL AND stock_code IS NOT NULL"
+        returns = join_lookup(lines.where(is_return), self.purchases, _PAIR, "left").fillna(0, "bought")
+        lines = lines.where(f"({is_return}) IS NOT TRUE").unionByName(returns, allowMissingColumns=True)
+        shop = self.shop.frame.drop("lines").first().asDict()
+        usual = {name: F.when(F.col("lines") > 1, F.col(name)).otherwise(value) for name, value in shop.items()}
+        profiled = join_lookup(lines, self.products, ["stock_code"], "left").withColumns(usual)
+        return join_lookup(profiled, self.customers, ["customer_id"], "left", costly=True)
 
     def score(self, lines: DataFrame) -> DataFrame:
-        """Each sale and return of a known product, with what was expected and its most unusual aspect."""
-        known = join_lookup(_with_logs(lines), self.products, ["stock_code"])
-        compared = (
-            join_lookup(known, self.customers, ["customer_id"], "left", costly=True)
-            .withColumn("expected", F.expr("units_centre + coalesce(habit_centre, 0)"))
-            .selectExpr(
-                "*",
-                "abs(log_price - price_centre) / price_spread AS by_price",
-                # Small quantities are never a concern.
-                "(log_units - expected) / greatest(units_spread, habit_spread) AS by_units",
-            )
+        """Every line, with what was expected and its most unusual aspect.
+
+        A price of zero is worth a look, and a negative or infinite one twice so. So is a known customer's
+        return of more than they ever bought, whereas any return that their purchases cover is fine.
+        """
+        price_distance = "coalesce(abs(log_price - price_centre) / price_spread, 0)"
+        compared = self._with_expectations(_with_logs(lines)).selectExpr(
+            "*",
+            "units_centre + coalesce(habit_centre, 0) AS expected",
+            f"""CASE WHEN unit_price IS NULL OR {IS_PRICED} THEN {price_distance}
+                     WHEN unit_price = 0 THEN {REVIEW_SCORE}
+                     ELSE {2 * REVIEW_SCORE} + {price_distance} END AS by_price""",
+            # Small quantities are never a concern.
+            f"""CASE WHEN bought IS NULL THEN greatest((log_units - expected) / greatest(units_spread, habit_spread), 0)
+                     WHEN {UNITS} > bought THEN {REVIEW_SCORE} + ln(({UNITS} + 1) / (bought + 1))
+                     ELSE 0 END AS by_units""",
         )
         return compared.selectExpr(
             *LINE_COLUMNS,

@@ -15,7 +15,6 @@ from tillstream.sources.dataset import load
 
 TEST_MONDAY = datetime.date(2022, 10, 3)
 HORIZON_WEEKS = 4
-HISTORY_WEEKS = 52
 
 # A larger quantity on one line is an entry error.
 MAX_QUANTITY = 10_000
@@ -43,10 +42,10 @@ def _units_in(week: int) -> Column:
 
 
 def _level(origin: int, half_life: int, trading_weeks: Collection[int]) -> Column:
-    """A product's weighted mean over the weeks before `origin` in which the shop sold anything."""
-    weeks = range(origin - HISTORY_WEEKS, origin)
-    all_weight = sum(0.5 ** ((origin - week) / half_life) for week in weeks if week in trading_weeks) or 1.0
-    weight = f"if(week BETWEEN {weeks[0]} AND {weeks[-1]}, pow(0.5, ({origin} - week) / {half_life}), 0)"
+    """A product's weighted mean over all weeks before `origin` in which the shop sold anything."""
+    weeks = sorted(week for week in trading_weeks if week < origin) or [origin]
+    all_weight = sum(0.5 ** ((weeks[-1] - week) / half_life) for week in weeks)
+    weight = f"if(week < {origin}, pow(0.5, ({weeks[-1]} - week) / {half_life}), 0)"
     return F.expr(f"sum(units * {weight})") / all_weight
 
 
