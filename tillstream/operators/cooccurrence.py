@@ -1,7 +1,7 @@
 """Exact counts of the pairs of items that share enough baskets, without a row for every pair.
 
-Baskets travel as arrays of item numbers. A task is responsible for a shard of the items, tallies the
-partners of those items in memory, and hands back only the tallies that can qualify.
+Items are dealt into blocks, and a pair of blocks is a tile. A tile gets from each basket only its items in
+those two blocks, tallies their pairs in memory, and hands back only the tallies that can qualify.
 """
 
 import math
@@ -11,60 +11,72 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.plans.joins import join_lookup, sized
+from tillstream.plans.joins import join_large, join_lookup, sized
 from tillstream.plans.scratch import pin, pin_and_measure
-from tillstream.session import core_count
 from tillstream.tasks import ship_with_tasks
 
 # About how many partners a task tallies at once. This bounds its memory and drops nothing.
 TALLIES_PER_TASK = 4_000_000
 
+# With blocks this small, a layer's tallies fall into so few cells that further blocks would only add copies.
+LEAST_BLOCK_ITEMS = 512
+
 # The low bits of an item number say which of the largest baskets hold the item.
 _MARK_BITS = 4
 _MARKS = (1 << _MARK_BITS) - 1
 
 
-def _tallier(shards: int, min_baskets: int):
-    def tally(baskets: pa.Table) -> pa.Table:
-        lists = baskets["numbers"].combine_chunks()
+def _tallier(min_baskets: int):
+    def tally(tile: pa.Table) -> pa.Table:
+        lists = tile["numbers"].combine_chunks()
         numbers, lengths = np.asarray(lists.flatten()), np.asarray(lists.value_lengths(), np.int64)
-        basket_start = np.repeat(np.cumsum(lengths) - lengths, lengths)
-        mine = np.flatnonzero((numbers >> _MARK_BITS) % shards == baskets["shard"][0].as_py())
-        # An item's partners are the items before it in its basket.
-        partners = mine - basket_start[mine]
-        partner_at = np.arange(partners.sum()) + np.repeat(mine - np.cumsum(partners), partners)
+        row_start, split = np.repeat(np.cumsum(lengths) - lengths, lengths), np.repeat(tile["split"], lengths)
+        place = np.arange(len(numbers)) - row_start
+        # Within one block an item's partners are the items before it, and across two they are those of the first.
+        partners = np.where(split == 0, place, np.where(place >= split, split, 0))
+        partner_at = np.arange(partners.sum()) + np.repeat(row_start + partners - np.cumsum(partners), partners)
         known, dense = np.unique(numbers, return_inverse=True)
-        cells, counts = np.unique(np.repeat(dense[mine] * len(known), partners) + dense[partner_at], return_counts=True)
+        cells, counts = np.unique(np.repeat(dense * len(known), partners) + dense[partner_at], return_counts=True)
         one, other = known[cells // len(known)], known[cells % len(known)]
-        # Only a task that has all of its shard knows that a low tally is final.
-        needed = min_baskets if baskets["slices"][0].as_py() == 1 else 1
+        # Only a task that has all of its tile knows that a low tally is final.
+        needed = min_baskets if tile["layers"][0].as_py() == 1 else 1
         keep = counts + np.bitwise_count(one & other & _MARKS) >= needed
         return pa.table({"one": one[keep], "other": other[keep], "tally": counts[keep]})
 
     return tally
 
 
-def _tallies(contents: DataFrame, min_baskets: int, tallies_per_task: int) -> DataFrame:
-    """From rows of `basket` and item `number`: counts that add up to a pair's, for all pairs that can qualify."""
-    gathered = contents.groupBy("basket").agg(F.expr("sort_array(collect_list(number)) AS numbers"))
-    baskets, work = pin_and_measure(
-        gathered.where("size(numbers) > 1"), tallies="coalesce(sum(pow(size(numbers), 2) / 2), 0)"
-    )
-    shards = max(math.ceil(2 * work["tallies"] / tallies_per_task), core_count(contents.sparkSession))
-    shard = f"shiftright(number, {_MARK_BITS}) % {shards}"
-    # A shard with a popular item is cut into slices of baskets, each with a task of its own.
-    slicing = (
-        baskets.selectExpr("posexplode(numbers) AS (partners, number)")
-        .groupBy(F.expr(f"{shard} AS shard"))
-        .agg(F.expr(f"sum(partners) DIV {tallies_per_task} + 1 AS slices"))
+def block_count(items: int, tallies: float, tallies_per_task: int = TALLIES_PER_TASK) -> int:
+    """As few blocks as let a task tally a whole tile, since each item travels once per block at most."""
+    return max(min(math.ceil(math.sqrt(4 * tallies / tallies_per_task)), math.ceil(items / LEAST_BLOCK_ITEMS)), 1)
+
+
+def tiled(contents: DataFrame, blocks: int) -> DataFrame:
+    """From rows of `basket` and item `number`: each basket's `numbers` in each `tile` where it has a pair.
+
+    The first `split` of them lie in the tile's first block, unless it has just one.
+    """
+    block = F.expr(f"pmod(xxhash64(number), {blocks}) AS block")
+    slices = pin(contents.groupBy("basket", block).agg(F.expr("sort_array(collect_list(number)) AS numbers")))
+    both = join_large(slices, slices.toDF("basket", "other_block", "others"), ["basket"])
+    return both.where("block < other_block OR (block = other_block AND size(numbers) > 1)").selectExpr(
+        "basket",
+        f"block * {blocks} + other_block AS tile",
+        "if(block = other_block, numbers, concat(numbers, others)) AS numbers",
+        "if(block = other_block, 0, size(numbers)) AS split",
+        "bigint(size(numbers)) * size(others) DIV if(block = other_block, 2, 1) AS tallies",
     )
-    routed = baskets.selectExpr("*", f"explode(array_distinct(transform(numbers, number -> {shard}))) AS shard")
+
+
+def _tallies(tiles: DataFrame, min_baskets: int, tallies_per_task: int) -> DataFrame:
+    """Counts that add up to a pair's, for all pairs that can qualify. A busy tile is cut into layers of baskets."""
+    layering = tiles.groupBy("tile").agg(F.expr(f"sum(tallies) DIV {tallies_per_task} + 1 AS layers"))
     return (
-        join_lookup(routed, slicing, ["shard"])
-        .selectExpr("shard", "pmod(xxhash64(basket), slices) AS slice", "slices", "numbers")
-        .repartition(shards, "shard", "slice")
-        .groupBy("shard", "slice")
-        .applyInArrow(_tallier(shards, min_baskets), "one bigint, other bigint, tally bigint")
+        join_lookup(tiles, layering, ["tile"])
+        .selectExpr("tile", "pmod(xxhash64(basket), layers) AS layer", "layers", "numbers", "split")
+        .repartition(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile", "layer")
+        .groupBy("tile", "layer")
+        .applyInArrow(_tallier(min_baskets), "one bigint, other bigint, tally bigint")
     )
 
 
@@ -87,7 +99,8 @@ def frequent_pairs(
     A pair has `item_a` < `item_b`, its count in `baskets`, and its items' in `baskets_a` and `baskets_b`.
     """
     contents = pin(contents)
-    sizes, totals = pin_and_measure(contents.groupBy("basket").count(), baskets="count(*)")
+    sizes = contents.groupBy("basket").count()
+    sizes, totals = pin_and_measure(sizes, baskets="count(*)", tallies="coalesce(sum(pow(count, 2) / 2), 0)")
     marked = _with_marks(contents, sizes, min_baskets)
     items = sized(
         marked.groupBy("item")
@@ -95,8 +108,10 @@ def frequent_pairs(
         .where(f"support >= {min_baskets}")
         .selectExpr(f"shiftleft(monotonically_increasing_id(), {_MARK_BITS}) | marks AS number", "item", "support")
     )
+    blocks = block_count(items.rows, totals["tallies"], tallies_per_task)
+    tiles = tiled(join_lookup(marked.where("mark = 0"), items, ["item"]), blocks)
     counted = (
-        _tallies(join_lookup(marked.where("mark = 0"), items, ["item"]), min_baskets, tallies_per_task)
+        _tallies(tiles, min_baskets, tallies_per_task)
         .groupBy("one", "other")
         .agg(F.expr(f"sum(tally) + bit_count(one & other & {_MARKS}) AS baskets"))
         .where(f"baskets >= {min_baskets}")

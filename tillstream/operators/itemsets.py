@@ -1,15 +1,13 @@
-"""Frequent item sets of any size, by the count distribution method of Agrawal and Shafer (1996).
+"""Frequent item sets of any size, by the hybrid distribution method of Han, Karypis and Kumar (1997).
 
-Baskets stay where they are. For one set size after another, every task counts the same candidates in
-its own baskets, and Spark adds up the counts. A task's memory therefore doesn't grow with the table,
-whereas Spark's FP-growth gathers all the baskets of a popular item in a single task.
+For one set size after another, the candidates are cut into shares and the baskets into chunks, and a task
+counts one share in one chunk. Its memory therefore grows with neither, whereas Spark's FP-growth gathers all
+the baskets of a popular item in a single task. Pairs are counted without listing candidates at all.
 
-Candidates come in families: a `prefix`, and the `endings` that each make a frequent set of it. A larger
-set can be frequent only if it is a family's prefix with two of its endings.
+Candidates come as stems: a frequent `prefix`, and the `endings` that may each make a larger frequent set of it.
 """
 
 import math
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -18,14 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.plans.joins import join_lookup, sized
+from tillstream.operators.cooccurrence import frequent_pairs
+from tillstream.plans.joins import join_large, join_lookup
 from tillstream.plans.scratch import pin, pin_and_measure
 from tillstream.tasks import ship_with_tasks
 
-# About how many candidates the tasks count at once. More than that take further passes over the baskets.
-CANDIDATES_PER_PASS = 1_000_000
-
-_COUNT_SCHEMA = "family bigint, one int, other int, baskets bigint"
+# About how many candidates a task counts, and in how many items of baskets.
+CANDIDATES_PER_TASK = 250_000
+ITEMS_PER_TASK = 4_000_000
 
 
 def _bitmaps(baskets: pa.ListArray, items: pa.Array) -> np.ndarray:
@@ -37,79 +35,78 @@ def _bitmaps(baskets: pa.ListArray, items: pa.Array) -> np.ndarray:
     return words
 
 
-def _counter(families: list[tuple[int, list, list]]):
-    items = sorted({item for _, prefix, endings in families for item in prefix + endings})
-    row_of = {item: row for row, item in enumerate(items)}
-
-    def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = [np.zeros((len(endings), len(endings)), np.int64) for _, _, endings in families]
-        for batch in batches:
-            words = _bitmaps(batch["items"], pa.array(items))
-            for (_, prefix, endings), together in zip(families, counts):
-                with_prefix = np.bitwise_and.reduce(words[[row_of[item] for item in prefix]])
-                held = words[[row_of[item] for item in endings]] & with_prefix
-                for one in range(1, len(endings)):
-                    together[one, :one] += np.bitwise_count(held[:one] & held[one]).sum(axis=1, dtype=np.int64)
-        for (family, _, _), together in zip(families, counts):
-            one, other = (places.astype(np.int32) for places in together.nonzero())
-            columns = [np.full(len(one), family, np.int64), one, other, together[one, other]]
-            yield pa.record_batch(columns, ["family", "one", "other", "baskets"])
-
-    return count_candidates
-
-
-def _grown(baskets: DataFrame, families: DataFrame, min_baskets: int) -> DataFrame:
-    """The families one item larger, each ending with its number of `baskets`, from one pass over the baskets."""
-    families = families.select("family", "prefix", "endings")
-    frequent = (
-        baskets.mapInArrow(_counter([tuple(family) for family in families.collect()]), _COUNT_SCHEMA)
-        .groupBy("family", "one", "other")
-        .agg(F.expr("sum(baskets) AS baskets"))
-        .where(f"baskets >= {min_baskets}")
-    )
-    return (
-        frequent.join(F.broadcast(families), "family")
-        .groupBy(F.expr("array_append(prefix, endings[one]) AS prefix"))
-        .agg(F.expr("sort_array(collect_list(struct(baskets, endings[other] AS item)), false) AS found"))
-        .selectExpr("prefix", "found.item AS endings", "found.baskets")
-    )
+def _count_candidates(stems: pa.Table, baskets: pa.Table) -> pa.Table:
+    prefixes, endings = stems["prefix"].combine_chunks(), stems["endings"].combine_chunks()
+    items = pc.unique(pa.concat_arrays([prefixes.flatten(), endings.flatten()]))
+    words = _bitmaps(baskets["items"].combine_chunks(), items)
+    prefix_rows = np.asarray(pc.index_in(prefixes.flatten(), items)).reshape(len(stems), -1) if len(stems) else ()
+    ending_rows = np.split(np.asarray(pc.index_in(endings.flatten(), items)), np.cumsum(endings.value_lengths())[:-1])
+    counts = [np.empty(0, np.int64)]
+    for prefix, rows in zip(prefix_rows, ending_rows):
+        with_prefix = np.bitwise_and.reduce(words[prefix])
+        used = np.flatnonzero(with_prefix)
+        counts.append(np.bitwise_count(words[np.ix_(rows, used)] & with_prefix[used]).sum(axis=1, dtype=np.int64))
+    stem = stems["stem"].take(endings.value_parent_indices())
+    counted = pa.table({"stem": stem, "item": endings.flatten(), "baskets": np.concatenate(counts)})
+    return counted.filter(pc.greater(counted["baskets"], 0))
+
 
+def candidate_stems(frequent: DataFrame, candidates_per_task: int) -> tuple[DataFrame, int]:
+    """From frequent sets as `prefix` and last `item`: the stems of the next size by `share`, and the shares.
 
-def _next_level(baskets: DataFrame, families: DataFrame, min_baskets: int, passes: int) -> tuple[DataFrame, int]:
-    """The next families and their number of candidates. Only one pass's share is collected at a time."""
-    parts, candidates = [], 0
-    for share in range(passes):
-        mine = families.where(f"size(endings) > 1 AND pmod(xxhash64(prefix), {passes}) = {share}")
-        family = f"monotonically_increasing_id() * {passes} + {share} AS family"
-        part, measured = pin_and_measure(
-            _grown(baskets, mine, min_baskets).selectExpr(family, "*"),
-            pairs="coalesce(sum(bigint(size(endings)) * (size(endings) - 1) DIV 2), 0)",
-        )
-        parts.append(part)
-        candidates += measured["pairs"]
-    return reduce(DataFrame.union, parts), candidates
+    A set can be frequent only if it is a prefix with two of the items that each make a frequent set of it.
+    """
+    families = frequent.groupBy("prefix").agg(F.expr("sort_array(collect_list(struct(baskets, item)), false) AS found"))
+    stems = families.selectExpr("prefix", "found.item AS items", "posexplode(found.item) AS (place, item)")
+    stems = stems.where("place > 0").selectExpr(
+        "monotonically_increasing_id() AS stem",
+        "array_append(prefix, item) AS prefix",
+        "slice(items, 1, place) AS endings",
+    )
+    stems, measured = pin_and_measure(stems, candidates="coalesce(sum(size(endings)), 0)")
+    shares = math.ceil(measured["candidates"] / candidates_per_task)
+    return stems.withColumn("share", F.expr(f"pmod(xxhash64(stem), {max(shares, 1)})")), shares
+
+
+def _grown(stems: DataFrame, shares: int, baskets: DataFrame, chunks: int, min_baskets: int) -> DataFrame:
+    """The candidates that are frequent, as `prefix`, `item` and `baskets`."""
+    tasks = int(stems.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = baskets.selectExpr("items", f"pmod(xxhash64(basket), {chunks}) AS chunk")
+    for_each_chunk, for_each_share = (
+        rows.selectExpr("*", f"explode(sequence(0L, {copies - 1})) AS {name}")
+        .repartition(tasks, "share", "chunk")
+        .groupBy("share", "chunk")
+        for rows, name, copies in ((stems, "chunk", chunks), (dealt, "share", shares))
+    )
+    schema = f"stem bigint, item {stems.schema['endings'].dataType.elementType.simpleString()}, baskets bigint"
+    counts = for_each_chunk.cogroup(for_each_share).applyInArrow(_count_candidates, schema)
+    totals = counts.groupBy("stem", "item").agg(F.expr("sum(baskets) AS baskets")).where(f"baskets >= {min_baskets}")
+    return join_large(totals, stems.select("stem", "prefix"), ["stem"]).select("prefix", "item", "baskets")
 
 
-def frequent_sets(contents: DataFrame, min_baskets: int, candidates_per_pass: int = CANDIDATES_PER_PASS) -> DataFrame:
+def frequent_sets(contents: DataFrame, min_baskets: int, candidates_per_task: int = CANDIDATES_PER_TASK) -> DataFrame:
     """From distinct rows of `basket` and `item`: the sets of two or more `items` in enough `baskets`.
 
-    Rare items go before baskets are gathered. So if `min_baskets` is a share of all baskets, no list
-    here is longer than the mean basket size divided by that share, however large the table is.
+    Items of no frequent pair go before baskets are gathered. So if `min_baskets` is a share of all baskets,
+    no list here is longer than the mean basket size divided by that share, however large the table is.
     """
-    items = sized(contents.groupBy("item").count().where(f"count >= {min_baskets}"))
-    gathered = join_lookup(contents, items, ["item"], "semi").groupBy("basket")
-    baskets = pin(gathered.agg(F.expr("collect_list(item) AS items")).where("size(items) > 1").select("items"))
-
-    families = items.frame.selectExpr("sort_array(collect_list(struct(count, item)), false) AS found").selectExpr(
-        "0L AS family", "slice(found.item, 1, 0) AS prefix", "found.item AS endings", "found.count AS baskets"
+    # With the rarer item as the prefix, a best seller doesn't make candidates of all pairs of its partners.
+    pairs = frequent_pairs(contents, min_baskets)[0].selectExpr(
+        "array(if(baskets_a <= baskets_b, item_a, item_b)) AS prefix",
+        "if(baskets_a <= baskets_b, item_b, item_a) AS item",
+        "baskets",
     )
-    levels, candidates = [families.where("false")], math.comb(items.rows, 2)
-    while candidates:
-        passes = math.ceil(candidates / candidates_per_pass)
-        families, candidates = _next_level(baskets, families, min_baskets, passes)
-        levels.append(families)
-    sets = reduce(DataFrame.union, levels).selectExpr("prefix", "inline(arrays_zip(endings, baskets))")
-    return sets.selectExpr("sort_array(array_append(prefix, endings)) AS items", "baskets")
+    levels = [pin(pairs)]
+    paired = levels[0].selectExpr("explode(array(prefix[0], item)) AS item").distinct()
+    useful = join_lookup(contents, paired, ["item"], "semi")
+    gathered = useful.groupBy("basket").agg(F.expr("collect_list(item) AS items"))
+    baskets, held = pin_and_measure(gathered.where("size(items) > 2"), items="coalesce(sum(size(items)), 0)")
+    while True:
+        stems, shares = candidate_stems(levels[-1], candidates_per_task)
+        if not shares:
+            break
+        levels.append(pin(_grown(stems, shares, baskets, held["items"] // ITEMS_PER_TASK + 1, min_baskets)))
+    return reduce(DataFrame.union, levels).selectExpr("sort_array(array_append(prefix, item)) AS items", "baskets")
 
 
 ship_with_tasks(__name__)
