@@ -1,5 +1,7 @@
 """What the history of saved positions says: how reliably readers checkpoint, and what the topic must keep."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,13 +44,15 @@ def checkpoint_health(saves: DataFrame, tolerated_failures: int = TOLERATED_FAIL
     )
 
 
-def retention_plan(messages: DataFrame, saves: DataFrame) -> DataFrame:
+def retention_plan(messages: DataFrame, saves: DataFrame, ignored_readers: Collection[str] = ()) -> DataFrame:
     """Per partition, the offset from which the topic has to be kept, and what could be dropped below it.
 
     Every reader needs the messages from its newest completed save on, and from its newest completed
     savepoint on. `held_by` names the one that reaches furthest back. Both are null, and nothing can go,
-    while some reader has never completed a save in the partition.
+    while some reader has never completed a save in the partition. The `ignored_readers`, such as
+    forgotten debugging jobs, hold nothing back.
     """
+    saves = saves.where(~F.col("reader_name").isin(list(ignored_readers)))
     readers = saves.select("reader_name").distinct().count()
     needs = (
         saved_positions(saves)

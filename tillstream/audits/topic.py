@@ -8,6 +8,7 @@ from tillstream.operators.codec import clean_lines, decode_messages
 from tillstream.plans.joins import join_lookup
 from tillstream.plans.ordered import OFFSET_BLOCK, with_preceding
 from tillstream.plans.scratch import pin
+from tillstream.plans.sieves import Sieve, narrow_hash
 from tillstream.schema import POSITION, TEXT_COLUMNS
 from tillstream.sources.dataset import load
 
@@ -48,15 +49,12 @@ def conformance_findings(messages: DataFrame) -> DataFrame:
 
 def replayed_ranges(messages: DataFrame, min_messages: int = 3) -> DataFrame:
     """Runs of neighbouring messages whose key and value all occur earlier in the same partition."""
-    sent = messages.selectExpr(*POSITION, "struct(msg_key, msg_value) AS content")
-    originals = (
-        sent.where("content.msg_value IS NOT NULL")
-        .groupBy("partition_no", "content")
-        .agg(F.expr("min(offset_no) AS original"), F.expr("count(*) AS copies"))
-        .where("copies > 1")
-    )
-    marked = join_lookup(sent, originals, ["partition_no", "content"], "left")
-    marked = pin(marked.selectExpr(*POSITION, "if(original < offset_no, original, NULL) AS original"))
+    sent = messages.where("msg_value IS NOT NULL").selectExpr(*POSITION, "struct(msg_key, msg_value) AS content")
+    hashed = narrow_hash("partition_no", "content")
+    suspects = pin(Sieve.of_repeats(sent, hashed).split(sent, hashed)[0])
+    originals = suspects.groupBy("partition_no", "content").agg(F.expr("min(offset_no) AS original"))
+    repeats = join_lookup(suspects, originals, ["partition_no", "content"]).where("original < offset_no")
+    marked = pin(join_lookup(messages.select(*POSITION), repeats.drop("content"), POSITION, "left"))
     # The repeats of one run follow the same first-time message.
     first_time = ("max", "if(original IS NULL, offset_no, NULL)")
     return (

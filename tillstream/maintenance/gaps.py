@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.codec import message_lines
-from tillstream.operators.positions import SINK_READER, reader_positions
+from tillstream.operators.positions import SINK_READER, reader_positions, within_offsets
 from tillstream.plans.joins import join_lookup
 from tillstream.plans.ordered import OFFSET_BLOCK, with_index
 from tillstream.plans.scratch import pin, pin_and_measure, run_folder
+from tillstream.plans.sieves import Sieve, narrow_hash
 from tillstream.schema import LANDED_SCHEMA, LINE_COLUMNS, POSITION
 from tillstream.sinks.tables import AppendTable, current_hour
 from tillstream.sources.dataset import load
@@ -15,8 +16,8 @@ from tillstream.sources.dataset import load
 
 def consumed_messages(messages: DataFrame, saves: DataFrame, reader_name: str = SINK_READER) -> DataFrame:
     """The messages below a reader's newest completed position."""
-    positions = reader_positions(saves, reader_name)
-    return join_lookup(messages, positions, ["partition_no"]).where("offset_no < next_offset")
+    positions = reader_positions(saves, reader_name).collect()
+    return messages.where(within_offsets({partition: (None, offset - 1) for partition, offset in positions}))
 
 
 def missing_lines(messages: DataFrame, landed: DataFrame) -> DataFrame:
@@ -26,8 +27,9 @@ def missing_lines(messages: DataFrame, landed: DataFrame) -> DataFrame:
     """
     line = F.struct(*LINE_COLUMNS).alias("line")
     consumed = pin(message_lines(messages, keep=POSITION).select(*POSITION, line))
+    rivals, _ = Sieve(consumed.select(narrow_hash("line"))).split(landed.select(line), narrow_hash("line"))
     short = (
-        consumed.unionByName(landed.select(line), allowMissingColumns=True)
+        consumed.unionByName(rivals, allowMissingColumns=True)
         .groupBy("line")
         .agg(F.expr("count(offset_no) AS consumed"), F.expr("count_if(offset_no IS NULL) AS held"))
         .where("consumed > held")

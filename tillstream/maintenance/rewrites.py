@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.dates import utc_month
 from tillstream.functions.lines import IS_DATED
 from tillstream.plans.joins import join_lookup
-from tillstream.plans.scratch import run_folder
+from tillstream.plans.scratch import pin, run_folder
+from tillstream.plans.sieves import Sieve, narrow_hash
 from tillstream.schema import LINE_COLUMNS
 from tillstream.sinks.tables import save_table
 from tillstream.sources.dataset import load
@@ -28,16 +29,16 @@ def remove_rewritten_rows(lines: DataFrame, output: PathLike) -> Cleanup:
     The cleaned table and the removed rows are stored side by side, as `outcome=kept` and
     `outcome=removed`, and are published only if their rows add up to the input's.
     """
-    keyed = lines.withColumns({"line": F.struct(*LINE_COLUMNS), "file": F.struct("hour_folder", "file_name")})
-    # Few lines lie in several files, so only those are looked up again.
-    rewritten = (
-        keyed.groupBy("line")
-        .agg(F.min("file").alias("first_file"), F.max("file").alias("last_file"))
-        .where("first_file != last_file")
-        .drop("last_file")
-    )
-    judged = join_lookup(keyed, rewritten, ["line"], "left")
-    judged = judged.selectExpr(*lines.columns, "if(file != first_file, 'removed', 'kept') AS outcome")
+    # Few lines occur twice, and only those are shuffled.
+    hashed = narrow_hash(*LINE_COLUMNS)
+    suspects, unique = Sieve.of_repeats(lines, hashed).split(lines, hashed)
+    file = F.struct("hour_folder", "file_name")
+    others = [name for name in lines.columns if name not in LINE_COLUMNS]
+    suspects = pin(suspects.select(F.struct(*LINE_COLUMNS).alias("line"), *others))
+    first_files = suspects.groupBy("line").agg(F.min(file).alias("first_file"))
+    outcome = F.when(file == F.col("first_file"), "kept").otherwise("removed").alias("outcome")
+    judged = join_lookup(suspects, first_files, ["line"]).select("line.*", *others, outcome)
+    judged = unique.withColumn("outcome", F.lit("kept")).unionByName(judged)
     stored = save_table(judged, output, partition_by=["outcome"], expected_rows=lines.count())
     return Cleanup(*(stored.where(f"outcome = '{outcome}'").drop("outcome") for outcome in Cleanup._fields))
 

@@ -7,6 +7,7 @@ from tillstream.operators.codec import message_lines
 from tillstream.operators.groups import latest_per_key
 from tillstream.plans.joins import join_large
 from tillstream.plans.scratch import run_folder, staged
+from tillstream.plans.sieves import Sieve, narrow_hash
 from tillstream.schema import LINE_COLUMNS, LINE_SCHEMA, POSITION, POSITION_SCHEMA, SEND_ORDER
 from tillstream.sinks.tables import AppendTable, SnapshotTable
 from tillstream.sources.dataset import load
@@ -35,12 +36,17 @@ class CurrentLines:
         with staged(message_lines(messages, keep=SEND_ORDER)) as lines:
             keyless = lines.where(f"NOT ({_HAS_KEY})").drop("sent_at")
             self.keyless.append(join_large(keyless, self.keyless.read().select(*POSITION).dropna(), POSITION, "anti"))
+            changes = lines.where(_HAS_KEY)
+            # Rows whose key no message can have are copied as they are read.
+            stored, hashed = self.table.read().drop("merge_action"), narrow_hash(*_KEY)
+            touched, untouched = Sieve(changes.select(hashed)).split(stored, hashed)
             # Stored rows have no send time, so any message outranks them. One aggregation does the merge.
-            both = lines.where(_HAS_KEY).unionByName(self.table.read().drop("merge_action"), allowMissingColumns=True)
+            both = changes.unionByName(touched, allowMissingColumns=True)
             action = "CASE count(offset_no) WHEN 0 THEN 'kept' WHEN count(*) THEN 'inserted' ELSE 'updated' END"
             winner = F.max(F.struct(*SEND_ORDER, *_VALUES))
             merged = both.groupBy(*_KEY).agg(winner.alias("winner"), F.expr(action).alias("merge_action"))
-            self.table.replace(merged.select(*_KEY, *(f"winner.{name}" for name in _VALUES), "merge_action"))
+            merged = merged.select(*_KEY, *(f"winner.{name}" for name in _VALUES), "merge_action")
+            self.table.replace(merged.unionByName(untouched.withColumn("merge_action", F.lit("kept"))))
 
     def read(self) -> DataFrame:
         """The eight fields, and what the last merge did: `inserted`, `updated` or `kept`."""

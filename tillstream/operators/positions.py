@@ -1,6 +1,6 @@
 """Reading positions, from the history of what readers saved."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,25 @@ def of_partition(numbers: Mapping[int | str, int]) -> str:
     return f"try_element_at(map({entries}), partition_no)" if entries else "CAST(NULL AS BIGINT)"
 
 
+def within_offsets(ranges: Mapping[int | str, Sequence[int | None]]) -> str:
+    """SQL for the messages from each given partition's first to its last offset, None for an open end.
+
+    It is made of plain comparisons, which Parquet can hold against its statistics.
+    """
+
+    def comparisons(partition: int | str, ends: Sequence[int | None]) -> str:
+        limits = (f"offset_no {sign} {int(end)}L" for sign, end in zip((">=", "<="), ends) if end is not None)
+        return " AND ".join([f"partition_no = {int(partition)}L", *limits])
+
+    return " OR ".join(f"({comparisons(*entry)})" for entry in ranges.items()) or "false"
+
+
+def from_offsets(starts: Mapping[int, int]) -> str:
+    """SQL for the messages from the given offsets on, and all those of other partitions."""
+    others = f"partition_no NOT IN ({', '.join(f'{int(partition)}L' for partition in starts)})" if starts else "true"
+    return f"{within_offsets({partition: (start, None) for partition, start in starts.items()})} OR {others}"
+
+
 def saved_positions(saves: DataFrame) -> DataFrame:
     """`next_offset` of the newest completed save per reader and partition. Restores make positions fall."""
     completed = saves.where("completed").select("reader_name", "partition_no", "next_offset", "saved_at", "save_id")
