@@ -10,11 +10,15 @@ from tillstream import commands
 from tillstream.catalogue import dataset_jobs
 from tillstream.maintenance.compaction import TARGET_BYTES
 from tillstream.session import build_session, local_settings
-from tillstream.streaming.jobs import CHECKPOINT_SECONDS
-from tillstream.streaming.supervision import TOLERATED_FAILURES
+from tillstream.streaming.base import CHECKPOINT_SECONDS
+from tillstream.streaming.supervision import TIMEOUT_SECONDS, TOLERATED_FAILURES
 
 _ARGUMENTS = {
-    "exports": {"help": "a CSV file, or a folder of them"},
+    "exports": {"nargs": "?", "help": "a CSV file, or a folder of them; by default $DATASET_PATH"},
+    "landing": {"help": "the folder in which CSV files appear"},
+    "held": {"help": "the folder that lists the faulty records, and with them the files that are dealt with"},
+    "partitions": {"type": int, "help": "how many partitions the new log has"},
+    "month": {"help": "a finished month of processing, as yyyy-MM"},
     "topic": {"help": "kafka://HOST:PORT/TOPIC, or the folder of a message log"},
     "output": {"help": "the folder to write to"},
     "checkpoint": {"help": "the folder that keeps the stream's position"},
@@ -31,13 +35,12 @@ _ARGUMENTS = {
     "dataset": {"help": "a dataset folder"},
     "--once": {"action": "store_true", "help": "stop after the input that is there now"},
     "--interval": {"type": float, "default": CHECKPOINT_SECONDS, "help": "seconds between checkpoints"},
-    "--timeout": {"type": float, "help": "seconds after which a checkpoint counts as failed"},
+    "--timeout": {"type": float, "help": "seconds after which a checkpoint counts as failed, 0 for never"},
     "--tolerated-failures": {"type": int, "default": TOLERATED_FAILURES, "help": "failed checkpoints in a row"},
     "--max-messages": {"type": int, "help": "the most messages that one commit takes"},
     "--quarantine": {"help": "keep bad messages in this folder instead of dropping them"},
     "--restore": {"nargs": 2, "metavar": ("SAVEPOINTS", "NAME"), "help": "rewind first; needs a new checkpoint"},
     "--echo": {"action": "store_true", "help": "also print a line for every row"},
-    "--check-pages": {"action": "store_true", "help": "decode all data instead of reading footers only"},
     "--journal": {"required": True, "help": "a folder on the roots' file system, outside all of them"},
     "--target-bytes": {"type": int, "default": TARGET_BYTES, "help": "the size of the new files"},
     "--save": {"help": "a new folder for the result as Parquet, instead of printing it"},
@@ -46,8 +49,10 @@ _STREAM = ("--once", "--interval", "--timeout", "--tolerated-failures")
 _COMMANDS = {
     commands.publish: ("exports", "topic"),
     commands.dry_run: ("exports",),
-    commands.watch: ("exports", "topic", "aborted_files", "checkpoint", *_STREAM),
+    commands.finish: ("exports", "topic", "held"),
+    commands.watch: ("landing", "topic", "aborted_files", "checkpoint", *_STREAM),
     commands.ingest: ("topic", "output", "checkpoint", "--quarantine", "--restore", "--max-messages", *_STREAM),
+    commands.catch_up: ("topic", "output", "checkpoint", "--max-messages", *_STREAM),
     commands.archive: ("topic", "output", "checkpoint", "cap", *_STREAM),
     commands.track: ("table", "topic", "output", "checkpoint", "--max-messages", *_STREAM),
     commands.lengths: ("topic", *_STREAM),
@@ -56,18 +61,23 @@ _COMMANDS = {
     commands.status: ("output", "checkpoint"),
     commands.savepoint: ("checkpoint", "savepoints", "name"),
     commands.savepoints: ("savepoints",),
-    commands.audit: ("roots", "--check-pages"),
+    commands.audit: ("roots",),
+    commands.scrub: ("roots", "output"),
     commands.run_book: ("exports", "output"),
     commands.leftovers: ("roots", "output"),
     commands.compact: ("roots", "--journal", "--target-bytes"),
     commands.migrate: ("roots", "output"),
     commands.backfill: ("exports", "output"),
     commands.recover: ("topic", "output"),
+    commands.reshard: ("topic", "output", "partitions"),
+    commands.load_star: ("lines", "output", "month"),
     commands.report: ("report", "lines", "--save"),
     commands.check_topic: ("check", "topic", "--save"),
     commands.jobs: (),
     commands.run: ("job", "dataset", "--save"),
 }
+# Other streams now and then merge their tables, which takes as long as it takes.
+_TIMED = (commands.ingest, commands.catch_up, commands.archive)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -77,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     choices = parser.add_subparsers(metavar="command", required=True)
     for command, arguments in _COMMANDS.items():
         own = choices.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
-        own.set_defaults(command=command)
+        own.set_defaults(command=command, timeout=TIMEOUT_SECONDS if command in _TIMED else None)
         for name in arguments:
             own.add_argument(name, **_ARGUMENTS[name])
     return parser

@@ -8,31 +8,38 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.analytics import baskets, customers, invoices, network, products, sketches
 from tillstream.audits import quality
 from tillstream.audits import topic as topic_audits
 from tillstream.audits.folders import audit_folders, find_leftovers
+from tillstream.audits.scrub import changes_between, content_manifest
 from tillstream.catalogue import dataset_jobs
+from tillstream.functions.lines import LOAD_MONTH
 from tillstream.maintenance.backfill import backfill_exports
 from tillstream.maintenance.compaction import Compaction
 from tillstream.maintenance.migration import migrate_layouts
+from tillstream.maintenance.reshard import reshard_topic
+from tillstream.maintenance.star import StarSchema
 from tillstream.publishing.exports import publish_exports, report_exports
 from tillstream.publishing.landing_folder import FolderPublisher
-from tillstream.sinks.tables import RECEIPT_FILE, CommittedTable, save_table
+from tillstream.publishing.recovery import ExportRecovery
+from tillstream.sinks.tables import RECEIPT_FILE, CommittedTable, SnapshotTable, save_table
 from tillstream.sources.csv_exports import list_exports
 from tillstream.sources.folders import root_folders
-from tillstream.sources.landed import read_landed
+from tillstream.sources.landed import ORIGINS_FOLDER, read_landed
 from tillstream.sources.topics import topic_to_read, topic_to_write
 from tillstream.streaming.aggregates import BadRateAlerts, CustomerAccounts, HourlyRevenue, SlidingDemand
 from tillstream.streaming.archive import archive_topic
+from tillstream.streaming.backlog import BacklogIngest
+from tillstream.streaming.base import StreamJob
 from tillstream.streaming.checkpoints import Checkpoint
 from tillstream.streaming.dead_letters import QuarantiningIngest, recover_dead_letters
 from tillstream.streaming.dedup import DedupIngest
 from tillstream.streaming.drills import follow_run_book
 from tillstream.streaming.findings import LateArrivals
 from tillstream.streaming.ingest import Ingest
-from tillstream.streaming.jobs import StreamJob
 from tillstream.streaming.readers import LengthProbe, SummaryReader, TypedRowReader, print_lines
 from tillstream.streaming.returns import ReturnsCheck
 from tillstream.streaming.savepoints import Savepoints
@@ -98,7 +105,7 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 def _supervisor(options: Namespace) -> Iterator[Supervisor]:
     """A supervisor that Ctrl-C or a termination signal cancels."""
     interval = None if options.once else options.interval
-    supervisor = Supervisor(interval, options.tolerated_failures, timeout=options.timeout)
+    supervisor = Supervisor(interval, options.tolerated_failures, timeout=options.timeout or None)
     with ExitStack() as scope:
         for number in (signal.SIGINT, signal.SIGTERM):
             earlier_handler = signal.signal(number, lambda *_: supervisor.cancelled.set())
@@ -124,10 +131,18 @@ def dry_run(spark: SparkSession, options: Namespace) -> None:
     _print_rows(report_exports(list_exports(spark, options.exports)))
 
 
+def finish(spark: SparkSession, options: Namespace) -> None:
+    """Send the good records that aborted exports left stranded, and list their faulty ones."""
+    recovery = ExportRecovery(list_exports(spark, options.exports), topic_to_write(spark, options.topic), options.held)
+    sent = recovery.run()
+    print_lines(recovery.held.read(), "format_string('%s: record %s is held (%s)', file_id, record_no, fault)")
+    print(f"messages sent: {sent}")
+
+
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Publish each CSV export that appears in a folder, once."""
     topic = topic_to_write(spark, options.topic)
-    _keep_running(FolderPublisher(options.exports, topic, options.aborted_files, options.checkpoint), options)
+    _keep_running(FolderPublisher(options.landing, topic, options.aborted_files, options.checkpoint), options)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -143,6 +158,12 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     _keep_running(job, options)
 
 
+def catch_up(spark: SparkSession, options: Namespace) -> None:
+    """Ingest a backlog in offset order and bounded commits, with a ledger of the offsets that each took."""
+    topic = topic_to_read(spark, options.topic)
+    _keep_running(BacklogIngest(topic, options.output, options.checkpoint, max_messages=options.max_messages), options)
+
+
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Copy a topic uncleaned into one Parquet bucket, at a capped rate."""
     topic = topic_to_read(spark, options.topic)
@@ -193,13 +214,23 @@ def savepoints(spark: SparkSession, options: Namespace) -> None:
 
 
 def audit(spark: SparkSession, options: Namespace) -> int | None:
-    """Count the rows of every finished Parquet file under some folders, and in total."""
-    files, totals = audit_folders(spark, options.roots, options.check_pages)
+    """Decode and count the rows of every finished Parquet file under some folders, and in total."""
+    files, totals = audit_folders(spark, options.roots)
     print_lines(files, "concat(root, '/', rel_path, ': ', coalesce(string(row_count), 'unreadable'))")
     print_lines(totals, "concat(root, ': ', coalesce(concat(total_rows, ' rows'), status))")
     return None if totals.where("status != 'ok'").isEmpty() else PROBLEM_FOUND
 
 
+def scrub(spark: SparkSession, options: Namespace) -> int | None:
+    """Store checksums of the content of the files under some folders, and print what changed since the last time."""
+    manifests = SnapshotTable(spark, options.output)
+    earlier = manifests.read() if manifests.newest() else None
+    manifests.replace(content_manifest(root_folders(spark, options.roots)))
+    changes = changes_between(earlier or manifests.read().limit(0), manifests.read())
+    _print_rows(changes)
+    return None if changes.where("change != 'new' OR now.status = 'unreadable'").isEmpty() else PROBLEM_FOUND
+
+
 def run_book(spark: SparkSession, options: Namespace) -> None:
     """Publish CSV exports, ingest them across a savepoint and a restore, and audit the table."""
     result = follow_run_book(list_exports(spark, options.exports), options.output)
@@ -210,7 +241,8 @@ def run_book(spark: SparkSession, options: Namespace) -> None:
 def leftovers(spark: SparkSession, options: Namespace) -> None:
     """Store and print a manifest of unfinished, foreign, damaged and copied files. Nothing is deleted."""
     found = find_leftovers(root_folders(spark, options.roots))
-    _print_rows(save_table(found.where(f"NOT endswith(rel_path, '/{RECEIPT_FILE}')"), options.output))
+    is_bookkeeping = f"endswith(rel_path, '/{RECEIPT_FILE}') OR contains(rel_path, '/{ORIGINS_FOLDER}/')"
+    _print_rows(save_table(found.where(f"NOT ({is_bookkeeping})"), options.output))
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
@@ -236,6 +268,17 @@ def recover(spark: SparkSession, options: Namespace) -> None:
     _print_rows(recovery.recovered.groupBy("repair").count())
 
 
+def reshard(spark: SparkSession, options: Namespace) -> None:
+    """Copy a topic into a message log with another number of partitions, or bring that copy up to date."""
+    reshard_topic(topic_to_read(spark, options.topic).read(), options.output, options.partitions)
+
+
+def load_star(spark: SparkSession, options: Namespace) -> None:
+    """Add one month of an ingest job's table to a fact table and its dimensions."""
+    lines = read_landed(spark, options.lines).where(F.expr(LOAD_MONTH) == options.month)
+    print("loaded" if StarSchema(spark, options.output).load(lines, options.month) else "loaded before")
+
+
 def report(spark: SparkSession, options: Namespace) -> None:
     """Make a report from the table that an ingest job writes."""
     _deliver(TABLE_REPORTS[options.report](read_landed(spark, options.lines)), options)

@@ -12,6 +12,7 @@ from tillstream.operators.codec import encode_lines
 from tillstream.operators.validation import judge_records
 from tillstream.plans.file_tasks import FileSet
 from tillstream.plans.joins import join_large, join_lookup, sized
+from tillstream.plans.progress import PROGRESS_STEP, Progress
 from tillstream.plans.scratch import pin, run_folder, staged
 from tillstream.schema import LINE_COLUMNS
 from tillstream.sinks.tables import save_table
@@ -20,10 +21,7 @@ from tillstream.sources.dataset import unpack_exports
 from tillstream.sources.topics import MessageLog, SendOrder, StreamBatch, WritableTopic
 from tillstream.storage import PathLike
 
-# A run reports its progress once per this many messages.
-PROGRESS_STEP = 50_000
-
-_RECORD_ORDER = SendOrder("file_id", "record_no")
+RECORD_ORDER = SendOrder("file_id", "record_no")
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +45,18 @@ class ExportRun:
         records = join_lookup(self.records.drop("fault"), self.aborts, ["file_id"], "left")
         return records.where("fault_record_no IS NULL OR record_no < fault_record_no")
 
+    def stranded(self) -> DataFrame:
+        """The records of the aborted files, from the first faulty one on."""
+        aborts = self.aborts.bounding(self.aborts.frame.drop("fault"))
+        return join_lookup(self.records, aborts, ["file_id"]).where("record_no >= fault_record_no")
+
     def messages(self) -> DataFrame:
         """`file_id`, `record_no`, `msg_key` and `msg_value` of every good record before its file's first fault."""
-        return encode_lines(self._before_abort().where("status = 'good'"), keep=_RECORD_ORDER)
+        return encode_lines(self._before_abort().where("status = 'good'"), keep=RECORD_ORDER)
 
     def send(self, topic: WritableTopic, files: str = "true", batch: StreamBatch | None = None) -> int:
         """Append the messages of the files whose `file_id` meets a condition, each key's in file order."""
-        sent = topic.append(self.messages().where(files), _RECORD_ORDER, batch)
+        sent = topic.append(self.messages().where(files), RECORD_ORDER, batch, Progress())
         log.info("sent %d messages", sent)
         return sent
 

@@ -10,9 +10,9 @@ from tillstream.publishing.exports import export_run
 from tillstream.session import core_count
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.dataset import load, unpack
-from tillstream.sources.topics import MessageLog, StreamBatch, WritableTopic
+from tillstream.sources.topics import MessageLog, StreamBatch, WritableTopic, default_batch_bytes
 from tillstream.storage import PathLike, SharedPath
-from tillstream.streaming.jobs import StreamJob
+from tillstream.streaming.base import StreamJob
 from tillstream.streaming.replay import Waves
 
 
@@ -38,11 +38,13 @@ class FolderPublisher(StreamJob):
             .schema("path string, modificationTime timestamp, length bigint, content binary")
             # Uploads may keep an old modification time, for which Spark would otherwise pass over them.
             .options(recursiveFileLookup=True, maxFileAge="36500d")
+            .option("maxBytesPerTrigger", default_batch_bytes(self.spark))
             .load(self.landing.pattern)
             .selectExpr("path AS file_id", "path", "length AS size_bytes")
         )
 
     def deliver(self, writer: DataStreamWriter) -> DataStreamWriter:
+        self.claim(self.aborted)
         return writer.foreachBatch(self.publish_batch)
 
     def publish_batch(self, files: DataFrame, number: int) -> None:

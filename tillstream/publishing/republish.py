@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.lines import LOAD_MONTH
 from tillstream.operators.codec import clean_lines, decode_messages, encode_lines
+from tillstream.plans.progress import Progress
 from tillstream.plans.scratch import run_folder
 from tillstream.schema import LINE_COLUMNS, POSITION
 from tillstream.sources.dataset import load
@@ -21,7 +22,7 @@ def _sendable(lines: DataFrame) -> DataFrame:
 
 def republish_lines(lines: DataFrame, topic: WritableTopic) -> int:
     """Send each line that has an invoice number and a stock code as the producer would. Returns how many."""
-    sent = topic.append(encode_lines(_sendable(lines)))
+    sent = topic.append(encode_lines(_sendable(lines)), progress=Progress())
     log.info("sent %d messages", sent)
     return sent
 

@@ -25,6 +25,10 @@ RETIRED_MARK = ".retired-"
 _COMMIT_PREFIX = "batch-"
 
 
+def _commit_name(number: int) -> str:
+    return f"{_COMMIT_PREFIX}{number:010d}"
+
+
 class Commit(NamedTuple):
     number: int
     folder: SharedPath
@@ -48,13 +52,14 @@ class CommittedTable:
         self.folder = SharedPath(spark, folder)
         self.staging = self.folder.sibling(".staging")
         self.origin_of_commit: Callable[[int], str | None] | None = None
+        self._last_seen: Commit | None = None
 
     def bucket(self, number: int) -> str:
         """The folder for a commit. Later commits never get an earlier name."""
         return f"group-{number // 1000:07d}"
 
     def commit_folder(self, number: int) -> SharedPath:
-        return self.folder / f"{self.bucket(number)}/{_COMMIT_PREFIX}{number:010d}"
+        return self.folder / f"{self.bucket(number)}/{_commit_name(number)}"
 
     def newest_first(self) -> Iterator[Commit]:
         for bucket in reversed(self.folder.names()):
@@ -62,17 +67,28 @@ class CommittedTable:
                 if name.startswith(_COMMIT_PREFIX):
                     yield Commit(int(name.removeprefix(_COMMIT_PREFIX)), self.folder / f"{bucket}/{name}")
 
+    def _may_be_followed(self, commit: Commit) -> bool:
+        return self.commit_folder(commit.number + 1).exists()
+
+    def newest(self) -> Commit | None:
+        """The newest commit. The table is listed only if the one seen last has gone or got a successor."""
+        seen = self._last_seen
+        if not seen or not seen.folder.exists() or self._may_be_followed(seen):
+            self._last_seen = seen = next(self.newest_first(), None)
+        return seen
+
     def last_number(self) -> int:
         """The number of the newest commit, or -1 for a new table."""
-        return next((commit.number for commit in self.newest_first()), -1)
+        return newest.number if (newest := self.newest()) else -1
 
     def receipt(self) -> dict[str, Any]:
         """The facts stored with the newest commit."""
-        return next(((commit.folder / RECEIPT_FILE).read_json() for commit in self.newest_first()), {})
+        return (newest.folder / RECEIPT_FILE).read_json() if (newest := self.newest()) else {}
 
     def origin(self, number: int) -> str | None:
         """What a commit was made from, or None if there is no such commit or its writer didn't say."""
-        found = next((commit for commit in self.newest_first() if commit.number == number), None)
+        if (found := self.newest()) and found.number != number:
+            found = next((commit for commit in self.newest_first() if commit.number == number), None)
         return found and (found.folder / RECEIPT_FILE).read_json().get("origin")
 
     @contextmanager
@@ -86,7 +102,9 @@ class CommittedTable:
         (draft.folder / RECEIPT_FILE).write_json(draft.receipt)
         if self.last_number() != number - 1:
             raise RuntimeError(f"commit {number} does not follow the newest one in {self.folder}")
-        draft.folder.rename(self.commit_folder(number))
+        published = Commit(number, self.commit_folder(number))
+        draft.folder.rename(published.folder)
+        self._last_seen = published
 
     def rewind(self, number: int) -> None:
         """Take back the commits after `number`. Their files are kept under `<table>.staging/rewound`."""
@@ -125,7 +143,11 @@ class HourlyTable(AppendTable):
 
     def bucket(self, number: int) -> str:
         # A clock that was set back must not put a commit before the ones it follows.
-        return max(current_hour(), next((commit.folder.parent.name for commit in self.newest_first()), ""))
+        return max(current_hour(), newest.folder.parent.name if (newest := self.newest()) else "")
+
+    def _may_be_followed(self, commit: Commit) -> bool:
+        hour = commit.folder.parent
+        return current_hour() != hour.name or (hour / _commit_name(commit.number + 1)).exists()
 
 
 class SingleBucketTable(AppendTable):
@@ -152,7 +174,7 @@ class SnapshotTable(CommittedTable):
                     raise RuntimeError(f"{written} rows were written for {self.folder} instead of {expected_rows}")
 
     def read(self) -> DataFrame:
-        for commit in self.newest_first():
+        if commit := self.newest():
             schema = (commit.folder / RECEIPT_FILE).read_json()["schema"]
             return self.spark.read.schema(schema).parquet(commit.folder.pattern)
         raise FileNotFoundError(f"no table has been written to {self.folder}")

@@ -21,7 +21,7 @@ _RECORD = re.compile(RECORD.encode())
 _WHOLE_RECORDS = re.compile(rf"(?:[\r\n]++|{RECORD}(?:[\r\n]|\Z))*+".encode())
 _UNFINISHED_RECORD = re.compile(rf"(?:{FIELD},)*+{OPENED_FIELD}".encode())
 _FIRST_RECORD = re.compile(rf"[\r\n]*+({RECORD})[\r\n]".encode())
-_TEXT = re.compile(rb"[^\r\n]")
+_QUOTE = re.compile(b'"')
 _LINE_BREAK = re.compile(rb"[\r\n]")
 _PEEK_BYTES = 16 * 1024
 _BATCH_BYTES = 1024 * 1024
@@ -40,13 +40,6 @@ def _line_start(file: pa.NativeFile, at: int, limit: int) -> int:
     return min(_find(file, _LINE_BREAK, at - 1, limit) + 1, limit) if at else 0
 
 
-def _has_second_line(file: pa.NativeFile) -> bool:
-    at = 0
-    for byte in (_TEXT, _LINE_BREAK, _TEXT):
-        at = _find(file, byte, at, file.size())
-    return at < file.size()
-
-
 def _whole_records_end(data: bytes) -> int:
     return _WHOLE_RECORDS.match(data).end() if b'"' in data else len(data)
 
@@ -66,10 +59,17 @@ def scan_block(path: str, start: int, end: int) -> list[dict]:
 
 
 def _header(file: pa.NativeFile) -> bytes | None:
+    """More is read only while the first record can still turn out sound."""
     length = _PEEK_BYTES
     while length < file.size():
-        if found := _FIRST_RECORD.match(file.read_at(length, 0)):
+        start = file.read_at(length, 0).lstrip(b"\r\n")
+        if found := _FIRST_RECORD.match(start):
             return found[1]
+        if _UNFINISHED_RECORD.fullmatch(start):
+            if _find(file, _QUOTE, length, file.size()) == file.size():
+                return None
+        elif start and not _RECORD.fullmatch(start):
+            return None
         length *= 4
     found = _FIRST_RECORD.match(file.read_at(file.size(), 0) + b"\n")
     return found and found[1]
@@ -90,8 +90,8 @@ def _read_block(path: str, start: int, end: int, records_before: int, ends_broke
             return _header(file), whole, broken
         if header := _RECORD.search(whole):
             return header[0], whole, broken
-        # A broken header spoils the first record, if the file goes on to have one.
-        return b"", b"", broken and _has_second_line(file)
+        # A broken header counts as a broken first record.
+        return b"", b"", broken
 
 
 def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

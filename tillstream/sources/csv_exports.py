@@ -5,6 +5,8 @@ quoting, and gives a file with quoted line breaks to a single task. So tasks onl
 bytes here, and Spark SQL cuts the blocks into records and fields.
 """
 
+import os
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,16 @@ from tillstream.sources.folders import list_files, root_folders
 from tillstream.storage import PathLike, SharedPath
 
 BLOCK_BYTES = 4 * 1024 * 1024
+LOCATION_VARIABLE = "DATASET_PATH"
+
 
+def list_exports(spark: SparkSession, location: PathLike | None = None) -> FileSet:
+    """The CSV file at a path, or all files under a folder but hidden ones, with their paths as `file_id`.
 
-def list_exports(spark: SparkSession, location: PathLike) -> FileSet:
-    """The CSV file at a path, or all files under a folder but hidden ones, with their paths as `file_id`."""
+    The default location is the one that the environment variable `DATASET_PATH` names.
+    """
+    if not (location := location or os.environ.get(LOCATION_VARIABLE)):
+        raise ValueError(f"give the location of the exports, or set {LOCATION_VARIABLE}")
     location = SharedPath(spark, location)
     if not location.exists():
         raise FileNotFoundError(str(location))

@@ -4,6 +4,7 @@ All of them yield the columns of `schema.MESSAGE_SCHEMA`, so every job runs on a
 """
 
 import json
+import math
 import os
 import re
 from collections.abc import Iterator, Mapping
@@ -14,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from tillstream.operators.positions import of_partition
+from tillstream.functions.partitioners import PARTITIONERS
+from tillstream.operators.positions import from_offsets, of_partition
 from tillstream.plans.ordered import with_index
+from tillstream.plans.progress import Progress
 from tillstream.plans.scratch import staged
 from tillstream.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from tillstream.session import core_count
@@ -24,6 +27,10 @@ from tillstream.storage import PathLike, SharedPath
 
 FILE_MESSAGES = 1_000_000
 
+# What a batch takes for each core unless it is given a cap: a few seconds of work.
+BATCH_MESSAGES_PER_CORE = 500_000
+BATCH_BYTES_PER_CORE = 16 * 1024 * 1024
+
 _KAFKA_LOCATION = re.compile(r"kafka://(?P<servers>[^/]*)/(?P<topic>[^/]+)")
 
 # These columns hardly ever repeat, and nobody looks for a range of values.
@@ -49,6 +56,14 @@ class StreamBatch(NamedTuple):
     number: int
 
 
+def default_batch_messages(spark: SparkSession) -> int:
+    return BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def default_batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def message_writer(messages: DataFrame, file_messages: int | None = None) -> DataFrameWriter:
     """A writer for files of at most `file_messages` each."""
     return messages.write.options(**_MESSAGE_FILE_OPTIONS, maxRecordsPerFile=file_messages or 0)
@@ -57,7 +72,7 @@ def message_writer(messages: DataFrame, file_messages: int | None = None) -> Dat
 class ParquetTopic:
     """Messages in a Parquet file or folder tree. Files that appear in the tree are new messages.
 
-    `file_messages` is the most that one file holds. It is needed only to cap the size of batches.
+    `file_messages` is the most that one file holds. With it, a cap on batches needs no planning.
     """
 
     def __init__(self, spark: SparkSession, path: PathLike, file_messages: int | None = None):
@@ -68,43 +83,73 @@ class ParquetTopic:
     def read(self, schema: str = MESSAGE_SCHEMA) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path.pattern, recursiveFileLookup=True)
 
-    def fits_batches_of(self, max_messages: int) -> bool:
+    def share_per_batch(self, share: float) -> int:
+        """A cap of that share of the messages held now, but not above the default for a batch."""
+        return min(max(math.ceil(self.read().count() * share), 1), default_batch_messages(self.spark))
+
+    def fits_batches_of(self, max_messages: int | None) -> bool:
+        """Whether batches of whole files can keep to a cap, or without one to the default bound."""
+        if max_messages is None:
+            return not self.path.is_file() or self.path.size() <= default_batch_bytes(self.spark)
         return self.file_messages is not None and self.file_messages <= max_messages
 
+    def file_stream(self, **limits: int) -> DataFrame:
+        """Stream the messages file by file, under the given options of Spark's file source."""
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(recursiveFileLookup=True, **limits)
+        # A backlog may span any time, and Spark would otherwise pass over files a week older than one it has read.
+        reader = reader.option("maxFileAge", "36500d")
+        # File streams take a single file only if it is spelled as a pattern.
+        folder, _, name = self.path.pattern.rpartition("/")
+        return reader.parquet(f"{folder}/{{{name}}}" if self.path.is_file() else self.path.pattern)
+
     def read_stream(
         self, reader_name: str, max_messages: int | None = None, start_offsets: Mapping[int, int] | None = None
     ) -> DataFrame:
-        """Stream from the earliest messages, or from `start_offsets` in the partitions that have one."""
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        if max_messages is not None:
-            if not self.fits_batches_of(max_messages):
-                raise ValueError(
-                    f"{reader_name} cannot keep to {max_messages} messages per batch: "
-                    f"a file of {self.path} may hold {self.file_messages or 'any number'}"
-                )
-            reader = reader.option("maxFilesPerTrigger", max_messages // self.file_messages)
-        # File streams take a single file only if it is spelled as a pattern.
-        folder, _, name = self.path.pattern.rpartition("/")
-        messages = reader.parquet(f"{folder}/{{{name}}}" if self.path.is_file() else self.path.pattern)
-        if start_offsets:
-            messages = messages.where(f"(offset_no >= {of_partition(start_offsets)}) IS NOT FALSE")
-        return messages
+        """Stream bounded batches from the earliest messages, or from `start_offsets` where a partition has one."""
+        if max_messages is None:
+            messages = self.file_stream(maxBytesPerTrigger=default_batch_bytes(self.spark))
+        elif self.fits_batches_of(max_messages):
+            messages = self.file_stream(maxFilesPerTrigger=max_messages // self.file_messages)
+        else:
+            raise ValueError(
+                f"{reader_name} takes files whole and so cannot keep to {max_messages} messages per batch: "
+                f"a file of {self.path} may hold {self.file_messages or 'any number'}"
+            )
+        return messages.where(from_offsets(start_offsets)) if start_offsets else messages
 
 
 class MessageLog(ParquetTopic):
     """A topic without a broker: keyed messages with gapless offsets, appended all or nothing.
 
-    `partitions` and `file_messages` apply to a new log. An existing one keeps its own.
+    `partitions`, `file_messages` and the name of the `partitioner` apply to a new log. An existing one keeps its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: PathLike, partitions: int = 12, file_messages: int = FILE_MESSAGES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: PathLike,
+        partitions: int = 12,
+        file_messages: int = FILE_MESSAGES,
+        partitioner: str = "xxhash",
+    ):
         self._commits = CommittedTable(spark, folder)
         receipt = self._commits.receipt()
         super().__init__(spark, folder, receipt.get("file_messages", file_messages))
         self.partitions = receipt.get("partitions", partitions)
+        self.partitioner = receipt.get("partitioner", partitioner)
         self.path.make_folder()
 
-    def append(self, messages: DataFrame, order: SendOrder | None = None, batch: StreamBatch | None = None) -> int:
+    def partition_of(self, key: str) -> str:
+        """SQL for the partition of a key."""
+        return f"pmod({PARTITIONERS[self.partitioner](f'CAST({key} AS BINARY)')}, {self.partitions})"
+
+    def append(
+        self,
+        messages: DataFrame,
+        order: SendOrder | None = None,
+        batch: StreamBatch | None = None,
+        progress: Progress | None = None,
+    ) -> int:
         """Append `msg_key` and `msg_value`, with any further columns as headers. Returns the number sent.
 
         Equal keys share a partition. With `order`, each source's messages get rising offsets.
@@ -114,10 +159,18 @@ class MessageLog(ParquetTopic):
         with self._commits.commit() as draft, self._numbered(messages, order) as numbered:
             if batch:
                 draft.receipt.setdefault("streams", {})[batch.stream_id] = batch.number
-            next_offsets = draft.receipt.get("next_offsets", {})
-            starts = ", ".join(f"{next_offsets.get(str(partition), 0)}L" for partition in range(self.partitions))
-            offset = f"array({starts})[int(partition_no)] + _index AS offset_no"
-            return self._write(numbered.selectExpr(offset, "now() AS sent_at", "* EXCEPT (_index)"), draft)
+            stamped = self._at_the_end(numbered, draft).withColumn("sent_at", F.current_timestamp())
+            return self._write(progress.counting(stamped) if progress else stamped, draft)
+
+    def append_placed(self, messages: DataFrame) -> int:
+        """Append messages that bring their `sent_at`, their `partition_no` and a gapless `_index` within it."""
+        with self._commits.commit() as draft:
+            return self._write(self._at_the_end(messages, draft), draft)
+
+    @staticmethod
+    def _at_the_end(numbered: DataFrame, draft: Draft) -> DataFrame:
+        start = of_partition(draft.receipt.get("next_offsets", {}))
+        return numbered.selectExpr(f"coalesce({start}, 0) + _index AS offset_no", "* EXCEPT (_index)")
 
     def seed(self, messages: DataFrame) -> int:
         """Start a new log with messages that keep the positions they have."""
@@ -133,7 +186,7 @@ class MessageLog(ParquetTopic):
         A busy key makes a large partition, so it is counted in blocks that many tasks share.
         """
         routed = messages.selectExpr(
-            f"pmod(xxhash64(CAST(msg_key AS BINARY)), {self.partitions}) AS partition_no",
+            f"{self.partition_of('msg_key')} AS partition_no",
             "CAST(msg_key AS BINARY) AS msg_key",
             "msg_value",
             *(name for name in messages.columns if name not in MESSAGE_COLUMNS),
@@ -150,7 +203,7 @@ class MessageLog(ParquetTopic):
         message_writer(messages, self.file_messages).parquet(str(draft.folder))
         written = ParquetTopic(self.spark, draft.folder).read()
         ends = written.groupBy("partition_no").agg(F.expr("max(offset_no) + 1"), F.count("*")).collect()
-        draft.receipt.update(partitions=self.partitions, file_messages=self.file_messages)
+        draft.receipt.update(partitions=self.partitions, file_messages=self.file_messages, partitioner=self.partitioner)
         draft.receipt.setdefault("next_offsets", {}).update({str(partition): end for partition, end, _ in ends})
         return sum(count for _, _, count in ends)
 
@@ -184,9 +237,8 @@ class KafkaTopic:
             "groupIdPrefix": reader_name,
             # Lets Spark cut a busy partition into offset ranges for several tasks.
             "minPartitions": str(core_count(self.spark)),
+            "maxOffsetsPerTrigger": str(max_messages or default_batch_messages(self.spark)),
         }
-        if max_messages is not None:
-            options["maxOffsetsPerTrigger"] = str(max_messages)
         if start_offsets:
             if self.partitions is None:
                 raise ValueError(f"starting at saved offsets needs the number of partitions of {self.topic}")
@@ -224,9 +276,17 @@ class KafkaTopic:
         options = self.read_options(reader_name, max_messages, start_offsets)
         return self.from_records(self.spark.readStream.load(format=self.CONNECTOR, **options))
 
-    def append(self, messages: DataFrame, order: SendOrder | None = None, batch: StreamBatch | None = None) -> int:
+    def append(
+        self,
+        messages: DataFrame,
+        order: SendOrder | None = None,
+        batch: StreamBatch | None = None,
+        progress: Progress | None = None,
+    ) -> int:
         """Send the messages at least once: unlike a log, a broker cannot recognise a repeated `batch`."""
-        self.to_records(messages, order).write.save(format=self.CONNECTOR, mode="append", **self.write_options())
+        records = self.to_records(messages, order)
+        sender = (progress.counting(records) if progress else records).write
+        sender.save(format=self.CONNECTOR, mode="append", **self.write_options())
         return messages.count()
 
 

@@ -56,6 +56,13 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
+    def set_time(self, epoch_ms: int) -> None:
+        """Set when the file counts as last changed."""
+        self._fs.setTimes(self._path, epoch_ms, -1)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

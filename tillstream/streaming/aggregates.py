@@ -26,6 +26,7 @@ class RunningAggregate(TableJob):
     """A streaming aggregation whose changed rows are upserted into a table by `keys`."""
 
     output_mode = "update"
+    keeps_state = True
     schema: str
     keys: tuple[str, ...]
 
@@ -44,11 +45,11 @@ class HourlyRevenue(RunningAggregate):
     schema = "window_start timestamp, country string, sale_lines bigint, units bigint, sales_amount double"
     keys = ("window_start", "country")
 
-    def stream(self) -> DataFrame:
+    def transform(self, messages: DataFrame) -> DataFrame:
         # Windowing adds a filter of its own, which may see the time before undated lines are dropped.
         sold_at = F.expr(f"timestamp_millis(if({IS_DATED}, invoice_date, NULL))")
         return (
-            _dated_sales(self.messages(), "country")
+            _dated_sales(messages, "country")
             .withColumn("sold_at", sold_at)
             .groupBy(F.window("sold_at", "1 hour"), "country")
             .agg(F.expr("count(*) AS sale_lines"), F.expr("sum(quantity) AS units"), F.expr(f"sum({AMOUNT}) AS amount"))
@@ -76,8 +77,8 @@ class SlidingDemand(TableJob):
             totals={"units": "sum", "sale_lines": "sum"},
         )
 
-    def stream(self) -> DataFrame:
-        return _dated_sales(self.messages(), "stock_code").where("stock_code IS NOT NULL")
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return _dated_sales(messages, "stock_code").where("stock_code IS NOT NULL")
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
         daily = rows.groupBy("stock_code", F.expr(f"int({INVOICE_DAY}) AS day"))
@@ -101,10 +102,10 @@ class CustomerAccounts(RunningAggregate):
     )
     keys = ("customer_id",)
 
-    def stream(self) -> DataFrame:
+    def transform(self, messages: DataFrame) -> DataFrame:
         fields = ["invoice_no", "quantity", "unit_price", "customer_id", "country"]
         return (
-            message_lines(self.messages(), fields, keep=SEND_ORDER)
+            message_lines(messages, fields, keep=SEND_ORDER)
             .where("customer_id IS NOT NULL")
             .groupBy("customer_id")
             .agg(
@@ -129,9 +130,9 @@ class BadRateAlerts(RunningAggregate):
     MIN_MESSAGES = 10
     MAX_BAD_PERCENT = 10
 
-    def stream(self) -> DataFrame:
+    def transform(self, messages: DataFrame) -> DataFrame:
         return (
-            decode_messages(self.messages().where("msg_value IS NOT NULL"), fields=())
+            decode_messages(messages.where("msg_value IS NOT NULL"), fields=())
             .groupBy(F.window("sent_at", "1 hour"))
             .agg(F.expr("count(*) AS messages"), F.expr("count(reason) AS bad_messages"))
             .selectExpr(

@@ -1,18 +1,16 @@
 """An uncleaned copy of a trusted topic, taken at a capped rate."""
 
-import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.codec import decode_or_fail
 from tillstream.plans.scratch import run_folder
-from tillstream.schema import FROM_WIRE_NAMES, LINE_COLUMNS, MESSAGE_SCHEMA, TO_WIRE_NAMES, WIRE_SCHEMA
-from tillstream.session import core_count
-from tillstream.sinks.tables import AppendTable, SingleBucketTable
+from tillstream.schema import FROM_WIRE_NAMES, LINE_COLUMNS, TO_WIRE_NAMES, WIRE_SCHEMA
+from tillstream.sinks.tables import SingleBucketTable
 from tillstream.sources.dataset import stored_topic
-from tillstream.sources.topics import FILE_MESSAGES, ParquetTopic, Topic, message_writer
-from tillstream.storage import PathLike, SharedPath
+from tillstream.sources.topics import Topic
+from tillstream.storage import PathLike
 from tillstream.streaming.jobs import TableJob
 from tillstream.streaming.supervision import Supervisor
 
@@ -35,8 +33,8 @@ class Archive(TableJob):
         self.table = SingleBucketTable(self.spark, output, WIRE_SCHEMA)
         self.min_pause, self._resume_at = min_pause, 0.0
 
-    def stream(self) -> DataFrame:
-        return decode_or_fail(self.messages()).select(*LINE_COLUMNS).withColumnsRenamed(TO_WIRE_NAMES)
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return decode_or_fail(messages).select(*LINE_COLUMNS).withColumnsRenamed(TO_WIRE_NAMES)
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
         time.sleep(max(self._resume_at - time.monotonic(), 0))
@@ -49,49 +47,18 @@ class Archive(TableJob):
         return rows.withColumnsRenamed(FROM_WIRE_NAMES)
 
 
-class Portioner(TableJob):
-    """Copies a Parquet topic into `portions` of at most `file_messages`, since a stream takes files only whole."""
-
-    name = "topic-portioner"
-
-    def __init__(self, topic: ParquetTopic, folder: PathLike, file_messages: int):
-        super().__init__(topic, f"{folder}/checkpoint")
-        self.table = AppendTable(self.spark, f"{folder}/messages", MESSAGE_SCHEMA)
-        self.table.folder.make_folder()
-        file_messages = self.table.receipt().get("file_messages", file_messages)
-        self.portions = ParquetTopic(self.spark, self.table.folder, file_messages)
-
-    def stream(self) -> DataFrame:
-        return self.messages()
-
-    def write_batch(self, rows: DataFrame, number: int) -> None:
-        with self.table.commit(number) as draft:
-            message_writer(rows, self.portions.file_messages).parquet(str(draft.folder))
-            draft.receipt["file_messages"] = self.portions.file_messages
-
-
 def archive_topic(
     topic: Topic, output: PathLike, checkpoint: PathLike, max_messages: int, supervisor: Supervisor | None = None
 ) -> Archive:
-    """Archive a topic at `max_messages` per checkpoint, by default every 5 seconds and through 3 failures.
-
-    A Parquet topic whose files may exceed the cap is portioned on the way, in `<checkpoint>.portions`.
-    """
-    supervisor, checkpoint = supervisor or Supervisor(), SharedPath(topic.spark, checkpoint)
-    portions, portioner = checkpoint.sibling(".portions"), None
-    too_coarse = isinstance(topic, ParquetTopic) and not topic.fits_batches_of(max_messages)
-    # A checkpoint lists the files it has read, so a restart has to keep the source of the first start.
-    if portions.exists() or (too_coarse and not checkpoint.exists()):
-        file_messages = min(max(max_messages // core_count(topic.spark), 1), FILE_MESSAGES)
-        portioner = Portioner(topic, portions, file_messages)
-    min_pause = min(MIN_PAUSE_SECONDS, supervisor.interval or 0)
-    job = Archive(portioner.portions if portioner else topic, output, checkpoint, max_messages, min_pause)
-    supervisor.run(job, feeder=portioner)
+    """Archive a topic at `max_messages` per checkpoint: by default every 5 seconds, within 60, through 3 failures."""
+    supervisor = supervisor or Supervisor()
+    job = Archive(topic, output, checkpoint, max_messages, min(MIN_PAUSE_SECONDS, supervisor.interval or 0))
+    supervisor.run(job)
     return job
 
 
 def throttled_passthrough_archive(spark: SparkSession, data_dir: str, max_messages: int | None = None) -> DataFrame:
     """Archive the whole trusted topic under a cap, by default one that needs about three commits."""
     work, topic = run_folder(spark, "archive"), stored_topic(spark, data_dir, "trusted_messages")
-    max_messages = max_messages or max(math.ceil(topic.read().count() * 0.4), 1)
+    max_messages = max_messages or topic.share_per_batch(0.4)
     return archive_topic(topic, work / "archive", work / "checkpoint", max_messages, Supervisor(interval=None)).read()

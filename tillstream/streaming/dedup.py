@@ -16,25 +16,29 @@ from tillstream.streaming.replay import run_on_snapshot
 
 
 class DedupIngest(TableJob):
-    """Appends a cleaned line only if no equal one was ever seen. Spark's state store remembers them all."""
+    """Appends a cleaned line only if no equal one was ever seen. Spark's state store keeps a SHA-256 of each."""
 
     name = "dedup-ingest"
+    keeps_state = True
 
     def __init__(self, topic: Topic, output: PathLike, checkpoint: PathLike, **options):
         super().__init__(topic, checkpoint, **options)
         self.table = HourlyTable(self.spark, output, SINK_SCHEMA)
 
-    def stream(self) -> DataFrame:
+    def transform(self, messages: DataFrame) -> DataFrame:
         # Streaming deduplication combines nothing before its shuffle, so a flood of copies of one
         # message would all go to one task unless they are thinned out where they are read.
         def thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (pa.record_batch({"msg_value": batch["msg_value"].unique()}) for batch in batches)
 
         return (
-            message_lines(self.messages().select("msg_value").mapInArrow(thin_copies, "msg_value binary"))
-            # The state compares bytes, in which 0.0 and -0.0 differ.
+            message_lines(messages.select("msg_value").mapInArrow(thin_copies, "msg_value binary"))
+            # 0.0 and -0.0 are the same price, but would be spelled differently.
             .withColumn("unit_price", F.expr("if(unit_price = 0, 0, unit_price)"))
-            .dropDuplicates()
+            # As JSON, two lines are the same text only if all their fields are the same.
+            .withColumn("digest", F.expr("unhex(sha2(to_json(struct(*)), 256))"))
+            .dropDuplicates(["digest"])
+            .drop("digest")
             .withColumnsRenamed(TO_SINK_NAMES)
         )
 

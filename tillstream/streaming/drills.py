@@ -16,8 +16,8 @@ from tillstream.schema import LINE_COLUMNS
 from tillstream.sources.dataset import load, unpack_exports
 from tillstream.sources.topics import MessageLog
 from tillstream.storage import PathLike, SharedPath
+from tillstream.streaming.base import StreamJob, drain
 from tillstream.streaming.ingest import Ingest
-from tillstream.streaming.jobs import StreamJob
 from tillstream.streaming.readers import LengthProbe
 from tillstream.streaming.replay import TopicReplay
 from tillstream.streaming.savepoints import Savepoints
@@ -65,10 +65,10 @@ def ingest_savepoint_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Ingest(replay.topic, work / "lines", work / "checkpoint", name=work.name)
     with job.running(interval=0) as query:
         replay.deliver()
-        query.processAllAvailable()
+        drain(query)
         savepoints.take(job.checkpoint, "first-wave")
         replay.deliver()
-        query.processAllAvailable()
+        drain(query)
     log.info("savepoints and their last batches: %s", savepoints.list())
     replay.deliver()
     restored = Ingest(replay.topic, work / "lines", work / "restored-checkpoint", name=work.name)
@@ -88,7 +88,7 @@ def independent_readers(spark: SparkSession, data_dir: str) -> DataFrame:
         sink.catch_up()
         replay.deliver()
         sink.catch_up()
-        probing.processAllAvailable()
+        drain(probing)
     # Each reader gets a row for each partition, even for one of which it delivered nothing.
     partitions = replay.topic.read().select("partition_no").distinct()
     landed, probed = (
@@ -131,7 +131,7 @@ def follow_run_book(exports: FileSet, folder: PathLike) -> RunBookResult:
         sent = run.send(topic, files=early)
         job = Ingest(topic, work / "lines", work / "checkpoint")
         with job.running(interval=0) as query:
-            query.processAllAvailable()
+            drain(query)
             savepoints.take(job.checkpoint, "midway")
         sent += run.send(topic, files=f"NOT ({early})")
 

@@ -30,6 +30,7 @@ class LateArrivals(TableJob):
     """
 
     name = "late-arrivals"
+    needs_offset_order = True
     ALLOWED_DELAY_MS = DAY_MS
 
     def __init__(self, topic: Topic, output: PathLike, checkpoint: PathLike, **options):
@@ -37,8 +38,8 @@ class LateArrivals(TableJob):
         schema = f"{POSITION_SCHEMA}, invoice_no string, invoice_date bigint, high_mark bigint, behind_ms bigint"
         self.table = AppendTable(self.spark, output, schema)
 
-    def stream(self) -> DataFrame:
-        lines = message_lines(self.messages(), ["invoice_no", "invoice_date"], keep=[*POSITION, "sent_at"])
+    def transform(self, messages: DataFrame) -> DataFrame:
+        lines = message_lines(messages, ["invoice_no", "invoice_date"], keep=[*POSITION, "sent_at"])
         return lines.where("invoice_date BETWEEN 0 AND unix_millis(sent_at)").drop("sent_at")
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
@@ -74,8 +75,8 @@ class PriceCheck(TableJob):
         self.table = AppendTable(self.spark, output, schema)
         self.prices = sized(prices.select("stock_code", "usual_price"))
 
-    def stream(self) -> DataFrame:
-        lines = message_lines(self.messages(), ["stock_code", "quantity", "unit_price"], keep=POSITION)
+    def transform(self, messages: DataFrame) -> DataFrame:
+        lines = message_lines(messages, ["stock_code", "quantity", "unit_price"], keep=POSITION)
         return lines.where(f"stock_code IS NOT NULL AND {IS_SALE}").drop("quantity")
 
     def write_batch(self, rows: DataFrame, number: int) -> None:

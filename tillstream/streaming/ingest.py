@@ -14,7 +14,8 @@ from tillstream.sinks.tables import HourlyTable
 from tillstream.sources.dataset import load, stored_topic
 from tillstream.sources.topics import Topic
 from tillstream.storage import PathLike
-from tillstream.streaming.jobs import TableJob, running_jobs
+from tillstream.streaming.base import drain, running_jobs
+from tillstream.streaming.jobs import TableJob
 from tillstream.streaming.replay import TopicReplay
 
 COUNTERS = {
@@ -56,16 +57,15 @@ class Ingest(TableJob):
         self.table = HourlyTable(self.spark, output, schema)
         self.start_offsets, self.before_commit = start_offsets, before_commit
 
-    def messages(self) -> DataFrame:
+    def first_offsets(self) -> Mapping[int, int]:
         first_start = self.checkpoint.folder / "start-offsets.json"
         if self.start_offsets and self.checkpoint.last_planned() < 0 and not first_start.exists():
             first_start.write_json(list(self.start_offsets.items()))
-        start_offsets = dict(first_start.read_json()) if first_start.exists() else None
-        return self.topic.read_stream(self.name, self.max_messages, start_offsets)
+        return dict(first_start.read_json()) if first_start.exists() else {}
 
-    def stream(self) -> DataFrame:
+    def transform(self, messages: DataFrame) -> DataFrame:
         """Every message, bad ones too, with its cleaned line and what the counters need."""
-        decoded = decode_messages(self.messages()).withColumn("sent", F.struct(*TEXT_COLUMNS, "unit_price"))
+        decoded = decode_messages(messages).withColumn("sent", F.struct(*TEXT_COLUMNS, "unit_price"))
         return clean_lines(decoded).selectExpr(
             *self.carried_columns(),
             *(f"{name} AS {sink_name}" for name, sink_name in TO_SINK_NAMES.items()),
@@ -123,7 +123,7 @@ def ingest_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Ingest(replay.topic, work / "lines", work / "checkpoint", name=work.name)
     with job.running(interval=0) as query:
         for _ in replay:
-            query.processAllAvailable()
+            drain(query)
             log.info("%s (%s): %s", job.name, running_jobs(spark)[job.name], job.counters())
     totals = (f"{total}L AS {name}" for name, total in job.counters().items())
     return spark.range(1, numPartitions=1).selectExpr(*totals)

@@ -1,88 +1,44 @@
-"""What all streaming jobs share: starting, stopping, and exactly-once commits to a table."""
+"""Streams from a topic into a table, with bounded batches and exactly one commit for each."""
 
-from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from abc import abstractmethod
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from tillstream.session import fallback_settings
+from tillstream.operators.positions import from_offsets
 from tillstream.sinks.merging import MergingTable
 from tillstream.sinks.tables import AppendTable, CommittedTable
-from tillstream.sources.topics import Topic
+from tillstream.sources.topics import ParquetTopic, Topic, default_batch_messages
 from tillstream.storage import PathLike
-from tillstream.streaming.checkpoints import Checkpoint
-from tillstream.streaming.tuning import stream_settings
-
-CHECKPOINT_SECONDS = 5
-
-
-class StreamJob(ABC):
-    """A named stream with a checkpoint folder, and so a reading position, of its own."""
-
-    name: str
-    output_mode = "append"
-
-    def __init__(self, spark: SparkSession, checkpoint: PathLike, name: str | None = None):
-        self.spark = spark
-        self.checkpoint = Checkpoint(spark, checkpoint)
-        self.name = name or self.name
-
-    @abstractmethod
-    def stream(self) -> DataFrame:
-        """The streaming DataFrame that the job delivers."""
-
-    @abstractmethod
-    def deliver(self, writer: DataStreamWriter) -> DataStreamWriter:
-        """Point the writer at the job's sink."""
-
-    def start(self, interval: float | None = CHECKPOINT_SECONDS) -> StreamingQuery:
-        """Start a batch every `interval` seconds. With None, take what is there now and then stop."""
-        writer = self.stream().writeStream.queryName(self.name).outputMode(self.output_mode)
-        writer = writer.option("checkpointLocation", str(self.checkpoint.folder))
-        if interval is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{round(interval * 1000)} milliseconds")
-        with fallback_settings(self.spark, stream_settings(self.checkpoint.folder)):
-            return self.deliver(writer).start()
-
-    def catch_up(self) -> None:
-        """Process everything that is waiting, then return."""
-        with self.running(interval=None) as query:
-            query.awaitTermination()
-
-    @contextmanager
-    def running(self, interval: float | None = CHECKPOINT_SECONDS) -> Iterator[StreamingQuery]:
-        """Keep the job running within the block. Afterwards it is confirmed to have stopped."""
-        # A file source goes on reading its settings from the session that started it.
-        with fallback_settings(self.spark, stream_settings(self.checkpoint.folder)):
-            query = self.start(interval)
-            try:
-                yield query
-            finally:
-                query.stop()
-        if self.name in running_jobs(self.spark):
-            raise RuntimeError(f"{self.name} is still running after it was cancelled")
+from tillstream.streaming.base import StreamJob
+from tillstream.streaming.portions import Portions
 
 
 class TableJob(StreamJob):
-    """A stream from a topic into a table, with one commit for each batch.
+    """A stream from a topic into a table.
+
+    `max_messages` caps the input of a batch; without it the topic's default bound holds. A job with
+    `side_tables` commits those before its `table`, so a batch is finished exactly when the table has it.
 
-    `max_messages` caps the input of a batch. A job with `side_tables` commits those before its
-    `table`, so a batch is finished exactly when the table has it.
+    A Parquet topic is read in `Portions` if its files are too large for the cap or the job
+    `needs_offset_order`. That is not possible for a job that `keeps_state` in Spark's state store.
     """
 
     table: AppendTable | MergingTable
     side_tables: tuple[CommittedTable, ...] = ()
+    keeps_state = False
+    needs_offset_order = False
 
     def __init__(self, topic: Topic, checkpoint: PathLike, name: str | None = None, max_messages: int | None = None):
+        if max_messages is not None and max_messages < 1:
+            raise ValueError("a batch must be allowed one message at least")
         super().__init__(topic.spark, checkpoint, name)
         self.topic, self.max_messages = topic, max_messages
 
-    def messages(self) -> DataFrame:
-        return self.topic.read_stream(self.name, self.max_messages)
+    @abstractmethod
+    def transform(self, messages: DataFrame) -> DataFrame:
+        """The rows that `write_batch` gets for some messages."""
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
         """Store a batch as commit `number` of the table."""
@@ -92,25 +48,39 @@ class TableJob(StreamJob):
         """The committed content of the job's table."""
         return self.table.read()
 
+    def first_offsets(self) -> Mapping[int, int]:
+        """Where the job began, in those partitions that it doesn't read from their start."""
+        return {}
+
+    def feeder(self) -> Portions | None:
+        if self.keeps_state or not isinstance(self.topic, ParquetTopic):
+            return None
+        folder = self.table.folder.sibling(".portions")
+        wanted = self.needs_offset_order or not self.topic.fits_batches_of(self.max_messages)
+        # A checkpoint lists the files it has read, so a restart has to keep the source of the first start.
+        if not folder.exists() and (not wanted or self.checkpoint.last_planned() >= 0):
+            return None
+        cap = self.max_messages or default_batch_messages(self.spark)
+        return Portions(self.topic, folder, cap, from_offsets(self.first_offsets()), f"{self.name}-portions")
+
+    def stream(self) -> DataFrame:
+        if portions := self.feeder():
+            return portions.tickets()
+        return self.transform(self.topic.read_stream(self.name, self.max_messages, self.first_offsets()))
+
     def deliver(self, writer: DataStreamWriter) -> DataStreamWriter:
-        committed, completed = self.table.last_number(), self.checkpoint.last_completed()
-        in_step = completed <= committed <= self.checkpoint.last_planned()
-        if not in_step or self.table.origin(committed) != self.checkpoint.batch_digest(committed):
-            raise ValueError(
-                f"the {committed + 1} batches in {self.table.folder} are not those of {self.checkpoint.folder}; "
-                "running them together would lose or repeat rows"
-            )
-        self.table.origin_of_commit = self.checkpoint.batch_digest
-        return writer.foreachBatch(self._write_once)
-
-    def _write_once(self, rows: DataFrame, number: int) -> None:
-        if number > self.table.last_number():
-            self.write_batch(rows, number)
-        else:
-            # The job stopped between commit and checkpoint. The batch still has to run, to rebuild its state.
-            rows.write.format("noop").mode("append").save()
-
-
-def running_jobs(spark: SparkSession) -> dict[str, str]:
-    """The status of each running stream of the session, by name."""
-    return {query.name: query.status["message"] for query in spark.streams.active}
+        self.claim(self.table, *self.side_tables)
+        portions = self.feeder()
+
+        def write_once(batch: DataFrame, number: int) -> None:
+            committed = self.table.last_number()
+            is_own = self.table.origin(committed) == self.checkpoint.batch_digest(committed)
+            if not is_own or committed not in (number - 1, number):
+                raise RuntimeError(f"{self.table.folder} was taken over by another job while {self.name} was running")
+            if committed < number:
+                self.write_batch(self.transform(portions.messages_of(batch)) if portions else batch, number)
+            elif self.keeps_state:
+                # The job stopped between commit and checkpoint. The batch still has to run, to rebuild its state.
+                batch.write.format("noop").mode("append").save()
+
+        return writer.foreachBatch(write_once)

@@ -10,8 +10,9 @@ from tillstream.sinks.tables import AppendTable
 from tillstream.sources.dataset import stored_topic
 from tillstream.sources.topics import Topic
 from tillstream.storage import PathLike, SharedPath
+from tillstream.streaming.base import CHECKPOINT_SECONDS, StreamJob
 from tillstream.streaming.checkpoints import Checkpoint
-from tillstream.streaming.jobs import CHECKPOINT_SECONDS, StreamJob, TableJob
+from tillstream.streaming.jobs import TableJob
 
 SUMMARY_FIELDS = ("invoice_no", "stock_code", "quantity", "customer_id", "country")
 SUMMARY_LINE = f"format_string('invoice=%s, stock=%s, qty=%s, customer=%s, country=%s', {', '.join(SUMMARY_FIELDS)})"
@@ -91,8 +92,8 @@ class TypedRowReader(TableJob):
         self.table = AppendTable(self.spark, output, f"{POSITION_SCHEMA}, {WIRE_SCHEMA}")
         self.echo = echo
 
-    def stream(self) -> DataFrame:
-        return decode_or_fail(self.messages()).select(*POSITION, *LINE_COLUMNS).withColumnsRenamed(TO_WIRE_NAMES)
+    def transform(self, messages: DataFrame) -> DataFrame:
+        return decode_or_fail(messages).select(*POSITION, *LINE_COLUMNS).withColumnsRenamed(TO_WIRE_NAMES)
 
     def write_batch(self, rows: DataFrame, number: int) -> None:
         if not self.echo:

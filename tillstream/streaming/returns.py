@@ -54,8 +54,8 @@ class ReturnsCheck(TableJob):
         )
         self.side_tables = (self.purchases,)
 
-    def stream(self) -> DataFrame:
-        lines = message_lines(self.messages(), [*_PAIR, "quantity", "invoice_date", "unit_price"], keep=POSITION)
+    def transform(self, messages: DataFrame) -> DataFrame:
+        lines = message_lines(messages, [*_PAIR, "quantity", "invoice_date", "unit_price"], keep=POSITION)
         usable = lines.dropna(subset=_PAIR).where(f"{IS_DATED} AND ({IS_SALE} OR {IS_RETURN})")
         return usable.selectExpr(
             *POSITION, *_PAIR, "invoice_date", f"{INVOICE_DAY} AS day", f"{UNITS} AS units", "quantity > 0 AS sold"

@@ -3,8 +3,9 @@
 from pyspark.sql import SparkSession
 
 from tillstream.storage import PathLike, SharedPath
+from tillstream.streaming.base import running_jobs
 from tillstream.streaming.checkpoints import Checkpoint
-from tillstream.streaming.jobs import TableJob, running_jobs
+from tillstream.streaming.jobs import TableJob
 
 
 class Savepoints:
@@ -30,7 +31,8 @@ class Savepoints:
         """Prepare a job with a new checkpoint folder to go on from a savepoint, into its existing output.
 
         Commits made after the savepoint are taken back, since their messages will be read again, possibly
-        in other batches. An interrupted restore can simply be repeated.
+        in other batches. An interrupted restore can simply be repeated. Should the old job still run in
+        another process, it fails before its next commit.
         """
         saved = self.list()
         if name not in saved:
@@ -40,8 +42,9 @@ class Savepoints:
         if job.checkpoint.folder.exists():
             raise FileExistsError(f"a restored job needs a new checkpoint folder, but {job.checkpoint.folder} exists")
         savepoint = Checkpoint(self.spark, self.folder / name)
-        if job.table.origin(saved[name]) != savepoint.batch_digest(saved[name]):
-            raise ValueError(f"{job.table.folder} lacks batches that savepoint {name!r} includes")
+        for table in (job.table, *job.side_tables):
+            if table.origin(saved[name]) != savepoint.batch_digest(saved[name]):
+                raise ValueError(f"{table.folder} lacks batches that savepoint {name!r} includes")
         for table in (job.table, *job.side_tables):
             table.rewind(saved[name])
         savepoint.copy(job.checkpoint.folder)

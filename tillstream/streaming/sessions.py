@@ -89,8 +89,8 @@ class CustomerSessions(TableJob):
         )
         self.side_tables = (self.visits,)
 
-    def stream(self) -> DataFrame:
-        lines = message_lines(self.messages(), ["invoice_no", "invoice_date", "customer_id"])
+    def transform(self, messages: DataFrame) -> DataFrame:
+        lines = message_lines(messages, ["invoice_no", "invoice_date", "customer_id"])
         dated = lines.where(f"customer_id IS NOT NULL AND {IS_DATED}")
         return dated.selectExpr("*", f"{INVOICE_DAY} AS day", f"invoice_date DIV {GAP_MS} AS slot")
 

@@ -2,7 +2,6 @@
 
 import logging
 import time
-from contextlib import ExitStack
 from dataclasses import dataclass, field
 from threading import Event
 
@@ -10,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.codec import is_bad_message
-from tillstream.streaming.jobs import CHECKPOINT_SECONDS, StreamJob
+from tillstream.streaming.base import CHECKPOINT_SECONDS, StreamJob
 
 TOLERATED_FAILURES = 3
+TIMEOUT_SECONDS = 60
 
 _POLL_SECONDS = 0.5
 
@@ -31,15 +31,18 @@ class Supervisor:
     interval: float | None = CHECKPOINT_SECONDS
     tolerated_failures: int = TOLERATED_FAILURES
     pause: float = 2
-    timeout: float | None = None
+    timeout: float | None = TIMEOUT_SECONDS
     cancelled: Event = field(default_factory=Event)
 
-    def run(self, job: StreamJob, feeder: StreamJob | None = None) -> None:
-        """Return once the job has stopped. A `feeder` writes the job's input, and starts and stops with it."""
+    def run(self, job: StreamJob) -> None:
+        """Return once the job has stopped."""
         failures, reached = 0, job.checkpoint.last_completed()
         while not self.cancelled.is_set():
             try:
-                return self._attempt(job, feeder)
+                with job.running(self.interval) as query:
+                    self._watch(job, query)
+                log.info("%s has stopped", job.name)
+                return
             except (StreamingQueryException, TimeoutError) as failure:
                 completed = job.checkpoint.last_completed()
                 failures, reached = (1 if completed > reached else failures + 1), completed
@@ -48,19 +51,11 @@ class Supervisor:
                 log.warning("%s: checkpoint %d failed (%d in a row), restarting", job.name, completed + 1, failures)
                 self.cancelled.wait(self.pause)
 
-    def _attempt(self, job: StreamJob, feeder: StreamJob | None) -> None:
-        with ExitStack() as scope:
-            feeding = scope.enter_context(feeder.running(self.interval)) if feeder else None
-            if feeder and self.interval is None:
-                self._watch(feeder, feeding)
-            self._watch(job, scope.enter_context(job.running(self.interval)), feeding)
-        log.info("%s has stopped", job.name)
-
-    def _watch(self, job: StreamJob, query: StreamingQuery, feeding: StreamingQuery | None = None) -> None:
+    def _watch(self, job: StreamJob, query: StreamingQuery) -> None:
         batch, since = None, 0.0
         while not query.awaitTermination(_POLL_SECONDS) and not self.cancelled.is_set():
-            if feeding and feeding.exception():
-                raise feeding.exception()
+            if job.feeding and job.feeding.exception():
+                raise job.feeding.exception()
             if self.timeout is None:
                 continue
             if (planned := job.checkpoint.last_planned()) != batch:
