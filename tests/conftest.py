@@ -38,6 +38,8 @@ def empty_shop(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_shop():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name a folder of sample data")
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -8,7 +8,7 @@ import numpy as np
 
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows
-from tests.support.formats import DAY, clean, encode
+from tests.support.formats import DAY, Line, clean, encode, murmur2
 from tests.support.shop import START_OF_2022, instant
 
 OCTOBER = START_OF_2022 + 273 * DAY
@@ -155,6 +155,40 @@ def weekly_demand_forecast(data, rows):
 
 
 def invoice_line_anomalies(data, rows):
-    assert not Counter(row[1:9] for row in rows) - Counter(data.landed)
+    assert not Counter(repr(row[1:9]) for row in rows) - Counter(repr(tuple(line)) for line in data.landed)
+    listed = {row[1:9] for row in rows}
+    prices = grouped((line.stock_code, line.unit_price) for line in data.landed if line.is_sale and line.stock_code)
+    for line in data.landed:
+        usual = sorted(prices[line.stock_code])
+        is_slip = line.is_sale and len(usual) > 4 and line.unit_price >= 50 * usual[len(usual) * 3 // 4]
+        if is_slip and usual[len(usual) * 3 // 4] < 2 * usual[0] or (line.unit_price or 0) < 0:
+            assert line in listed
     scores = sorted((row[-1] for row in rows), reverse=True)
     assert all(row[0] == scores.index(row[-1]) + 1 and row[-1] >= 4 for row in rows)
+
+
+def ingest_backlog_catch_up(data, rows):
+    landed = [(*message.position, int(isinstance(line, Line))) for message, line in data.decoded]
+    assert_same_rows([(*row[:2], row[3]) for row in rows], landed)
+    sizes = Counter(row[2] for row in rows)
+    assert sorted(sizes) == list(range(1, len(sizes) + 1))
+    assert max(sizes.values(), default=0) <= math.ceil(len(rows) / 4)
+    assert all(commits == sorted(commits) for commits in grouped((row[0], row[2]) for row in sorted(rows)).values())
+
+
+def topic_reshard(data, rows):
+    count = 2 * len({message.partition_no for message in data.topic})
+    homes = [(m.partition_no if m.msg_key is None else murmur2(m.msg_key)) % count for m in data.topic]
+    assert_same_rows([(*row[:2], *row[4:], row[2]) for row in rows], [(*m, home) for m, home in zip(data.topic, homes)])
+    assert all(sorted(new) == list(range(len(new))) for new in grouped(row[2:4] for row in rows).values())
+    in_old_order = sorted(row[:4] for row in rows)
+    assert all(new == sorted(new) for new in grouped(((row[0], row[2]), row[3]) for row in in_old_order).values())
+
+
+def star_schema_load(data, rows):
+    expected = [(x.invoice_no, *x[3:6], x.stock_code, x.customer_id, x.country) for x in data.landed]
+    assert_same_rows([(*row[:4], *row[7:]) for row in rows], expected)
+    for place in (4, 5, 6):
+        entries = {(row[place], row[place + 3]) for row in rows}
+        assert len(entries) == len({key for key, _ in entries}) == len({value for _, value in entries})
+        assert all(key == 0 if value is None else key > 0 for key, value in entries)

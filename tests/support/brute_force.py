@@ -3,6 +3,7 @@
 import datetime
 import io
 import math
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -11,7 +12,7 @@ import pyarrow.parquet as pq
 
 from tests.support import formats
 from tests.support.formats import DAY, HEADER, Bad, Line, clean, decode, encode, judge, trim
-from tests.support.shop import MINUTE, SINK_NAMES, instant, tuples
+from tests.support.shop import CURRENT_LAYOUT, MINUTE, OLDER_LAYOUT, instant, tuples
 
 HOUR = 60 * MINUTE
 
@@ -43,6 +44,16 @@ def publish_run_report(data):
         yield file_id, ending[0], counts["good"], counts["skipped"], counts["good"] // 50_000, *ending[1:]
 
 
+def aborted_export_recovery(data):
+    for file_id, _, _, content in data.rows("export_files"):
+        aborted = False
+        for number, record in enumerate(formats.scan(content), 1):
+            status, _, line = judge(record or Line())
+            aborted |= status == "faulty"
+            if aborted and status != "skipped":
+                yield file_id, number, *(("sent", line.key, encode(line)) if status == "good" else ("held", None, None))
+
+
 def csv_atomic_backfill(data):
     arrivals = grouped((content, (time, file_id)) for file_id, _, time, content in data.rows("export_files"))
     firsts = {min(same)[1] for same in arrivals.values()}
@@ -243,6 +254,20 @@ def _data_files(data):
                 yield file_id, root, path, None
 
 
+def _layout(table):
+    if table is None:
+        return "unreadable"
+    columns = dict(zip(table.column_names, table.schema.types))
+    return "current" if columns == CURRENT_LAYOUT else "older" if columns == OLDER_LAYOUT else "other"
+
+
+def parquet_content_scrub(data):
+    for _, root, path, table in _data_files(data):
+        status = _layout(table)
+        checksum = sum(zlib.crc32(encode(row)) for row in tuples(table)) if status in ("current", "older") else None
+        yield root, path, status, None if table is None else len(table), checksum
+
+
 def parquet_folder_audit(data):
     roots = dict(data.rows("sink_roots"))
     for _, root, path, table in _data_files(data):
@@ -283,9 +308,9 @@ def sink_leftover_files(data):
 
 def mixed_layout_migration(data):
     for file_id, _, _, table in _data_files(data):
-        names = () if table is None else tuple(table.column_names)
-        for line in map(Line._make, tuples(table) if names in (SINK_NAMES, HEADER) else []):
-            if names == SINK_NAMES:
+        layout = _layout(table)
+        for line in map(Line._make, tuples(table) if layout in ("current", "older") else []):
+            if layout == "current":
                 yield file_id, "current", *clean(line), False
             else:
                 millis, _ = formats.date(trim(line.invoice_date))
@@ -294,8 +319,8 @@ def mixed_layout_migration(data):
 
 
 def small_file_compaction(data):
-    current = ((root, table) for _, root, _, table in _data_files(data) if table is not None)
-    for root, tables in grouped(pair for pair in current if tuple(pair[1].column_names) == SINK_NAMES).items():
+    current = ((root, table) for _, root, _, table in _data_files(data) if _layout(table) == "current")
+    for root, tables in grouped(current).items():
         lines = [Line(*row) for table in tables for row in tuples(table)]
         invoices = {line.invoice_no for line in lines} - {None}
         units = sum(line.quantity or 0 for line in lines)

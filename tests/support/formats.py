@@ -229,7 +229,7 @@ def scan(data):
     """The raw `Line` of each record after the header, or None for one with broken quoting."""
     header, *records = split_csv(data) or [[]]
     if header is None:
-        return [None] if len([line for line in data.splitlines() if line]) > 1 else []
+        return [None]
     places = {name: place for place, name in enumerate(header)}
     return [fields and Line(*(dict(enumerate(fields)).get(places.get(name)) for name in HEADER)) for fields in records]
 
@@ -242,3 +242,16 @@ def run_file(data):
         if verdicts[-1][1] == "faulty":
             break
     return verdicts
+
+
+def murmur2(data):
+    """The hash by which a Kafka producer places a key, without its top bit."""
+    factor, whole = 0x5BD1E995, len(data) // 4 * 4
+    state = 0x9747B28C ^ len(data)
+    for (word,) in struct.iter_unpack("<I", data[:whole]):
+        word = word * factor % 2**32
+        state = (state * factor ^ (word ^ word >> 24) * factor) % 2**32
+    if data[whole:]:
+        state = (state ^ int.from_bytes(data[whole:], "little")) * factor % 2**32
+    state = (state ^ state >> 13) * factor % 2**32
+    return (state ^ state >> 15) % 2**31

@@ -92,6 +92,13 @@ def parquet_bytes(rows, columns=CURRENT_LAYOUT, **options):
     return buffer.getvalue()
 
 
+def with_damaged_pages(content, row_group=0):
+    """A Parquet file, deliberately corrupted at the start of one row group. Its footer stays sound."""
+    column = pq.read_metadata(io.BytesIO(content)).row_group(row_group).column(0)
+    start = column.dictionary_page_offset or column.data_page_offset
+    return content[:start] + b"\xff" * 20 + content[start + 20 :]
+
+
 def tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
@@ -339,6 +346,9 @@ class OddShop:
             (2, "x/part-2", b"PAR1" + bytes(20) + b"\x08\x00\x00\x00PAR1"),
             (2, "x/part-3", b"P"),
             (3, "part-0.inprogress", current(1)),
+            (6, "part-0", shared),
+            (6, "part-1", with_damaged_pages(parquet_bytes([Line("1")] * 4, row_group_size=2), row_group=1)),
+            (6, "part-2", parquet_bytes([Line("1", quantity=2)], CURRENT_LAYOUT | {"quantity": pa.int16()})),
             (5, "part-0", current(0)),
             (11, "part-0.INPROGRESS", parquet_bytes([Line(), Line()])),
             (99, "part-0", current(2)),
@@ -366,6 +376,7 @@ def write_odd_shop(folder, seed=1):
         "sink_files": shop.sink_files(),
         "sink_roots": [(1, "lake/a"), (2, "lake/a b"), (3, "unfinished"), (4, "gone"), (5, "no rows"), (11, "lake")],
     }
+    tables["sink_roots"].append((6, "damaged pages"))
     for rows in tables.values():
         shop.random.shuffle(rows)
     return write_dataset(folder, **tables)

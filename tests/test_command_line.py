@@ -78,7 +78,24 @@ def test_tidying_output_folders(run, tmp_path):
     assert json.loads(*run("leftovers @root @manifest"))["kind"] == "foreign"
     assert run("migrate @root @table") == []
     assert json.loads(*run("compact @root --journal @journal"))["files_after"] == 1
-    assert run("audit @root --check-pages")[-1] == "@root: 2 rows"
+    assert run("audit @root")[-1] == "@root: 2 rows"
+
+
+def test_finishing_an_aborted_export_and_carrying_it_into_the_warehouse(run, tmp_path, monkeypatch):
+    monkeypatch.setenv("DATASET_PATH", str(write_files(tmp_path, {"a.csv": export(1, None, 2)}) / "a.csv"))
+    assert run("publish @log", 1)[-1] == "messages sent: 1"
+    assert run("finish @log @held") == ["@a.csv: record 2 is held (quantity)", "messages sent: 1"]
+    run("reshard @log @wider 24")
+    run("catch-up @wider @lines @checkpoint --once")
+    month = next(tmp_path.glob("lines/*")).name[:7]
+    assert [run(f"load-star @lines @star {month}") for _ in range(2)] == [["loaded"], ["loaded before"]]
+    assert sorted(pq.read_table(tmp_path / "star/facts")["invoice_no"].to_pylist()) == ["1", "2"]
+
+
+def test_a_second_scrub_reports_what_changed(run, tmp_path):
+    for number, (change, status) in enumerate([("new", 0), ("changed", 1)]):
+        write_files(tmp_path / "root", {"part-0": parquet_bytes(sales(number))})
+        assert json.loads(*run("scrub @root @manifest", status))["change"] == change
 
 
 def test_dataset_jobs_are_listed_and_run_by_name(run, odd_shop, tmp_path):

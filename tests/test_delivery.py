@@ -1,5 +1,6 @@
 """No row is lost or written twice, wherever a stream is stopped, crashed or rewound."""
 
+import os
 import re
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -8,18 +9,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.formats import DAY
 from tests.support.samples import BAD_VALUE, Feed, files_under, sale, sales
 from tests.support.shop import CURRENT_LAYOUT, HEADER, MINUTE, START_OF_2022, instant
+from tillstream.sources import topics
+from tillstream.sources.dataset import load
+from tillstream.sources.topics import MessageLog, ParquetTopic
 from tillstream.streaming.aggregates import CustomerAccounts, SlidingDemand
 from tillstream.streaming.archive import Archive, archive_topic
+from tillstream.streaming.backlog import BacklogIngest
+from tillstream.streaming.base import drain, running_jobs
 from tillstream.streaming.dead_letters import QuarantiningIngest
 from tillstream.streaming.dedup import DedupIngest
 from tillstream.streaming.drills import DrillCrash, crash_before_commit, run_until_crash
 from tillstream.streaming.findings import LateArrivals
 from tillstream.streaming.ingest import Ingest
-from tillstream.streaming.jobs import running_jobs
 from tillstream.streaming.readers import LengthProbe, SummaryReader, TypedRowReader
 from tillstream.streaming.returns import ReturnsCheck
 from tillstream.streaming.savepoints import Savepoints
@@ -123,6 +129,78 @@ def test_a_checkpoint_is_refused_for_a_table_that_it_did_not_write(feed, places,
             Ingest(feed, tmp_path / table, tmp_path / checkpoint).catch_up()
 
 
+@pytest.mark.parametrize(
+    ("kind", "side"),
+    [
+        (QuarantiningIngest, "quarantine"),
+        (CustomerSessions, "visits"),
+        (ReturnsCheck, "purchases"),
+        (BacklogIngest, "ledger"),
+    ],
+)
+def test_a_side_table_is_refused_unless_the_checkpoint_wrote_it(feed, places, tmp_path, kind, side):
+    feed.send(sale(1), BAD_VALUE)
+    kind(*places).catch_up()
+    (tmp_path / f"table.{side}").rename(tmp_path / f"new table.{side}")
+    for table, checkpoint in (("new table", "new checkpoint"), ("table", "checkpoint")):
+        with pytest.raises(ValueError, match=rf"\.{side} are not those of"):
+            kind(feed, tmp_path / table, tmp_path / checkpoint).catch_up()
+
+
+def test_a_job_whose_table_is_restored_under_it_fails_without_writing(spark, feed, places, tmp_path):
+    job, savepoints = Ingest(*places, name="elsewhere"), Savepoints(spark, tmp_path / "savepoints")
+    restored = Ingest(feed, tmp_path / "table", tmp_path / "restored")
+    with job.running(interval=0) as query:
+        for number in (1, 2):
+            feed.send(sale(number))
+            drain(query)
+            savepoints.take(job.checkpoint, f"after {number}")
+        savepoints.restore("after 1", restored)
+        feed.send(sale(3))
+        with pytest.raises(StreamingQueryException, match="taken over"):
+            drain(query)
+    restored.catch_up()
+    assert_same_rows(restored.read(), sales(1, 2, 3))
+
+
+def test_a_backlog_of_many_files_lands_in_several_commits_by_default(feed, places, monkeypatch):
+    monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+    for number in range(3):
+        feed.send(sale(number))
+    os.utime(feed.folder / "0.parquet", (1e9, 1e9))
+    visible = []
+    job = Ingest(*places, before_commit=lambda _: visible.append(job.read().count()))
+    job.catch_up()
+    assert visible == [0, 1, 2]
+    assert_same_rows(job.read(), sales(0, 1, 2))
+
+
+def test_one_large_file_is_worked_off_in_portions_across_a_crash_and_a_restore(spark, tmp_path, monkeypatch):
+    def crash_in_the_third(number):
+        if number == 2:
+            crash_before_commit(number)
+
+    monkeypatch.setattr(topics, "BATCH_MESSAGES_PER_CORE", 1)
+    feed = Feed(spark, tmp_path / "50% of a [topic]").send(*sales(*range(7)), BAD_VALUE)
+    topic, savepoints = ParquetTopic(spark, feed.folder / "0.parquet"), Savepoints(spark, tmp_path / "savepoints")
+    job = BacklogIngest(topic, tmp_path / "table", tmp_path / "checkpoint", before_commit=crash_in_the_third)
+    run_until_crash(job)
+    finished = [(0, offset, offset // 3 + 1, 1) for offset in range(6)]
+    assert_same_rows(job.trace(), [*finished, (0, 6, None, 0), (0, 7, None, 0)])
+
+    savepoints.take(job.checkpoint, "midway")
+    restored = BacklogIngest(topic, tmp_path / "table", tmp_path / "restored")
+    savepoints.restore("midway", restored)
+    restored.catch_up()
+    assert_same_rows(restored.trace(), [*finished, (0, 6, 3, 1), (0, 7, 3, 0)])
+    assert not list(tmp_path.glob("table.portions/**/*.parquet"))
+
+
+def test_a_job_with_state_refuses_a_cap_below_the_size_of_the_files(places):
+    with pytest.raises(ValueError, match="cannot keep to 2"):
+        DedupIngest(*places, max_messages=2).catch_up()
+
+
 def test_a_savepoint_can_be_restored_again_and_with_other_batches(spark, feed, places, tmp_path):
     job, savepoints = Ingest(*places, max_messages=3), Savepoints(spark, tmp_path / "savepoints")
     feed.send(sale(1))
@@ -219,9 +297,10 @@ def test_savepoints_are_never_overwritten_or_guessed(spark, feed, places, tmp_pa
         savepoints.restore("one", job)
 
 
-def test_saved_offsets_apply_to_the_first_start_only(feed, places):
+@pytest.mark.parametrize("cap", [None, 2])
+def test_saved_offsets_apply_to_the_first_start_only(feed, places, cap):
     feed.send(*sales(0, 1))
-    Ingest(*places, start_offsets={0: 3}).catch_up()
+    Ingest(*places, start_offsets={0: 3}, max_messages=cap).catch_up()
     feed.send(*sales(2, 3, 4))
     job = Ingest(*places, start_offsets={0: 99})
     job.catch_up()
@@ -286,6 +365,7 @@ def test_a_checkpoint_that_hangs_counts_as_failed(feed, places):
     job = Ingest(*places, before_commit=lambda _: time.sleep(2))
     with pytest.raises(TimeoutError):
         Supervisor(interval=None, tolerated_failures=0, timeout=0.4).run(job)
+    assert Supervisor().timeout == 60
 
 
 @pytest.mark.parametrize(
@@ -352,6 +432,16 @@ def test_a_sale_that_arrives_after_its_return_covers_it(feed, places):
     assert rows_of(job.read().select("bought_units", "covered")) == [(2, True)]
 
 
+@pytest.mark.parametrize("cap", [None, 250, 400])
+def test_late_arrivals_are_the_same_however_a_scattered_log_is_batched(spark, odd_shop, tmp_path, cap):
+    log = MessageLog(spark, tmp_path / "log", file_messages=100)
+    log.seed(load(spark, odd_shop.folder, "topic_messages").repartition(4))
+    job = LateArrivals(log, tmp_path / "late", tmp_path / "checkpoint", max_messages=cap)
+    job.catch_up()
+    assert job.table.last_number() >= len(odd_shop.topic) // (cap or 10**9)
+    assert_same_rows(job.read(), brute_force.stream_late_arrivals(odd_shop))
+
+
 def test_late_arrivals_refuse_a_partition_that_comes_out_of_order(feed, places):
     job = LateArrivals(*places)
     feed.sent = 10

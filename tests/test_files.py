@@ -1,20 +1,27 @@
 """Reading CSV exports in blocks, listing folder trees, and auditing them."""
 
+import io
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import formats
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.formats import Line
 from tests.support.samples import export, files_under, sales, write_files
-from tests.support.shop import CSV_HEADER, OddShop, parquet_bytes
+from tests.support.shop import CSV_HEADER, CURRENT_LAYOUT, OddShop, parquet_bytes, with_damaged_pages
 from tillstream.audits.folders import audit_folders, find_leftovers
-from tillstream.sources import folders
+from tillstream.audits.scrub import changes_between, content_manifest
+from tillstream.sources import folders, parquet_files
+from tillstream.sources.csv_blocks import first_record
 from tillstream.sources.csv_exports import list_exports, read_exports
 from tillstream.sources.dataset import unpack
 from tillstream.sources.folders import list_files, root_folders, with_fingerprint
 from tillstream.sources.landed import read_landed
+from tillstream.sources.parquet_files import inspect_part
 from tillstream.storage import SharedPath
 
 
@@ -71,18 +78,67 @@ def test_fingerprints_cover_every_block_in_order(spark, tmp_path, monkeypatch):
     assert len(set(prints.values())) == 4
 
 
-def test_damaged_pages_are_found_on_request_and_audits_change_nothing(spark, tmp_path):
+def test_a_file_with_damaged_pages_is_unreadable_and_audits_change_nothing(spark, tmp_path):
     good = parquet_bytes(sales(1, 2, 3))
-    # Deliberately corrupted between the magic number and the footer.
-    contents = {"part-0": good, "part-1": good[:4] + b"\xff" * 60 + good[64:], "part-2.inprogress": good}
-    write_files(tmp_path, contents)
-    assert rows_of(audit_folders(spark, [tmp_path]).totals.drop("root")) == [("ok", 2, 6)]
-    thorough = audit_folders(spark, [tmp_path], check_pages=True)
-    assert_same_rows(thorough.files.select("file_name", "row_count"), [("part-0", 3), ("part-1", None)])
-    assert rows_of(find_leftovers(root_folders(spark, [tmp_path])).select("kind")) == [("unfinished",)]
+    contents = {"part-0": good, "part-1": with_damaged_pages(good), "part-2.inprogress": good}
+    audit = audit_folders(spark, [write_files(tmp_path, contents)])
+    assert rows_of(audit.totals.drop("root")) == [("unreadable", 2, None)]
+    assert_same_rows(audit.files.select("file_name", "row_count"), [("part-0", 3), ("part-1", None)])
+    assert_same_rows(find_leftovers(root_folders(spark, [tmp_path])).select("kind"), [("unfinished",), ("unreadable",)])
     assert files_under(tmp_path) == contents
 
 
+def test_several_tasks_share_the_pages_of_a_large_file(spark, tmp_path, monkeypatch):
+    good = parquet_bytes(sales(*range(50)), row_group_size=10)
+    damaged = with_damaged_pages(good, row_group=4)
+    assert [inspect_part(pa.BufferReader(damaged), part, 3)[0] for part in range(3)] == [[10] * 5, None, [10] * 5]
+    monkeypatch.setattr(parquet_files, "INSPECTION_BYTES", len(good) // 7)
+    audit = audit_folders(spark, [write_files(tmp_path, {"part-0": good, "part-1": damaged})])
+    assert_same_rows(audit.files.select("file_name", "row_count"), [("part-0", 50), ("part-1", None)])
+
+
+def test_a_storage_outage_is_not_taken_for_damage():
+    class FailsAfterTheFooter(io.BytesIO):
+        def read(self, size=-1):
+            if 0 < self.tell() < 100:
+                raise OSError("the storage is unavailable")
+            return super().read(size)
+
+    with pytest.raises(OSError, match="unavailable"):
+        inspect_part(pa.PythonFile(FailsAfterTheFooter(parquet_bytes(sales(1))), "r"), 0, 1)
+
+
+def test_a_scrub_tells_changed_content_from_a_faithful_rewrite(spark, tmp_path):
+    def manifest(folder, contents):
+        roots = root_folders(spark, [write_files(tmp_path / folder, contents)])
+        return content_manifest(roots).withColumn("root", F.lit("lake"))
+
+    stored = parquet_bytes(sales(1, 2))
+    backwards = dict(reversed(CURRENT_LAYOUT.items()))
+    turned = parquet_bytes([line[::-1] for line in sales(2, 1)], backwards, compression="zstd")
+    earlier = manifest("monday", dict.fromkeys(["part-same", "part-changed", "part-lost", "part-damaged"], stored))
+    later = {"part-same": turned, "part-changed": parquet_bytes(sales(1, 3)), "part-new": stored}
+    changes = changes_between(earlier, manifest("friday", later | {"part-damaged": with_damaged_pages(stored)}))
+    expected = {"part-changed": "changed", "part-lost": "lost", "part-new": "new", "part-damaged": "no_longer_readable"}
+    assert dict(rows_of(changes.select("rel_path", "change"))) == expected
+
+
+@pytest.mark.parametrize("header", [b'"Invoice"No,StockCode', b'"InvoiceNo,StockCode'])
+def test_a_broken_header_is_given_up_without_holding_the_file(tmp_path, header):
+    write_files(tmp_path, {"a.csv": header + b"\n1,A" * 2_000_000})
+    tracemalloc.start()
+    found, (_, peak) = first_record(f"file:{tmp_path}/a.csv"), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found is None
+    assert peak < 500_000
+
+
+def test_a_very_long_header_is_read_whole(tmp_path):
+    header = b"a," * 20_000 + b'"b\n' + b'c""' * 30_000 + b'" ,d'
+    write_files(tmp_path, {"a.csv": b"\n" * 17_000 + header + b"\n1,A" * 200_000})
+    assert first_record(f"file:{tmp_path}/a.csv") == header
+
+
 def test_finished_files_of_an_output_folder_make_the_landed_table(spark, tmp_path):
     names = ["2022-01-01--09/part-0", "2022-01-01--10/batch-7/part-1", "compacted/part-2"]
     write_files(tmp_path, {name: parquet_bytes(sales(number)) for number, name in enumerate(names)})

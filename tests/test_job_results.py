@@ -4,9 +4,10 @@ import inspect
 
 import pytest
 
-from tests.support import bounds
-from tests.support.jobs import check_job, check_result, has_sql
+from tests.support.jobs import check_job, check_result
+from tillstream.audits.saves import retention_plan
 from tillstream.catalogue import dataset_jobs
+from tillstream.sources.dataset import load
 
 JOBS = dataset_jobs()
 
@@ -22,6 +23,7 @@ LARGE_LOOKUPS = (
     "replayed_offset_ranges",
     "restore_duplicates_cleanup",
     "return_to_sale_matching",
+    "star_schema_load",
     "stream_customer_sessions",
     "stream_price_check",
     "topic_table_gap_fill",
@@ -48,11 +50,14 @@ def test_result_across_batches_and_restarts(spark, odd_shop, name):
     check_result(JOBS[name], odd_shop, JOBS[name](spark, odd_shop.folder, waves=3).toArrow())
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if has_sql(job)])
-def test_result_equals_sql_definition_on_sample_data(spark, sample_shop, name):
+@pytest.mark.parametrize("name", JOBS)
+def test_result_on_sample_data(spark, sample_shop, name):
     check_job(spark, JOBS[name], sample_shop)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if hasattr(bounds, name)])
-def test_estimates_and_models_are_accurate_on_sample_data(spark, sample_shop, name):
-    check_job(spark, JOBS[name], sample_shop)
+def test_an_ignored_reader_holds_no_messages_back(spark, odd_shop):
+    messages, saves = (load(spark, odd_shop.folder, table) for table in ("topic_messages", "saved_offsets"))
+    others = {save[1] for save in odd_shop.rows("saved_offsets")} - {"parquet_sink"}
+    assert retention_plan(messages, saves).where("droppable_messages > 0").isEmpty()
+    freed = retention_plan(messages, saves, ignored_readers=others).where("droppable_messages > 0")
+    assert {row.held_by for row in freed.collect()} == {"parquet_sink"}

@@ -2,26 +2,40 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.formats import encode
-from tests.support.samples import BAD_VALUE, Feed, export, files_under, frame, sale, sales, write_files
+from tests.support.jobs import check_job
+from tests.support.samples import BAD_VALUE, Feed, export, files_under, frame, plan_of, sale, sales, write_files
 from tests.support.shop import parquet_bytes, tuples
+from tillstream.audits.topic import replayed_offset_ranges
 from tillstream.functions.lines import LOAD_MONTH
 from tillstream.maintenance import compaction
 from tillstream.maintenance.backfill import backfill_exports
 from tillstream.maintenance.compaction import Compaction
-from tillstream.maintenance.gaps import fill_gaps
+from tillstream.maintenance.gaps import consumed_messages, fill_gaps, topic_table_gap_fill
 from tillstream.maintenance.migration import migrate_layouts
-from tillstream.maintenance.rewrites import partition_by_invoice_month, remove_rewritten_rows
+from tillstream.maintenance.reshard import MOVED_SCHEMA, reshard_topic
+from tillstream.maintenance.rewrites import (
+    partition_by_invoice_month,
+    remove_rewritten_rows,
+    restore_duplicates_cleanup,
+)
+from tillstream.maintenance.star import StarSchema
 from tillstream.maintenance.tombstones import erase_customers
-from tillstream.maintenance.upsert import CurrentLines
+from tillstream.maintenance.upsert import CurrentLines, invoice_line_upsert
+from tillstream.operators.positions import from_offsets
 from tillstream.schema import LANDED_SCHEMA, LINE_COLUMNS, SINK_SCHEMA
+from tillstream.session import fallback_settings
 from tillstream.sinks.tables import AppendTable, CommittedTable, HourlyTable
 from tillstream.sinks.working_copy import WorkingCopy
 from tillstream.sources.csv_exports import list_exports
+from tillstream.sources.dataset import load
 from tillstream.sources.folders import root_folders
+from tillstream.sources.landed import read_landed
 from tillstream.streaming.dead_letters import recover_dead_letters
+from tillstream.streaming.ingest import Ingest
 
 
 def landed(spark, lines, hour="2022-01-01--00", file="part-0"):
@@ -61,9 +75,24 @@ def test_compaction_aims_at_the_target_size_and_spares_other_files(spark, small_
     assert {"part-cut": b"PAR1", "notes.txt": b"keep"}.items() <= files_under(small_files).items()
 
 
-@pytest.mark.parametrize("renames_that_finish", [0, 1])
+@pytest.mark.parametrize("tiny_file_bytes", [0, compaction.TINY_FILE_BYTES])
+def test_compacted_rows_keep_the_hour_and_file_that_they_landed_in(spark, tmp_path, monkeypatch, tiny_file_bytes):
+    monkeypatch.setattr(compaction, "TINY_FILE_BYTES", tiny_file_bytes)
+    root, expected = tmp_path / "a +50% [table]", []
+    for day in (1, 2):
+        for number, size in enumerate((700, 1, 0, 300, 40, 2)):
+            place = f"2022-01-0{day}--0{number % 3}", f"a b/part-{number}"
+            lines = sales(*range(number, number + size))
+            write_files(root, {"/".join(place): parquet_bytes(lines, row_group_size=200)})
+            expected += [(*line, *place) for line in lines]
+        Compaction(spark, tmp_path / "journal", 12_000).run(root_folders(spark, [root]))
+    assert not list(root.glob("2022-*/*/part-*"))
+    assert_same_rows(read_landed(spark, root), expected)
+
+
+@pytest.mark.parametrize("renames_that_finish", [0, 1, 2])
 def test_an_interrupted_swap_shows_no_row_twice_and_is_finished(spark, small_files, monkeypatch, renames_that_finish):
-    before, rename_files, calls = visible_lines(small_files), compaction.rename_files, iter(range(2))
+    before, rename_files, calls = visible_lines(small_files), compaction.rename_files, iter(range(3))
 
     def rename_and_die(moves):
         if next(calls) < renames_that_finish:
@@ -164,3 +193,46 @@ def test_recovering_again_adds_nothing_and_keeps_the_rest_in_quarantine(spark, t
     recovery = recover_dead_letters(messages, tmp_path / "recovery")
     assert rows_of(recovery.recovered) == [(0, 0, "framed", *sale(1))]
     assert rows_of(recovery.quarantine.select("msg_value")) == [(BAD_VALUE,)]
+
+
+@pytest.mark.parametrize(
+    "job", [replayed_offset_ranges, restore_duplicates_cleanup, topic_table_gap_fill, invoice_line_upsert]
+)
+def test_results_hold_when_narrow_hashes_collide(spark, odd_shop, monkeypatch, job):
+    monkeypatch.setattr(f"{job.__module__}.narrow_hash", lambda *columns: (F.xxhash64(*columns) % 150).alias("hash"))
+    check_job(spark, job, odd_shop)
+
+
+def test_offset_bounds_reach_the_scan(spark, odd_shop):
+    messages, saves = (load(spark, odd_shop.folder, table) for table in ("topic_messages", "saved_offsets"))
+    with fallback_settings(spark, {"spark.sql.maxMetadataStringLength": "9999"}):
+        consumed, backlog = consumed_messages(messages, saves), messages.where(from_offsets({0: 5, 7: 9}))
+        pushed = [plan_of(rows).partition("PushedFilters:")[2] for rows in (consumed, backlog)]
+    assert "LessThanOrEqual(offset_no," in pushed[0]
+    assert "And(EqualTo(partition_no,7),GreaterThanOrEqual(offset_no,9))" in pushed[1]
+
+
+def test_resharding_again_copies_only_new_messages_and_keys_stay_where_they_are_sent(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "topic").send(*sales(1, 2))
+    reshard_topic(feed.read(), tmp_path / "log", 50)
+    log = reshard_topic(feed.send(sale(3)).read(), tmp_path / "log", 50)
+    log.append(frame(spark, [("7", encode(sale(4)))], "msg_key string, msg_value binary"))
+    moved = log.read(MOVED_SCHEMA)
+    assert_same_rows(moved.select("old_offset_no", "offset_no"), [(0, 0), (1, 1), (2, 2), (None, 3)])
+    job = Ingest(log, tmp_path / "lines", tmp_path / "checkpoint")
+    job.catch_up()
+    assert_same_rows(job.read(), sales(1, 2, 3, 4))
+    with pytest.raises(ValueError, match="50 partitions"):
+        reshard_topic(feed.read(), tmp_path / "log", 60)
+
+
+def test_star_keys_and_facts_stay_through_further_failed_and_repeated_loads(spark, tmp_path):
+    star, later = StarSchema(spark, tmp_path), landed(spark, [sale(2), sale(3)._replace(stock_code="0", country=None)])
+    star.load(landed(spark, sales(1)), "first")
+    files = files_under(tmp_path / "facts")
+    with pytest.raises(Exception, match="executors are lost"):
+        star.load(later.withColumn("quantity", F.raise_error("the executors are lost").cast("int")), "second")
+    assert (star.load(later, "second"), star.load(later, "second")) == (True, False)
+    keys = star.read().select("invoice_no", "product_key", "country_key", "stock_code", "country")
+    assert_same_rows(keys, [("1", 1, 1, "A", "NA"), ("2", 1, 1, "A", "NA"), ("3", 2, 0, "0", None)])
+    assert files.items() < files_under(tmp_path / "facts").items()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.formats import DAY
+from tests.support.formats import DAY, Line
 from tests.support.samples import frame, sale
 from tests.support.shop import START_OF_2022
 from tillstream.analytics.customers import REPORT_DAY, customer_measures
@@ -40,6 +40,12 @@ def test_steady_demand_is_forecast_without_error(spark):
     assert report["error"] == pytest.approx(0, abs=1e-6)
 
 
+def test_a_sale_of_over_a_year_ago_still_moves_the_forecast(spark):
+    old = sale(1)._replace(stock_code="OLD", quantity=900, invoice_date=midnight_ms(CUTOFF) - 53 * 7 * DAY)
+    forecast, _ = forecast_demand(frame(spark, [old, sale(2)], LINE_SCHEMA), CUTOFF)
+    assert forecast.where("stock_code = 'OLD' AND forecast_units > 0").count() == 4
+
+
 def test_repeat_purchase_probabilities_ignore_the_future(with_and_without_future):
     whole, past = (
         predict_repeat_purchase(learn_repeat_purchase(history, CUTOFF), history, CUTOFF).drop("bought_again")
@@ -92,3 +98,22 @@ def test_planted_slips_are_ranked_and_a_wholesalers_habit_is_not(spark, tmp_path
     scored = NormalLines.load(spark, tmp_path).score(frame(spark, usual + wholesale + slips, LINE_SCHEMA))
     expected = [(1, "price", "price"), (2, "quantity", "quantity"), (3, "return", "return")]
     assert_same_rows(review_list(scored).select("review_rank", "invoice_no", "anomaly"), expected)
+
+
+def test_rare_products_odd_prices_and_uncovered_returns_are_judged_too(spark):
+    usual = [sale(number)._replace(customer_id=str(number % 9), quantity=50) for number in range(90)]
+    usual += [sale("rare")._replace(stock_code="RARE"), sale("covered")._replace(quantity=-400), Line()]
+    slips = {
+        "price": [
+            sale("second of two")._replace(stock_code="RARE", unit_price=150.0),
+            sale("only one")._replace(stock_code="SINGLE", unit_price=9000.0),
+            sale("negative")._replace(unit_price=-1.5),
+            sale("free")._replace(unit_price=0.0, stock_code=None),
+        ],
+        "return": [sale("never bought")._replace(customer_id="stranger", quantity=-1)],
+    }
+    lines = frame(spark, [*usual, *slips["price"], *slips["return"]], LINE_SCHEMA)
+    scored = NormalLines.learn(lines).score(lines)
+    assert scored.where("score >= 0").count() == lines.count()
+    expected = [(line.invoice_no, anomaly) for anomaly, listed in slips.items() for line in listed]
+    assert_same_rows(review_list(scored).select("invoice_no", "anomaly"), expected)

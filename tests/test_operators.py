@@ -6,15 +6,16 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.jobs import check_job
 from tests.support.samples import frame, sale
 from tests.support.shop import write_dataset
 from tillstream.analytics.network import related_products_rank
+from tillstream.operators import cooccurrence, itemsets
 from tillstream.operators.components import least_connected
-from tillstream.operators.cooccurrence import frequent_pairs
+from tillstream.operators.cooccurrence import block_count, frequent_pairs, tiled
 from tillstream.operators.groups import lower_median
-from tillstream.operators.itemsets import frequent_sets
+from tillstream.operators.itemsets import candidate_stems, frequent_sets
 
 
 def random_baskets(count, items):
@@ -29,7 +30,8 @@ def contents_of(spark, baskets):
 
 
 @pytest.mark.parametrize(("min_baskets", "tallies_per_task"), [(5, 150), (1, 10_000)])
-def test_pairs_equal_counting_all_of_them(spark, min_baskets, tallies_per_task):
+def test_pairs_equal_counting_all_of_them(spark, monkeypatch, min_baskets, tallies_per_task):
+    monkeypatch.setattr(cooccurrence, "LEAST_BLOCK_ITEMS", 8)
     baskets = random_baskets(200, 40) + [list(range(start, 40)) for start in (0, 5, 10, 20, 25, 30)]
     support = Counter(item for basket in baskets for item in basket)
     together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
@@ -46,13 +48,31 @@ def test_a_basket_of_the_whole_catalogue_counts_without_being_paired(spark):
     assert_same_rows(pairs, [(item, item + 1, 5, 5, 5) for item in range(0, 60_000, 2)])
 
 
-@pytest.mark.parametrize("candidates_per_pass", [40, 1_000_000])
-def test_sets_equal_counting_all_subsets(spark, candidates_per_pass):
+def test_a_tile_gets_only_its_own_slices_of_a_basket(spark):
+    # 20 blocks make 210 tiles. A basket of 100 items reaches nearly all of them, but each item just 20.
+    contents = spark.range(3000).selectExpr("id DIV 100 AS basket", "id AS number")
+    tiles, copies = tiled(contents, 20).selectExpr("count(DISTINCT tile)", "sum(size(numbers)) / 3000").first()
+    assert tiles == 210
+    assert copies <= 20
+    assert (block_count(items=5000, tallies=1e6), block_count(items=5000, tallies=1e15)) == (1, 10)
+
+
+def test_one_large_family_of_candidates_is_split_into_shares(spark):
+    frequent = spark.range(600).selectExpr("array(-1L) AS prefix", "id AS item", "9L AS baskets")
+    stems, _ = candidate_stems(frequent, candidates_per_task=10_000)
+    shares = [count for _, count in rows_of(stems.selectExpr("share", "explode(endings)").groupBy("share").count())]
+    assert sum(shares) == 600 * 599 // 2
+    assert max(shares) < 20_000
+
+
+@pytest.mark.parametrize("candidates_per_task", [40, 1_000_000])
+def test_sets_equal_counting_all_subsets(spark, monkeypatch, candidates_per_task):
+    monkeypatch.setattr(itemsets, "ITEMS_PER_TASK", candidates_per_task)
     baskets = random_baskets(300, 15) + [[1, 3, 5, 7, 9]] * 12
     counts = Counter(subset for basket in baskets for size in range(2, 9) for subset in combinations(basket, size))
     expected = [(list(subset), count) for subset, count in counts.items() if count >= 12]
     assert max(len(items) for items, _ in expected) == 5
-    assert_same_rows(frequent_sets(contents_of(spark, baskets), 12, candidates_per_pass), expected)
+    assert_same_rows(frequent_sets(contents_of(spark, baskets), 12, candidates_per_task), expected)
 
 
 def test_long_chains_and_stars_become_one_component_each(spark):

@@ -1,18 +1,23 @@
 """The producer, the message log it writes, and the options it gives to Kafka."""
 
 import json
+import logging
 import os
 
+import pytest
 from pyspark import TaskContext
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.formats import encode
+from tests.support.formats import encode, murmur2
 from tests.support.samples import export, files_under, frame, sale, sales, write_files
+from tillstream.functions import partitioners
 from tillstream.operators.codec import encode_lines, message_lines
+from tillstream.publishing import republish
 from tillstream.publishing.exports import publish_exports, report_exports, scan_exports
 from tillstream.publishing.landing_folder import FolderPublisher
 from tillstream.publishing.records import validate_records
-from tillstream.schema import LINE_SCHEMA
+from tillstream.publishing.recovery import ExportRecovery
+from tillstream.schema import LANDED_SCHEMA, LINE_SCHEMA
 from tillstream.session import fallback_settings
 from tillstream.sources.csv_exports import list_exports
 from tillstream.sources.dataset import TABLE_SCHEMAS
@@ -86,12 +91,65 @@ def test_the_landing_folder_publishes_each_file_once_across_a_crash(spark, tmp_p
     assert rows_of(job.aborted.read().drop("file_id")) == [(2, "quantity")]
 
 
+def test_the_landing_folder_refuses_a_report_that_another_checkpoint_wrote(spark, tmp_path):
+    landing, log = write_files(tmp_path / "landing", {"a.csv": export(1, None)}), MessageLog(spark, tmp_path / "log")
+    FolderPublisher(landing, log, tmp_path / "aborted", tmp_path / "checkpoint").catch_up()
+    with pytest.raises(ValueError, match="lose or repeat"):
+        FolderPublisher(landing, log, tmp_path / "aborted", tmp_path / "new checkpoint").catch_up()
+
+
+@pytest.mark.parametrize("dies_after_sending", [False, True])
+def test_stranded_records_are_sent_once_across_a_crash_and_new_files(spark, tmp_path, dies_after_sending):
+    class Unreliable(MessageLog):
+        def append(self, *arguments):
+            if dies_after_sending:
+                super().append(*arguments)
+            raise DrillCrash
+
+    exports = write_files(tmp_path / "exports", {"a.csv": export(1, None, 2, None, 3), "sound.csv": export(9)})
+    with pytest.raises(DrillCrash):
+        ExportRecovery(list_exports(spark, exports), Unreliable(spark, tmp_path / "log"), tmp_path / "held").run()
+    write_files(exports, {"b.csv": export(None, 4)})
+    recovery = ExportRecovery(list_exports(spark, exports), MessageLog(spark, tmp_path / "log"), tmp_path / "held")
+    assert (recovery.run(), recovery.run()) == (1 if dies_after_sending else 3, 0)
+    sent = message_lines(recovery.topic.read(), ["invoice_no"], keep=["offset_no"])
+    assert_same_rows(sent, [(0, "2"), (1, "3"), (2, "4")])
+    assert_same_rows(recovery.held.read().select("record_no", "fault"), [(at, "quantity") for at in (2, 4, 1)])
+
+
+def test_progress_is_logged_before_the_messages_are_committed(spark, tmp_path, caplog, monkeypatch):
+    monkeypatch.setenv("DATASET_PATH", str(write_files(tmp_path / "exports", {"a.csv": export(None, *range(25))})))
+    lines = []
+
+    def note(line):
+        lines.append((line.getMessage(), any(tmp_path.glob("log/*"))))
+
+    caplog.set_level(logging.INFO, "tillstream")
+    monkeypatch.setattr(caplog.handler, "emit", note)
+    ExportRecovery(list_exports(spark), MessageLog(spark, tmp_path / "log"), tmp_path / "held", progress_step=10).run()
+    assert lines[-3:] == [("10 messages so far", False), ("20 messages so far", False), ("sent 25 messages", True)]
+
+
+def test_a_rehearsal_counts_the_lines_that_a_faulty_encoder_alters(spark, monkeypatch):
+    monkeypatch.setattr(republish, "encode_lines", lambda lines, keep: encode_lines(lines.replace("2", "two"), keep))
+    lines = frame(spark, [(*line, "2022-01-01--00", "part-0") for line in sales(1, 2, 3)], LANDED_SCHEMA)
+    assert rows_of(republish.rehearse_republishing(lines).select("messages", "altered")) == [(3, 1)]
+
+
+def test_keys_are_hashed_as_a_kafka_producer_does(spark):
+    keys = [b"abc", *(bytes(range(250, 250 - size, -1)) for size in range(14)), bytes(4), bytes(5), b"\xff" * 400]
+    hashed = frame(spark, zip(keys), "key binary").selectExpr(partitioners.murmur2("key"))
+    assert rows_of(hashed) == [(murmur2(key),) for key in keys]
+    assert murmur2(b"abc") == 479470107
+
+
 def test_kafka_readers_start_early_and_writers_wait_for_all_replicas(spark, monkeypatch):
     topic = topic_to_read(spark, "kafka://one.invalid:9092,two.invalid:9092/invoices")
     reading = topic.read_options("reader", max_messages=10)
     assert reading["kafka.bootstrap.servers"] == "one.invalid:9092,two.invalid:9092"
     wanted = {"subscribe": "invoices", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10"}
     assert wanted.items() <= reading.items()
+    assert int(topic.read_options("reader")["maxOffsetsPerTrigger"]) > 0
     monkeypatch.setenv("KAFKA_BOOTSTRAP_SERVERS", "three.invalid:9092")
     writing = topic_to_write(spark, "kafka:///invoices").write_options()
     assert writing["kafka.bootstrap.servers"] == "three.invalid:9092"

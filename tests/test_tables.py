@@ -5,7 +5,8 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of
 from tillstream.sinks import merging, tables
 from tillstream.sinks.merging import KeyedTable, TotalsTable, covering_commits
-from tillstream.sinks.tables import AppendTable, HourlyTable, SnapshotTable
+from tillstream.sinks.tables import AppendTable, HourlyTable, SingleBucketTable, SnapshotTable
+from tillstream.storage import SharedPath
 
 
 def ids(spark, *values):
@@ -42,14 +43,32 @@ def test_rewinding_hides_later_commits_but_keeps_their_files(spark, tmp_path):
 
 def test_hour_folders_follow_the_clock_but_never_go_back(spark, tmp_path, monkeypatch):
     table = HourlyTable(spark, tmp_path / "table", "id bigint")
-    hours = iter(["2022-01-01--09", "2022-01-01--10", "2022-01-01--08"])
-    monkeypatch.setattr(tables, "current_hour", lambda: next(hours))
-    for value in range(3):
+    monkeypatch.setattr(tables, "current_hour", lambda: hour)
+    for value, hour in enumerate(["2022-01-01--09", "2022-01-01--10", "2022-01-01--08"]):
         table.append(ids(spark, value))
     commits = [(commit.number, commit.folder.parent.name[-2:]) for commit in table.newest_first()]
     assert commits == [(2, "10"), (1, "10"), (0, "09")]
 
 
+@pytest.mark.parametrize("kind", [AppendTable, HourlyTable, SingleBucketTable])
+def test_a_writer_lists_no_history_but_notices_what_others_did(spark, tmp_path, monkeypatch, kind):
+    def commit_to(table):
+        with table.commit():
+            pass
+
+    monkeypatch.setattr(tables, "current_hour", lambda: "2022-01-01--09")
+    writer, other = (kind(spark, tmp_path / "table", "id bigint") for _ in range(2))
+    commit_to(writer)
+    with monkeypatch.context() as patches:
+        patches.delattr(SharedPath, "names")
+        commit_to(writer)
+        commit_to(writer)
+    commit_to(other)
+    assert writer.last_number() == 3
+    other.rewind(1)
+    assert writer.last_number() == 1
+
+
 def test_a_snapshot_with_the_wrong_number_of_rows_is_not_published(spark, tmp_path):
     table = SnapshotTable(spark, tmp_path / "table")
     table.replace(ids(spark, 1))
