@@ -19,7 +19,7 @@ from tillstream.functions.partitioners import PARTITIONERS
 from tillstream.operators.positions import from_offsets, of_partition
 from tillstream.plans.ordered import with_index
 from tillstream.plans.progress import Progress
-from tillstream.plans.scratch import staged
+from tillstream.plans.scratch import observed, staged
 from tillstream.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from tillstream.session import core_count
 from tillstream.sinks.tables import CommittedTable, Draft
@@ -31,6 +31,8 @@ FILE_MESSAGES = 1_000_000
 BATCH_MESSAGES_PER_CORE = 500_000
 BATCH_BYTES_PER_CORE = 16 * 1024 * 1024
 
+_MOST_OBSERVED_PARTITIONS = 32
+
 _KAFKA_LOCATION = re.compile(r"kafka://(?P<servers>[^/]*)/(?P<topic>[^/]+)")
 
 # These columns hardly ever repeat, and nobody looks for a range of values.
@@ -177,7 +179,7 @@ class MessageLog(ParquetTopic):
         if self._commits.last_number() >= 0:
             raise FileExistsError(f"{self.path} holds messages already")
         with self._commits.commit() as draft:
-            return self._write(messages.select(*MESSAGE_COLUMNS), draft)
+            return self._write(messages.select(*MESSAGE_COLUMNS), draft, own_partitions=False)
 
     @contextmanager
     def _numbered(self, messages: DataFrame, order: SendOrder | None) -> Iterator[DataFrame]:
@@ -199,13 +201,21 @@ class MessageLog(ParquetTopic):
             block = f"struct(pmod(xxhash64({order.source}), {lanes}), shiftright({order.number}, 16))"
             yield with_index(routed, ["partition_no"], block, order, "_index")
 
-    def _write(self, messages: DataFrame, draft: Draft) -> int:
-        message_writer(messages, self.file_messages).parquet(str(draft.folder))
-        written = ParquetTopic(self.spark, draft.folder).read()
-        ends = written.groupBy("partition_no").agg(F.expr("max(offset_no) + 1"), F.count("*")).collect()
+    def _write(self, messages: DataFrame, draft: Draft, own_partitions: bool = True) -> int:
+        """Write a commit, and note where each partition now ends. For a few, that is seen in passing."""
+        if own_partitions and self.partitions <= _MOST_OBSERVED_PARTITIONS:
+            each_end = (f"max(if(partition_no = {number}, offset_no + 1, NULL))" for number in range(self.partitions))
+            messages, seen = observed(messages, ends=f"array({', '.join(each_end)})", count="count(*)")
+            message_writer(messages, self.file_messages).parquet(str(draft.folder))
+            ends, count = dict(enumerate(seen.get["ends"])), seen.get["count"]
+        else:
+            message_writer(messages, self.file_messages).parquet(str(draft.folder))
+            written = ParquetTopic(self.spark, draft.folder).read().groupBy("partition_no")
+            extents = written.agg(F.expr("max(offset_no) + 1"), F.count("*")).collect()
+            ends, count = {partition: end for partition, end, _ in extents}, sum(held for _, _, held in extents)
         draft.receipt.update(partitions=self.partitions, file_messages=self.file_messages, partitioner=self.partitioner)
-        draft.receipt.setdefault("next_offsets", {}).update({str(partition): end for partition, end, _ in ends})
-        return sum(count for _, _, count in ends)
+        draft.receipt.setdefault("next_offsets", {}).update({str(number): end for number, end in ends.items() if end})
+        return count
 
 
 class KafkaTopic:

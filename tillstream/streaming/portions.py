@@ -7,7 +7,6 @@ job itself then streams the tickets one at a time. No message is copied.
 
 import json
 import time
-from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -26,7 +25,7 @@ BLOCKS_PER_PORTION = 16
 
 
 def plan_portions(positions: DataFrame, max_messages: int) -> DataFrame:
-    """From each message's position, `file` and `written_at`: blocks of offsets, in order and with their `portion`.
+    """From each message's position, `file` and `written_at`: the `ticket` of each `portion`, as JSON.
 
     Earlier files come first as far as each partition's offset order allows. The windows see one row per block.
     """
@@ -40,7 +39,11 @@ def plan_portions(positions: DataFrame, max_messages: int) -> DataFrame:
     )
     due = blocks.selectExpr("*", "max(written_at) OVER (PARTITION BY partition_no ORDER BY block) AS due")
     queued = due.selectExpr("*", "sum(messages) OVER (ORDER BY due, partition_no, block) - messages AS before")
-    return queued.selectExpr("*", f"before DIV {max_messages - block_size + 1} AS portion").orderBy("before")
+    files = F.expr("array_distinct(flatten(collect_set(files))) AS files")
+    ranges = queued.groupBy(F.expr(f"before DIV {max_messages - block_size + 1} AS portion"), "partition_no")
+    ranges = ranges.agg(files, F.expr("array(min(first_offset), max(last_offset)) AS ends"))
+    offsets = F.expr("map_from_entries(collect_list(struct(partition_no, ends))) AS offsets")
+    return ranges.groupBy("portion").agg(F.to_json(F.struct(files, offsets)).alias("ticket"))
 
 
 class Portions(StreamJob):
@@ -65,14 +68,10 @@ class Portions(StreamJob):
             return
         with self.plans.commit(number) as draft:
             stamp = max(time.time_ns() // 1_000_000, draft.receipt.get("stamp", 0))
-            for portion, blocks in groupby(plan_portions(positions, self.max_messages).collect(), lambda b: b.portion):
-                files, offsets = set(), {}
-                for block in blocks:
-                    files.update(block.files)
-                    offsets.setdefault(block.partition_no, [block.first_offset, None])[1] = block.last_offset
+            for portion, content in sorted(plan_portions(positions, self.max_messages).collect()):
                 # The tickets' times are what keeps them in order.
                 ticket, stamp = draft.folder / f"{portion:010d}.json", stamp + 1
-                ticket.write_json({"files": sorted(map(unquote, files)), "offsets": offsets})
+                ticket.write_json(json.loads(content))
                 ticket.set_time(stamp)
             draft.receipt["stamp"] = stamp
 
@@ -87,6 +86,6 @@ class Portions(StreamJob):
         reader = tickets.sparkSession.read.schema(MESSAGE_SCHEMA)
         messages = reader.parquet().where("false")
         for ticket in (json.loads(text) for (text,) in tickets.collect()):
-            files = (SharedPath(self.spark, file).pattern for file in ticket["files"])
+            files = (SharedPath(self.spark, unquote(file)).pattern for file in ticket["files"])
             messages = messages.union(reader.parquet(*files).where(within_offsets(ticket["offsets"])))
         return messages
