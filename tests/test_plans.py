@@ -12,6 +12,7 @@ from tests.support.samples import frame, plan_of
 from tillstream.plans.joins import BROADCAST_LIMIT_SETTING, RepeatedJoin, join_lookup, sized
 from tillstream.plans.ordered import with_index, with_preceding
 from tillstream.plans.scratch import SHARED_FOLDER_SETTING, shared_folder
+from tillstream.plans.sieves import Sieve, join_few, narrow_hash
 from tillstream.session import fallback_settings
 
 ROWS = 24_000
@@ -38,6 +39,20 @@ def test_salted_lookup_equals_a_plain_join(spark, no_broadcasts, how):
     assert_same_rows(join_lookup(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
 
 
+@pytest.mark.parametrize("how", ["inner", "semi", "anti"])
+def test_sieved_lookup_equals_a_plain_join(spark, no_broadcasts, how):
+    rows = spark.range(300).selectExpr("nullif(id % 50, 7) AS key", "id")
+    lookup = spark.range(0, 30, 7).selectExpr("id AS key", "-id AS found")
+    assert_same_rows(join_few(rows, sized(lookup), ["key"], how), rows_of(rows.join(lookup, "key", how)))
+
+
+def test_a_sieve_catches_its_own_rows_and_hardly_any_others(spark):
+    caught, _ = Sieve(spark.range(10_000).select(narrow_hash("id"))).split(spark.range(200_000), narrow_hash("id"))
+    own, others = caught.selectExpr("count_if(id < 10000)", "count_if(id >= 10000)").first()
+    assert own == 10_000
+    assert others < 20
+
+
 def test_lookup_is_broadcast_only_within_its_measured_size(spark):
     rows, lookup = spark.range(9), sized(spark.range(10).selectExpr("id", "array(repeat('x', 1000)) AS wide"))
     assert lookup.size_bytes > 10_000

@@ -1,8 +1,11 @@
 """Sparing wide rows a shuffle: a narrow hash finds the few that matter, and only those are compared in full."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.plans.joins import Sized, join_lookup
 from tillstream.plans.scratch import pin
 
 # A sieve has this many words of 64 bits at most, which bounds its broadcast.
@@ -38,3 +41,12 @@ class Sieve:
         tested = rows.select("*", hashed).selectExpr("*", _WORD, _BITS).join(F.broadcast(self._words), "_word", "left")
         caught, passed = (tested.where(f"(_set & _bits = _bits) IS {verdict}") for verdict in ("TRUE", "NOT TRUE"))
         return caught.select(*rows.columns), passed.select(*rows.columns)
+
+
+def join_few(rows: DataFrame, lookup: Sized, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An `inner`, `semi` or `anti` `join_lookup` in which few rows match. Only those that may are ever shuffled."""
+    if lookup.fits_broadcast():
+        return join_lookup(rows, lookup, on, how)
+    caught, passed = Sieve(lookup.frame.select(narrow_hash(*on))).split(rows, narrow_hash(*on))
+    joined = join_lookup(caught, lookup, on, how, costly=True)
+    return joined.unionByName(passed) if how == "anti" else joined
