@@ -20,7 +20,7 @@ from tillstream.llm.arrays import ranges, text_slices
 from tillstream.llm.cgk import best_match, hasher_for
 from tillstream.llm.corpus import load, packed
 from tillstream.llm.words import TextBytes, window_hashes
-from tillstream.llm.workers import per_worker
+from tillstream.llm.workers import per_worker, prefer_small_batches
 from tillstream.plans.scratch import pin, pin_and_measure
 from tillstream.tasks import ship_with_tasks
 
@@ -160,6 +160,7 @@ class BenchmarkIndex:
 
 
 def _search(spark: SparkSession, index: BenchmarkIndex, text: str) -> Column:
+    prefer_small_batches(spark)
     own_index = per_worker(spark, index)
 
     @F.arrow_udf("array<struct<item_id bigint, edits int, end_word bigint>>")

@@ -22,7 +22,7 @@ from tillstream.llm.arrays import binaries, bounds_of, group_sums, lists, ranges
 from tillstream.llm.corpus import load, packed, unpacked
 from tillstream.llm.set_relations import Block, link_summary, probe_lists
 from tillstream.llm.shingles import ShingleOrder, Similarity
-from tillstream.llm.workers import per_worker
+from tillstream.llm.workers import per_worker, prefer_small_batches
 from tillstream.operators.components import least_connected
 from tillstream.plans.joins import join_large, join_lookup, sized
 from tillstream.plans.scratch import pin, staged
@@ -179,6 +179,7 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     texts are compared whole. Rows that share an id are in one component, and a row without an id has no
     links and a null component. No rows give no rows, and other columns are ignored.
     """
+    prefer_small_batches(documents.sparkSession)
     rows = documents.selectExpr("bigint(doc_id)", "text", "xxhash64(text) AS digest")
     order = per_worker(rows.sparkSession, ShingleOrder.of(rows, similarity.words))
     with staged(_profiles(rows, order, similarity.percent)) as profiles:

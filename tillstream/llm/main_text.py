@@ -18,6 +18,7 @@ from tillstream.llm.html_blocks import Page
 from tillstream.llm.logistic import fit_logistic
 from tillstream.llm.min_cut import source_side
 from tillstream.llm.page_layout import ARTICLE, FEATURES, Layout
+from tillstream.llm.workers import prefer_small_batches
 from tillstream.tasks import ship_with_tasks
 
 # The log odds that each feature adds, as believed before any page is seen.
@@ -112,6 +113,7 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray | None = None) -> Da
     text, gives the empty string. Repeated rows get the same result, no rows give no rows, and an existing
     `text` column is replaced. Pages are not shuffled.
     """
+    prefer_small_batches(pages.sparkSession)
     weights = fit_block_classifier(pages) if weights is None else weights
 
     @F.arrow_udf("string")

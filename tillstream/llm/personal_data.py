@@ -19,7 +19,7 @@ from tillstream.llm.pii_examples import KINDS, made_up_passage
 from tillstream.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from tillstream.llm.pii_segments import ANCHOR, LONGEST_ENTITY_TOKENS, Tokens
 from tillstream.llm.semi_markov import Example, SemiMarkovField
-from tillstream.llm.workers import per_worker
+from tillstream.llm.workers import per_worker, prefer_small_batches
 from tillstream.tasks import ship_with_tasks
 
 # The field learns from this many passages. Their ordinary words come from this many documents at most.
@@ -71,6 +71,7 @@ def find_personal_data(documents: DataFrame, field: SemiMarkovField | None = Non
     A null or empty text has no spans. Repeated rows get the same result, no rows give no rows, and an
     existing `spans` column is replaced. Texts are not shuffled.
     """
+    prefer_small_batches(documents.sparkSession)
     own_field = per_worker(documents.sparkSession, field or fit_span_model(documents))
 
     @F.arrow_udf("array<struct<kind string, start bigint, end bigint, by_pattern boolean>>")

@@ -17,6 +17,7 @@ from tillstream.llm.corpus import load
 from tillstream.llm.logistic import fit_logistic
 from tillstream.llm.shrinkage import prior_strength, shrunk
 from tillstream.llm.text_stats import text_stats
+from tillstream.llm.workers import prefer_small_batches
 from tillstream.plans.joins import join_lookup
 from tillstream.plans.scratch import pin, pin_and_measure
 
@@ -115,6 +116,7 @@ def score_quality(
     a document are ignored, and of contradicting labels the lower holds. Without labels every quality is 0.5.
     No rows give no rows, and other columns are ignored.
     """
+    prefer_small_batches(documents.sparkSession)
     located = documents.select("doc_id", host, path, text_stats()).toDF("doc_id", "host", "path", "stats")
     measured = pin(located.selectExpr("doc_id", "host", "coalesce(string(path), '') AS path", "stats.*"))
     classifier = _fit(measured, labels, most_training_rows)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.corpus import load, packed, unpacked
 from tillstream.llm.shrinkage import prior_strength, shrunk
 from tillstream.llm.text_stats import STATS, text_stats
+from tillstream.llm.workers import prefer_small_batches
 from tillstream.plans.joins import join_lookup
 from tillstream.plans.scratch import pin, pin_and_measure
 
@@ -43,6 +44,7 @@ class Policy:
 
 
 def _measured(documents: DataFrame, host: str | Column, policy: Policy) -> DataFrame:
+    prefer_small_batches(documents.sparkSession)
     rows = packed(documents, host=F.col(host) if isinstance(host, str) else host, stats=text_stats())
     return rows.select("row", "host", "stats.*").withColumn("failed_rules", policy.failed_rules())
 

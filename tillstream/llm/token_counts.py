@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tillstream.llm.arrays import group_sums, owners, structs, text_slices
 from tillstream.llm.corpus import load, packed, tokenizer_file, unpacked
 from tillstream.llm.words import TextBytes
-from tillstream.llm.workers import per_worker
+from tillstream.llm.workers import per_worker, prefer_small_batches
 from tillstream.tasks import ship_with_tasks
 
 WORD_START = "▁"
@@ -109,6 +109,7 @@ def count_tokens(documents: DataFrame, pieces: Mapping[str, float]) -> DataFrame
     null or blank text has zeros. Repeated rows get the same result, no rows give no rows, and columns named
     like the results are replaced. Nothing is shuffled.
     """
+    prefer_small_batches(documents.sparkSession)
     own_trie = per_worker(documents.sparkSession, ScoreTrie(pieces))
 
     @F.arrow_udf("n_pretokens bigint, n_tokens bigint, log_probability double")

@@ -19,7 +19,7 @@ from tillstream.llm.arrays import binaries, slices
 from tillstream.llm.corpus import load, tokenizer_file
 from tillstream.llm.encoding import TextEncoder
 from tillstream.llm.packed_ids import PackedReader, PackedWriter, bits_for
-from tillstream.llm.workers import per_worker
+from tillstream.llm.workers import per_worker, prefer_small_batches
 from tillstream.plans.ordered import with_preceding
 from tillstream.plans.scratch import pin, run_folder
 from tillstream.storage import PathLike, SharedPath
@@ -73,6 +73,7 @@ class TokenFiles:
         """
         if self.folder.exists():
             raise FileExistsError(str(self.folder))
+        prefer_small_batches(self.spark)
         encoder = TextEncoder(tokenizer_path)
         bits = bits_for(max(encoder.vocabulary_size, end_id + 1))
         own_encoder, folder = per_worker(self.spark, encoder), str(self.folder)

@@ -1,4 +1,4 @@
-"""Handing models and indexes to the Python workers."""
+"""Handing texts, models and indexes to the Python workers."""
 
 import pickle
 from collections.abc import Callable
@@ -8,6 +8,18 @@ from pyspark.sql import SparkSession
 
 from tillstream.tasks import ship_with_tasks
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the user has chosen a size, send rows to Python in small batches for the rest of the session.
+
+    Texts fill Spark's default of 64 MB, and a task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def per_worker[T](spark: SparkSession, value: T) -> Callable[[], T]:
     """Broadcast an object of bounded size, with its code. In a task, the result gives the worker's own copy.
