@@ -2,22 +2,23 @@
 
 import json
 import os
+import re
 from array import array
 from functools import cached_property
-from itertools import batched, chain, repeat
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillstream.llm.arrays import group_sums, ranges
-from tillstream.llm.words import TextBytes
+from tillstream.llm.arrays import group_sums, ranges, scramble
+from tillstream.llm.words import Spans, TextBytes
 from tillstream.tasks import ship_with_tasks
 
-# A worker forgets the words it has encoded when it holds more words or ids than this.
-MOST_CACHED_WORDS = 1_000_000
-MOST_CACHED_IDS = 8_000_000
+# A worker remembers words of fewer than 24 bytes in this many slots, and starts anew when it holds this many ids.
+CACHE_SLOTS = 2**22
+MOST_CACHED_IDS = 12_000_000
 WORDS_PER_CALL = 500
 
 # Splitting by this pattern drops white space, and no match reaches across white space or from a letter into STOPS.
@@ -27,30 +28,46 @@ WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-STOPS = ".,:;!?"
+STOPS = '.,:;!?")#$%&*'
 # These normalizers treat a word the same wherever it stands.
 WORD_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+# The letters of Latin-1. That split leaves a word of them whole, and those normalizers change only its case.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
-def _encodes_words_alone(definition: dict) -> bool:
-    """Whether the ids of any text are certain to be those of its words, one after another."""
+def _steps(definition: dict, part: str) -> list[dict]:
+    return definition[part].get(f"{part.replace('_', '')}s", [definition[part]]) if definition[part] else []
 
-    def steps(part: str, name: str) -> list[dict]:
-        return definition[part].get(name, [definition[part]]) if definition[part] else []
 
-    added = "".join(token["content"] for token in definition["added_tokens"])
+def _encodes_words_alone(definition: dict) -> bool:
+    """Whether the ids of any text are certain to be those of its words, one after another."""
+    added = [token["content"] for token in definition["added_tokens"]]
     return (
-        steps("pre_tokenizer", "pretokenizers")[:1] == [WORD_SPLIT]
-        and all(step["type"] == "ByteLevel" for step in steps("pre_tokenizer", "pretokenizers")[1:])
-        and all(step in WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and not any(character.isspace() or character in STOPS for character in added)
+        _steps(definition, "pre_tokenizer")[:1] == [WORD_SPLIT]
+        and all(step["type"] == "ByteLevel" for step in _steps(definition, "pre_tokenizer")[1:])
+        and all(step in WORD_NORMALIZERS for step in _steps(definition, "normalizer"))
+        and not any(token.isalpha() or re.search(rf"[\s{STOPS}]", token) for token in added)
     )
 
 
+def _loaded(definition: dict) -> Tokenizer:
+    # Spark gives each task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Tokenizer.from_str(json.dumps(definition | {"truncation": None, "padding": None}))
+
+
+def _stops_after_letters(text: TextBytes) -> np.ndarray:
+    marks = np.flatnonzero(text.between("!", "?"))
+    stops = marks[np.isin(text.data[marks], list(STOPS.encode()))]
+    last, lead = text.data[stops - 1] | 0x20, text.data[stops - 2]
+    # In UTF-8 the other letters of Latin-1 begin with C3, as only the signs for times and divided by also do.
+    return stops[(last >= ord("a")) & (last <= ord("z")) | (lead == 0xC3) & (last != 0xB7)]
+
+
 class TextEncoder:
     """Encodes whole texts without adding special tokens.
 
@@ -62,64 +79,72 @@ class TextEncoder:
         parsed, vocabulary = json.loads(self.definition), Tokenizer.from_str(self.definition).get_vocab()
         self.by_words = _encodes_words_alone(parsed)
         self.vocabulary_size = max(vocabulary.values()) + 1
+        self._lowers = {"type": "Lowercase"} in _steps(parsed, "normalizer")
         self._ends_word = np.zeros(self.vocabulary_size, bool)
         if suffix := parsed["model"].get("end_of_word_suffix"):
             self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self._word_numbers, self._ids, self._bounds = {}, array("I"), array("q", [0])
+        self._ids, self._slots = array("I"), None
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark gives each task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        return _loaded(json.loads(self.definition))
 
-    def _encode_whole(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    @cached_property
+    def _plain_tokenizer(self) -> Tokenizer:
+        """The tokenizer without the steps that plain words don't need, which take half of its time."""
+        definition = json.loads(self.definition)
+        after_split = {"type": "Sequence", "pretokenizers": _steps(definition, "pre_tokenizer")[1:]}
+        return _loaded(definition | {"normalizer": None, "pre_tokenizer": after_split, "added_tokens": []})
 
-    def _encode_words(self, words: tuple[str, ...]) -> tuple[list[int], np.ndarray]:
+    def _encode_any(self, words: list[str]) -> tuple[list[int], np.ndarray]:
         """The ids of some words, and where each word's ids end."""
-        if all(map(str.isalpha, words)):
-            # As one text they encode twice as fast, and the vocabulary's word ends tell them apart.
-            ids = self._encode_whole(" ".join(words))
-            if len(lasts := np.flatnonzero(self._ends_word[ids])) == len(words):
-                return ids, lasts + 1
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         return encoded.ids, np.cumsum(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
 
-    def _learn(self, words: list[str]) -> None:
-        for some in batched(sorted(words, key=str.isalpha), WORDS_PER_CALL):
-            ids, ends = self._encode_words(some)
-            self._word_numbers.update(zip(some, range(len(self._word_numbers), len(self._word_numbers) + len(some))))
-            self._bounds.extend((len(self._ids) + ends).tolist())
-            self._ids.extend(ids)
-
-    def _numbers(self, words: list[str]) -> np.ndarray:
-        if len(self._word_numbers) > MOST_CACHED_WORDS or len(self._ids) > MOST_CACHED_IDS:
-            self._forget()
-        numbers = np.fromiter(map(self._word_numbers.get, words, repeat(-1)), np.int64, len(words))
-        new_words = [words[at] for at in np.flatnonzero(numbers < 0).tolist()]
-        self._learn(new_words)
-        numbers[numbers < 0] = [self._word_numbers[word] for word in new_words]
-        return numbers
+    def _encode_plain(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """The same for plain words, if the vocabulary's marks of word ends tell them apart."""
+        normal = " ".join(words).lower().split() if self._lowers else words
+        ids = self._plain_tokenizer.encode_batch_fast([normal], is_pretokenized=True, add_special_tokens=False)[0].ids
+        lasts = np.flatnonzero(self._ends_word[ids])
+        return (ids, lasts + 1) if len(lasts) == len(words) else self._encode_any(words)
+
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Encode words into the store of ids. Each one's place there is its start, followed by 32 bits of length."""
+        places = np.zeros(len(words), np.uint64)
+        is_plain = np.array([match is not None for match in map(_PLAIN_WORD.fullmatch, words)], bool)
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_any)):
+            for some in map(list, batched(np.flatnonzero(chosen).tolist(), WORDS_PER_CALL)):
+                ids, ends = encode([words[at] for at in some])
+                lengths = np.diff(ends, prepend=0)
+                places[some] = (len(self._ids) + ends - lengths) << 32 | lengths
+                self._ids.fromlist(ids)
+        return places
+
+    def _places(self, text: TextBytes, words: Spans) -> np.ndarray:
+        """The place of each word's ids. A slot holds all bytes of a word, its length, and that place."""
+        if self._slots is None or len(self._ids) > MOST_CACHED_IDS:
+            self._ids, self._slots = array("I"), np.zeros((CACHE_SLOTS, 4), np.uint64)
+        lengths, (first, second, third) = words.ends - words.starts, text.heads(words, 3)
+        third |= lengths.astype(np.uint64) << 56
+        slots = scramble(first + scramble(second + 3 * third)).view(np.int64) & (CACHE_SLOTS - 1)
+        held = self._slots.take(slots, axis=0)
+        missed = np.flatnonzero((held[:, 0] != first) | (held[:, 1] != second) | (held[:, 2] != third) | (lengths >= 24))
+        new_words, running = text.distinct(words.starts[missed], words.ends[missed])
+        held[missed] = np.column_stack([first[missed], second[missed], third[missed], self._learn(new_words)[running]])
+        short = missed[lengths[missed] < 24]
+        self._slots[slots[short]] = held[short]
+        return held[:, 3].astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if not self.by_words:
-            encoded = [self._encode_whole(text) for text in texts.to_pylist()]
+            encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
         text = TextBytes(texts)
-        spans = text.words(breaks=np.flatnonzero(text.between("a", "z")[:-1] & text.among(STOPS)[1:]) + 1)
-        words, running = text.distinct(spans)
-        numbers = self._numbers(words)
-        bounds = np.frombuffer(self._bounds, np.int64)
-        starts, lengths = bounds[numbers][running], (bounds[numbers + 1] - bounds[numbers])[running]
-        return np.frombuffer(self._ids, np.uint32)[ranges(starts, lengths)], group_sums(lengths, spans.bounds)
+        words = text.words(breaks=_stops_after_letters(text))
+        places = self._places(text, words)
+        starts, lengths = places >> 32, places & (2**32 - 1)
+        return np.frombuffer(self._ids, np.uint32)[ranges(starts, lengths)], group_sums(lengths, words.bounds)
 
 
 ship_with_tasks(__name__)

@@ -91,7 +91,7 @@ class ScoreTrie:
             self.clear()
         text = TextBytes(texts)
         spans = text.words()
-        words, running = text.distinct(spans)
+        words, running = text.distinct(spans.starts, spans.ends)
         terminals = np.array([self.insert(WORD_START + word) for word in words], np.int64)
         scores = np.frombuffer(self.scores)[terminals][running]
         return structs(

@@ -30,7 +30,7 @@ MANIFEST_SCHEMA = "file_name string, n_documents bigint, n_ids bigint, start big
 FILE_IDS = 2**27
 
 # How many bytes of text a task encodes at a time, and how many ids it reads.
-ENCODE_BYTES = 4 * 1024 * 1024
+ENCODE_BYTES = 256 * 1024
 READ_IDS = 1024 * 1024
 
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]

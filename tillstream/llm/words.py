@@ -46,10 +46,10 @@ class TextBytes:
         """The runs between ASCII white space."""
         return self.runs((self.data != 0x20) & ~self.between("\t", "\r"), breaks)
 
-    def distinct(self, spans: Spans) -> tuple[list[str], np.ndarray]:
-        """The different strings among the spans, and each span's number among them."""
-        edges = np.zeros(2 * len(spans.starts) + 1, np.int32)
-        edges[1::2], edges[2::2] = spans.starts, spans.ends
+    def distinct(self, starts: np.ndarray, ends: np.ndarray) -> tuple[list[str], np.ndarray]:
+        """The different strings among some ranges, and each range's number among them."""
+        edges = np.zeros(2 * len(starts) + 1, np.int32)
+        edges[1::2], edges[2::2] = starts, ends
         with_gaps = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.data))
         encoded = with_gaps.take(np.arange(1, len(with_gaps), 2, np.int32)).dictionary_encode()
         return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
@@ -78,6 +78,11 @@ class TextBytes:
             hashes[longer] += np.add.reduceat(scramble(parts ^ scramble(skipped)), bounds_of(more)[:-1])
         return scramble(hashes + lengths.astype(np.uint64))
 
+    def heads(self, spans: Spans, numbers: int) -> list[np.ndarray]:
+        """The first bytes of each span as that many 64-bit numbers, filled up with zeros."""
+        starts = (np.minimum(spans.starts + 8 * number, spans.ends) for number in range(numbers))
+        return [self._read(start, spans.ends - start) for start in starts]
+
     def _read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return self._eight_from[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
 
