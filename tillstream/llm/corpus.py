@@ -26,6 +26,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def sample_of(rows: DataFrame, text: str, most_rows: int) -> DataFrame:
+    """At most that many non-empty values of a text column. Their hashes pick them, so reruns agree."""
+    drawn = rows.where(F.col(text) != "").select(text, F.xxhash64(text).alias("draw"))
+    return drawn.orderBy("draw").limit(most_rows).drop("draw")
+
+
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """Put all columns into one struct named `row`, where no working column can clash with them."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))

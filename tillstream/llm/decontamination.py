@@ -83,6 +83,12 @@ class Passage(NamedTuple):
     edits: int
 
 
+class Collision(NamedTuple):
+    text_no: int
+    passage: Passage
+    start: int
+
+
 class WindowTable:
     """The hash tables of the passages that share a window width."""
 
@@ -94,13 +100,14 @@ class WindowTable:
         parts = np.split(windows, range(WINDOWS_AT_ONCE, len(windows), WINDOWS_AT_ONCE))
         keys = np.concatenate([self.hasher.keys(part) for part in parts], axis=2).ravel()
         order = np.argsort(keys)
-        self.keys, self.owners, self.known_keys = keys[order], (order % len(passages)).astype(np.int32), HashFilter(keys)
+        self.keys, self.owners = keys[order], (order % len(passages)).astype(np.int32)
+        self.known_keys = HashFilter(keys)
         # An edit breaks two word pairs at most, so a copy has this many known pairs within this many words.
         self.least_pairs = min(len(passage.words) - 1 - 2 * passage.edits for passage in passages)
         self.span = max(len(passage.words) + passage.edits for passage in passages)
 
-    def collisions(self, words: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, Passage, int]]:
-        """The text, the passage and the start of each window that shares a key with a passage."""
+    def collisions(self, words: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> Iterator[Collision]:
+        """Each of the windows from these starts that shares a key with a passage."""
         for first in range(0, len(starts), WINDOWS_AT_ONCE):
             some = starts[first : first + WINDOWS_AT_ONCE]
             text_no = np.searchsorted(bounds, some, side="right") - 1
@@ -112,7 +119,7 @@ class WindowTable:
             pairs = self.owners[ranges(low, high - low)] * len(some) + np.repeat(likely % len(some), high - low)
             for pair in np.unique(pairs).tolist():
                 passage_no, window = divmod(pair, len(some))
-                yield int(text_no[window]), self.passages[passage_no], int(some[window])
+                yield Collision(int(text_no[window]), self.passages[passage_no], int(some[window]))
 
 
 class BenchmarkIndex:
@@ -129,7 +136,7 @@ class BenchmarkIndex:
         self.tables = [WindowTable(width, passages, tolerance) for width, passages in by_width.items()]
         self.known_pairs = HashFilter(window_hashes(words, 2))
 
-    def _collisions(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, Passage, int]]:
+    def _collisions(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[Collision]:
         """Embed all windows but those that provably lie too far from every passage, for lack of its word pairs."""
         known = self.known_pairs.passes(window_hashes(words, 2))
         known_before = np.cumsum(np.pad(known, (1, 2 * PASSAGE_WORDS)), dtype=np.int32)

@@ -16,11 +16,14 @@ from tillstream.llm.arrays import group_sums, ranges, scramble
 from tillstream.llm.words import Spans, TextBytes
 from tillstream.tasks import ship_with_tasks
 
-# A worker remembers words of fewer than 24 bytes in this many slots, and starts anew when it holds this many ids.
+# A worker remembers words in this many slots, and starts anew when it holds this many ids.
 CACHE_SLOTS = 2**22
 MOST_CACHED_IDS = 12_000_000
 WORDS_PER_CALL = 500
 
+# Three 64-bit numbers hold the bytes of a word that is remembered, and one more byte for its length.
+_KEY_BYTES = 24
+
 # Splitting by this pattern drops white space, and no match reaches across white space or from a letter into STOPS.
 WORD_SPLIT = {
     "type": "Split",
@@ -128,10 +131,11 @@ class TextEncoder:
         third |= lengths.astype(np.uint64) << 56
         slots = scramble(first + scramble(second + 3 * third)).view(np.int64) & (CACHE_SLOTS - 1)
         held = self._slots.take(slots, axis=0)
-        missed = np.flatnonzero((held[:, 0] != first) | (held[:, 1] != second) | (held[:, 2] != third) | (lengths >= 24))
+        differs = (held[:, 0] != first) | (held[:, 1] != second) | (held[:, 2] != third)
+        missed = np.flatnonzero(differs | (lengths >= _KEY_BYTES))
         new_words, running = text.distinct(words.starts[missed], words.ends[missed])
         held[missed] = np.column_stack([first[missed], second[missed], third[missed], self._learn(new_words)[running]])
-        short = missed[lengths[missed] < 24]
+        short = missed[lengths[missed] < _KEY_BYTES]
         self._slots[slots[short]] = held[short]
         return held[:, 3].astype(np.int64)
 

@@ -203,7 +203,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     If several rows have that id, the one with the greatest text stays. All rows without an id stay.
     """
-    ids = similarity_classes(documents, similarity).where("doc_id IS NOT NULL").groupBy("doc_id", "component_id").count()
+    classes = similarity_classes(documents, similarity)
+    ids = classes.where("doc_id IS NOT NULL").groupBy("doc_id", "component_id").count()
     exceptions = ids.where("doc_id != component_id OR count > 1").selectExpr("doc_id", "doc_id = component_id AS first")
     exceptions, rows = sized(exceptions), packed(documents, doc_id=F.col("doc_id").cast("bigint"))
     kept = join_lookup(rows, exceptions, ["doc_id"], "anti")

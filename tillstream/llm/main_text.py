@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import text_slices
-from tillstream.llm.corpus import load
+from tillstream.llm.corpus import load, sample_of
 from tillstream.llm.html_blocks import Page
 from tillstream.llm.logistic import fit_logistic
 from tillstream.llm.min_cut import source_side
@@ -99,7 +99,7 @@ def fit_block_classifier(pages: DataFrame, most_pages: int = MOST_TRAINING_PAGES
     def examples(htmls: pa.Array) -> pa.Array:
         return pa.array([_examples(html.as_py()) for html in htmls], pa.list_(pa.list_(pa.float64())))
 
-    sample = pages.where("html IS NOT NULL").selectExpr("html", "xxhash64(html) AS draw").orderBy("draw").limit(most_pages)
+    sample = sample_of(pages, "html", most_pages)
     blocks = sample.select(examples("html").alias("blocks")).toArrow()["blocks"].combine_chunks()
     rows = blocks.flatten().flatten().to_numpy().reshape(-1, len(FEATURES) + 1)
     return fit_logistic(rows[:, :-1], rows[:, -1], prior_weights(), 1 + PRIOR_PRECISION_PER_BLOCK * len(rows))

@@ -87,7 +87,8 @@ def _plan(sizes: DataFrame, recipe: Recipe) -> Sized:
 
     seeds = [F.lit(recipe.seed * recipe.seeds_tried + trial).cast("bigint") for trial in range(recipe.seeds_tried)]
     misses = [F.abs(F.sum(F.col("size") * _copies(seed)) - F.col("target")) for seed in seeds]
-    best = F.array_min(F.array(*(F.struct(miss.alias("miss"), seed.alias("seed")) for miss, seed in zip(misses, seeds))))
+    trials = (F.struct(miss.alias("miss"), seed.alias("seed")) for miss, seed in zip(misses, seeds))
+    best = F.array_min(F.array(*trials))
     return sized(join_lookup(sizes, rates, ["key"]).groupBy(*rates.columns).agg(best["seed"].alias("seed")))
 
 

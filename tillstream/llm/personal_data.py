@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import load
+from tillstream.llm.corpus import load, sample_of
 from tillstream.llm.pii_examples import KINDS, made_up_passage
 from tillstream.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from tillstream.llm.pii_segments import ANCHOR, LONGEST_ENTITY_TOKENS, Tokens
@@ -40,10 +40,13 @@ def labelled_example(text: str, spans: list[tuple[str, int, int]]) -> Example:
 
 
 def fit_span_model(
-    documents: DataFrame, most_documents: int = MOST_TRAINING_DOCUMENTS, passages: int = TRAINING_PASSAGES, seed: int = 0
+    documents: DataFrame,
+    most_documents: int = MOST_TRAINING_DOCUMENTS,
+    passages: int = TRAINING_PASSAGES,
+    seed: int = 0,
 ) -> SemiMarkovField:
     """Train the field on made-up values amid the words of at most `most_documents` texts, which a hash picks."""
-    drawn = documents.where("text != ''").selectExpr("text", "xxhash64(text) AS draw").orderBy("draw").limit(most_documents)
+    drawn = sample_of(documents, "text", most_documents)
     plain_words = F.regexp_extract_all("text", F.lit(r"(?<!\S)\p{L}{1,20}(?!\S)"), 0)
     words = [word for row in drawn.select(F.slice(plain_words, 1, WORDS_PER_DOCUMENT)).collect() for word in row[0]]
     draw = random.Random(seed)

@@ -32,7 +32,14 @@ FORMATS = {
         "2001:db8:{x4}::{x4}",
         "fe80::{x4}:{x3}:{x4}",
     ),
-    "card": ("4{d15}", "5{d3} {d4} {d4} {d4}", "4{d3}-{d4}-{d4}-{d4}", "37{d2} {d6} {d5}", "34{d13}", "4{d3}.{d4}.{d4}.{d4}"),
+    "card": (
+        "4{d15}",
+        "5{d3} {d4} {d4} {d4}",
+        "4{d3}-{d4}-{d4}-{d4}",
+        "37{d2} {d6} {d5}",
+        "34{d13}",
+        "4{d3}.{d4}.{d4}.{d4}",
+    ),
     "phone": (
         "+1 ({d3}) {d3}-{d4}",
         "+{d2} {d2} {d4} {d4}",
@@ -45,11 +52,34 @@ FORMATS = {
         "0{d1} {d2} {d2} {d2} {d2}",
         "0{d3}/{d7}",
     ),
-    "secret": ("{x32}", "{x40}", "{X40}", "{x64}", "{b32}", "AKIA{U15}{d1}", "ghp_{b36}", "sk-{b40}", "xoxb-{d11}-{b24}"),
+    "secret": (
+        "{x32}",
+        "{x40}",
+        "{X40}",
+        "{x64}",
+        "{b32}",
+        "AKIA{U15}{d1}",
+        "ghp_{b36}",
+        "sk-{b40}",
+        "xoxb-{d11}-{b24}",
+    ),
     "ssn": ("{d3}-{d2}-{d4}",),
     "iban": ("DE00{d18}", "DE00 {d4} {d4} {d4} {d4} {d2}", "GB00 BANK {d4} {d4} {d4} {d2}", "FR00{d23}", "ES00{d20}"),
-    "name": ("Mr. {Word} {Word}", "Mrs. {Word}", "Ms {Word} {Word}", "Dr. {Word} {Word}", "Herr {Word}", "Mme {Word} {Word}"),
-    "address": ("{n} {Word} Street", "{n} {Word} {Word} Road", "{n} {Word} Avenue", "{n} {Word} Lane", "{n} rue {Word}"),
+    "name": (
+        "Mr. {Word} {Word}",
+        "Mrs. {Word}",
+        "Ms {Word} {Word}",
+        "Dr. {Word} {Word}",
+        "Herr {Word}",
+        "Mme {Word} {Word}",
+    ),
+    "address": (
+        "{n} {Word} Street",
+        "{n} {Word} {Word} Road",
+        "{n} {Word} Avenue",
+        "{n} {Word} Lane",
+        "{n} rue {Word}",
+    ),
     "birthdate": ("19{d2}-0{d1}-1{d1}", "1{d1}/0{d1}/19{d2}", "2{d1}.0{d1}.19{d2}"),
     None: (
         "{n}",
@@ -112,7 +142,9 @@ def _fill(code: str, draw: random.Random) -> str:
         word = "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 9)))
         return word.title() if code == "Word" else word
     numbers = {"n": range(1, 10 ** draw.randint(1, 4)), "octet": range(256), "big": range(256, 1000)}
-    return str(draw.choice(numbers[code])) if code in numbers else "".join(draw.choices(_ALPHABETS[code[0]], k=int(code[1:])))
+    if code in numbers:
+        return str(draw.choice(numbers[code]))
+    return "".join(draw.choices(_ALPHABETS[code[0]], k=int(code[1:])))
 
 
 def made_up_value(kind: str | None, draw: random.Random) -> str:

@@ -135,5 +135,5 @@ def score_quality(
 
 
 def site_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's posterior quality. Documents have no URL, so the source is the host and the language the path."""
+    """Every document's posterior quality. Lacking a URL, its source is its host and its language its path."""
     return score_quality(load(spark, data_dir), load(spark, data_dir, "labels"), host="source", path="lang")

@@ -125,7 +125,8 @@ class SemiMarkovField:
             totals = self.weights[self._rows_of(candidates)].sum(axis=1)
             totals += [entries[segment.start][0][1:] for segment in candidates]
             starts = [candidates[best].start for best in totals.argmax(axis=0).tolist()]
-            ended = [labellings[OUTSIDE], *((entries[at][1][kind], (at, end, kind)) for kind, at in enumerate(starts, 1))]
+            ended = [labellings[OUTSIDE]]
+            ended += [(entries[start][1][kind], (start, end, kind)) for kind, start in enumerate(starts, 1)]
             moves = np.append(scores[OUTSIDE], totals.max(axis=0))[:, None] + self.transitions
             entries[end], reached = (moves.max(axis=0), [ended[best] for best in moves.argmax(axis=0).tolist()]), end
 

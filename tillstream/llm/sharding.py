@@ -69,7 +69,8 @@ def _numbered(rows: DataFrame, run_rows: int) -> tuple[DataFrame, int]:
     """Each packed `row` with a gapless `row_no` from 0, and the number of rows."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min((tasks * BUCKETS_PER_TASK).bit_length(), MOST_BUCKET_BITS)
-    rows = rows.withColumn("digest", F.xxhash64(*_content(rows))).withColumn("bucket", F.shiftright("digest", 64 - bits))
+    rows = rows.withColumn("digest", F.xxhash64(*_content(rows)))
+    rows = rows.withColumn("bucket", F.shiftright("digest", 64 - bits))
     buckets = rows.groupBy("bucket").agg(F.count("*").alias("held")).selectExpr(
         "*",
         "sum(held) OVER (ORDER BY bucket) - held AS before",
