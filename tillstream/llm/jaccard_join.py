@@ -3,14 +3,19 @@
 1. Equal sets become one. Sets that agree on a min-hash are likely near copies, and form a family, which is
    cut into blocks of bounded size.
 2. Linked sets must share several tokens among their rarest, their prefix. The index lists hold one entry per
-   block, however many of its sets have the token, and are probed by skipping on positions.
-3. Each block is compared with itself and with its candidates. Only leaders are intersected; the answers of
-   the other sets are derived from theirs. A comparison returns a row per set, never a row per pair.
+   family, however many of its sets have the token, and are probed by skipping on positions.
+3. The blocks of a family are compared with each other and with those of its candidates. Only leaders are
+   intersected; the answers of the other sets are derived from theirs. A comparison returns a row per set,
+   never a row per pair.
+4. If links needn't be counted, a huge family is first compared with just one of its blocks. What that
+   connects is not compared among itself any more, so the work grows only linearly with a flood of near copies.
 
 Families only save work. Every link is found wherever its two sets happen to lie.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +38,9 @@ BLOCK_SETS = 512
 BLOCK_SHINGLES = 1_000_000
 LIST_ENTRIES = 256
 
+# A family with more blocks than this is huge.
+HUGE_BLOCKS = 8
+
 # A prefix gets one more token, and has to share one more, for every so many shingles that a link takes. Two
 # long texts then don't become candidates for one rare passage that they have in common.
 SHINGLES_PER_EXTRA_MATCH = 50
@@ -78,12 +86,12 @@ def _profiles(rows: DataFrame, order: Callable[[], ShingleOrder], percent: int)
 
 
 def _index_entries(members: DataFrame, percent: int) -> DataFrame:
-    """For each prefix `token` that several blocks have: each `block`, its least `size` and its greatest `reach`."""
-    postings = members.select("block", "size", F.posexplode("prefix").alias("position", "token"))
-    shared = postings.groupBy("token").agg(F.expr("min(block) < max(block) AS shared")).where("shared").select("token")
+    """For each prefix `token` that several families have: each `family`, its least `size` and greatest `reach`."""
+    postings = members.select("family", "size", F.posexplode("prefix").alias("position", "token"))
+    shared = postings.groupBy("token").agg(F.expr("min(family) < max(family) AS shared")).where("shared")
     unmatched = f"greatest(position - {_extra_matches_sql(percent)}, 0)"
     reach = f"max((size - {unmatched}) * {100 + percent} DIV {percent} - size) AS reach"
-    entries = join_lookup(postings, shared, ["token"], "semi").groupBy("token", "block")
+    entries = join_lookup(postings, shared.select("token"), ["token"], "semi").groupBy("token", "family")
     return pin(entries.agg(F.expr(reach), F.expr("min(size) AS size")))
 
 
@@ -91,20 +99,21 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["entries"].value_lengths().to_numpy().astype(np.int64)
         for part in slices(lengths**2, PROBE_PAIRS):
-            blocks, sizes, reaches = (field.to_numpy() for field in batch["entries"][part].flatten().flatten())
+            families, sizes, reaches = (field.to_numpy() for field in batch["entries"][part].flatten().flatten())
             found = np.stack(probe_lists(bounds_of(lengths[part]), sizes, reaches))
-            pairs = pa.table({"one": blocks[found].min(0), "other": blocks[found].max(0), "size": sizes[found].min(0)})
+            one, other = np.sort(families[found], axis=0)
+            pairs = pa.table({"one": one, "other": other, "size": sizes[found].min(axis=0)})
             grouped = pairs.group_by(["one", "other"], use_threads=False)
             yield from grouped.aggregate([("size", "min"), ("size", "count")]).to_batches()
 
 
 def _candidate_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """The blocks `one` and `other` that may hold a link. A long list is probed two pieces at a time."""
+    """The families `one` and `other` that may hold a link. A long list is probed two pieces at a time."""
     long_lists = entries.groupBy("token").agg(F.expr(f"ceil(count(*) / {LIST_ENTRIES}) AS pieces")).where("pieces > 1")
     cut = join_lookup(entries, long_lists, ["token"], "left").fillna(1, "pieces")
-    dealt = cut.selectExpr("*", "pmod(block, pieces) AS piece", "explode(sequence(0, pieces - 1)) AS partner")
+    dealt = cut.selectExpr("*", "pmod(family, pieces) AS piece", "explode(sequence(0, pieces - 1)) AS partner")
     gathered = dealt.groupBy("token", F.least("piece", "partner"), F.greatest("piece", "partner"))
-    probed = gathered.agg(F.collect_list(F.struct("block", "size", "reach")).alias("entries")).select("entries")
+    probed = gathered.agg(F.collect_list(F.struct("family", "size", "reach")).alias("entries")).select("entries")
     matches = probed.mapInArrow(_probe, "one bigint, other bigint, size_min bigint, size_count bigint")
     totals = matches.groupBy("one", "other").agg(F.expr("min(size_min) AS size"), F.expr("sum(size_count) AS matches"))
     return pin(totals.where(f"matches > {_extra_matches_sql(percent)}").select("one", "other"))
@@ -152,27 +161,81 @@ def _compare(blocks: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return pin(across.union(within).mapInArrow(summarise, ", ".join(f"{name} bigint" for name in names)))
 
 
-def _linked_sets(rows: DataFrame, members: DataFrame, order: Callable[[], ShingleOrder], percent: int):
-    """Each distinct set with its first `doc_id` and its `copies`, and the summaries of the links between sets."""
-    sets = members.groupBy(*SET_KEY, "size").agg(F.expr("min(struct(doc_id, digest)) AS first"), F.count("*"))
-    sets = pin(sets.toDF(*SET_KEY, "size", "first", "copies").select(*SET_KEY, "size", "first.*", "copies"))
-    n_blocks = f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(size) / {BLOCK_SHINGLES})) AS n_blocks"
-    large_families = sized(sets.groupBy("family").agg(F.expr(n_blocks)).where("n_blocks > 1"))
+def _block_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs of blocks in pairs of families. Of a `deferred` pair, only those that connect most of it."""
+    last_of_one = "if(deferred, 0, one_blocks - 1)"
+    last_of_other = "if(deferred AND one != other, 0, other_blocks - 1)"
+    halves = pairs.selectExpr("*", f"explode(sequence(0L, {last_of_one})) AS part").repartition("one", "other", "part")
+    return (
+        halves.selectExpr("*", f"explode(sequence(0L, {last_of_other})) AS other_part")
+        .where("one != other OR part < other_part")
+        .selectExpr("xxhash64(one, part) AS one", "xxhash64(other, other_part) AS other")
+    )
+
+
+def _roots(*links: DataFrame) -> DataFrame:
+    """From rows of a `doc_id` and a `smaller` one that it is connected with: the least such, as `smaller`."""
+    edges = reduce(DataFrame.union, (rows.select("doc_id", "smaller") for rows in links)).where("doc_id > smaller")
+    return least_connected(edges.toDF("node", "smaller")).toDF("doc_id", "smaller")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The search for links among some distinct `sets`. `members` are their profiles, and `rows` hold their texts."""
+
+    rows: DataFrame
+    members: DataFrame
+    sets: DataFrame
+    order: Callable[[], ShingleOrder]
+    percent: int
+
+    def links(self, defer_huge: bool) -> tuple[DataFrame, DataFrame]:
+        """The summaries of the links, and the families whose comparisons were deferred."""
+        n_blocks = f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(size) / {BLOCK_SHINGLES})) AS n_blocks"
+        large = sized(self.sets.groupBy("family", "connected").agg(F.expr(n_blocks)).where("n_blocks > 1"))
+        pairs = _candidate_pairs(_index_entries(self.members, self.percent), self.percent)
+        pairs = pairs.union(large.frame.where("NOT connected").select("family", "family"))
+        large = large.bounding(large.frame.drop("connected"))
+        for side in ("one", "other"):
+            pairs = join_lookup(pairs, large.renamed(side, f"{side}_blocks"), [side], "left").fillna(1)
+        pairs = pairs.withColumn("deferred", (F.greatest("one_blocks", "other_blocks") > HUGE_BLOCKS) & defer_huge)
+        block_pairs = pin(_block_pairs(pairs))
+
+        block = "xxhash64(family, pmod(fingerprint, coalesce(n_blocks, 1))) AS block"
+        placed = join_lookup(self.sets, large, ["family"], "left")
+        placed = placed.selectExpr(block, "doc_id", "digest", "fingerprint", "copies")
+        mentions = placed.select("block").union(block_pairs.selectExpr("explode(array(one, other))"))
+        needed = join_large(placed, mentions.groupBy("block").count().where("count > 1"), ["block"], "semi")
+        with staged(_block_bodies(self.rows, needed, self.order)) as blocks:
+            found = _compare(blocks, block_pairs, self.percent)
+        return found, pairs.where("deferred").selectExpr("explode(array(one, other)) AS family")
+
+    def remainder(self, families: DataFrame, roots: DataFrame) -> "_Search":
+        """The search among some families, in which each large component so far is one family and `connected`."""
+        sets = join_lookup(self.sets, families.distinct(), ["family"], "semi")
+        sets = pin(join_large(sets, roots, ["doc_id"], "left").withColumn("root", F.coalesce("smaller", "doc_id")))
+        large = sets.groupBy("root").count().where(f"count > {BLOCK_SETS}")
+        regrouped = join_lookup(sets, large, ["root"], "left").withColumns(
+            {"family": F.expr("nvl2(count, xxhash64(root), family)"), "connected": F.expr("count IS NOT NULL")}
+        )
+        sets, text = pin(regrouped.select(*self.sets.columns)), ["doc_id", "digest"]
+        members = join_lookup(self.members.drop("family"), sets.select(*text, "family"), text)
+        return replace(self, members=members, sets=sets)
+
 
-    def with_block(frame: DataFrame) -> DataFrame:
-        block = F.expr("xxhash64(family, pmod(fingerprint, coalesce(n_blocks, 1)))")
-        return join_lookup(frame, large_families, ["family"], "left").withColumn("block", block)
+def _distinct_sets(members: DataFrame) -> DataFrame:
+    """Each set with the `doc_id` and `digest` of its first row, and its number of `copies`."""
+    sets = members.groupBy(*SET_KEY, "size")
+    sets = sets.agg(F.expr("min(struct(doc_id, digest)) AS first"), F.expr("count(*) AS copies"))
+    return pin(sets.selectExpr(*SET_KEY, "size", "first.*", "copies", "false AS connected"))
 
-    pairs = _candidate_pairs(_index_entries(with_block(members), percent), percent)
-    placed = with_block(sets).select("block", "doc_id", "digest", "fingerprint", "copies")
-    mentions = placed.select("block").union(pairs.selectExpr("explode(array(one, other))"))
-    needed = join_large(placed, mentions.groupBy("block").count().where("count > 1"), ["block"], "semi")
-    with staged(_block_bodies(rows, needed, order)) as blocks:
-        return sets, _compare(blocks, pairs, percent)
 
+def similarity_classes(
+    documents: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
+    """Per row: `doc_id`, `n_shingles`, the least id that links lead to as `component_id`, and `n_links` to others.
 
-def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per row: `doc_id`, `n_shingles`, `n_links` to other rows, and the least id that links lead to, `component_id`.
+    Counting links takes work in proportion to their number. Without `count_links` there is no such column.
 
     Words are the runs between ASCII white space, with A to Z in lower case, and shingles compare by hash. A
     text with too few words is one shingle. A null or blank text has none and is linked with nothing. Long
@@ -183,19 +246,23 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     rows = documents.selectExpr("bigint(doc_id)", "text", "xxhash64(text) AS digest")
     order = per_worker(rows.sparkSession, ShingleOrder.of(rows, similarity.words))
     with staged(_profiles(rows, order, similarity.percent)) as profiles:
-        sets, found = _linked_sets(rows, profiles.where("size > 0 AND doc_id IS NOT NULL"), order, similarity.percent)
+        members = profiles.where("size > 0 AND doc_id IS NOT NULL")
+        search = _Search(rows, members, _distinct_sets(members), order, similarity.percent)
+        found, deferred = search.links(defer_huge=not count_links)
         links = found.groupBy("doc_id", "fingerprint").agg(F.sum("links").alias("links"))
-        answers = join_large(sets, links, ["doc_id", "fingerprint"], "left").selectExpr(
+        answers = join_large(search.sets, links, ["doc_id", "fingerprint"], "left").selectExpr(
             *SET_KEY, "doc_id AS smaller", "copies - 1 + coalesce(links, 0) AS n_links"
         )
         answered = join_lookup(profiles, answers.where("n_links > 0"), SET_KEY, "left")
         n_links = "if(doc_id IS NULL, 0, coalesce(n_links, 0)) AS n_links"
         answered = pin(answered.selectExpr("doc_id", "size AS n_shingles", n_links, "smaller"))
-    edges = found.select("doc_id", "smaller").union(answered.select("doc_id", "smaller")).where("doc_id > smaller")
-    roots = least_connected(edges.toDF("node", "smaller")).toDF("doc_id", "root")
-    return join_lookup(answered, roots, ["doc_id"], "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "n_links"
+        roots = _roots(found, answered)
+        if not count_links and not deferred.isEmpty():
+            roots = _roots(roots, search.remainder(deferred, roots).links(defer_huge=False)[0])
+    classes = join_lookup(answered.drop("smaller"), roots, ["doc_id"], "left").selectExpr(
+        "doc_id", "n_shingles", "coalesce(smaller, doc_id) AS component_id", "n_links"
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -203,7 +270,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     If several rows have that id, the one with the greatest text stays. All rows without an id stay.
     """
-    classes = similarity_classes(documents, similarity)
+    classes = similarity_classes(documents, similarity, count_links=False)
     ids = classes.where("doc_id IS NOT NULL").groupBy("doc_id", "component_id").count()
     exceptions = ids.where("doc_id != component_id OR count > 1").selectExpr("doc_id", "doc_id = component_id AS first")
     exceptions, rows = sized(exceptions), packed(documents, doc_id=F.col("doc_id").cast("bigint"))
