@@ -108,9 +108,12 @@ def write_shards(sharded: DataFrame, folder: PathLike) -> None:
 
 def feistel_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in 16 shards of equally many rows, with its size and checksum."""
-    documents = load(spark, data_dir).selectExpr(
-        "doc_id", "coalesce(octet_length(text), 0) + 1L AS size", "crc32(binary(coalesce(text, ''))) AS text_crc32"
-    )
-    return assign_shards(documents).selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return assign_shards(load(spark, data_dir), shards=16).selectExpr(
+        "doc_id",
+        "coalesce(octet_length(text), 0) + 1L AS size",
+        "crc32(binary(coalesce(text, ''))) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
