@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.plans.scratch import pin
 from tillstream.storage import SharedPath
 
 TABLE_COLUMNS = {
@@ -26,10 +27,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def sample_of(rows: DataFrame, text: str, most_rows: int) -> DataFrame:
-    """At most that many non-empty values of a text column. Their hashes pick them, so reruns agree."""
-    drawn = rows.where(F.col(text) != "").select(text, F.xxhash64(text).alias("draw"))
-    return drawn.orderBy("draw").limit(most_rows).drop("draw")
+def sample_of(rows: DataFrame, most_rows: int) -> DataFrame:
+    """At most that many distinct rows. Hashes pick them, so reruns agree and few others leave their task."""
+    drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(*rows.columns), 1))
+    shortlist = drawn.where(F.col("draw") / 2.0**63 <= 4 * most_rows / max(rows.count(), 1)).distinct()
+    return pin(shortlist.orderBy("draw").limit(most_rows)).drop("draw")
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:

@@ -99,7 +99,7 @@ def fit_block_classifier(pages: DataFrame, most_pages: int = MOST_TRAINING_PAGES
     def examples(htmls: pa.Array) -> pa.Array:
         return pa.array([_examples(html.as_py()) for html in htmls], pa.list_(pa.list_(pa.float64())))
 
-    sample = sample_of(pages, "html", most_pages)
+    sample = sample_of(pages.select("html"), most_pages).dropna()
     blocks = sample.select(examples("html").alias("blocks")).toArrow()["blocks"].combine_chunks()
     rows = blocks.flatten().flatten().to_numpy().reshape(-1, len(FEATURES) + 1)
     return fit_logistic(rows[:, :-1], rows[:, -1], prior_weights(), 1 + PRIOR_PRECISION_PER_BLOCK * len(rows))

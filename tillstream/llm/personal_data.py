@@ -46,7 +46,7 @@ def fit_span_model(
     seed: int = 0,
 ) -> SemiMarkovField:
     """Train the field on made-up values amid the words of at most `most_documents` texts, which a hash picks."""
-    drawn = sample_of(documents, "text", most_documents)
+    drawn = sample_of(documents.select("text"), most_documents).dropna()
     plain_words = F.regexp_extract_all("text", F.lit(r"(?<!\S)\p{L}{1,20}(?!\S)"), 0)
     words = [word for row in drawn.select(F.slice(plain_words, 1, WORDS_PER_DOCUMENT)).collect() for word in row[0]]
     draw = random.Random(seed)

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import load
+from tillstream.llm.corpus import load, sample_of
 from tillstream.llm.logistic import fit_logistic
 from tillstream.llm.shrinkage import prior_strength, shrunk
 from tillstream.llm.text_stats import text_stats
@@ -69,8 +69,9 @@ def _sigmoid(log_odds: Column) -> Column:
 def _fit(measured: DataFrame, labels: DataFrame, most_rows: int) -> Classifier:
     verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("good"))
     features = F.array(*map(F.expr, FEATURES.values())).alias("features")
-    labelled = join_lookup(measured, verdicts, ["doc_id"]).select(F.xxhash64("doc_id").alias("draw"), features, "good")
-    sample = labelled.orderBy("draw", "features").limit(most_rows).toArrow()
+    labelled = join_lookup(measured, sample_of(verdicts, most_rows), ["doc_id"]).select("doc_id", features, "good")
+    # An id may have several rows.
+    sample = labelled.distinct().orderBy("doc_id", "features").limit(most_rows).toArrow()
     rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     good = sample["good"].to_numpy().astype(float)
     weights = fit_logistic(rows, good, np.zeros(len(FEATURES)), WEIGHT_PRECISION)
