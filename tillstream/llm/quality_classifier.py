@@ -39,6 +39,7 @@ FEATURES = {
     "symbols": _share("n_symbols", "n_words"),
     "repeated_passages": _share("n_repeat_words", "n_words"),
     "repeated_lines": _share("n_dup_lines", "n_lines"),
+    "stutters": _share("n_stutters", "n_words"),
     "variety": "log1p(n_distinct_words) / log(n_words + 2)",
     "short_words": _share("n_short_words", "n_words"),
     "capitals": _share("n_capitals", "word_chars"),

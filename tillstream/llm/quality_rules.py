@@ -24,6 +24,7 @@ BASE_RULES = {
 DEFAULT_RULES = BASE_RULES | {
     "symbols": "100 * n_symbols > 25 * n_words",
     "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
+    "stutter": "100 * n_stutters > 50 * n_words",
     "shouting": "100 * n_capitals > 50 * word_chars AND 100 * n_shouts > 25 * n_words",
 }
 

@@ -20,6 +20,7 @@ STATS = {
     "n_repeat_words": "words in a window of REPEAT_WINDOW words that occurs twice or more",
     "n_lines": "lines with a word",
     "n_distinct_words": "different words",
+    "n_stutters": "words that equal the word before",
     "n_short_words": "words of up to three bytes",
     "n_capitals": "letters A to Z",
     "n_digits": "digits 0 to 9",
@@ -66,6 +67,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         n_repeat_words=_repeat_words(hashes, words, text_no),
         n_lines=np.bincount(line_text_no, minlength=len(texts)),
         n_distinct_words=n_words - _repeats(hashes, text_no, len(texts)),
+        n_stutters=np.bincount(text_no[1:][(np.diff(hashes) == 0) & (np.diff(text_no) == 0)], minlength=len(texts)),
         n_short_words=group_sums(lengths <= 3, words.bounds),
         n_capitals=text.count(text.between("A", "Z")),
         n_digits=text.count(text.between("0", "9")),
