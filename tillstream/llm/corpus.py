@@ -27,6 +27,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def valid_text(column: str) -> Column:
+    """A text column as Python can decode it: Spark lets invalid UTF-8 pass, which here becomes U+FFFD."""
+    return F.make_valid_utf8(F.col(column).cast("string"))
+
+
 def sample_of(rows: DataFrame, most_rows: int) -> DataFrame:
     """At most that many distinct rows. Hashes pick them, so reruns agree and few others leave their task."""
     drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(*rows.columns), 1))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import ranges, text_slices
 from tillstream.llm.cgk import best_match, hasher_for
-from tillstream.llm.corpus import load, packed
+from tillstream.llm.corpus import load, packed, valid_text
 from tillstream.llm.words import TextBytes, window_hashes
 from tillstream.llm.workers import per_worker, prefer_small_batches
 from tillstream.plans.scratch import pin, pin_and_measure
@@ -174,7 +174,7 @@ def _search(spark: SparkSession, index: BenchmarkIndex, text: str) -> Column:
     def search(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([own_index().search(part) for part in text_slices(texts)])
 
-    return search(text)
+    return search(valid_text(text))
 
 
 def _searches(benchmark: DataFrame, tolerance: Tolerance, text: str) -> Iterator[Column]:

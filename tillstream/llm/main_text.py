@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import text_slices
-from tillstream.llm.corpus import load, sample_of
+from tillstream.llm.corpus import load, sample_of, valid_text
 from tillstream.llm.html_blocks import Page
 from tillstream.llm.logistic import fit_logistic
 from tillstream.llm.min_cut import source_side
@@ -100,7 +100,7 @@ def fit_block_classifier(pages: DataFrame, most_pages: int = MOST_TRAINING_PAGES
         return pa.array([_examples(html.as_py()) for html in htmls], pa.list_(pa.list_(pa.float64())))
 
     sample = sample_of(pages.select("html"), most_pages).dropna()
-    blocks = sample.select(examples("html").alias("blocks")).toArrow()["blocks"].combine_chunks()
+    blocks = sample.select(examples(valid_text("html")).alias("blocks")).toArrow()["blocks"].combine_chunks()
     rows = blocks.flatten().flatten().to_numpy().reshape(-1, len(FEATURES) + 1)
     return fit_logistic(rows[:, :-1], rows[:, -1], prior_weights(), 1 + PRIOR_PRECISION_PER_BLOCK * len(rows))
 
@@ -121,7 +121,7 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray | None = None) -> Da
         texts = ([main_text(html, weights) for html in part.to_pylist()] for part in text_slices(htmls))
         return pa.concat_arrays([pa.array(part, pa.string()) for part in texts])
 
-    return pages.withColumn("text", extract("html"))
+    return pages.withColumn("text", extract(valid_text("html")))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

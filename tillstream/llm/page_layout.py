@@ -134,7 +134,9 @@ class Layout:
 
     def _is_signed_remark(self, container: Element, blocks: list[Block]) -> bool:
         """Whether a few blocks begin with a short line that is set apart, as a reader's name is, but no heading."""
-        if len(blocks) < 2 or len(blocks) > REMARK_BLOCKS or container in self._leading or not container.parent:
+        if len({block.element for block in blocks}) < 2 or len(blocks) > REMARK_BLOCKS:
+            return False
+        if container in self._leading or self.roles[container] == ARTICLE:
             return False
         first, longest = blocks[0].element, max(blocks, key=_unlinked).element.box
         set_apart = first.tag not in TEXT_TAGS or first.tag == longest.tag and first.names != longest.names

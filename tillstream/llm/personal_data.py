@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import load, sample_of
+from tillstream.llm.corpus import load, sample_of, valid_text
 from tillstream.llm.pii_examples import KINDS, made_up_passage
 from tillstream.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from tillstream.llm.pii_segments import ANCHOR, LONGEST_ENTITY_TOKENS, Tokens
@@ -85,7 +85,7 @@ def find_personal_data(documents: DataFrame, field: SemiMarkovField | None = Non
             found[at] = spans_in(texts[at].as_py(), own_field())
         return pa.array(found, pa.list_(SPAN))
 
-    return documents.withColumn("spans", find("text"))
+    return documents.withColumn("spans", find(valid_text("text")))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

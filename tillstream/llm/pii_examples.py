@@ -101,6 +101,8 @@ FORMATS = {
         "{d16}",
         "{d4} {d4} {d4} {d4}",
         "{d4}-{d4}-{d4}-{d4}",
+        " ".join(["{d4}"] * 12),
+        " ".join(["{n}"] * 9),
         "978-{d1}-{d3}-{d5}-{d1}",
         "20{d2}-0{d1}-1{d1}",
         "1{d1}/0{d1}/20{d2}",
@@ -168,8 +170,10 @@ def made_up_passage(words: Sequence[str], draw: random.Random) -> tuple[str, lis
 
     text, spans = filler((0, 2, 3, 6)), []
     for counts in draw.choice(([(0, 2, 3, 6)], [(0, 2, 3, 6)], [(0, 1, 2), (0, 2)])):
-        kind = draw.choice((*KINDS, "phone", "secret", *[None] * 8))
+        kind = draw.choice((*KINDS, "phone", "secret", "birthdate", *[None] * 8))
         cue, value = draw.choice(CUES[kind]), made_up_value(kind, draw)
+        if kind == "birthdate" and draw.random() < 0.6:
+            kind, cue = None, draw.choice(CUES[None])
         text += cue + value
         if kind:
             spans.append((kind, len(text) - len(value), len(text)))

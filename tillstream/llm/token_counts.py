@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillstream.llm.arrays import group_sums, owners, structs, text_slices
-from tillstream.llm.corpus import load, packed, tokenizer_file, unpacked
+from tillstream.llm.corpus import load, packed, tokenizer_file, unpacked, valid_text
 from tillstream.llm.words import TextBytes
 from tillstream.llm.workers import per_worker, prefer_small_batches
 from tillstream.tasks import ship_with_tasks
@@ -116,7 +116,7 @@ def count_tokens(documents: DataFrame, pieces: Mapping[str, float]) -> DataFrame
     def measure(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([own_trie().measure(part) for part in text_slices(texts, SLICE_BYTES)])
 
-    measured = packed(documents, counts=measure("text")).select("row", "counts.*")
+    measured = packed(documents, counts=measure(valid_text("text"))).select("row", "counts.*")
     return unpacked(measured, "n_pretokens", "n_tokens", "log_probability")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import binaries, slices
-from tillstream.llm.corpus import load, tokenizer_file
+from tillstream.llm.corpus import load, tokenizer_file, valid_text
 from tillstream.llm.encoding import TextEncoder
 from tillstream.llm.packed_ids import PackedReader, PackedWriter, bits_for
 from tillstream.llm.workers import per_worker, prefer_small_batches
@@ -87,7 +87,7 @@ class TokenFiles:
 
         # The last two keys let several tasks share the rows of one id, even rows that are equal.
         order = F.col("doc_id").asc_nulls_last(), "digest", "origin"
-        rows = documents.selectExpr("bigint(doc_id)", "coalesce(text, '') AS text")
+        rows = documents.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text")).fillna("", "text")
         rows = rows.selectExpr("*", "xxhash64(text) AS digest", "spark_partition_id() AS origin")
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
         self.folder.make_folder()
