@@ -31,6 +31,7 @@ from tillstream.llm.workers import per_worker, prefer_small_batches
 from tillstream.operators.components import least_connected
 from tillstream.plans.joins import join_large, join_lookup, sized
 from tillstream.plans.scratch import pin, staged
+from tillstream.plans.sieves import join_few
 from tillstream.tasks import ship_with_tasks
 
 # A family is cut so that a block has about this many sets and shingles at most, and an index list likewise.
@@ -91,7 +92,7 @@ def _index_entries(members: DataFrame, percent: int) -> DataFrame:
     shared = postings.groupBy("token").agg(F.expr("min(family) < max(family) AS shared")).where("shared")
     unmatched = f"greatest(position - {_extra_matches_sql(percent)}, 0)"
     reach = f"max((size - {unmatched}) * {100 + percent} DIV {percent} - size) AS reach"
-    entries = join_lookup(postings, shared.select("token"), ["token"], "semi").groupBy("token", "family")
+    entries = join_few(postings, sized(shared.select("token")), ["token"], "semi").groupBy("token", "family")
     return pin(entries.agg(F.expr(reach), F.expr("min(size) AS size")))
 
 
@@ -137,7 +138,7 @@ def _block_bodies(rows: DataFrame, sets: DataFrame, order: Callable[[], ShingleO
         return pa.array(bodies, pa.binary())
 
     member = F.struct("doc_id", "fingerprint", "copies", "tokens")
-    wanted = join_lookup(rows, sets, ["doc_id", "digest"]).withColumn("tokens", tokens_of("text"))
+    wanted = join_few(rows, sized(sets), ["doc_id", "digest"]).withColumn("tokens", tokens_of("text"))
     blocks = wanted.groupBy("block").agg(F.collect_set(member).alias("members"))
     return blocks.select("block", F.size("members").alias("n_sets"), body_of("members").alias("body"))
 
@@ -274,9 +275,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     ids = classes.where("doc_id IS NOT NULL").groupBy("doc_id", "component_id").count()
     exceptions = ids.where("doc_id != component_id OR count > 1").selectExpr("doc_id", "doc_id = component_id AS first")
     exceptions, rows = sized(exceptions), packed(documents, doc_id=F.col("doc_id").cast("bigint"))
-    kept = join_lookup(rows, exceptions, ["doc_id"], "anti")
+    kept = join_few(rows, exceptions, ["doc_id"], "anti")
     if not (repeated := exceptions.frame.where("first")).isEmpty():
-        rivals = join_lookup(rows, exceptions.bounding(repeated), ["doc_id"], "semi")
+        rivals = join_few(rows, sized(repeated), ["doc_id"], "semi")
         kept = kept.unionByName(rivals.groupBy("doc_id").agg(F.expr("max_by(row, (row.text, string(row))) AS row")))
     return unpacked(kept)
 
