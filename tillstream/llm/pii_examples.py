@@ -128,6 +128,7 @@ CUES = {
     "birthdate": ("born ", "born on ", "DOB: ", "date of birth: ", "geboren am "),
     None: ("", "", "", "", "version ", "order ", "on ", "in ", "page ", "ISBN ", "No. ", "$", "date: "),
 }
+OTHER_DATE_CUES = ("", "on ", "am ", "date: ")
 
 _ALPHABETS = {
     "d": string.digits,
@@ -173,7 +174,7 @@ def made_up_passage(words: Sequence[str], draw: random.Random) -> tuple[str, lis
         kind = draw.choice((*KINDS, "phone", "secret", "birthdate", *[None] * 8))
         cue, value = draw.choice(CUES[kind]), made_up_value(kind, draw)
         if kind == "birthdate" and draw.random() < 0.6:
-            kind, cue = None, draw.choice(CUES[None])
+            kind, cue = None, draw.choice(OTHER_DATE_CUES)
         text += cue + value
         if kind:
             spans.append((kind, len(text) - len(value), len(text)))
