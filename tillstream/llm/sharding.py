@@ -47,15 +47,15 @@ def permuted(number: Column, count: int, seed: int) -> Column:
     return F.transform(F.array(network(number.cast("bigint"))), walk)[0]
 
 
-def _content(rows: DataFrame) -> list[Column]:
-    """The fields of `row` in a form that Spark can hash, group and sort."""
-    fields = [(F.col("row")[field.name], field.dataType.simpleString()) for field in rows.schema["row"].dataType]
-    return [value.cast("string") if "map<" in kind or "variant" in kind else value for value, kind in fields]
+def _content(rows: DataFrame) -> Column:
+    """`row` in a form that Spark can hash, group and sort. Where that is `row` itself, no copy of it is shuffled."""
+    kind = rows.schema["row"].dataType.simpleString()
+    return F.to_json("row") if "map<" in kind or "variant" in kind else F.col("row")
 
 
 def _number_repeats(rows: DataFrame, in_bucket: Window, run_rows: int) -> DataFrame:
     """Number the rows of crowded buckets just as a sort would, without bringing equal rows together."""
-    distinct = rows.groupBy("bucket", "before", "digest", *_content(rows)).agg(
+    distinct = rows.groupBy("bucket", "before", "digest", _content(rows).alias("content")).agg(
         F.first("row").alias("row"), F.count("*").alias("repeats")
     )
     ends = distinct.select("row", "repeats", (F.col("before") + F.sum("repeats").over(in_bucket)).alias("end"))
@@ -69,7 +69,7 @@ def _numbered(rows: DataFrame, run_rows: int) -> tuple[DataFrame, int]:
     """Each packed `row` with a gapless `row_no` from 0, and the number of rows."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min((tasks * BUCKETS_PER_TASK).bit_length(), MOST_BUCKET_BITS)
-    rows = rows.withColumn("digest", F.xxhash64(*_content(rows)))
+    rows = rows.withColumn("digest", F.xxhash64(_content(rows)))
     rows = rows.withColumn("bucket", F.shiftright("digest", 64 - bits))
     buckets = rows.groupBy("bucket").agg(F.count("*").alias("held")).selectExpr(
         "*",
@@ -78,7 +78,7 @@ def _numbered(rows: DataFrame, run_rows: int) -> tuple[DataFrame, int]:
     )
     buckets, found = pin_and_measure(buckets, rows="coalesce(sum(held), 0)", crowded="count_if(crowded)")
     placed = rows.join(F.broadcast(buckets), "bucket")
-    in_bucket = Window.partitionBy("bucket").orderBy("digest", *_content(rows))
+    in_bucket = Window.partitionBy("bucket").orderBy("digest", _content(rows))
     row_no = F.col("before") + F.row_number().over(in_bucket) - 1
     numbered = placed.where("NOT crowded").select("row", row_no.alias("row_no"))
     if found["crowded"]:
