@@ -175,6 +175,17 @@ def test_a_backlog_of_many_files_lands_in_several_commits_by_default(feed, place
     assert_same_rows(job.read(), sales(0, 1, 2))
 
 
+def test_an_oversized_file_in_a_folder_lands_in_several_commits_by_default(feed, places, monkeypatch):
+    monkeypatch.setattr(topics, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(topics, "BATCH_MESSAGES_PER_CORE", 1)
+    feed.send(sale(0)).send(*sales(*range(1, 8)))
+    visible = []
+    job = Ingest(*places, before_commit=lambda _: visible.append(job.read().count()))
+    job.catch_up()
+    assert visible == [0, 3, 6]
+    assert_same_rows(job.read(), sales(*range(8)))
+
+
 def test_one_large_file_is_worked_off_in_portions_across_a_crash_and_a_restore(spark, tmp_path, monkeypatch):
     def crash_in_the_third(number):
         if number == 2:

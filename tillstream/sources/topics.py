@@ -91,9 +91,17 @@ class ParquetTopic:
 
     def fits_batches_of(self, max_messages: int | None) -> bool:
         """Whether batches of whole files can keep to a cap, or without one to the default bound."""
-        if max_messages is None:
-            return not self.path.is_file() or self.path.size() <= default_batch_bytes(self.spark)
-        return self.file_messages is not None and self.file_messages <= max_messages
+        if max_messages is not None:
+            return self.file_messages is not None and self.file_messages <= max_messages
+        if not self.path.exists() or self.path.size() <= default_batch_bytes(self.spark):
+            return True
+        return not self.path.is_file() and not self._holds_oversized_file()
+
+    def _holds_oversized_file(self) -> bool:
+        """Whether one file has more bytes and more messages than a batch should. Smaller files aren't opened."""
+        large = self.read().where(f"_metadata.file_size > {default_batch_bytes(self.spark)}")
+        held = large.groupBy("_metadata.file_path").count()
+        return not held.where(f"count > {default_batch_messages(self.spark)}").isEmpty()
 
     def file_stream(self, **limits: int) -> DataFrame:
         """Stream the messages file by file, under the given options of Spark's file source."""

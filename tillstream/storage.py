@@ -57,7 +57,8 @@ class SharedPath:
         return self._fs.isFile(self._path)
 
     def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+        """The bytes of the file, or of all files under the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def set_time(self, epoch_ms: int) -> None:
         """Set when the file counts as last changed."""

@@ -2,6 +2,7 @@
 
 from abc import abstractmethod
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -52,13 +53,17 @@ class TableJob(StreamJob):
         """Where the job began, in those partitions that it doesn't read from their start."""
         return {}
 
+    @cached_property
+    def _wants_portions(self) -> bool:
+        """Decided once, so that a file which arrives during the start cannot part the job from its feeder."""
+        return self.needs_offset_order or not self.topic.fits_batches_of(self.max_messages)
+
     def feeder(self) -> Portions | None:
         if self.keeps_state or not isinstance(self.topic, ParquetTopic):
             return None
         folder = self.table.folder.sibling(".portions")
-        wanted = self.needs_offset_order or not self.topic.fits_batches_of(self.max_messages)
         # A checkpoint lists the files it has read, so a restart has to keep the source of the first start.
-        if not folder.exists() and (not wanted or self.checkpoint.last_planned() >= 0):
+        if not folder.exists() and (self.checkpoint.last_planned() >= 0 or not self._wants_portions):
             return None
         cap = self.max_messages or default_batch_messages(self.spark)
         return Portions(self.topic, folder, cap, from_offsets(self.first_offsets()), f"{self.name}-portions")
