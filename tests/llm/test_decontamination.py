@@ -2,14 +2,17 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import CLASHING, ODD_DOCUMENTS, SCHEMAS, document, prose, replaced, stored_rows, table, words
 from tests.support.compare import assert_same_rows
+from tests.support.samples import plan_of
 from tests.support.shop import arrow_table
 from tillstream.llm import decontamination
 from tillstream.llm.cgk import best_match, with_random_edits
+from tillstream.llm.corpus import load
 from tillstream.llm.decontamination import BenchmarkIndex, Tolerance, benchmark_leaks, drop_contaminated, find_leaks
 
 
@@ -82,7 +85,16 @@ def test_flags_equal_looking_for_every_item(spark, any_corpus):
     assert_same_rows(found, [(*row, bool(row[1])) for row in expected])
 
 
-def test_a_benchmark_in_several_blocks_is_searched_whole_in_odd_rows(spark, monkeypatch):
+def test_several_blocks_make_no_copy_of_the_documents(spark, monkeypatch, odd_corpus):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
+    benchmark = table(spark, "benchmark", [(number, prose(number, 40)) for number in range(19, 21)])
+    for operator in (find_leaks, drop_contaminated):
+        assert "Scan parquet" in plan_of(operator(load(spark, odd_corpus), benchmark))
+
+
+@pytest.mark.parametrize("joins", ["spark", "no_broadcasts"])
+def test_a_benchmark_in_several_blocks_is_searched_whole_in_odd_rows(spark, monkeypatch, request, joins):
+    request.getfixturevalue(joins)
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
     last_words = " ".join(words(prose("long", 30_000))[-30:])
     items = [(1, last_words), (1, last_words), (None, prose("no id", 40)), (3, None), (4, ""), (5, prose(20, 40))]

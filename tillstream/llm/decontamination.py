@@ -2,12 +2,13 @@
 
 Every item-sized window of a document is a query against hash tables of the items' random-walk embeddings,
 and each collision is verified by its exact edit distance. The benchmark is broadcast in blocks of bounded
-size, so documents are never shuffled.
+size, so documents are searched where they are read, and never copied.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import ranges, text_slices
 from tillstream.llm.cgk import best_match, hasher_for
-from tillstream.llm.corpus import load, packed, valid_text
+from tillstream.llm.corpus import load, packed, unpacked, valid_text
 from tillstream.llm.words import TextBytes, window_hashes
 from tillstream.llm.workers import per_worker, prefer_small_batches
+from tillstream.plans.joins import Sized, join_lookup, sized
 from tillstream.plans.scratch import pin, pin_and_measure
+from tillstream.plans.sieves import join_few
 from tillstream.tasks import ship_with_tasks
 
 # A longer item is searched in passages, and a passage by a window of the greatest of these widths that it fills.
@@ -177,14 +180,30 @@ def _search(spark: SparkSession, index: BenchmarkIndex, text: str) -> Column:
     return search(valid_text(text))
 
 
-def _searches(benchmark: DataFrame, tolerance: Tolerance, text: str) -> Iterator[Column]:
-    """For one block of the benchmark after another, the leaks in a column of texts."""
-    items = benchmark.selectExpr("bigint(item_id)", "text").where("text IS NOT NULL").distinct()
+def _indexes(benchmark: DataFrame, tolerance: Tolerance) -> tuple[int, Iterator[BenchmarkIndex]]:
+    """The number of blocks that the benchmark is cut into, and the index of one after another."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text").alias("text"))
+    items = items.where("text IS NOT NULL").distinct()
     items, measured = pin_and_measure(items, size_bytes="coalesce(sum(octet_length(text)), 0)")
     blocks = measured["size_bytes"] // BLOCK_BYTES + 1
-    for block in range(blocks):
-        chosen = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}")
-        yield _search(benchmark.sparkSession, BenchmarkIndex(chosen.toArrow(), tolerance), text)
+    chosen = (items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}") for block in range(blocks))
+    return blocks, (BenchmarkIndex(block.toArrow(), tolerance) for block in chosen)
+
+
+def _passes(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> tuple[DataFrame, Column, Sized | None]:
+    """The packed rows with their text's `digest`, the search in the last block, and the `earlier` leaks by digest.
+
+    Each earlier block takes a pass of its own, so that a worker holds one index at a time. Only its hits are kept.
+    """
+    spark, (blocks, indexes) = documents.sparkSession, _indexes(benchmark, tolerance)
+    rows, hits = packed(documents, digest=F.unhex(F.sha2(valid_text("text"), 256))), []
+    for index in islice(indexes, blocks - 1):
+        hits.append(pin(rows.select("digest", F.posexplode(_search(spark, index, "row.text"))).distinct()))
+    last_search = _search(spark, next(indexes), "row.text")
+    if not hits:
+        return rows, last_search, None
+    by_text = reduce(DataFrame.union, hits).groupBy("digest")
+    return rows, last_search, sized(by_text.agg(F.collect_list("col").alias("earlier")))
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -194,18 +213,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance
     hold nothing, and such items, or no items at all, match nothing. Repeated rows get the same result, and
     ids, null or not, are only passed on. No rows give no rows, and other columns are ignored.
     """
-    rows = packed(documents.select("doc_id", "text"), leaks=F.array())
-    for block, leaks in enumerate(_searches(benchmark, tolerance, "row.text")):
-        # Pinned between blocks, so that a worker holds one index at a time.
-        rows = (pin(rows) if block else rows).withColumn("leaks", F.concat("leaks", leaks))
-    return rows.select("row.doc_id", F.array_sort("leaks").alias("leaks"))
+    rows, last_search, earlier = _passes(documents.select("doc_id", "text"), benchmark, tolerance)
+    found = rows.select("row.doc_id", "digest", last_search.alias("leaks"))
+    if earlier:
+        found = join_lookup(found, earlier, ["digest"], "left", costly=True)
+        found = found.withColumn("leaks", F.expr("concat(leaks, coalesce(earlier, array()))"))
+    return found.select("doc_id", F.array_sort("leaks").alias("leaks"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns unchanged."""
-    for block, leaks in enumerate(_searches(benchmark, tolerance, "text")):
-        documents = (pin(documents) if block else documents).where(F.size(leaks) == 0)
-    return documents
+    rows, last_search, earlier = _passes(documents, benchmark, tolerance)
+    if earlier:
+        rows = join_few(rows, earlier.bounding(earlier.frame.select("digest")), ["digest"], "anti")
+    return unpacked(rows.where(F.size(last_search) == 0))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
