@@ -79,7 +79,10 @@ def test_long_chains_and_stars_become_one_component_each(spark):
     chain, star = random.Random(6).sample(range(400), 400), range(1000, 1300)
     edges = [(max(ends), min(ends)) for ends in pairwise(chain)] + [(star[-1], node) for node in star[:-1]]
     expected = [(node, 0) for node in range(1, 400)] + [(node, 1000) for node in star[1:]]
-    assert_same_rows(least_connected(frame(spark, edges, "node int, smaller int")), expected)
+    roots = least_connected(frame(spark, edges, "node int, smaller int"))
+    assert_same_rows(roots, expected)
+    # A guess of the size that is multiplied with every pass would soon stall the planner.
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
 
 
 def test_scores_at_the_far_end_of_a_chain_are_as_precise_as_any(spark, tmp_path):

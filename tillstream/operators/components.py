@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.plans.joins import join_lookup, sized
-from tillstream.plans.scratch import pin_and_measure
+from tillstream.plans.scratch import Passes
 
 
 def least_connected(edges: DataFrame) -> DataFrame:
@@ -14,7 +14,8 @@ def least_connected(edges: DataFrame) -> DataFrame:
     grandparent, and every other edge moves to the parents of its ends. Chains halve on the way, so the
     passes grow with the logarithm of their length, and the number of edges never grows.
     """
-    edges, state = pin_and_measure(edges.distinct(), moved="count(*)")
+    passes = Passes(edges.sparkSession, "components")
+    edges, state = passes.store(edges.distinct(), moved="count(*)")
     while state["moved"]:
         parents = sized(edges.groupBy("node").agg(F.min("smaller").alias("parent")))
         with_parent = join_lookup(edges.select("node", "smaller"), parents, ["node"])
@@ -27,5 +28,5 @@ def least_connected(edges: DataFrame) -> DataFrame:
             "smaller != parent OR parent_of_smaller IS NOT NULL AS moved",
         )
         distinct = moved.groupBy("node", "smaller").agg(F.expr("bool_or(moved) AS moved"))
-        edges, state = pin_and_measure(distinct.where("node != smaller"), moved="count_if(moved)")
+        edges, state = passes.store(distinct.where("node != smaller"), moved="count_if(moved)")
     return edges.selectExpr("node", "smaller AS root")

@@ -80,3 +80,23 @@ def pin_and_measure(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dic
     """`pin`, with the values of some SQL aggregates computed in the same pass."""
     frame, observation = observed(frame, **aggregates)
     return pin(frame), observation.get
+
+
+class Passes:
+    """Stores the result of each pass of an iteration as Parquet, in place of the one before.
+
+    A pinned result inherits Spark's guess of its size, which for a join is the product of its sides. Fed back
+    into joins, that number multiplies its digits with every pass until planning stalls. Files have a true size.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.folder, self.stored = run_folder(spark, label), 0
+
+    def store(self, frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `pin_and_measure`. The result of the pass before cannot be read any more."""
+        frame, observation = observed(frame, **aggregates)
+        target = self.folder / f"pass={self.stored}"
+        frame.write.parquet(str(target))
+        self.folder.discard_partition("pass", self.stored - 1)
+        self.stored += 1
+        return frame.sparkSession.read.schema(frame.schema).parquet(target.pattern), observation.get
