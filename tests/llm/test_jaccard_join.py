@@ -13,6 +13,7 @@ from tests.llm.corpora import CLASHING, ODD_DOCUMENTS, document, prose, replaced
 from tests.support.compare import assert_same_rows
 from tillstream.llm import jaccard_join
 from tillstream.llm.arrays import bounds_of
+from tillstream.llm.drift_bands import BANDS, drift_band
 from tillstream.llm.jaccard_join import drop_near_duplicates, shingle_jaccard_join, similarity_classes
 from tillstream.llm.set_relations import Block, overlaps, probe_lists
 from tillstream.llm.shingles import Similarity
@@ -31,8 +32,9 @@ def classes_by_all_pairs(rows, similarity):
             shared = len(sets[a] & sets[b])
             if 100 * shared >= similarity.percent * (len(sets[a]) + len(sets[b]) - shared):
                 links[a], links[b] = links[a] + 1, links[b] + 1
-                merged = groups[ids[a]] | groups[ids[b]]
-                groups.update(dict.fromkeys(merged, merged))
+                if ids[b] not in groups[ids[a]]:
+                    merged = groups[ids[a]] | groups[ids[b]]
+                    groups.update(dict.fromkeys(merged, merged))
     return [(doc_id, len(own), min(groups[doc_id]), count) for doc_id, own, count in zip(ids, sets, links)]
 
 
@@ -60,7 +62,9 @@ def test_no_link_is_lost_when_families_and_lists_are_cut_and_nothing_is_broadcas
     assert_same_rows(found, classes_by_all_pairs(rows, Similarity(5, 80)))
 
 
-def test_a_flood_of_near_copies_is_connected_exactly_by_few_comparisons(spark, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch):
+    """With blocks of a few sets, how many pairs of blocks each search compares."""
     compare, compared = jaccard_join._compare, []
 
     def compare_and_count(blocks, pairs, percent):
@@ -70,6 +74,10 @@ def test_a_flood_of_near_copies_is_connected_exactly_by_few_comparisons(spark, m
     monkeypatch.setattr(jaccard_join, "_compare", compare_and_count)
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 6)
     monkeypatch.setattr(jaccard_join, "HUGE_BLOCKS", 2)
+    return compared
+
+
+def test_a_flood_of_near_copies_is_connected_exactly_by_few_comparisons(spark, compared):
     flood = [document(1000 + at, f"{prose('flood', 100)} copy{at}") for at in range(1200)]
     rows = tangled_documents()
     found = similarity_classes(table(spark, "documents", rows + flood), count_links=False)
@@ -80,6 +88,26 @@ def test_a_flood_of_near_copies_is_connected_exactly_by_few_comparisons(spark, m
     assert sum(compared) < 2000
 
 
+def test_the_links_of_a_flood_and_its_fringe_are_counted_exactly_by_few_comparisons(spark, compared):
+    draw, base = random.Random(2), prose("flood", 120)
+    texts = [f"{replaced(base, at % 120)} copy{at}" for at in range(900)]
+    texts += [replaced(base, *draw.sample(range(120), 2 + at % 2)) for at in range(4)] + texts[:30] + [base]
+    rows = [document(*row) for row in enumerate(draw.sample(texts, len(texts)))]
+    rows += rows[:5]
+    assert_same_rows(similarity_classes(table(spark, "documents", rows)), classes_by_all_pairs(rows, Similarity()))
+    # The flood has 150 blocks, and so 11,175 pairs of them.
+    assert sum(compared) < 1200
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.integers(0, 40), *[st.sets(st.integers(0, 50), max_size=6)] * 2, st.integers(1, 100))
+def test_sets_in_bands_that_add_up_are_linked(size, changes, other_changes, percent):
+    centre = set(range(size))
+    one, other = centre ^ changes or {99}, centre ^ other_changes or {98}
+    bands = [drift_band(np.array(list(tokens)), np.arange(size), percent) for tokens in (one, other)]
+    assert sum(bands) > BANDS or 100 * len(one & other) >= percent * len(one | other)
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     rows = [*ODD_DOCUMENTS, document(30, replaced(prose("long", 30_000), 5, 20_000)), document(31, "ONE")]
     lesser_of_one_id = min(row for row in rows if row[0] == 21)

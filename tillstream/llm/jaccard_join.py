@@ -7,8 +7,9 @@
 3. The blocks of a family are compared with each other and with those of its candidates. Only leaders are
    intersected; the answers of the other sets are derived from theirs. A comparison returns a row per set,
    never a row per pair.
-4. If links needn't be counted, a huge family is first compared with just one of its blocks. What that
-   connects is not compared among itself any more, so the work grows only linearly with a flood of near copies.
+4. A huge family is first compared with just one of its blocks. What that connects is a flood of near copies,
+   which need not be compared among itself to know its class. Its links are counted by bands of drift from its
+   centre, and only the bands too far out to be certain are compared.
 
 Families only save work. Every link is found wherever its two sets happen to lie.
 """
@@ -25,11 +26,12 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import binaries, bounds_of, group_sums, lists, ranges, scramble, slices, structs, text_slices
 from tillstream.llm.corpus import load, packed, unpacked
+from tillstream.llm.drift_bands import IS_CLIQUE, band_of, centre_of, certain_links
 from tillstream.llm.set_relations import Block, link_summary, probe_lists
 from tillstream.llm.shingles import ShingleOrder, Similarity
 from tillstream.llm.workers import per_worker, prefer_small_batches
 from tillstream.operators.components import least_connected
-from tillstream.plans.joins import join_large, join_lookup, sized
+from tillstream.plans.joins import Sized, join_large, join_lookup, sized
 from tillstream.plans.scratch import pin, staged
 from tillstream.plans.sieves import join_few
 from tillstream.tasks import ship_with_tasks
@@ -52,6 +54,9 @@ PROBE_PAIRS = 2_000_000
 # Together these two hashes identify a set.
 SET_KEY = ["fingerprint", "family"]
 
+# What a comparison says of a set: how many documents it is linked with, and the least id that they lead to.
+SUMMARY = ["doc_id", "fingerprint", "links", "smaller"]
+
 
 def _extra_matches(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes * percent // (100 * SHINGLES_PER_EXTRA_MATCH)
@@ -139,26 +144,29 @@ def _block_bodies(rows: DataFrame, sets: DataFrame, order: Callable[[], ShingleO
 
     member = F.struct("doc_id", "fingerprint", "copies", "tokens")
     wanted = join_few(rows, sized(sets), ["doc_id", "digest"]).withColumn("tokens", tokens_of("text"))
-    blocks = wanted.groupBy("block").agg(F.collect_set(member).alias("members"))
-    return blocks.select("block", F.size("members").alias("n_sets"), body_of("members").alias("body"))
+    keys = "block", "family", "settled"
+    blocks = wanted.groupBy(*keys).agg(F.collect_set(member).alias("members"))
+    return blocks.select(*keys, F.size("members").alias("n_sets"), body_of("members").alias("body"))
 
 
 def _compare(blocks: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The link summaries of every block with itself and of every candidate pair."""
-    names = ["doc_id", "fingerprint", "links", "smaller"]
+    """The link summaries within blocks and of every candidate pair, with the families `one` and `other` compared."""
+    names = [*SUMMARY, "one", "other"]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             summaries = [np.empty((len(names), 0), np.int64)]
-            for one, other in zip(*batch.columns):
+            for one, other, families in zip(*batch.columns):
                 partner = Block.from_bytes(other.as_py()) if other.is_valid else None
-                summaries.append(link_summary(Block.from_bytes(one.as_py()), partner, percent))
+                summary = link_summary(Block.from_bytes(one.as_py()), partner, percent)
+                summaries.append(np.vstack([summary, np.full((summary.shape[1], 2), families.as_py()).T]))
             yield pa.record_batch(list(np.hstack(summaries)), names=names)
 
     for side in ("one", "other"):
-        pairs = join_large(pairs, blocks.selectExpr(f"block AS {side}", f"body AS {side}_body"), [side])
-    across = pairs.repartition("one", "other").select("one_body", "other_body")
-    within = blocks.where("n_sets > 1").selectExpr("body", "binary(NULL)")
+        bodies = blocks.select("block", "body", "family").toDF(side, f"{side}_body", f"{side}_family")
+        pairs = join_large(pairs, bodies, [side])
+    across = pairs.repartition("one", "other").selectExpr("one_body", "other_body", "array(one_family, other_family)")
+    within = blocks.where("n_sets > 1 AND NOT settled").selectExpr("body", "binary(NULL)", "array(family, family)")
     return pin(across.union(within).mapInArrow(summarise, ", ".join(f"{name} bigint" for name in names)))
 
 
@@ -180,55 +188,109 @@ def _roots(*links: DataFrame) -> DataFrame:
     return least_connected(edges.toDF("node", "smaller")).toDF("doc_id", "smaller")
 
 
+def _block_counts(sets: DataFrame) -> DataFrame:
+    """Each `family`, whether it is `settled`, and the `n_blocks` that it is cut into."""
+    n_blocks = f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(size) / {BLOCK_SHINGLES})) AS n_blocks"
+    return sets.groupBy("family", "settled").agg(F.expr(n_blocks))
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The search for links among some distinct `sets`. `members` are their profiles, and `rows` hold their texts."""
+    """The search for links among some distinct `sets`. `members` are their profiles, and `rows` hold their texts.
+
+    It leaves out the links within a `settled` family, and those between the `settled_pairs` of families.
+    """
 
     rows: DataFrame
     members: DataFrame
     sets: DataFrame
     order: Callable[[], ShingleOrder]
     percent: int
+    settled_pairs: DataFrame | None = None
 
     def links(self, defer_huge: bool) -> tuple[DataFrame, DataFrame]:
         """The summaries of the links, and the families whose comparisons were deferred."""
-        n_blocks = f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(size) / {BLOCK_SHINGLES})) AS n_blocks"
-        large = sized(self.sets.groupBy("family", "connected").agg(F.expr(n_blocks)).where("n_blocks > 1"))
+        large = sized(_block_counts(self.sets).where("n_blocks > 1"))
         pairs = _candidate_pairs(_index_entries(self.members, self.percent), self.percent)
-        pairs = pairs.union(large.frame.where("NOT connected").select("family", "family"))
-        large = large.bounding(large.frame.drop("connected"))
+        if self.settled_pairs is not None:
+            pairs = join_large(pairs, self.settled_pairs, ["one", "other"], "anti")
+        pairs = pairs.union(large.frame.where("NOT settled").select("family", "family"))
+        large = large.bounding(large.frame.drop("settled"))
         for side in ("one", "other"):
             pairs = join_lookup(pairs, large.renamed(side, f"{side}_blocks"), [side], "left").fillna(1)
         pairs = pairs.withColumn("deferred", (F.greatest("one_blocks", "other_blocks") > HUGE_BLOCKS) & defer_huge)
         block_pairs = pin(_block_pairs(pairs))
 
         block = "xxhash64(family, pmod(fingerprint, coalesce(n_blocks, 1))) AS block"
-        placed = join_lookup(self.sets, large, ["family"], "left")
-        placed = placed.selectExpr(block, "doc_id", "digest", "fingerprint", "copies")
-        mentions = placed.select("block").union(block_pairs.selectExpr("explode(array(one, other))"))
-        needed = join_large(placed, mentions.groupBy("block").count().where("count > 1"), ["block"], "semi")
+        placed = join_lookup(self.sets, large, ["family"], "left").selectExpr(block, *self.sets.drop("size").columns)
+        # A block is needed if it has a partner, or two sets of its own to compare.
+        uses = placed.where("NOT settled").selectExpr("block", "1 AS uses")
+        uses = uses.union(block_pairs.selectExpr("explode(array(one, other))", "2")).groupBy("block")
+        needed = join_large(placed, uses.agg(F.expr("sum(uses) AS uses")).where("uses > 1"), ["block"], "semi")
         with staged(_block_bodies(self.rows, needed, self.order)) as blocks:
             found = _compare(blocks, block_pairs, self.percent)
         return found, pairs.where("deferred").selectExpr("explode(array(one, other)) AS family")
 
-    def remainder(self, families: DataFrame, roots: DataFrame) -> "_Search":
-        """The search among some families, in which each large component so far is one family and `connected`."""
-        sets = join_lookup(self.sets, families.distinct(), ["family"], "semi")
+    def _regrouped(self, sets: DataFrame) -> "_Search":
+        sets, text = pin(sets.select(*self.sets.columns)), ["doc_id", "digest"]
+        members = join_lookup(self.members.drop("family"), sets.select(*text, "family"), text)
+        return replace(self, members=members, sets=sets)
+
+    def remainder(self, families: Sized, roots: DataFrame) -> "_Search":
+        """The search among some families, in which each large component so far is one family and `settled`."""
+        sets = join_lookup(self.sets, families, ["family"], "semi")
         sets = pin(join_large(sets, roots, ["doc_id"], "left").withColumn("root", F.coalesce("smaller", "doc_id")))
         large = sets.groupBy("root").count().where(f"count > {BLOCK_SETS}")
         regrouped = join_lookup(sets, large, ["root"], "left").withColumns(
-            {"family": F.expr("nvl2(count, xxhash64(root), family)"), "connected": F.expr("count IS NOT NULL")}
+            {"family": F.expr("nvl2(count, xxhash64(root), family)"), "settled": F.expr("count IS NOT NULL")}
         )
-        sets, text = pin(regrouped.select(*self.sets.columns)), ["doc_id", "digest"]
-        members = join_lookup(self.members.drop("family"), sets.select(*text, "family"), text)
-        return replace(self, members=members, sets=sets)
+        return self._regrouped(regrouped)
+
+    def in_bands(self) -> tuple["_Search", DataFrame]:
+        """Cut each settled family into bands of drift. Gives the search that is left, and the certain links."""
+        floods = self.sets.where("settled")
+        samples = join_lookup(floods, _block_counts(floods).drop("settled"), ["family"])
+        samples = samples.where("pmod(fingerprint, n_blocks) = 0").withColumn("block", F.col("family"))
+        centres = _block_bodies(self.rows, samples, self.order).select("family", centre_of("body").alias("centre"))
+        texts = join_lookup(join_few(self.rows, sized(floods), ["doc_id", "digest"]), centres, ["family"], "left")
+        banded = texts.select(*floods.columns, band_of("text", "centre", self.order, self.percent).alias("band"))
+        banded = pin(banded.distinct().withColumnRenamed("family", "flood"))
+
+        pairs, certain = certain_links(banded)
+        ends = "xxhash64(flood, band), xxhash64(flood, partner)"
+        pairs = pairs.selectExpr(f"least({ends}) AS one", f"greatest({ends}) AS other")
+        bands = banded.withColumns({"family": F.xxhash64("flood", "band"), "settled": F.expr(IS_CLIQUE)})
+        search = self._regrouped(self.sets.where("NOT settled").union(bands.select(*self.sets.columns)))
+        return replace(search, settled_pairs=pairs), certain
+
+
+def _not_among(found: DataFrame, families: Sized) -> DataFrame:
+    """The summaries but for those of comparisons among the given families."""
+    marked = families.bounding(families.frame.withColumn("among", F.lit(True)))
+    for side in ("one", "other"):
+        found = join_lookup(found, marked.renamed(side, f"{side}_among"), [side], "left")
+    return found.where("one_among IS NULL OR other_among IS NULL")
+
+
+def _link_summaries(search: _Search, count_links: bool) -> DataFrame:
+    """Summaries that connect all linked sets. With `count_links` they also count each link once for either end."""
+    found, deferred = search.links(defer_huge=True)
+    if deferred.isEmpty():
+        return found
+    families = sized(deferred.distinct())
+    rest, summaries = search.remainder(families, _roots(found)), [found]
+    if count_links:
+        rest, certain = rest.in_bands()
+        summaries = [_not_among(found, families), certain]
+    summaries.append(rest.links(defer_huge=False)[0])
+    return reduce(DataFrame.union, (rows.select(*SUMMARY) for rows in summaries))
 
 
 def _distinct_sets(members: DataFrame) -> DataFrame:
     """Each set with the `doc_id` and `digest` of its first row, and its number of `copies`."""
     sets = members.groupBy(*SET_KEY, "size")
     sets = sets.agg(F.expr("min(struct(doc_id, digest)) AS first"), F.expr("count(*) AS copies"))
-    return pin(sets.selectExpr(*SET_KEY, "size", "first.*", "copies", "false AS connected"))
+    return pin(sets.selectExpr(*SET_KEY, "size", "first.*", "copies", "false AS settled"))
 
 
 def similarity_classes(
@@ -236,7 +298,8 @@ def similarity_classes(
 ) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, the least id that links lead to as `component_id`, and `n_links` to others.
 
-    Counting links takes work in proportion to their number. Without `count_links` there is no such column.
+    To count links, the copies at the fringe of a flood are compared with the rest of it. Without `count_links`
+    they are not, and there is no such column.
 
     Words are the runs between ASCII white space, with A to Z in lower case, and shingles compare by hash. A
     text with too few words is one shingle. A null or blank text has none and is linked with nothing. Long
@@ -249,7 +312,7 @@ def similarity_classes(
     with staged(_profiles(rows, order, similarity.percent)) as profiles:
         members = profiles.where("size > 0 AND doc_id IS NOT NULL")
         search = _Search(rows, members, _distinct_sets(members), order, similarity.percent)
-        found, deferred = search.links(defer_huge=not count_links)
+        found = _link_summaries(search, count_links)
         links = found.groupBy("doc_id", "fingerprint").agg(F.sum("links").alias("links"))
         answers = join_large(search.sets, links, ["doc_id", "fingerprint"], "left").selectExpr(
             *SET_KEY, "doc_id AS smaller", "copies - 1 + coalesce(links, 0) AS n_links"
@@ -258,8 +321,6 @@ def similarity_classes(
         n_links = "if(doc_id IS NULL, 0, coalesce(n_links, 0)) AS n_links"
         answered = pin(answered.selectExpr("doc_id", "size AS n_shingles", n_links, "smaller"))
         roots = _roots(found, answered)
-        if not count_links and not deferred.isEmpty():
-            roots = _roots(roots, search.remainder(deferred, roots).links(defer_huge=False)[0])
     classes = join_lookup(answered.drop("smaller"), roots, ["doc_id"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(smaller, doc_id) AS component_id", "n_links"
     )

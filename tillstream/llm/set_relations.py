@@ -73,6 +73,11 @@ class Block(NamedTuple):
         cuts, parts = np.split(np.frombuffer(stored, "<i8"), [len(cls._fields) - 1])
         return cls(*np.split(parts, cuts))
 
+    def consensus(self) -> np.ndarray:
+        """The tokens that most of the sets hold. Where just half do, the leader decides."""
+        tokens, differing = np.unique(self.changes, return_counts=True)
+        return np.setxor1d(self.leader, tokens[2 * differing > len(self.sizes)], assume_unique=True)
+
     def signs(self) -> np.ndarray:
         """1 for each change that adds a token to the leader, -1 for each that takes one away."""
         return np.where(_within(self.changes, self.leader), -1, 1)
