@@ -1,6 +1,8 @@
 """Reading positions, from the history of what readers saved."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,30 +12,71 @@ from tillstream.operators.groups import latest_per_key
 # The name under which the job that writes the landed table saves its positions.
 SINK_READER = "parquet_sink"
 
+# Every message is held against each term of a filter, and the JVM does not compile the code for a long one.
+_FILTER_TERMS = 16
+
 
 def of_partition(numbers: Mapping[int | str, int]) -> str:
-    """SQL for the number that belongs to a row's `partition_no`, null if there is none."""
-    entries = ", ".join(f"{int(partition)}L, {int(number)}L" for partition, number in numbers.items())
-    return f"try_element_at(map({entries}), partition_no)" if entries else "CAST(NULL AS BIGINT)"
+    """SQL for the number that belongs to a row's `partition_no`, null if there is none.
 
+    Spark searches a map entry by entry, so a remainder of the partition number first picks one of many short maps.
+    """
+    if not numbers:
+        return "CAST(NULL AS BIGINT)"
+    entries = {int(partition): f"{int(partition)}L, {int(number)}L" for partition, number in numbers.items()}
+    # Evenly spaced partition numbers can share one remainder, so a few divisors are tried.
+    divisors = range(len(entries), len(entries) + 8)
+    divisor = max(divisors, key=lambda tried: len({partition % tried for partition in entries}))
+    shares = [[] for _ in range(divisor)]
+    for partition, entry in entries.items():
+        shares[partition % divisor].append(entry)
+    maps = ", ".join(f"map({', '.join(share)})" for share in shares)
+    return f"try_element_at(array({maps})[int(pmod(partition_no, {divisor}))], partition_no)"
 
-def within_offsets(ranges: Mapping[int | str, Sequence[int | None]]) -> str:
-    """SQL for the messages from each given partition's first to its last offset, None for an open end.
 
-    It is made of plain comparisons, which Parquet can hold against its statistics.
+def _is_among(partitions: Collection[int]) -> str:
+    return f"partition_no IN ({', '.join(f'{int(partition)}L' for partition in partitions)})"
+
+
+def _outer_bounds(partitions: Collection[int], firsts: Mapping[int, int], lasts: Mapping[int, int]) -> str:
+    """A few plain comparisons that all messages in the ranges pass, which Parquet can hold against its statistics.
+
+    Among many partitions, neighbours share the widest of their bounds.
     """
 
-    def comparisons(partition: int | str, ends: Sequence[int | None]) -> str:
-        limits = (f"offset_no {sign} {int(end)}L" for sign, end in zip((">=", "<="), ends) if end is not None)
-        return " AND ".join([f"partition_no = {int(partition)}L", *limits])
+    def comparisons(neighbours: Sequence[int]) -> str:
+        low, high = neighbours[0], neighbours[-1]
+        terms = [f"partition_no = {low}L" if low == high else f"partition_no >= {low}L AND partition_no <= {high}L"]
+        for sign, widest, ends in ((">=", min, firsts), ("<=", max, lasts)):
+            if all(partition in ends for partition in neighbours):
+                terms.append(f"offset_no {sign} {widest(ends[partition] for partition in neighbours)}L")
+        return " AND ".join(terms)
 
-    return " OR ".join(f"({comparisons(*entry)})" for entry in ranges.items()) or "false"
+    groups = batched(sorted(partitions), math.ceil(len(partitions) / _FILTER_TERMS))
+    return " OR ".join(f"({comparisons(neighbours)})" for neighbours in groups)
+
+
+def within_offsets(ranges: Mapping[int | str, Sequence[int | None]]) -> str:
+    """SQL for the messages from each given partition's first to its last offset, None for an open end.
+
+    Each message's own bounds are looked up, so the work for it doesn't grow with the number of partitions.
+    """
+    if not ranges:
+        return "false"
+    partitions = [int(partition) for partition in ranges]
+    firsts = {int(partition): int(first) for partition, (first, _) in ranges.items() if first is not None}
+    lasts = {int(partition): int(last) for partition, (_, last) in ranges.items() if last is not None}
+    outside = f"offset_no < {of_partition(firsts)} OR offset_no > {of_partition(lasts)}"
+    return f"({_outer_bounds(partitions, firsts, lasts)}) AND {_is_among(partitions)} AND ({outside}) IS NOT TRUE"
 
 
 def from_offsets(starts: Mapping[int, int]) -> str:
     """SQL for the messages from the given offsets on, and all those of other partitions."""
-    others = f"partition_no NOT IN ({', '.join(f'{int(partition)}L' for partition in starts)})" if starts else "true"
-    return f"{within_offsets({partition: (start, None) for partition, start in starts.items()})} OR {others}"
+    if not starts:
+        return "true"
+    firsts = {int(partition): int(start) for partition, start in starts.items()}
+    early = f"offset_no < {of_partition(firsts)}"
+    return f"({_outer_bounds(firsts.keys(), firsts, {})} OR NOT {_is_among(firsts.keys())}) AND ({early}) IS NOT TRUE"
 
 
 def saved_positions(saves: DataFrame) -> DataFrame:
