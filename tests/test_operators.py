@@ -8,14 +8,16 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.jobs import check_job
-from tests.support.samples import frame, sale
+from tests.support.samples import frame, plan_of, sale
 from tests.support.shop import write_dataset
+from tillstream.analytics.baskets import pair_rules
 from tillstream.analytics.network import related_products_rank
 from tillstream.operators import cooccurrence, itemsets
 from tillstream.operators.components import least_connected
 from tillstream.operators.cooccurrence import block_count, frequent_pairs, tiled
 from tillstream.operators.groups import lower_median
 from tillstream.operators.itemsets import candidate_stems, frequent_sets
+from tillstream.schema import LINE_SCHEMA
 
 
 def random_baskets(count, items):
@@ -57,6 +59,24 @@ def test_a_tile_gets_only_its_own_slices_of_a_basket(spark):
     assert (block_count(items=5000, tallies=1e6), block_count(items=5000, tallies=1e15)) == (1, 10)
 
 
+def test_reading_the_tiles_takes_no_further_shuffle_or_sort(spark):
+    plan = plan_of(tiled(spark.range(300).selectExpr("id DIV 10 AS basket", "id % 40 AS number"), 3))
+    assert "Exchange" not in plan
+    assert "Sort [" not in plan
+
+
+@pytest.mark.parametrize(("tallies_per_task", "shuffles"), [(10_000, 1), (150, 2)])
+def test_tallies_are_shuffled_only_if_a_tile_has_layers(spark, tallies_per_task, shuffles):
+    pairs, _ = frequent_pairs(contents_of(spark, random_baskets(200, 40)), 5, tallies_per_task)
+    assert plan_of(pairs).count("Exchange hashpartitioning") == shuffles
+
+
+def test_rules_ignore_repeated_lines_and_null_keys_but_not_empty_ones(spark):
+    invoices, codes = ("", "1", "2", "3", "4", "5", None), ("", "A", "A", None)
+    lines = [sale(0)._replace(invoice_no=invoice, stock_code=code) for invoice in invoices for code in codes]
+    assert_same_rows(pair_rules(frame(spark, [*lines, sale(6)], LINE_SCHEMA)), [("", "A", 6, 1.0, 6 / 7, 1.0)])
+
+
 def test_one_large_family_of_candidates_is_split_into_shares(spark):
     frequent = spark.range(600).selectExpr("array(-1L) AS prefix", "id AS item", "9L AS baskets")
     stems, _ = candidate_stems(frequent, candidates_per_task=10_000)

@@ -11,7 +11,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.samples import frame, plan_of
 from tillstream.plans.joins import BROADCAST_LIMIT_SETTING, RepeatedJoin, join_lookup, sized
 from tillstream.plans.ordered import with_index, with_preceding
-from tillstream.plans.scratch import SHARED_FOLDER_SETTING, shared_folder
+from tillstream.plans.scratch import SHARED_FOLDER_SETTING, pin_partitioned, shared_folder
 from tillstream.plans.sieves import Sieve, join_few, narrow_hash
 from tillstream.session import fallback_settings
 
@@ -81,6 +81,18 @@ def test_repeated_join_shuffles_only_the_lookups(spark, no_broadcasts):
             assert final_plan.count("ENSURE_REQUIREMENTS") == 1
 
 
+@pytest.mark.parametrize("chosen", [None, "true", "false"])
+def test_pinning_keeps_the_partitions_and_the_users_choice_of_adaptive_plans(spark, chosen):
+    setting, rows = "spark.sql.adaptive.enabled", spark.range(90).selectExpr("nullif(id % 3, 0) AS key")
+    with fallback_settings(spark, {setting: chosen} if chosen else {}):
+        with pytest.raises(Exception, match="executors are lost"):
+            pin_partitioned(rows.selectExpr("int(raise_error('the executors are lost'))"))
+        counts = pin_partitioned(rows.repartition("key")).groupBy("key").count()
+        assert spark.conf.get(setting, None) == chosen
+        assert "Exchange" not in plan_of(counts)
+        assert_same_rows(counts, [(None, 30), (1, 30), (2, 30)])
+
+
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_running_totals_equal_a_loop(spark, inclusive):
     draw = random.Random(4)

basket_pair_rules: stop reshuffling rows that already lie together

Symptom: Counting product pairs in 16 MB of invoice lines (1.7 million rows) wrote and read 171 MB of shuffle.
Evidence: The checkpointed basket slices lost their partitioning, so their self-join shuffled both sides in each of its two runs (68 MB). Pair counts that were already final were shuffled again to be summed (11 MB).
Fix: Shuffle once by basket and keep that partitioning and order through the checkpoint. Sum pair counts only when several tasks shared the same pairs. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 752 -> 671 s, shuffle 2.66 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 243 -> 237 MB; at 6 GB of input CPU 4396 -> 4047 s, shuffle 24.80 -> 17.16 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 743 -> 704 s, shuffle 2.64 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 210 -> 203 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.plans.joins import join_large, join_lookup, sized
-from tillstream.plans.scratch import pin, pin_and_measure
+from tillstream.plans.scratch import pin, pin_and_measure, pin_partitioned
 from tillstream.tasks import ship_with_tasks
 
 # About how many partners a task tallies at once. This bounds its memory and drops nothing.
@@ -57,7 +57,10 @@ def tiled(contents: DataFrame, blocks: int) -> DataFrame:
     The first `split` of them lie in the tile's first block, unless it has just one.
     """
     block = F.expr(f"pmod(xxhash64(number), {blocks}) AS block")
-    slices = pin(contents.groupBy("basket", block).agg(F.expr("sort_array(collect_list(number)) AS numbers")))
+    # One shuffle by basket serves both the grouping and the join, however often the tiles are read.
+    grouped = contents.repartition("basket").groupBy("basket", block)
+    slices = grouped.agg(F.expr("sort_array(collect_list(number)) AS numbers"))
+    slices = pin_partitioned(slices.sortWithinPartitions("basket"))
     both = join_large(slices, slices.toDF("basket", "other_block", "others"), ["basket"])
     return both.where("block < other_block OR (block = other_block AND size(numbers) > 1)").selectExpr(
         "basket",
@@ -69,15 +72,19 @@ def tiled(contents: DataFrame, blocks: int) -> DataFrame:
 
 
 def _tallies(tiles: DataFrame, min_baskets: int, tallies_per_task: int) -> DataFrame:
-    """Counts that add up to a pair's, for all pairs that can qualify. A busy tile is cut into layers of baskets."""
-    layering = tiles.groupBy("tile").agg(F.expr(f"sum(tallies) DIV {tallies_per_task} + 1 AS layers"))
-    return (
+    """One `tally` for each pair that can qualify. A busy tile is cut into layers of baskets."""
+    layering = sized(tiles.groupBy("tile").agg(F.expr(f"sum(tallies) DIV {tallies_per_task} + 1 AS layers")))
+    tallies = (
         join_lookup(tiles, layering, ["tile"])
         .selectExpr("tile", "pmod(xxhash64(basket), layers) AS layer", "layers", "numbers", "split")
         .repartition(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile", "layer")
         .groupBy("tile", "layer")
         .applyInArrow(_tallier(min_baskets), "one bigint, other bigint, tally bigint")
     )
+    # A pair belongs to one tile, so only layers leave anything to add up.
+    if layering.frame.where("layers > 1").isEmpty():
+        return tallies
+    return tallies.groupBy("one", "other").agg(F.expr("sum(tally) AS tally"))
 
 
 def _with_marks(contents: DataFrame, sizes: DataFrame, min_baskets: int) -> DataFrame:
@@ -112,8 +119,7 @@ def frequent_pairs(
     tiles = tiled(join_lookup(marked.where("mark = 0"), items, ["item"]), blocks)
     counted = (
         _tallies(tiles, min_baskets, tallies_per_task)
-        .groupBy("one", "other")
-        .agg(F.expr(f"sum(tally) + bit_count(one & other & {_MARKS}) AS baskets"))
+        .selectExpr("one", "other", f"tally + bit_count(one & other & {_MARKS}) AS baskets")
         .where(f"baskets >= {min_baskets}")
     )
     for side in ("one", "other"):

@@ -16,6 +16,8 @@ from tillstream.storage import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session gets a temporary one."""
@@ -45,6 +47,23 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def pin_partitioned(frame: DataFrame) -> DataFrame:
+    """`pin`, after which Spark still knows how the rows are partitioned and sorted, so that joins can build on it.
+
+    The checkpoint of an adaptive plan forgets both, so this one result is computed with a fixed plan.
+    """
+    settings = frame.sparkSession.conf
+    chosen = settings.get(_ADAPTIVE_SETTING, None)
+    settings.set(_ADAPTIVE_SETTING, "false")
+    try:
+        return pin(frame)
+    finally:
+        if chosen is None:
+            settings.unset(_ADAPTIVE_SETTING)
+        else:
+            settings.set(_ADAPTIVE_SETTING, chosen)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`pin` for a result as large as the input, for the length of the block.
