@@ -1,5 +1,7 @@
 """Maintenance jobs can be interrupted and repeated, and keep an account of what they took out."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -159,6 +161,26 @@ def test_merging_again_changes_no_field_and_sets_nothing_aside_twice(spark, tmp_
     assert rows_of(current.keyless.read()) == [(0, 1, *keyless)]
 
 
+def test_setting_keyless_lines_aside_reads_no_other_lines(spark, tmp_path, monkeypatch):
+    current, plans = CurrentLines(spark, tmp_path / "current"), []
+    current.start_from(landed(spark, sales(1)))
+    monkeypatch.setattr(current.keyless, "append", lambda rows: plans.append(plan_of(rows)))
+    current.merge(Feed(spark, tmp_path / "topic").send(sale(1), sale(2)._replace(stock_code=None)).read())
+    assert re.search(r"PartitionFilters: \[[^]]*NOT has_key", plans[0])
+
+
+def test_merging_only_keyless_lines_or_none_keeps_the_table(spark, tmp_path):
+    no_invoice, no_code = sale(2)._replace(invoice_no=None), sale(3)._replace(stock_code=None)
+    blank_code = no_code._replace(stock_code=" ")
+    messages = Feed(spark, tmp_path / "topic").send(BAD_VALUE, None, no_invoice, blank_code).read()
+    current = CurrentLines(spark, tmp_path / "current")
+    current.start_from(landed(spark, [*sales(1, 1), no_code, no_code]))
+    for batch in (messages.where("offset_no < 2"), messages.union(messages)):
+        current.merge(batch)
+        assert rows_of(current.read()) == [(*sale(1), "kept")]
+    assert_same_rows(current.keyless.read(), [(None, None, *no_code), (0, 2, *no_invoice), (0, 3, *no_code)] * 2)
+
+
 def test_cleanup_keeps_what_it_removes_and_is_then_finished(spark, tmp_path):
     lines = landed(spark, sales(1, 1)).union(landed(spark, sales(1, 2), file="part-1"))
     kept, removed = remove_rewritten_rows(lines, tmp_path / "table")

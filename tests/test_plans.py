@@ -11,7 +11,7 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.samples import frame, plan_of
 from tillstream.plans.joins import BROADCAST_LIMIT_SETTING, RepeatedJoin, join_lookup, sized
 from tillstream.plans.ordered import with_index, with_preceding
-from tillstream.plans.scratch import SHARED_FOLDER_SETTING, pin_partitioned, shared_folder
+from tillstream.plans.scratch import SHARED_FOLDER_SETTING, pin_partitioned, shared_folder, staged
 from tillstream.plans.sieves import Sieve, join_few, narrow_hash
 from tillstream.session import fallback_settings
 
@@ -93,6 +93,14 @@ def test_pinning_keeps_the_partitions_and_the_users_choice_of_adaptive_plans(spa
         assert_same_rows(counts, [(None, 30), (1, 30), (2, 30)])
 
 
+def test_staged_rows_are_split_into_files_by_a_flag(spark):
+    rows = spark.range(90, numPartitions=1).selectExpr("id", "nullif(id % 3, 0) = 1 AS flag")
+    with staged(rows, split_by="flag") as stored:
+        assert_same_rows(stored, rows_of(rows))
+        files = stored.select("_metadata.file_path", "flag").distinct().collect()
+        assert len(files) == len(dict(files)) == 3
+
+
 @pytest.mark.parametrize("inclusive", [False, True])
 def test_running_totals_equal_a_loop(spark, inclusive):
     draw = random.Random(4)

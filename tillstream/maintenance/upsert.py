@@ -33,10 +33,11 @@ class CurrentLines:
 
     def merge(self, messages: DataFrame) -> None:
         """Let each key's latest message replace or add its row. Readers see the whole merge or none of it."""
-        with staged(message_lines(messages, keep=SEND_ORDER)) as lines:
-            keyless = lines.where(f"NOT ({_HAS_KEY})").drop("sent_at")
+        decoded = message_lines(messages, keep=SEND_ORDER).withColumn("has_key", F.expr(_HAS_KEY))
+        with staged(decoded, split_by="has_key") as lines:
+            keyless = lines.where("NOT has_key").drop("sent_at", "has_key")
             self.keyless.append(join_large(keyless, self.keyless.read().select(*POSITION).dropna(), POSITION, "anti"))
-            changes = lines.where(_HAS_KEY)
+            changes = lines.where("has_key").drop("has_key")
             # Rows whose key no message can have are copied as they are read.
             stored, hashed = self.table.read().drop("merge_action"), narrow_hash(*_KEY)
             touched, untouched = Sieve(changes.select(hashed)).split(stored, hashed)

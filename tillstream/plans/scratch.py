@@ -17,6 +17,7 @@ from tillstream.storage import OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,14 +66,17 @@ def pin_partitioned(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, split_by: str | None = None) -> Iterator[DataFrame]:
     """`pin` for a result as large as the input, for the length of the block.
 
     It is kept as Parquet in a new folder, so that each later pass reads only the columns it needs.
+    `split_by` names a boolean column whose values get separate files, so that a filter on it reads no other rows.
     """
     folder = run_folder(rows.sparkSession, "staged")
     try:
-        rows.write.parquet(str(folder))
+        # Spark sorts the rows unless it may open more files at once than true, false and null take.
+        with fallback_settings(rows.sparkSession, {_OPEN_FILES_SETTING: "4"} if split_by else {}):
+            rows.write.parquet(str(folder), partitionBy=split_by)
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)
     finally:
         folder.discard()
