@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.formats import DAY
-from tests.support.samples import BAD_VALUE, Feed, files_under, sale, sales
+from tests.support.formats import DAY, encode
+from tests.support.samples import BAD_VALUE, Feed, files_under, frame, plan_of, sale, sales
 from tests.support.shop import CURRENT_LAYOUT, HEADER, MINUTE, START_OF_2022, instant
+from tillstream.schema import MESSAGE_SCHEMA
 from tillstream.sources import topics
 from tillstream.sources.dataset import load
 from tillstream.sources.topics import MessageLog, ParquetTopic
@@ -207,6 +208,38 @@ def test_one_large_file_is_worked_off_in_portions_across_a_crash_and_a_restore(s
     assert not list(tmp_path.glob("table.portions/**/*.parquet"))
 
 
+def test_a_share_of_the_topic_is_counted_from_the_footers(spark, feed, monkeypatch):
+    def noted_count(rows):
+        plans.append(plan_of(rows.groupBy().count()))
+        return count(rows)
+
+    plans, count, settings = [], type(feed.read()).count, spark.conf.getAll
+    monkeypatch.setattr(type(feed.read()), "count", noted_count)
+    assert feed.send(*sales(1, 2, 3)).share_per_batch(0.5) == 2
+    assert "PushedAggregation: [COUNT(*)]" in plans[0]
+    assert spark.conf.getAll == settings
+
+
+def test_a_share_of_the_topic_includes_odd_messages_and_survives_empty_files(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "50% of a [topic]")
+    assert feed.share_per_batch(1) == 1
+    frame(spark, [], MESSAGE_SCHEMA).write.parquet(str(feed.folder / "empty"))
+    assert feed.share_per_batch(1) == 1
+    frame(spark, [[None] * 5] * 2, MESSAGE_SCHEMA).write.parquet(str(feed.folder / "kind=null"))
+    assert feed.send(sale(1), sale(1)).send(None, BAD_VALUE).share_per_batch(1) == 6
+
+
+def test_a_backlog_counts_and_traces_repeated_null_empty_and_bad_values(spark, tmp_path):
+    values = [(0, encode(sale(1))), (0, encode(sale(1))), (1, None), (2, b""), (2**40, BAD_VALUE)]
+    messages = frame(spark, [(0, offset, None, None, value) for offset, value in values], MESSAGE_SCHEMA)
+    messages.write.parquet(str(tmp_path / "topic"))
+    job = BacklogIngest(ParquetTopic(spark, tmp_path / "topic"), tmp_path / "table", tmp_path / "run", max_messages=3)
+    job.catch_up()
+    assert_same_rows(job.trace(), [(0, 0, 1, 2), (0, 1, 1, 0), (0, 2, 2, 0), (0, 2**40, 2, 0)])
+    assert_same_rows(job.ledger.read(), [(0, 1, 0, 1, 3), (0, 2, 2, 2**40, 2)])
+    assert [job.counters()[name] for name in ("messages_read", "rows_written", "messages_dropped")] == [5, 2, 3]
+
+
 def test_a_job_with_state_refuses_a_cap_below_the_size_of_the_files(places):
     with pytest.raises(ValueError, match="cannot keep to 2"):
         DedupIngest(*places, max_messages=2).catch_up()

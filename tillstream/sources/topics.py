@@ -21,7 +21,7 @@ from tillstream.plans.ordered import with_index
 from tillstream.plans.progress import Progress
 from tillstream.plans.scratch import observed, staged
 from tillstream.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from tillstream.session import core_count
+from tillstream.session import core_count, fallback_settings
 from tillstream.sinks.tables import CommittedTable, Draft
 from tillstream.storage import PathLike, SharedPath
 
@@ -43,6 +43,12 @@ _MESSAGE_FILE_OPTIONS = {
     "parquet.column.statistics.enabled#msg_value": "false",
 }
 
+# Spark takes a count from the files' footers only if Parquet is missing from its list of older sources.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+}
+
 
 class SendOrder(NamedTuple):
     """The columns that say where a message came from, and which place it had there."""
@@ -87,7 +93,9 @@ class ParquetTopic:
 
     def share_per_batch(self, share: float) -> int:
         """A cap of that share of the messages held now, but not above the default for a batch."""
-        return min(max(math.ceil(self.read().count() * share), 1), default_batch_messages(self.spark))
+        with fallback_settings(self.spark, _COUNT_FROM_FOOTERS):
+            held = self.read().count()
+        return min(max(math.ceil(held * share), 1), default_batch_messages(self.spark))
 
     def fits_batches_of(self, max_messages: int | None) -> bool:
         """Whether batches of whole files can keep to a cap, or without one to the default bound."""
